@@ -36,8 +36,10 @@ ZERO_AREA_M2 = 1e-6
 # Upper bound on 1-degree cells of the globe: coverage rows <= this x zones.
 GLOBE_CELLS = 360 * 180
 
-_RING = Window.partitionBy(*RING_KEYS).orderBy("seq")
-_RING_ALL = _RING.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+def _ring_windows():
+    ring = Window.partitionBy(*RING_KEYS).orderBy("seq")
+    return ring, ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def ring_vertices(vertices: DataFrame) -> DataFrame:
@@ -50,17 +52,18 @@ def ring_vertices(vertices: DataFrame) -> DataFrame:
     first vertex), ring_int (signed integral of y dx), min_lat, valid, reason,
     pos (1 on the ring's first vertex).
     """
+    ring, whole_ring = _ring_windows()
     v = vertices.repartition(*RING_KEYS).dropDuplicates(VERTEX_KEYS)
     v = v.select(*VERTEX_KEYS, "lon", "lat", x_of_lon("lon").alias("x"), y_of_lat("lat").alias("y"))
     v = v.select(
         "*",
-        *[F.lead(c).over(_RING).alias(f"{c}2") for c in ("lon", "lat", "x", "y")],
-        F.first("x").over(_RING_ALL).alias("_x0"), F.first("y").over(_RING_ALL).alias("_y0"),
-        F.first("lon").over(_RING_ALL).alias("_lon0"), F.first("lat").over(_RING_ALL).alias("_lat0"),
-        F.last("lon").over(_RING_ALL).alias("_lonn"), F.last("lat").over(_RING_ALL).alias("_latn"),
-        F.count(F.lit(1)).over(_RING_ALL).alias("n_vertices"),
-        F.min("lat").over(_RING_ALL).alias("min_lat"),
-        F.row_number().over(_RING).alias("pos"),
+        *[F.lead(c).over(ring).alias(f"{c}2") for c in ("lon", "lat", "x", "y")],
+        F.first("x").over(whole_ring).alias("_x0"), F.first("y").over(whole_ring).alias("_y0"),
+        F.first("lon").over(whole_ring).alias("_lon0"), F.first("lat").over(whole_ring).alias("_lat0"),
+        F.last("lon").over(whole_ring).alias("_lonn"), F.last("lat").over(whole_ring).alias("_latn"),
+        F.count(F.lit(1)).over(whole_ring).alias("n_vertices"),
+        F.min("lat").over(whole_ring).alias("min_lat"),
+        F.row_number().over(ring).alias("pos"),
     )
     # Shoelace term about the first vertex; the wrap-around term closes an open ring.
     xn, yn = F.coalesce(F.col("x2"), F.col("_x0")), F.coalesce(F.col("y2"), F.col("_y0"))
@@ -68,9 +71,9 @@ def ring_vertices(vertices: DataFrame) -> DataFrame:
     trapezoid = (F.col("x2") - F.col("x")) * (F.col("y") + F.col("y2")) / 2.0
     v = v.select(
         "*",
-        (F.abs(F.sum(cross).over(_RING_ALL)) / 2.0).alias("area_m2"),
-        F.coalesce(F.sum(trapezoid).over(_RING_ALL), F.lit(0.0)).alias("ring_int"),
-        F.coalesce(F.max(F.abs(F.col("lon2") - F.col("lon"))).over(_RING_ALL), F.lit(0.0)).alias("_max_dlon"),
+        (F.abs(F.sum(cross).over(whole_ring)) / 2.0).alias("area_m2"),
+        F.coalesce(F.sum(trapezoid).over(whole_ring), F.lit(0.0)).alias("ring_int"),
+        F.coalesce(F.max(F.abs(F.col("lon2") - F.col("lon"))).over(whole_ring), F.lit(0.0)).alias("_max_dlon"),
     )
     closed = (F.col("_lon0") == F.col("_lonn")) & (F.col("_lat0") == F.col("_latn"))
     reason = (F.when(F.col("n_vertices") < 4, "too_few_vertices")
