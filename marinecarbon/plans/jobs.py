@@ -9,8 +9,10 @@ Jobs that stage their intermediate results on disk and audit them live in
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from marinecarbon.operators import reports as R
 from marinecarbon.operators import vessels as V
 from marinecarbon.operators import zones as Z
 from marinecarbon.schema import EMISSION_COLS, FISHING_ZONES
-from marinecarbon.sources.tables import emission_paths, read_emission_sources, read_table
+from marinecarbon.sources.tables import emission_paths, read_emission_sources, read_table, table_path
 
 # 20-year global warming potentials (IPCC AR6, WG1 ch. 7): fossil methane and nitrous oxide.
 GWP20_CH4 = 82.5
@@ -54,9 +56,25 @@ def pixel_year_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.pixel_year_flag(emissions_union(spark, data_dir))
 
 
+_coverage_cache: dict[tuple[str, str, float], DataFrame] = {}
+
+
 def coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Equal-area overlap and share of every 1-degree cell in every fishing zone (emitting or not)."""
-    return P.area_shares(Z.cell_zone_coverage(raw(spark, data_dir, "zone_vertices")))
+    """Equal-area overlap and share of every 1-degree cell in every fishing zone (emitting or not).
+
+    The table depends on the fixed-size zone polygons only (at most one row per
+    cell of the globe and zone), so it is computed once per session and kept
+    persisted; a changed zone file (new modification time) is recomputed.
+    """
+    path = table_path(data_dir, "zone_vertices")
+    stamp = os.path.getmtime(path) if os.path.exists(path) else 0.0
+    key = (spark.sparkContext.applicationId, os.path.abspath(path), stamp)
+    cached = _coverage_cache.get(key)
+    if cached is None:
+        cached = P.area_shares(Z.cell_zone_coverage(raw(spark, data_dir, "zone_vertices")))
+        cached = cached.persist(StorageLevel.MEMORY_AND_DISK)
+        _coverage_cache[key] = cached
+    return cached
 
 
 COVERAGE_BOUND = Z.coverage_row_bound(FISHING_ZONES)
