@@ -1,7 +1,610 @@
-"""Reference SQL (DuckDB) stating what queries return, over views named after the raw tables."""
+"""Reference SQL (DuckDB) stating what the queries return, over views named after the raw tables.
+
+Each statement is written from the definition of its query, independently of
+the Spark code: shared stages are common-table expressions (emissions union,
+pixel rollup, cell/zone overlay, zone totals, catch tables, allocations), and
+each query's statement prepends the stages it uses. Tests run every statement
+in DuckDB and compare it with the Spark result.
+"""
 
 from __future__ import annotations
 
+from marinecarbon.functions.projection import A, DEG, E, E2, K0
+from marinecarbon.schema import (
+    FISHING_CLASSES, FISHING_ZONES, POLLUTANTS, TARGET_MAJOR_GROUPS,
+)
+
+ZONES = ", ".join(str(z) for z in FISHING_ZONES)
+CLASSES = ", ".join(f"'{c}'" for c in FISHING_CLASSES)
+MAJORS = ", ".join(f"'{g}'" for g in TARGET_MAJOR_GROUPS)
+
+
+def _x(lon: str) -> str:
+    return f"({A * K0 * DEG!r} * ({lon}))"
+
+
+def _q(lat: str) -> str:
+    s = f"sin(({lat}) * {DEG!r})"
+    return (f"({1.0 - E2!r} * ({s} / (1.0 - {E2!r} * {s} * {s}) - {1.0 / (2.0 * E)!r} * "
+            f"ln((1.0 - {E!r} * {s}) / (1.0 + {E!r} * {s}))))")
+
+
+def _y(lat: str) -> str:
+    return f"({A / (2.0 * K0)!r} * {_q(lat)})"
+
+
+def _cell_area(lat_bin: str) -> str:
+    return f"({A * A * DEG / 2.0!r} * ({_q(f'({lat_bin}) + 1.0')} - {_q(lat_bin)}))"
+
+
+def _cols(fmt: str, sep: str = ", ") -> str:
+    return sep.join(fmt.format(p=p) for p in POLLUTANTS)
+
+
+# ------------------------------------------------------------------ shared stages (name -> (deps, body))
+
+STAGES: dict[str, tuple[tuple[str, ...], str]] = {}
+
+
+def _stage(name: str, deps: tuple[str, ...], body: str) -> None:
+    STAGES[name] = (deps, body)
+
+
+_stage("emissions_union", (), f"""
+SELECT strftime(try_strptime(month, '%Y-%m-%d'), '%Y-%m') AS year_month, coalesce(flag, 'UNK') AS flag,
+       vessel_class, lon_bin, lat_bin, length_size_class_percentile, fishing_activity, hours, kw_hours,
+       {_cols('emissions_{p}_mt')}
+FROM ais_emissions WHERE vessel_class IN ({CLASSES})
+UNION ALL
+SELECT strftime(try_strptime(month, '%Y-%m-%d'), '%Y-%m'), 'DARK', NULL, lon_bin, lat_bin,
+       length_size_class_percentile, NULL, NULL, NULL,
+       {_cols('emissions_{p}_non_broadcasting_mt')}
+FROM dark_emissions""")
+
+_stage("pixel_year_flag", ("emissions_union",), f"""
+SELECT lon_bin, lat_bin, TRY_CAST(substr(year_month, 1, 4) AS INTEGER) AS year, flag,
+       {_cols('coalesce(sum(emissions_{p}_mt), 0.0) AS emissions_{p}_mt')}
+FROM emissions_union WHERE TRY_CAST(substr(year_month, 1, 4) AS INTEGER) > 2015
+GROUP BY lon_bin, lat_bin, TRY_CAST(substr(year_month, 1, 4) AS INTEGER), flag""")
+
+_stage("rv", (), f"""
+SELECT zone, part_id, ring_id, seq, lon, lat, {_x('lon')} AS x, {_y('lat')} AS y,
+       lead(lon) OVER w AS lon2, lead(lat) OVER w AS lat2,
+       lead({_x('lon')}) OVER w AS x2, lead({_y('lat')}) OVER w AS y2
+FROM (SELECT DISTINCT zone, part_id, ring_id, seq, lon, lat FROM zone_vertices)
+WINDOW w AS (PARTITION BY zone, part_id, ring_id ORDER BY seq)""")
+
+_stage("rings", ("rv",), """
+SELECT zone, part_id, ring_id, n_vertices, closed, area_m2, ring_int, min_lat,
+       CASE WHEN n_vertices < 4 THEN 'too_few_vertices' WHEN NOT closed THEN 'open_ring'
+            WHEN area_m2 <= 1e-6 THEN 'zero_area' WHEN max_dlon > 180 THEN 'antimeridian' END AS reason
+FROM (
+  SELECT r.zone, r.part_id, r.ring_id, count(*) AS n_vertices,
+         (arg_min(r.lon, r.seq) = arg_max(r.lon, r.seq) AND arg_min(r.lat, r.seq) = arg_max(r.lat, r.seq)) AS closed,
+         abs(sum((r.x - f.x0) * (coalesce(r.y2, f.y0) - f.y0) - (coalesce(r.x2, f.x0) - f.x0) * (r.y - f.y0))) / 2
+           AS area_m2,
+         coalesce(sum((r.x2 - r.x) * (r.y + r.y2) / 2), 0.0) AS ring_int,
+         min(r.lat) AS min_lat, coalesce(max(abs(r.lon2 - r.lon)), 0.0) AS max_dlon
+  FROM rv r JOIN (SELECT zone, part_id, ring_id, arg_min(x, seq) AS x0, arg_min(y, seq) AS y0
+                  FROM rv GROUP BY ALL) f USING (zone, part_id, ring_id)
+  GROUP BY r.zone, r.part_id, r.ring_id)""")
+
+_stage("cov_edges", ("rv", "rings"), f"""
+SELECT e.zone, e.lon, e.lat, e.lon2, e.lat2, e.x, e.y, e.x2, e.y2,
+       sign(g.ring_int) * CASE WHEN e.ring_id = 0 THEN 1.0 ELSE -1.0 END AS fct,
+       CAST(floor(g.min_lat) AS BIGINT) AS row0,
+       unnest(range(CAST(floor(least(e.lon, e.lon2)) AS BIGINT), CAST(ceil(greatest(e.lon, e.lon2)) AS BIGINT)))
+         AS lon_bin
+FROM rv e JOIN rings g USING (zone, part_id, ring_id)
+WHERE g.reason IS NULL AND e.lon2 IS NOT NULL AND e.lon <> e.lon2 AND e.zone IN ({ZONES})""")
+
+_stage("cov_pieces", ("cov_edges",), f"""
+SELECT zone, lon_bin, fct, dir, lo, hi,
+       y + (y2 - y) / (x2 - x) * (lo - x) AS ylo, y + (y2 - y) / (x2 - x) * (hi - x) AS yhi,
+       unnest(range(row0, top + 1)) AS lat_bin
+FROM (SELECT *, sign(x2 - x) AS dir,
+             greatest(least(x, x2), {_x('lon_bin')}) AS lo, least(greatest(x, x2), {_x('lon_bin + 1')}) AS hi,
+             CAST(ceil(greatest(lat, lat2)) AS BIGINT) - 1 AS top
+      FROM cov_edges)
+WHERE hi > lo AND top >= row0""")
+
+_stage("coverage", ("cov_pieces",), f"""
+SELECT CAST(lon_bin AS INTEGER) AS lon_bin, CAST(lat_bin AS INTEGER) AS lat_bin, zone, area_m2,
+       area_m2 / sum(area_m2) OVER (PARTITION BY lon_bin, lat_bin) AS share
+FROM (
+  SELECT lon_bin, lat_bin, zone, sum(dir * (hi - lo) * mh * fct) AS area_m2
+  FROM (
+    SELECT *, CASE WHEN w - u > 1e-9 * (yb - ya)
+                   THEN ((b1 - a1) * ((a1 + b1) / 2 - ya) + (greatest(w, yb) - greatest(u, yb)) * (yb - ya)) / (w - u)
+                   ELSE least(greatest((u + w) / 2, ya), yb) - ya END AS mh
+    FROM (
+      SELECT *, least(greatest(u, ya), yb) AS a1, least(greatest(w, ya), yb) AS b1
+      FROM (SELECT *, least(ylo, yhi) AS u, greatest(ylo, yhi) AS w,
+                   {_y('lat_bin')} AS ya, {_y('lat_bin + 1')} AS yb FROM cov_pieces)))
+  GROUP BY lon_bin, lat_bin, zone)
+WHERE area_m2 > 1e-9 * {_cell_area('lat_bin')}""")
+
+_stage("cells", ("pixel_year_flag",), "SELECT DISTINCT lon_bin, lat_bin FROM pixel_year_flag")
+
+_stage("cell_zone_area", ("coverage", "cells"), """
+SELECT c.lon_bin, c.lat_bin, c.zone, c.area_m2, c.share FROM coverage c JOIN cells USING (lon_bin, lat_bin)""")
+
+_stage("zone_flag_year", ("pixel_year_flag", "coverage"), f"""
+SELECT s.zone, p.flag, p.year, {_cols('sum(p.emissions_{p}_mt * s.share) AS emissions_{p}_mt')}
+FROM pixel_year_flag p JOIN coverage s USING (lon_bin, lat_bin)
+GROUP BY s.zone, p.flag, p.year""")
+
+_stage("species_kept", (), f"""
+SELECT x3a_code, identifier, scientific_name, isscaap_group_en, major_group FROM species_groups
+WHERE major_group IN ({MAJORS}) AND isscaap_group_en IS NOT NULL
+  AND NOT contains(lower(isscaap_group_en), 'freshwater') AND isscaap_group_en NOT IN ('Corals', 'River eels')""")
+
+_stage("catch_clean", ("species_kept",), f"""
+SELECT zone, year, flag, coalesce(species_identifier, 1000000) AS species_identifier, catch_tons FROM (
+  SELECT q.area_code AS zone, q.period AS year, c.iso3_code AS flag, s.identifier AS species_identifier,
+         coalesce(sum(q.value), 0.0) AS catch_tons
+  FROM capture_quantity q LEFT JOIN country_groups c ON q.country_un_code = c.un_code
+  LEFT JOIN species_kept s ON q.species_alpha_3_code = s.x3a_code
+  WHERE q.period > 2015 AND q.area_code IN ({ZONES})
+  GROUP BY ALL)
+WHERE catch_tons <> 0""")
+
+_stage("flag_lookup", (), """
+SELECT sau_name AS entity, min(iso3_code) AS lflag FROM flag_key WHERE sau_name IS NOT NULL GROUP BY sau_name""")
+
+_stage("alt_catch_clean", ("flag_lookup",), """
+SELECT TRY_CAST(nullif(regexp_extract(source_file, '^.*?area (\\d*)', 1), '') AS INTEGER) AS zone, year,
+       k.lflag AS flag, scientific_name AS species, common_name, commercial_group,
+       coalesce(sum(tonnes), 0.0) AS alt_catch_tons
+FROM region_catch r LEFT JOIN flag_lookup k ON r.fishing_entity = k.entity
+WHERE year > 2015 AND fishing_sector = 'Industrial' AND end_use_type = 'Direct human consumption'
+GROUP BY ALL""")
+
+
+def _pool_sql(catch: str, sp: str, tons: str, keep_orphans: bool = True, n2o_parity: bool = False) -> str:
+    pool_cols = _cols("d.emissions_{p}_mt AS pool_{p}")
+    dist = _cols(f"c.{tons} / nullif(t.tot, 0) * pl.pool_{{p}} AS dist_non_broad_{{p}}_mt")
+    body = f"""
+SELECT c.zone, c.year, c.flag, c.{sp}, c.{tons} AS total_tons_by_species, {dist}
+FROM {catch} c JOIN (SELECT zone, year, sum({tons}) AS tot FROM {catch} GROUP BY ALL) t USING (zone, year)
+LEFT JOIN (SELECT zone, year, {pool_cols} FROM zone_flag_year d WHERE flag = 'DARK') pl USING (zone, year)"""
+    if keep_orphans:
+        orphan = ", ".join(f"pool_{'ch4' if (n2o_parity and p == 'n2o') else p} AS dist_non_broad_{p}_mt"
+                           for p in POLLUTANTS)
+        body += f"""
+UNION ALL
+SELECT zone, year, NULL, NULL, NULL, {orphan}
+FROM (SELECT zone, year, {pool_cols} FROM zone_flag_year d WHERE flag = 'DARK') pl
+WHERE NOT EXISTS (SELECT 1 FROM {catch} c WHERE c.zone = pl.zone AND c.year = pl.year)"""
+    return body
+
+
+def _own_sql(catch: str, sp: str, tons: str) -> str:
+    own_cols = _cols("e.emissions_{p}_mt AS own_{p}")
+    return f"""
+SELECT c.zone, c.year, c.flag, c.{sp}, {_cols(f'c.{tons} / nullif(t.tot, 0) * o.own_{{p}} AS dist_broad_{{p}}_mt')}
+FROM {catch} c
+JOIN (SELECT zone, year, flag, sum({tons}) AS tot FROM {catch} GROUP BY ALL) t
+  ON c.zone = t.zone AND c.year = t.year AND c.flag IS NOT DISTINCT FROM t.flag
+LEFT JOIN (SELECT zone, year, flag, {own_cols} FROM zone_flag_year e WHERE flag <> 'DARK') o
+  ON c.zone = o.zone AND c.year = o.year AND c.flag IS NOT DISTINCT FROM o.flag
+UNION ALL
+SELECT o.zone, o.year, o.flag, NULL, {_cols('o.own_{p}')}
+FROM (SELECT zone, year, flag, {own_cols} FROM zone_flag_year e WHERE flag <> 'DARK') o
+WHERE NOT EXISTS (SELECT 1 FROM {catch} c WHERE c.zone = o.zone AND c.year = o.year
+                  AND c.flag IS NOT DISTINCT FROM o.flag)"""
+
+
+def _combined_sql(own: str, pool: str, sp: str, sentinel: str | None) -> str:
+    species = f"coalesce(coalesce(o.{sp}, p.{sp}), {sentinel})" if sentinel else f"coalesce(o.{sp}, p.{sp})"
+    return f"""
+SELECT coalesce(o.zone, p.zone) AS zone, coalesce(o.year, p.year) AS year, coalesce(o.flag, p.flag) AS flag,
+       {species} AS {sp}, p.total_tons_by_species,
+       {_cols('coalesce(o.dist_broad_{p}_mt, 0) + coalesce(p.dist_non_broad_{p}_mt, 0) AS total_{p}_mt')}
+FROM {own} o FULL OUTER JOIN {pool} p
+  ON o.zone = p.zone AND o.year = p.year AND o.flag IS NOT DISTINCT FROM p.flag
+ AND o.{sp} IS NOT DISTINCT FROM p.{sp}"""
+
+
+_stage("alloc_pool", ("catch_clean", "zone_flag_year"), _pool_sql("catch_clean", "species_identifier", "catch_tons"))
+_stage("alloc_flag", ("catch_clean", "zone_flag_year"), _own_sql("catch_clean", "species_identifier", "catch_tons"))
+_stage("combined_allocation", ("alloc_pool", "alloc_flag"),
+       _combined_sql("alloc_flag", "alloc_pool", "species_identifier", "99999999"))
+_stage("attribution_primary", ("combined_allocation",), f"""
+SELECT a.zone, a.year, a.flag, k.name_en, k.scientific_name, k.major_group, k.isscaap_group, k.isscaap,
+       a.species_identifier, a.total_tons_by_species, {_cols('a.total_{p}_mt')}
+FROM combined_allocation a LEFT JOIN species_key k ON a.species_identifier = k.identifier""")
+_stage("alt_catch", ("alt_catch_clean",), """
+SELECT zone, year, flag, species, sum(alt_catch_tons) AS alt_catch_tons FROM alt_catch_clean
+GROUP BY ALL HAVING sum(alt_catch_tons) > 0""")
+_stage("alt_pool", ("alt_catch", "zone_flag_year"), _pool_sql("alt_catch", "species", "alt_catch_tons"))
+_stage("alt_own", ("alt_catch", "zone_flag_year"), _own_sql("alt_catch", "species", "alt_catch_tons"))
+_stage("attribution_alt", ("alt_pool", "alt_own"), _combined_sql("alt_own", "alt_pool", "species", None))
+_stage("vf", (), """
+SELECT ssvid, flag, top_visited_country_iso3, year, emissions_co2_mt,
+       coalesce(top_visited_country_iso3, flag) AS home, flag = coalesce(top_visited_country_iso3, flag) AS match
+FROM vessel_flags""")
+
+
+def _with(deps: tuple[str, ...]) -> str:
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        if n in order:
+            return
+        for d in STAGES[n][0]:
+            visit(d)
+        order.append(n)
+
+    for d in deps:
+        visit(d)
+    if not order:
+        return ""
+    return "WITH " + ",\n".join(f"{n} AS ({STAGES[n][1]}\n)" for n in order) + "\n"
+
+
+def _mismatch(key: str, pct: str) -> str:
+    return f"""
+SELECT g.{key}, g.vessels, g.emissions, t.total_emissions,
+       round_even(100.0 * g.emissions / nullif(t.total_emissions, 0), 1) AS {pct}
+FROM (SELECT {key}, match, count(*) AS vessels, coalesce(sum(emissions_co2_mt), 0.0) AS emissions
+      FROM vf GROUP BY ALL) g
+JOIN (SELECT {key}, coalesce(sum(emissions_co2_mt), 0.0) AS total_emissions FROM vf GROUP BY ALL) t
+  ON g.{key} IS NOT DISTINCT FROM t.{key}
+WHERE g.match = false"""
+
+
+def _top10(key: str, pct: str) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY emissions DESC, {key} ASC NULLS LAST) AS INTEGER) AS rank, {key},
+       total_emissions, {pct}
+FROM ({_mismatch(key, pct)}) ORDER BY emissions DESC, {key} ASC NULLS LAST LIMIT 10"""
+
+
+# ------------------------------------------------------------------ final statements (name -> (deps, select))
+
+QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
+    "emissions_union": (("emissions_union",), "SELECT * FROM emissions_union"),
+    "pixel_year_flag": (("pixel_year_flag",), "SELECT * FROM pixel_year_flag"),
+    "catch_species_filter": (("species_kept",), "SELECT * FROM species_kept"),
+    "catch_clean": (("catch_clean",), "SELECT * FROM catch_clean"),
+    "alt_catch_clean": (("alt_catch_clean",), "SELECT * FROM alt_catch_clean"),
+    "zone_edges": (("rv",), """
+SELECT zone, part_id, ring_id, seq, lon AS lon1, lat AS lat1, lon2, lat2, x AS x1, y AS y1, x2, y2
+FROM rv WHERE lon2 IS NOT NULL"""),
+    "zone_ring_audit": (("rings",), """
+SELECT zone, part_id, ring_id, n_vertices, closed, area_m2, reason IS NULL AS valid, reason FROM rings"""),
+    "zone_area": (("rings",), """
+SELECT zone, sum(CASE WHEN ring_id = 0 THEN area_m2 ELSE -area_m2 END) AS area_m2
+FROM rings WHERE reason IS NULL GROUP BY zone"""),
+    "cell_zone_area": (("cell_zone_area",), "SELECT lon_bin, lat_bin, zone, area_m2 FROM cell_zone_area"),
+    "area_share": (("cell_zone_area",), "SELECT lon_bin, lat_bin, zone, area_m2, share FROM cell_zone_area"),
+    "area_share_fixed": (("cell_zone_area",), f"""
+SELECT lon_bin, lat_bin, zone, area_m2 / {_cell_area('lat_bin')} AS share FROM cell_zone_area"""),
+    "cell_area": (("cells",), f"SELECT lon_bin, lat_bin, {_cell_area('lat_bin')} AS area_m2 FROM cells"),
+    "zone_flag_year": (("zone_flag_year",), "SELECT * FROM zone_flag_year"),
+    "dashboard_cells": (("pixel_year_flag", "coverage"), """
+SELECT p.lon_bin, p.lat_bin, p.flag, p.year, c.zone, p.emissions_co2_mt
+FROM pixel_year_flag p JOIN coverage c USING (lon_bin, lat_bin)"""),
+    "cell_area_summary": (("cell_zone_area",), """
+SELECT lon_bin, lat_bin, count(*) AS number_areas,
+       (SELECT string_agg(printf('%.6f', a), ', ' ORDER BY a) FROM unnest(list_distinct(list(area_m2))) AS t(a))
+         AS unique_areas,
+       list_sum(list_distinct(list(area_m2))) AS total_unique_area
+FROM cell_zone_area GROUP BY lon_bin, lat_bin"""),
+    "multi_zone_cells": (("cell_zone_area",), """
+SELECT lon_bin, lat_bin, CAST(count(DISTINCT zone) AS INTEGER) AS n_zones,
+       string_agg(CAST(zone AS VARCHAR), ', ' ORDER BY zone) AS zones
+FROM cell_zone_area GROUP BY lon_bin, lat_bin HAVING count(DISTINCT zone) >= 2"""),
+    "grid_extent": (("pixel_year_flag",), """
+SELECT min(lon_bin) AS min_lon, max(lon_bin) AS max_lon, min(lat_bin) AS min_lat, max(lat_bin) AS max_lat,
+       CAST(max(lon_bin) - min(lon_bin) + 1 AS INTEGER) AS ncol, CAST(max(lat_bin) - min(lat_bin) + 1 AS INTEGER) AS nrow
+FROM pixel_year_flag"""),
+    "grid_assign": (("pixel_year_flag",), """
+SELECT CAST((p.lat_bin - e.y0) AS BIGINT) * e.ncol + (p.lon_bin - e.x0) + 1 AS grid_id, p.*
+FROM pixel_year_flag p,
+     (SELECT min(lon_bin) AS x0, min(lat_bin) AS y0, max(lon_bin) - min(lon_bin) + 1 AS ncol FROM pixel_year_flag) e"""),
+    "grid_assign_closed": (("pixel_year_flag",), """
+SELECT CAST((p.lat_bin - o.dy - e.y0) AS BIGINT) * e.ncol + (p.lon_bin - o.dx - e.x0) + 1 AS grid_id, p.*
+FROM pixel_year_flag p,
+     (SELECT min(lon_bin) AS x0, min(lat_bin) AS y0, max(lon_bin) - min(lon_bin) + 1 AS ncol,
+             max(lat_bin) - min(lat_bin) + 1 AS nrow FROM pixel_year_flag) e,
+     (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) o(dx, dy)
+WHERE p.lon_bin - o.dx - e.x0 BETWEEN 0 AND e.ncol - 1 AND p.lat_bin - o.dy - e.y0 BETWEEN 0 AND e.nrow - 1"""),
+    "grid_cells": (("pixel_year_flag", "cells"), """
+SELECT CAST(cy AS BIGINT) * ncol + cx + 1 AS grid_id, CAST(cx AS INTEGER) AS cell_x, CAST(cy AS INTEGER) AS cell_y,
+       CAST(x0 + cx AS INTEGER) AS lon0, CAST(y0 + cy AS INTEGER) AS lat0,
+       EXISTS (SELECT 1 FROM cells c WHERE c.lon_bin = x0 + cx AND c.lat_bin = y0 + cy) AS has_emissions
+FROM (SELECT min(lon_bin) AS x0, min(lat_bin) AS y0, max(lon_bin) - min(lon_bin) + 1 AS ncol,
+             max(lat_bin) - min(lat_bin) + 1 AS nrow FROM pixel_year_flag) e,
+     range(0, ncol) AS tx(cx), range(0, nrow) AS ty(cy)"""),
+    "zone_flag_year_closed": (("pixel_year_flag", "coverage"), f"""
+SELECT c.zone, p.flag, p.year, {_cols('sum(p.emissions_{p}_mt * c.share) AS emissions_{p}_mt')}
+FROM pixel_year_flag p,
+     (SELECT min(lon_bin) AS x0, min(lat_bin) AS y0, max(lon_bin) - min(lon_bin) + 1 AS ncol,
+             max(lat_bin) - min(lat_bin) + 1 AS nrow FROM pixel_year_flag) e,
+     (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) o(dx, dy), coverage c
+WHERE p.lon_bin - o.dx - e.x0 BETWEEN 0 AND e.ncol - 1 AND p.lat_bin - o.dy - e.y0 BETWEEN 0 AND e.nrow - 1
+  AND c.lon_bin = p.lon_bin - o.dx AND c.lat_bin = p.lat_bin - o.dy
+GROUP BY c.zone, p.flag, p.year"""),
+    "point_in_zone": (("cells", "rv", "rings"), """
+SELECT p.lon_bin, p.lat_bin, min(z.zone) AS zone, CAST(count(DISTINCT z.zone) AS INTEGER) AS n_zones
+FROM cells p LEFT JOIN (
+  SELECT lon_bin, lat_bin, zone FROM (
+    SELECT c.lon_bin, c.lat_bin, e.zone, e.part_id,
+           bool_or(e.ring_id = 0 AND e.odd) AS in_shell, bool_or(e.ring_id > 0 AND e.odd) AS in_hole
+    FROM cells c JOIN (
+      SELECT r.zone, r.part_id, r.ring_id, pc.lon_bin, pc.lat_bin, count(*) % 2 = 1 AS odd
+      FROM rv r JOIN rings g USING (zone, part_id, ring_id), cells pc
+      WHERE g.reason IS NULL AND r.lon2 IS NOT NULL
+        AND ((r.lat > pc.lat_bin + 0.5) <> (r.lat2 > pc.lat_bin + 0.5))
+        AND pc.lon_bin + 0.5 < r.lon + (pc.lat_bin + 0.5 - r.lat) * (r.lon2 - r.lon) / (r.lat2 - r.lat)
+      GROUP BY ALL) e USING (lon_bin, lat_bin)
+    GROUP BY ALL)
+  WHERE in_shell AND NOT in_hole) z USING (lon_bin, lat_bin)
+GROUP BY p.lon_bin, p.lat_bin"""),
+    "alloc_pool": (("alloc_pool",), "SELECT * FROM alloc_pool"),
+    "alloc_pool_drop": (("catch_clean", "zone_flag_year"), _pool_sql(
+        "(SELECT * FROM catch_clean WHERE year <= 2022)", "species_identifier", "catch_tons", keep_orphans=False)),
+    "alloc_flag": (("alloc_flag",), "SELECT * FROM alloc_flag"),
+    "combined_allocation": (("combined_allocation",), "SELECT * FROM combined_allocation"),
+    "attribution_primary": (("attribution_primary",), "SELECT * FROM attribution_primary"),
+    "attribution_alt": (("attribution_alt",), "SELECT * FROM attribution_alt"),
+    "conservation_audit": (("zone_flag_year", "alloc_pool", "combined_allocation"), f"""
+SELECT chk AS "check", zone, pollutant, before, after, 100.0 * (after - before) / nullif(before, 0) AS pct_diff,
+       CASE WHEN before = 0 THEN 'empty' WHEN abs(100.0 * (after - before) / before) > 0.001 THEN 'fail'
+            ELSE 'ok' END AS status
+FROM (
+  SELECT k.chk, z.zone, z.pollutant,
+         CASE WHEN k.chk = 'pool' THEN zd.dark ELSE z.alls END AS before,
+         coalesce(CASE WHEN k.chk = 'pool' THEN pa.v ELSE ca.v END, 0.0) AS after
+  FROM (UNPIVOT (SELECT zone, {_cols("coalesce(sum(CASE WHEN flag = 'DARK' THEN emissions_{p}_mt END), 0.0) AS {p}")}
+                 FROM zone_flag_year GROUP BY zone) ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE dark) zd
+  JOIN (UNPIVOT (SELECT zone, {_cols("coalesce(sum(emissions_{p}_mt), 0.0) AS {p}")} FROM zone_flag_year
+                 GROUP BY zone) ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE alls) z USING (zone, pollutant)
+  CROSS JOIN (VALUES ('pool'), ('combined'), ('zone')) k(chk)
+  LEFT JOIN (UNPIVOT (SELECT zone, {_cols("coalesce(sum(dist_non_broad_{p}_mt), 0.0) AS {p}")} FROM alloc_pool
+                      GROUP BY zone) ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE v) pa
+    USING (zone, pollutant)
+  LEFT JOIN (UNPIVOT (SELECT zone, {_cols("coalesce(sum(total_{p}_mt), 0.0) AS {p}")} FROM combined_allocation
+                      GROUP BY zone) ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE v) ca
+    USING (zone, pollutant))"""),
+    "catch_joined": ((), """
+SELECT q.country_un_code, q.species_alpha_3_code, q.area_code, q.period, q.value, c.iso3_code,
+       c.name_en AS country_name, c.continent_group_en, s.identifier, s.scientific_name, s.isscaap_group_en,
+       s.major_group
+FROM capture_quantity q LEFT JOIN country_groups c ON q.country_un_code = c.un_code
+LEFT JOIN species_groups s ON q.species_alpha_3_code = s.x3a_code"""),
+    "alt_catch_flags": (("flag_lookup",), """
+SELECT r.fishing_entity, k.lflag AS flag, k.entity IS NOT NULL AS matched, count(*) AS rows,
+       coalesce(sum(r.tonnes), 0.0) AS tonnes
+FROM region_catch r LEFT JOIN flag_lookup k ON r.fishing_entity = k.entity GROUP BY ALL"""),
+    "path_zone_extract": ((), """
+SELECT source_file, TRY_CAST(nullif(regexp_extract(source_file, '^.*?area (\\d*)', 1), '') AS INTEGER) AS zone,
+       count(*) AS rows
+FROM region_catch GROUP BY source_file"""),
+    "value_counts": ((), """
+SELECT flag, species_alpha_3_code, n,
+       row_number() OVER (ORDER BY n DESC, flag ASC NULLS LAST, species_alpha_3_code ASC NULLS LAST) AS rank
+FROM (SELECT c.iso3_code AS flag, q.species_alpha_3_code, count(*) AS n
+      FROM capture_quantity q LEFT JOIN country_groups c ON q.country_un_code = c.un_code GROUP BY ALL)"""),
+    "species_per_flag": (("catch_clean",), """
+SELECT flag, count(DISTINCT species_identifier) AS n_species, coalesce(sum(catch_tons), 0.0) AS catch_tons
+FROM catch_clean GROUP BY flag"""),
+    "monthly_to_year": ((), """
+SELECT 'ais' AS source, month, CAST(try_strptime(month, '%Y-%m-%d') AS DATE) AS month_date,
+       strftime(try_strptime(month, '%Y-%m-%d'), '%Y-%m') AS year_month,
+       CAST(year(try_strptime(month, '%Y-%m-%d')) AS INTEGER) AS year FROM ais_emissions
+UNION ALL
+SELECT 'dark', month, CAST(try_strptime(month, '%Y-%m-%d') AS DATE), strftime(try_strptime(month, '%Y-%m-%d'), '%Y-%m'),
+       CAST(year(try_strptime(month, '%Y-%m-%d')) AS INTEGER) FROM dark_emissions"""),
+    "emissions_totals_audit": (("emissions_union",), f"""
+SELECT i.source, i.pollutant, i.rows_in, coalesce(o.rows_out, 0) AS rows_out, i.total_in, o.total_out,
+       (i.rows_in = coalesce(o.rows_out, 0)
+        AND ((i.total_in IS NULL AND o.total_out IS NULL)
+             OR abs(i.total_in - o.total_out) <= 1e-9 * greatest(abs(i.total_in), 1.0))) IS TRUE AS ok
+FROM (UNPIVOT (SELECT 'ais' AS source, count(*) AS rows_in, {_cols('sum(emissions_{p}_mt) AS {p}')}
+               FROM ais_emissions WHERE vessel_class IN ({CLASSES})
+               UNION ALL
+               SELECT 'dark', count(*), {_cols('sum(emissions_{p}_non_broadcasting_mt)')} FROM dark_emissions)
+      ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE total_in) i
+LEFT JOIN (UNPIVOT (SELECT CASE WHEN flag = 'DARK' THEN 'dark' ELSE 'ais' END AS source, count(*) AS rows_out,
+                           {_cols('sum(emissions_{p}_mt) AS {p}')} FROM emissions_union GROUP BY 1)
+           ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE total_out) o USING (source, pollutant)"""),
+    "distinct_classes": ((), f"""
+SELECT vessel_class, count(*) AS rows, coalesce(vessel_class IN ({CLASSES}), false) AS fishing
+FROM ais_emissions GROUP BY vessel_class"""),
+    "prorate_by_ratio": ((), f"""
+WITH g AS (SELECT month, lon_bin, lat_bin, flag, vessel_class, length_size_class_percentile, hours, kw_hours,
+                  {_cols('sum(emissions_{p}_mt) AS emissions_{p}_mt')}
+           FROM ais_emissions WHERE vessel_class IN ({CLASSES}) GROUP BY ALL),
+     c AS (SELECT month, lon_bin, lat_bin, length_size_class_percentile, {_cols('sum(emissions_{p}_mt) AS c_{p}')}
+           FROM g GROUP BY ALL),
+     d AS (SELECT month, lon_bin, lat_bin, length_size_class_percentile,
+                  {_cols('sum(emissions_{p}_non_broadcasting_mt) AS d_{p}')} FROM dark_emissions GROUP BY ALL)
+SELECT g.month, g.lon_bin, g.lat_bin, g.flag, g.vessel_class, g.length_size_class_percentile, g.hours, g.kw_hours,
+       {_cols('g.emissions_{p}_mt + coalesce(g.emissions_{p}_mt / nullif(c.c_{p}, 0) * coalesce(d.d_{p}, 0), 0) AS emissions_{p}_mt')}
+FROM g LEFT JOIN c ON g.month = c.month AND g.lon_bin = c.lon_bin AND g.lat_bin = c.lat_bin
+  AND g.length_size_class_percentile IS NOT DISTINCT FROM c.length_size_class_percentile
+LEFT JOIN d ON g.month = d.month AND g.lon_bin = d.lon_bin AND g.lat_bin = d.lat_bin
+  AND g.length_size_class_percentile = d.length_size_class_percentile"""),
+    "cell_bbox": (("pixel_year_flag",), """
+SELECT * FROM pixel_year_flag WHERE lat_bin BETWEEN 36 AND 40 AND lon_bin BETWEEN -180 AND 180"""),
+    "map_broadcast": (("pixel_year_flag",), """
+SELECT lon_bin, lat_bin, year, flag, emissions_co2_mt AS co2 FROM pixel_year_flag WHERE flag <> 'DARK'"""),
+    "map_dark": (("pixel_year_flag",), """
+SELECT lon_bin, lat_bin, year, emissions_co2_mt AS co2 FROM pixel_year_flag WHERE flag = 'DARK'"""),
+    "pollutant_long": (("zone_flag_year",), "\nUNION ALL\n".join(
+        f"SELECT zone, flag, year, '{p}' AS pollutant, emissions_{p}_mt AS emissions_mt FROM zone_flag_year"
+        for p in POLLUTANTS)),
+    "zone_mean_co2": (("zone_flag_year",), """
+SELECT zone, avg(co2) AS mean_co2, count(*) AS years
+FROM (SELECT zone, year, sum(emissions_co2_mt) AS co2 FROM zone_flag_year GROUP BY ALL) GROUP BY zone"""),
+    "cell_mean_rescaled": (("pixel_year_flag",), """
+SELECT lon_bin, lat_bin, mean_co2,
+       CASE WHEN max(mean_co2) OVER () = min(mean_co2) OVER () THEN 0.0
+            ELSE (mean_co2 - min(mean_co2) OVER ()) / (max(mean_co2) OVER () - min(mean_co2) OVER ()) END AS scaled
+FROM (SELECT lon_bin, lat_bin, avg(co2) AS mean_co2
+      FROM (SELECT lon_bin, lat_bin, year, sum(emissions_co2_mt) AS co2 FROM pixel_year_flag GROUP BY ALL)
+      GROUP BY ALL)"""),
+    "dark_ratio_by_cell": (("emissions_union",), """
+SELECT lon_bin, lat_bin, dark_co2, broadcast_co2, dark_co2 / nullif(broadcast_co2, 0) AS ratio FROM (
+  SELECT lon_bin, lat_bin, coalesce(sum(CASE WHEN flag = 'DARK' THEN emissions_co2_mt END), 0.0) AS dark_co2,
+         coalesce(sum(CASE WHEN flag <> 'DARK' THEN emissions_co2_mt END), 0.0) AS broadcast_co2,
+         count(CASE WHEN flag <> 'DARK' THEN 1 END) AS nb
+  FROM emissions_union GROUP BY ALL) WHERE nb > 0"""),
+    "lump_other": (("emissions_union",), """
+SELECT label, sum(co2) AS co2, CAST(sum(rows) AS BIGINT) AS rows FROM (
+  SELECT CASE WHEN row_number() OVER (ORDER BY co2 DESC, vessel_class) <= 10 THEN vessel_class ELSE 'other' END AS label,
+         co2, rows
+  FROM (SELECT vessel_class, coalesce(sum(emissions_co2_mt), 0.0) AS co2, count(*) AS rows
+        FROM emissions_union WHERE flag <> 'DARK' GROUP BY ALL)) GROUP BY label"""),
+    "cumulative_share": (("emissions_union",), """
+SELECT vessel_class, CAST(row_number() OVER o AS INTEGER) AS position, co2, fraction,
+       sum(fraction) OVER (o ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_fraction
+FROM (SELECT vessel_class, co2, co2 / nullif(sum(co2) OVER (), 0) AS fraction
+      FROM (SELECT vessel_class, coalesce(sum(emissions_co2_mt), 0.0) AS co2
+            FROM emissions_union WHERE flag <> 'DARK' GROUP BY ALL))
+WINDOW o AS (ORDER BY co2 DESC, vessel_class)"""),
+    "class_year_totals": (("emissions_union",), """
+SELECT CASE grouping(year, flag, vessel_class) WHEN 0 THEN 'year_flag_class' WHEN 2 THEN 'year_class'
+            WHEN 6 THEN 'class' WHEN 5 THEN 'flag' WHEN 3 THEN 'year' WHEN 7 THEN 'all' END AS level,
+       year, flag, vessel_class, coalesce(sum(emissions_co2_mt), 0.0) AS co2
+FROM (SELECT TRY_CAST(substr(year_month, 1, 4) AS INTEGER) AS year, flag, vessel_class, emissions_co2_mt
+      FROM emissions_union WHERE flag <> 'DARK')
+GROUP BY GROUPING SETS ((year, flag, vessel_class), (year, vessel_class), (vessel_class), (flag), (year), ())"""),
+    "class_count_share": (("emissions_union",), """
+SELECT length_size_class_percentile, vessel_class, rows,
+       rows / sum(rows) OVER (PARTITION BY vessel_class) AS share
+FROM (SELECT length_size_class_percentile, vessel_class, count(*) AS rows FROM emissions_union
+      WHERE flag <> 'DARK' GROUP BY ALL)"""),
+    "boxplot_by_class": (("emissions_union",), """
+SELECT vessel_class, min(emissions_co2_mt) AS min, quantile_cont(emissions_co2_mt, 0.25) AS q1,
+       quantile_cont(emissions_co2_mt, 0.5) AS median, quantile_cont(emissions_co2_mt, 0.75) AS q3,
+       max(emissions_co2_mt) AS max
+FROM emissions_union WHERE flag <> 'DARK' AND emissions_co2_mt IS NOT NULL GROUP BY vessel_class"""),
+    "zone_cell_co2": (("cell_zone_area", "pixel_year_flag"), """
+SELECT s.lon_bin, s.lat_bin, s.share, s.share * coalesce(p.co2, 0.0) AS co2
+FROM (SELECT * FROM cell_zone_area WHERE zone = 41) s
+LEFT JOIN (SELECT lon_bin, lat_bin, sum(emissions_co2_mt) AS co2 FROM pixel_year_flag GROUP BY ALL) p
+  USING (lon_bin, lat_bin)"""),
+    "catch_loss_by_zone": (("catch_clean", "zone_flag_year"), """
+SELECT zone, catch_before, catch_after, 100.0 * (catch_before - catch_after) / nullif(catch_before, 0) AS pct_lost
+FROM (SELECT c.zone, coalesce(sum(c.catch_tons), 0.0) AS catch_before,
+             coalesce(sum(CASE WHEN EXISTS (SELECT 1 FROM zone_flag_year z WHERE z.zone = c.zone
+                                            AND z.year = c.year AND z.flag = c.flag) THEN c.catch_tons END), 0.0)
+               AS catch_after
+      FROM catch_clean c GROUP BY ROLLUP (c.zone))"""),
+    "lost_flags_by_zone": (("zone_flag_year", "catch_clean"), """
+SELECT zone, string_agg(flag, ', ' ORDER BY flag) AS lost_flags, count(*) AS n_lost,
+       coalesce(sum(co2), 0.0) AS lost_co2
+FROM (SELECT zone, flag, sum(emissions_co2_mt) AS co2 FROM zone_flag_year WHERE flag <> 'DARK' GROUP BY ALL) e
+WHERE NOT EXISTS (SELECT 1 FROM catch_clean c WHERE c.zone = e.zone AND c.flag = e.flag)
+GROUP BY zone"""),
+    "flags_without_emissions": (("catch_clean", "zone_flag_year"), """
+SELECT flag, coalesce(sum(catch_tons), 0.0) AS catch_tons FROM catch_clean
+WHERE flag IS NOT NULL AND flag NOT IN (SELECT flag FROM zone_flag_year) GROUP BY flag"""),
+    "epuc_group_year": (("attribution_primary",), """
+SELECT isscaap_group, isscaap, year, coalesce(sum(total_co2_mt), 0.0) AS total_emissions_co2,
+       coalesce(sum(total_tons_by_species), 0.0) AS total_catch,
+       coalesce(sum(total_co2_mt), 0.0) / nullif(coalesce(sum(total_tons_by_species), 0.0), 0) AS emissions_unit_catch
+FROM attribution_primary WHERE year <= 2022 GROUP BY ALL"""),
+    "epuc_zone_year": (("attribution_primary",), """
+SELECT zone, year, coalesce(sum(total_co2_mt), 0.0) AS total_emissions_co2,
+       coalesce(sum(total_tons_by_species), 0.0) AS total_catch,
+       coalesce(sum(total_co2_mt), 0.0) / nullif(coalesce(sum(total_tons_by_species), 0.0), 0) AS emissions_unit_catch
+FROM attribution_primary WHERE year <= 2022 GROUP BY ALL"""),
+    "spotlight_group": (("attribution_primary",), """
+SELECT year, coalesce(sum(total_co2_mt), 0.0) AS sum_emissions, coalesce(sum(total_tons_by_species), 0.0) AS total_catch
+FROM attribution_primary WHERE zone = 77 AND isscaap_group = 'Salmons, trouts, smelts' GROUP BY year"""),
+    "yearly_trend": (("attribution_primary",), """
+SELECT year, co2 AS total_co2_emissions_mt, catch AS total_catch_tonnes,
+       round_even(co2 / nullif(catch, 0), 2) AS emissions_per_catch,
+       round_even(100.0 * (co2 - lag(co2) OVER o) / nullif(lag(co2) OVER o, 0), 0) AS pct_change_emissions,
+       round_even(100.0 * (catch - lag(catch) OVER o) / nullif(lag(catch) OVER o, 0), 0) AS pct_change_catch
+FROM (SELECT year, coalesce(sum(total_co2_mt), 0.0) AS co2, coalesce(sum(total_tons_by_species), 0.0) AS catch
+      FROM attribution_primary GROUP BY year)
+WINDOW o AS (ORDER BY year)"""),
+    "co2e_yearly": (("attribution_primary",), """
+SELECT year, co2e, total_catch, co2e / nullif(total_catch, 0) AS co2e_per_catch FROM (
+  SELECT year, coalesce(sum(coalesce(total_co2_mt, 0) + coalesce(82.5 * total_ch4_mt, 0)
+                            + coalesce(273.0 * total_n2o_mt, 0)), 0.0) AS co2e,
+         coalesce(sum(total_tons_by_species), 0.0) AS total_catch
+  FROM attribution_primary GROUP BY year)"""),
+    "group_year_flag": (("attribution_primary",), """
+SELECT isscaap_group, year, flag, coalesce(sum(total_co2_mt), 0.0) AS co2,
+       coalesce(sum(total_tons_by_species), 0.0) AS catch
+FROM attribution_primary GROUP BY ALL"""),
+    "top_flags_yearly": (("attribution_primary",), """
+SELECT a.flag, a.year, t.rank, coalesce(sum(a.total_co2_mt), 0.0) AS co2
+FROM attribution_primary a JOIN (
+  SELECT flag, CAST(row_number() OVER (ORDER BY coalesce(sum(total_co2_mt), 0.0) DESC, flag) AS INTEGER) AS rank
+  FROM attribution_primary WHERE flag IS NOT NULL GROUP BY flag QUALIFY rank <= 10) t USING (flag)
+GROUP BY a.flag, a.year, t.rank"""),
+    "top_groups_yearly": (("attribution_primary",), """
+SELECT a.isscaap_group, a.year, t.rank, coalesce(sum(a.total_co2_mt), 0.0) AS co2,
+       coalesce(sum(a.total_tons_by_species), 0.0) AS catch
+FROM attribution_primary a JOIN (
+  SELECT isscaap_group,
+         CAST(row_number() OVER (ORDER BY coalesce(sum(total_co2_mt), 0.0) DESC, isscaap_group) AS INTEGER) AS rank
+  FROM attribution_primary WHERE isscaap_group IS NOT NULL GROUP BY isscaap_group QUALIFY rank <= 10) t
+  USING (isscaap_group)
+GROUP BY a.isscaap_group, a.year, t.rank"""),
+    "species_cost": (("combined_allocation",), """
+SELECT year, flag, coalesce(sum(total_co2_mt), 0.0) AS co2, count(*) AS rows,
+       coalesce(sum(total_co2_mt), 0.0) / count(*) AS co2_per_row
+FROM combined_allocation WHERE species_identifier = 1000000 GROUP BY ALL"""),
+    "source_totals": (("zone_flag_year", "attribution_primary", "attribution_alt"), """
+SELECT z.total_co2, a.co2 AS co2_primary, b.co2 AS co2_alt, a.catch AS catch_primary, b.catch AS catch_alt,
+       b.catch - a.catch AS catch_difference, a.co2 / nullif(a.catch, 0) AS epuc_primary,
+       b.co2 / nullif(b.catch, 0) AS epuc_alt, abs(a.co2 - b.co2) <= 1e-5 * a.co2 AS totals_match
+FROM (SELECT coalesce(sum(emissions_co2_mt), 0.0) AS total_co2 FROM zone_flag_year) z,
+     (SELECT coalesce(sum(total_co2_mt), 0.0) AS co2,
+             coalesce(sum(CASE WHEN year <= 2019 THEN total_tons_by_species END), 0.0) AS catch
+      FROM attribution_primary) a,
+     (SELECT coalesce(sum(total_co2_mt), 0.0) AS co2,
+             coalesce(sum(CASE WHEN year <= 2019 THEN total_tons_by_species END), 0.0) AS catch
+      FROM attribution_alt) b"""),
+    "epuc_same_window": (("attribution_primary", "attribution_alt"), """
+SELECT source, co2, catch, co2 / nullif(catch, 0) AS epuc FROM (
+  SELECT 'primary' AS source, coalesce(sum(total_co2_mt), 0.0) AS co2,
+         coalesce(sum(total_tons_by_species), 0.0) AS catch
+  FROM attribution_primary WHERE year BETWEEN 2016 AND 2019
+  UNION ALL
+  SELECT 'alt', coalesce(sum(total_co2_mt), 0.0), coalesce(sum(total_tons_by_species), 0.0)
+  FROM attribution_alt WHERE year BETWEEN 2016 AND 2019)"""),
+    "source_comparison": (("attribution_primary", "attribution_alt"), """
+SELECT isscaap_group, isscaap, pc AS primary_co2, pt AS primary_catch, ac AS alt_co2, bt AS alt_catch,
+       pc / nullif(pt, 0) AS primary_epuc, ac / nullif(bt, 0) AS alt_epuc
+FROM (SELECT a.isscaap_group, a.isscaap, coalesce(sum(a.total_co2_mt), 0.0) AS pc,
+             coalesce(sum(a.total_tons_by_species), 0.0) AS pt, coalesce(sum(b.total_co2_mt), 0.0) AS ac,
+             coalesce(sum(b.total_tons_by_species), 0.0) AS bt
+      FROM attribution_primary a JOIN attribution_alt b
+        ON a.zone = b.zone AND a.year = b.year AND a.flag IS NOT DISTINCT FROM b.flag AND a.scientific_name = b.species
+      GROUP BY ALL)"""),
+    "flag_match": (("vf",), "SELECT * FROM vf"),
+    "flag_match_counts": (("vf",), """
+SELECT match, count(*) AS counts, round_even(100.0 * count(*) / sum(count(*)) OVER (), 0) AS percent
+FROM vf GROUP BY match"""),
+    "flag_match_emissions": (("vf",), """
+SELECT match, avg(prop) AS avg_prop, coalesce(sum(emissions), 0.0) AS sum_emissions FROM (
+  SELECT year, match, emissions,
+         round_even(100.0 * emissions / nullif(sum(emissions) OVER (PARTITION BY year), 0), 1) AS prop
+  FROM (SELECT year, match, coalesce(sum(emissions_co2_mt), 0.0) AS emissions FROM vf GROUP BY ALL))
+GROUP BY match"""),
+    "flag_overestimate": (("vf",), _mismatch("flag", "percent_emissions_leaving_by_flag")),
+    "flag_underestimate": (("vf",), _mismatch("home", "percent_emissions_arriving_by_home")),
+    "flag_overestimate_top10": (("vf",), _top10("flag", "percent_emissions_leaving_by_flag")),
+    "flag_underestimate_top10": (("vf",), _top10("home", "percent_emissions_arriving_by_home")),
+}
+
+QUERIES["source_comparison_long"] = (("attribution_primary", "attribution_alt"), f"""
+SELECT isscaap_group, isscaap, 'primary' AS entity, primary_epuc AS emissions_unit_catch
+FROM ({QUERIES['source_comparison'][1]}) sc
+UNION ALL
+SELECT isscaap_group, isscaap, 'alt', alt_epuc FROM ({QUERIES['source_comparison'][1]}) sc""")
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    """Query name -> DuckDB statement over views named after the raw tables."""
+    return {name: _with(deps) + body.strip() for name, (deps, body) in QUERIES.items()}
