@@ -68,7 +68,9 @@ def read_source(spark: SparkSession, path: str, name: str, fmt: str | None = Non
         raise SourceError(f"{name}: unsupported format {fmt!r}")
     raw = snake_columns(spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path))
     if name == "region_catch" and "source_file" not in raw.columns:
-        raw = raw.withColumn("source_file", F.col("_metadata.file_path"))
+        # The file path is URI-encoded ('%20' for a blank); a literal '+' is kept as is.
+        encoded = F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")
+        raw = raw.withColumn("source_file", F.url_decode(encoded))
     schema: T.StructType = SOURCES[name]
     text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType) and f.name in raw.columns]
     raw = raw.select(*[blank_to_null(c) if c in text else F.col(c) for c in raw.columns])
