@@ -7,8 +7,8 @@ Two rules, then their union:
     of the flag's catch there.
 The tables met here are aggregates at the (zone, year[, flag]) grain. Shares
 come from a group total joined back (an aggregate, not a window), so a hot
-zone-year never has to sit whole in one task; the full outer joins are
-expressed as a left join plus the anti-joined remainder of the small side.
+zone-year never has to sit whole in one task; each rule is one full outer join
+on the group keys.
 """
 
 from __future__ import annotations
@@ -45,29 +45,23 @@ def allocate_pool(catch: DataFrame, zfy: DataFrame, spec: CatchSpec = PRIMARY, n
     Catch without a pool: dist NULL. Pool without catch: one row with flag and
     species NULL and the whole pool (dropped when ``keep_unmatched_pools`` is
     false). ``n2o_parity`` reproduces the published tables, whose no-catch row
-    carries the CH4 amount as N2O.
+    carries the CH4 amount as N2O. zone and year are never NULL on either side.
     """
     sp, tons = spec.species, spec.tons
     c = catch.select("zone", "year", "flag", sp, F.col(tons).alias("total_tons_by_species"))
     zy_tot = c.groupBy("zone", "year").agg(F.sum("total_tons_by_species").alias("_zy_tons"))
+    shared = c.join(zy_tot, ["zone", "year"]).select(
+        "zone", "year", "flag", sp, "total_tons_by_species",
+        ratio("total_tons_by_species", "_zy_tons").alias("_share"), F.lit(True).alias("_has_catch"))
     pool = zfy.filter(F.col("flag") == DARK_FLAG).select(
         "zone", "year", *[F.col(e).alias(f"_pool_{p}") for e, p in zip(EMISSION_COLS, POLLUTANTS)])
-    shared = c.join(zy_tot, ["zone", "year"]).withColumn("_share", ratio("total_tons_by_species", "_zy_tons"))
-    matched = shared.join(pool, ["zone", "year"], "left").select(
-        "zone", "year", "flag", sp, "total_tons_by_species",
-        *[(F.col("_share") * F.col(f"_pool_{p}")).alias(d) for p, d in zip(POLLUTANTS, POOL_COLS)])
-    if not keep_unmatched_pools:
-        return matched
-    orphan = pool.join(zy_tot, ["zone", "year"], "left_anti")
-    orphan_cols = []
+    j = shared.join(pool, ["zone", "year"], "full_outer" if keep_unmatched_pools else "left")
+    orphan = F.col("_has_catch").isNull()
+    dist = []
     for p, d in zip(POLLUTANTS, POOL_COLS):
-        src = "_pool_ch4" if (n2o_parity and p == "n2o") else f"_pool_{p}"
-        orphan_cols.append(F.col(src).alias(d))
-    orphans = orphan.select(
-        "zone", "year", F.lit(None).cast("string").alias("flag"),
-        F.lit(None).cast(catch.schema[sp].dataType).alias(sp),
-        F.lit(None).cast("double").alias("total_tons_by_species"), *orphan_cols)
-    return matched.unionByName(orphans)
+        whole = F.col("_pool_ch4" if (n2o_parity and p == "n2o") else f"_pool_{p}")
+        dist.append(F.when(orphan, whole).otherwise(F.col("_share") * F.col(f"_pool_{p}")).alias(d))
+    return j.select("zone", "year", "flag", sp, "total_tons_by_species", *dist)
 
 
 def allocate_own(catch: DataFrame, zfy: DataFrame, spec: CatchSpec = PRIMARY) -> DataFrame:
@@ -81,15 +75,14 @@ def allocate_own(catch: DataFrame, zfy: DataFrame, spec: CatchSpec = PRIMARY) ->
     keys = ["zone", "year", "flag"]
     c = catch.select("zone", "year", "flag", sp, F.col(tons).alias("_tons"))
     tot = c.groupBy(*keys).agg(F.sum("_tons").alias("_flag_tons"))
+    shared = join_on(c, tot, keys, null_safe=["flag"]).select(
+        *keys, sp, ratio("_tons", "_flag_tons").alias("_share"), F.lit(True).alias("_has_catch"))
     own = zfy.filter(F.col("flag") != DARK_FLAG).select(
         *keys, *[F.col(e).alias(f"_own_{p}") for e, p in zip(EMISSION_COLS, POLLUTANTS)])
-    shared = join_on(c, tot, keys, null_safe=["flag"]).withColumn("_share", ratio("_tons", "_flag_tons"))
-    matched = join_on(shared, own, keys, "left", null_safe=["flag"]).select(
-        *keys, sp, *[(F.col("_share") * F.col(f"_own_{p}")).alias(d) for p, d in zip(POLLUTANTS, OWN_COLS)])
-    orphans = join_on(own, tot, keys, "left_anti", null_safe=["flag"]).select(
-        *keys, F.lit(None).cast(catch.schema[sp].dataType).alias(sp),
-        *[F.col(f"_own_{p}").alias(d) for p, d in zip(POLLUTANTS, OWN_COLS)])
-    return matched.unionByName(orphans)
+    j = full_join(shared, own, keys, null_safe=["flag"])
+    orphan = F.col("_has_catch").isNull()
+    return j.select(*keys, sp, *[F.when(orphan, F.col(f"_own_{p}")).otherwise(F.col("_share") * F.col(f"_own_{p}"))
+                                 .alias(d) for p, d in zip(POLLUTANTS, OWN_COLS)])
 
 
 def combine_allocations(own: DataFrame, pool: DataFrame, spec: CatchSpec = PRIMARY,

@@ -34,11 +34,6 @@ def _per_zone(df: DataFrame, cols: list[str], prefix: str, where=None) -> DataFr
     return df.groupBy("zone").agg(*exprs)
 
 
-def _long(df: DataFrame, prefix: str, name: str) -> DataFrame:
-    return df.unpivot(["zone"], [f"{prefix}{p}" for p in POLLUTANTS], "pollutant", name).withColumn(
-        "pollutant", F.regexp_replace("pollutant", f"^{prefix}", ""))
-
-
 def _status(tol_pct: float):
     return (F.when(F.col("before") == 0, "empty")
             .when(F.abs(F.col("pct_diff")) > tol_pct, "fail").otherwise("ok"))
@@ -63,18 +58,24 @@ def conservation_audit(zfy: DataFrame, pool: DataFrame, combined: DataFrame,
     """Totals before and after each allocation stage, per zone and pollutant.
 
     'pool': DARK zone totals vs pool allocation; 'combined' and 'zone': all
-    zone totals (DARK plus flags) vs the combined allocation.
+    zone totals (DARK plus flags) vs the combined allocation. One aggregate per
+    input at the zone grain, joined on zone and stacked into long form once.
     """
     z = zfy.groupBy("zone").agg(
         *[sum0(F.when(F.col("flag") == DARK_FLAG, F.col(c))).alias(f"dark_{p}") for c, p in zip(EMISSION_COLS, POLLUTANTS)],
         *[sum0(c).alias(f"all_{p}") for c, p in zip(EMISSION_COLS, POLLUTANTS)])
-    dark_before = _long(z.select("zone", *[f"dark_{p}" for p in POLLUTANTS]), "dark_", "before")
-    all_before = _long(z.select("zone", *[f"all_{p}" for p in POLLUTANTS]), "all_", "before")
-    pool_after = _long(_per_zone(pool, POOL_COLS, "pool_"), "pool_", "after")
-    comb_after = _long(_per_zone(combined, TOTAL_COLS, "tot_"), "tot_", "after")
-    return (compare_totals("pool", dark_before, pool_after, tol_pct)
-            .unionByName(compare_totals("combined", all_before, comb_after, tol_pct))
-            .unionByName(compare_totals("zone", all_before, comb_after, tol_pct)))
+    pa = _per_zone(pool, POOL_COLS, "pool_")
+    ca = _per_zone(combined, TOTAL_COLS, "tot_")
+    w = z.join(pa, "zone", "left").join(ca, "zone", "left")
+    entries = []
+    for check, before, after in (("pool", "dark_", "pool_"), ("combined", "all_", "tot_"), ("zone", "all_", "tot_")):
+        for p in POLLUTANTS:
+            entries.append(F.struct(F.lit(check).alias("check"), F.lit(p).alias("pollutant"),
+                                    F.col(f"{before}{p}").alias("before"),
+                                    F.coalesce(F.col(f"{after}{p}"), F.lit(0.0)).alias("after")))
+    long = w.select("zone", F.inline(F.array(*entries)))
+    long = long.withColumn("pct_diff", pct_diff("after", "before"))
+    return long.withColumn("status", _status(tol_pct)).select(*AUDIT_COLS)
 
 
 def enforce(audit: DataFrame, on_fail: str = "raise", label: str = "attribution") -> list[dict]:
