@@ -71,6 +71,12 @@ def snake_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[snake_case(c) for c in df.columns])
 
 
+def per_pollutant(template: str) -> list[Column]:
+    """One SQL expression per pollutant from a template using {p} (parsed by Spark in one call each)."""
+    from marinecarbon.schema import POLLUTANTS
+    return [F.expr(template.format(p=p)) for p in POLLUTANTS]
+
+
 def key_cond(left: DataFrame, right: DataFrame, keys: Iterable[str], null_safe: Iterable[str] = ()) -> Column:
     """Join condition over ``keys``; keys listed in ``null_safe`` match NULL to NULL."""
     ns = set(null_safe)

@@ -18,11 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marinecarbon.functions.exprs import add0, ratio
+from marinecarbon.functions.exprs import per_pollutant, ratio
 from marinecarbon.functions.joins import bounded_broadcast, full_join, join_on
-from marinecarbon.schema import (
-    DARK_FLAG, EMISSION_COLS, NO_CATCH_SPECIES_ID, OWN_COLS, POLLUTANTS, POOL_COLS, TOTAL_COLS,
-)
+from marinecarbon.schema import DARK_FLAG, NO_CATCH_SPECIES_ID, POLLUTANTS, POOL_COLS, TOTAL_COLS
 
 
 @dataclass(frozen=True)
@@ -53,15 +51,11 @@ def allocate_pool(catch: DataFrame, zfy: DataFrame, spec: CatchSpec = PRIMARY, n
     shared = c.join(zy_tot, ["zone", "year"]).select(
         "zone", "year", "flag", sp, "total_tons_by_species",
         ratio("total_tons_by_species", "_zy_tons").alias("_share"), F.lit(True).alias("_has_catch"))
-    pool = zfy.filter(F.col("flag") == DARK_FLAG).select(
-        "zone", "year", *[F.col(e).alias(f"_pool_{p}") for e, p in zip(EMISSION_COLS, POLLUTANTS)])
+    pool = zfy.filter(F.col("flag") == DARK_FLAG).select("zone", "year", *per_pollutant("emissions_{p}_mt AS _pool_{p}"))
     j = shared.join(pool, ["zone", "year"], "full_outer" if keep_unmatched_pools else "left")
-    orphan = F.col("_has_catch").isNull()
-    dist = []
-    for p, d in zip(POLLUTANTS, POOL_COLS):
-        whole = F.col("_pool_ch4" if (n2o_parity and p == "n2o") else f"_pool_{p}")
-        dist.append(F.when(orphan, whole).otherwise(F.col("_share") * F.col(f"_pool_{p}")).alias(d))
-    return j.select("zone", "year", "flag", sp, "total_tons_by_species", *dist)
+    dist = [f"CASE WHEN _has_catch IS NULL THEN _pool_{'ch4' if (n2o_parity and p == 'n2o') else p} "
+            f"ELSE _share * _pool_{p} END AS {d}" for p, d in zip(POLLUTANTS, POOL_COLS)]
+    return j.selectExpr("zone", "year", "flag", sp, "total_tons_by_species", *dist)
 
 
 def allocate_own(catch: DataFrame, zfy: DataFrame, spec: CatchSpec = PRIMARY) -> DataFrame:
@@ -77,12 +71,10 @@ def allocate_own(catch: DataFrame, zfy: DataFrame, spec: CatchSpec = PRIMARY) ->
     tot = c.groupBy(*keys).agg(F.sum("_tons").alias("_flag_tons"))
     shared = join_on(c, tot, keys, null_safe=["flag"]).select(
         *keys, sp, ratio("_tons", "_flag_tons").alias("_share"), F.lit(True).alias("_has_catch"))
-    own = zfy.filter(F.col("flag") != DARK_FLAG).select(
-        *keys, *[F.col(e).alias(f"_own_{p}") for e, p in zip(EMISSION_COLS, POLLUTANTS)])
+    own = zfy.filter(F.col("flag") != DARK_FLAG).select(*keys, *per_pollutant("emissions_{p}_mt AS _own_{p}"))
     j = full_join(shared, own, keys, null_safe=["flag"])
-    orphan = F.col("_has_catch").isNull()
-    return j.select(*keys, sp, *[F.when(orphan, F.col(f"_own_{p}")).otherwise(F.col("_share") * F.col(f"_own_{p}"))
-                                 .alias(d) for p, d in zip(POLLUTANTS, OWN_COLS)])
+    return j.select(*keys, sp, *per_pollutant(
+        "CASE WHEN _has_catch IS NULL THEN _own_{p} ELSE _share * _own_{p} END AS dist_broad_{p}_mt"))
 
 
 def combine_allocations(own: DataFrame, pool: DataFrame, spec: CatchSpec = PRIMARY,
@@ -99,7 +91,7 @@ def combine_allocations(own: DataFrame, pool: DataFrame, spec: CatchSpec = PRIMA
         F.col(sp), F.lit(no_catch_sentinel).cast(own.schema[sp].dataType))
     return j.select(
         "zone", "year", "flag", species.alias(sp), "total_tons_by_species",
-        *[add0(o, p).alias(t) for o, p, t in zip(OWN_COLS, POOL_COLS, TOTAL_COLS)])
+        *per_pollutant("coalesce(dist_broad_{p}_mt, 0D) + coalesce(dist_non_broad_{p}_mt, 0D) AS total_{p}_mt"))
 
 
 SPECIES_KEY_COLS = ["name_en", "scientific_name", "major_group", "isscaap_group", "isscaap"]

@@ -12,10 +12,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marinecarbon.functions.exprs import pct_diff, sum0
-from marinecarbon.schema import (
-    CONSERVATION_TOLERANCE_PCT, DARK_FLAG, EMISSION_COLS, POLLUTANTS, POOL_COLS, TOTAL_COLS,
-)
+from marinecarbon.functions.exprs import pct_diff, per_pollutant, sum0
+from marinecarbon.schema import CONSERVATION_TOLERANCE_PCT, DARK_FLAG, POLLUTANTS
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +24,8 @@ class ConservationError(RuntimeError):
     """Emissions were lost or gained beyond tolerance during allocation."""
 
 
-def _per_zone(df: DataFrame, cols: list[str], prefix: str, where=None) -> DataFrame:
-    exprs = []
-    for c, p in zip(cols, POLLUTANTS):
-        v = F.col(c) if where is None else F.when(where, F.col(c))
-        exprs.append(sum0(v).alias(f"{prefix}{p}"))
-    return df.groupBy("zone").agg(*exprs)
+def _per_zone(df: DataFrame, template: str, prefix: str) -> DataFrame:
+    return df.groupBy("zone").agg(*per_pollutant(f"coalesce(sum({template}), 0D) AS {prefix}{{p}}"))
 
 
 def _status(tol_pct: float):
@@ -62,18 +56,16 @@ def conservation_audit(zfy: DataFrame, pool: DataFrame, combined: DataFrame,
     input at the zone grain, joined on zone and stacked into long form once.
     """
     z = zfy.groupBy("zone").agg(
-        *[sum0(F.when(F.col("flag") == DARK_FLAG, F.col(c))).alias(f"dark_{p}") for c, p in zip(EMISSION_COLS, POLLUTANTS)],
-        *[sum0(c).alias(f"all_{p}") for c, p in zip(EMISSION_COLS, POLLUTANTS)])
-    pa = _per_zone(pool, POOL_COLS, "pool_")
-    ca = _per_zone(combined, TOTAL_COLS, "tot_")
+        *per_pollutant(f"coalesce(sum(CASE WHEN flag = '{DARK_FLAG}' THEN emissions_{{p}}_mt END), 0D) AS dark_{{p}}"),
+        *per_pollutant("coalesce(sum(emissions_{p}_mt), 0D) AS all_{p}"))
+    pa = _per_zone(pool, "dist_non_broad_{p}_mt", "pool_")
+    ca = _per_zone(combined, "total_{p}_mt", "tot_")
     w = z.join(pa, "zone", "left").join(ca, "zone", "left")
-    entries = []
-    for check, before, after in (("pool", "dark_", "pool_"), ("combined", "all_", "tot_"), ("zone", "all_", "tot_")):
-        for p in POLLUTANTS:
-            entries.append(F.struct(F.lit(check).alias("check"), F.lit(p).alias("pollutant"),
-                                    F.col(f"{before}{p}").alias("before"),
-                                    F.coalesce(F.col(f"{after}{p}"), F.lit(0.0)).alias("after")))
-    long = w.select("zone", F.inline(F.array(*entries)))
+    entries = [f"'{check}', '{p}', {before}{p}, coalesce({after}{p}, 0D)"
+               for check, before, after in (("pool", "dark_", "pool_"), ("combined", "all_", "tot_"),
+                                            ("zone", "all_", "tot_"))
+               for p in POLLUTANTS]
+    long = w.selectExpr("zone", f"stack({len(entries)}, {', '.join(entries)}) AS (check, pollutant, before, after)")
     long = long.withColumn("pct_diff", pct_diff("after", "before"))
     return long.withColumn("status", _status(tol_pct)).select(*AUDIT_COLS)
 

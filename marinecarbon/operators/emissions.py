@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marinecarbon.functions.exprs import ratio, sum0
+from marinecarbon.functions.exprs import per_pollutant, ratio, sum0
 from marinecarbon.schema import (
     DARK_FLAG, DARK_SOURCE_COLS, EMISSION_COLS, FISHING_CLASSES, MIN_YEAR_EXCLUSIVE, POLLUTANTS, UNKNOWN_FLAG,
 )
@@ -41,24 +41,17 @@ def union_emissions(ais: DataFrame, dark: DataFrame, classes: Sequence[str] = FI
     vessel attributes. Repeated rows stay. ``with_source`` adds a ``source``
     column ('ais' / 'dark') for audits.
     """
-    a = ais.filter(F.col("vessel_class").isin(*classes)).select(
-        year_month().alias("year_month"),
-        F.coalesce(F.col("flag"), F.lit(UNKNOWN_FLAG)).alias("flag"),
-        "vessel_class", "lon_bin", "lat_bin", "length_size_class_percentile",
-        "fishing_activity", "hours", "kw_hours", *EMISSION_COLS,
-        *([F.lit("ais").alias("source")] if with_source else []),
-    )
-    d = dark.select(
-        year_month().alias("year_month"),
-        F.lit(DARK_FLAG).alias("flag"),
-        F.lit(None).cast("string").alias("vessel_class"),
-        "lon_bin", "lat_bin", "length_size_class_percentile",
-        F.lit(None).cast("string").alias("fishing_activity"),
-        F.lit(None).cast("double").alias("hours"),
-        F.lit(None).cast("double").alias("kw_hours"),
-        *[F.col(src).alias(dst) for src, dst in zip(DARK_SOURCE_COLS, EMISSION_COLS)],
-        *([F.lit("dark").alias("source")] if with_source else []),
-    )
+    ym = "date_format(try_to_date(month, 'yyyy-MM-dd'), 'yyyy-MM') AS year_month"
+    a = ais.filter(F.col("vessel_class").isin(*classes)).selectExpr(
+        ym, f"coalesce(flag, '{UNKNOWN_FLAG}') AS flag", "vessel_class", "lon_bin", "lat_bin",
+        "length_size_class_percentile", "fishing_activity", "hours", "kw_hours", *EMISSION_COLS,
+        *(["'ais' AS source"] if with_source else []))
+    d = dark.selectExpr(
+        ym, f"'{DARK_FLAG}' AS flag", "CAST(NULL AS STRING) AS vessel_class", "lon_bin", "lat_bin",
+        "length_size_class_percentile", "CAST(NULL AS STRING) AS fishing_activity",
+        "CAST(NULL AS DOUBLE) AS hours", "CAST(NULL AS DOUBLE) AS kw_hours",
+        *[f"{src} AS {dst}" for src, dst in zip(DARK_SOURCE_COLS, EMISSION_COLS)],
+        *(["'dark' AS source"] if with_source else []))
     return a.unionByName(d)
 
 
@@ -74,7 +67,7 @@ def pixel_year_flag(union: DataFrame, min_year: int = MIN_YEAR_EXCLUSIVE) -> Dat
     share of the rows is combined map-side and never lands whole in one task.
     """
     y = with_year(union).filter(F.col("year") > min_year)
-    return (y.groupBy(*PIXEL_KEYS).agg(*[sum0(c).alias(c) for c in EMISSION_COLS])
+    return (y.groupBy(*PIXEL_KEYS).agg(*per_pollutant("coalesce(sum(emissions_{p}_mt), 0D) AS emissions_{p}_mt"))
             .select("lon_bin", "lat_bin", F.col("year").cast("int"), "flag", *EMISSION_COLS))
 
 

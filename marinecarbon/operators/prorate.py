@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marinecarbon.functions.exprs import per_pollutant
 from marinecarbon.functions.joins import bounded_broadcast
 from marinecarbon.functions.projection import cell_area_m2
 from marinecarbon.operators.grid import emitting_cells, grid_assign_closed
@@ -49,7 +50,7 @@ def prorate_by_area(pixels: DataFrame, shares: DataFrame, keys: tuple[str, ...]
     """
     s = bounded_broadcast(shares.select(*CELL, "zone", "share"), known_bound=share_rows_bound)
     j = pixels.join(s, CELL)
-    return j.groupBy("zone", *keys).agg(*[F.sum(F.col(c) * F.col("share")).alias(c) for c in EMISSION_COLS])
+    return j.groupBy("zone", *keys).agg(*per_pollutant("sum(emissions_{p}_mt * share) AS emissions_{p}_mt"))
 
 
 def zone_flag_year(pixels: DataFrame, shares: DataFrame, share_rows_bound: int | None = None) -> DataFrame:

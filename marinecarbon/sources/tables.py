@@ -57,13 +57,39 @@ def conform(df: DataFrame, name: str, lenient_types: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
+_parquet_sources: dict[tuple, DataFrame] = {}
+
+
+def _local_stamp(path: str) -> tuple | None:
+    """(size, mtime) of a local file or of the newest file in a local folder; None when not local."""
+    if not os.path.exists(path):
+        return None
+    if os.path.isfile(path):
+        st = os.stat(path)
+        return st.st_size, st.st_mtime_ns
+    stamps = [(os.stat(os.path.join(d, f)).st_size, os.stat(os.path.join(d, f)).st_mtime_ns)
+              for d, _, files in os.walk(path) for f in files]
+    return len(stamps), sum(s for s, _ in stamps), max((m for _, m in stamps), default=0)
+
+
 def read_source(spark: SparkSession, path: str, name: str, fmt: str | None = None) -> DataFrame:
-    """Read raw source ``name`` from ``path`` (Parquet, or CSV with a header row)."""
+    """Read raw source ``name`` from ``path`` (Parquet, or CSV with a header row).
+
+    A Parquet source read earlier in the same session from an unchanged local
+    path is reused, so composing many jobs does not re-read file footers.
+    """
     if name not in SOURCES:
         raise SourceError(f"unknown source {name!r}")
     fmt = fmt or _format_of(path)
     if fmt == "parquet":
-        return conform(spark.read.parquet(path), name)
+        stamp = _local_stamp(path)
+        key = (spark.sparkContext.applicationId, os.path.abspath(path), name, stamp)
+        df = _parquet_sources.get(key) if stamp is not None else None
+        if df is None:
+            df = conform(spark.read.parquet(path), name)
+            if stamp is not None:
+                _parquet_sources[key] = df
+        return df
     if fmt != "csv":
         raise SourceError(f"{name}: unsupported format {fmt!r}")
     raw = snake_columns(spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path))
