@@ -3,8 +3,9 @@
 Each statement is written from the definition of its query, independently of
 the Spark code: shared stages are common-table expressions (emissions union,
 pixel rollup, cell/zone overlay, zone totals, catch tables, allocations), and
-each query's statement prepends the stages it uses. Tests run every statement
-in DuckDB and compare it with the Spark result.
+each query's statement is a module constant ``<QUERY NAME>_SQL`` that
+prepends the stages it reads. Tests run every statement in DuckDB over the
+same tables and compare it with the Spark result of the query of that name.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from marinecarbon.schema import (
     FISHING_CLASSES, FISHING_ZONES, POLLUTANTS, TARGET_MAJOR_GROUPS,
 )
 
-ZONES = ", ".join(str(z) for z in FISHING_ZONES)
-CLASSES = ", ".join(f"'{c}'" for c in FISHING_CLASSES)
-MAJORS = ", ".join(f"'{g}'" for g in TARGET_MAJOR_GROUPS)
+_ZONES = ", ".join(str(z) for z in FISHING_ZONES)
+_CLASSES = ", ".join(f"'{c}'" for c in FISHING_CLASSES)
+_MAJORS = ", ".join(f"'{g}'" for g in TARGET_MAJOR_GROUPS)
 
 
 def _x(lon: str) -> str:
@@ -54,7 +55,7 @@ _stage("emissions_union", (), f"""
 SELECT strftime(try_strptime(month, '%Y-%m-%d'), '%Y-%m') AS year_month, coalesce(flag, 'UNK') AS flag,
        vessel_class, lon_bin, lat_bin, length_size_class_percentile, fishing_activity, hours, kw_hours,
        {_cols('emissions_{p}_mt')}
-FROM ais_emissions WHERE vessel_class IN ({CLASSES})
+FROM ais_emissions WHERE vessel_class IN ({_CLASSES})
 UNION ALL
 SELECT strftime(try_strptime(month, '%Y-%m-%d'), '%Y-%m'), 'DARK', NULL, lon_bin, lat_bin,
        length_size_class_percentile, NULL, NULL, NULL,
@@ -96,7 +97,7 @@ SELECT e.zone, e.lon, e.lat, e.lon2, e.lat2, e.x, e.y, e.x2, e.y2,
        unnest(range(CAST(floor(least(e.lon, e.lon2)) AS BIGINT), CAST(ceil(greatest(e.lon, e.lon2)) AS BIGINT)))
          AS lon_bin
 FROM rv e JOIN rings g USING (zone, part_id, ring_id)
-WHERE g.reason IS NULL AND e.lon2 IS NOT NULL AND e.lon <> e.lon2 AND e.zone IN ({ZONES})""")
+WHERE g.reason IS NULL AND e.lon2 IS NOT NULL AND e.lon <> e.lon2 AND e.zone IN ({_ZONES})""")
 
 _stage("cov_pieces", ("cov_edges",), f"""
 SELECT zone, lon_bin, fct, dir, lo, hi,
@@ -136,7 +137,7 @@ GROUP BY s.zone, p.flag, p.year""")
 
 _stage("species_kept", (), f"""
 SELECT x3a_code, identifier, scientific_name, isscaap_group_en, major_group FROM species_groups
-WHERE major_group IN ({MAJORS}) AND isscaap_group_en IS NOT NULL
+WHERE major_group IN ({_MAJORS}) AND isscaap_group_en IS NOT NULL
   AND NOT contains(lower(isscaap_group_en), 'freshwater') AND isscaap_group_en NOT IN ('Corals', 'River eels')""")
 
 _stage("catch_clean", ("species_kept",), f"""
@@ -145,7 +146,7 @@ SELECT zone, year, flag, coalesce(species_identifier, 1000000) AS species_identi
          coalesce(sum(q.value), 0.0) AS catch_tons
   FROM capture_quantity q LEFT JOIN country_groups c ON q.country_un_code = c.un_code
   LEFT JOIN species_kept s ON q.species_alpha_3_code = s.x3a_code
-  WHERE q.period > 2015 AND q.area_code IN ({ZONES})
+  WHERE q.period > 2015 AND q.area_code IN ({_ZONES})
   GROUP BY ALL)
 WHERE catch_tons <> 0""")
 
@@ -243,6 +244,11 @@ def _with(deps: tuple[str, ...]) -> str:
     return "WITH " + ",\n".join(f"{n} AS ({STAGES[n][1]}\n)" for n in order) + "\n"
 
 
+def _statement(deps: tuple[str, ...], select: str) -> str:
+    """A whole statement: the shared stages ``select`` reads, as common-table expressions, then ``select``."""
+    return _with(deps) + select.strip()
+
+
 def _mismatch(key: str, pct: str) -> str:
     return f"""
 SELECT g.{key}, g.vessels, g.emissions, t.total_emissions,
@@ -261,64 +267,83 @@ SELECT CAST(row_number() OVER (ORDER BY emissions DESC, {key} ASC NULLS LAST) AS
 FROM ({_mismatch(key, pct)}) ORDER BY emissions DESC, {key} ASC NULLS LAST LIMIT 10"""
 
 
-# ------------------------------------------------------------------ final statements (name -> (deps, select))
+# ------------------------------------------------------------------ one statement per query
+
+EMISSIONS_UNION_SQL = _statement(("emissions_union",), "SELECT * FROM emissions_union")
+
+PIXEL_YEAR_FLAG_SQL = _statement(("pixel_year_flag",), "SELECT * FROM pixel_year_flag")
+
+CATCH_SPECIES_FILTER_SQL = _statement(("species_kept",), "SELECT * FROM species_kept")
 
-QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
-    "emissions_union": (("emissions_union",), "SELECT * FROM emissions_union"),
-    "pixel_year_flag": (("pixel_year_flag",), "SELECT * FROM pixel_year_flag"),
-    "catch_species_filter": (("species_kept",), "SELECT * FROM species_kept"),
-    "catch_clean": (("catch_clean",), "SELECT * FROM catch_clean"),
-    "alt_catch_clean": (("alt_catch_clean",), "SELECT * FROM alt_catch_clean"),
-    "zone_edges": (("rv",), """
+CATCH_CLEAN_SQL = _statement(("catch_clean",), "SELECT * FROM catch_clean")
+
+ALT_CATCH_CLEAN_SQL = _statement(("alt_catch_clean",), "SELECT * FROM alt_catch_clean")
+
+ZONE_EDGES_SQL = _statement(("rv",), """
 SELECT zone, part_id, ring_id, seq, lon AS lon1, lat AS lat1, lon2, lat2, x AS x1, y AS y1, x2, y2
-FROM rv WHERE lon2 IS NOT NULL"""),
-    "zone_ring_audit": (("rings",), """
-SELECT zone, part_id, ring_id, n_vertices, closed, area_m2, reason IS NULL AS valid, reason FROM rings"""),
-    "zone_area": (("rings",), """
+FROM rv WHERE lon2 IS NOT NULL""")
+
+ZONE_RING_AUDIT_SQL = _statement(("rings",), """
+SELECT zone, part_id, ring_id, n_vertices, closed, area_m2, reason IS NULL AS valid, reason FROM rings""")
+
+ZONE_AREA_SQL = _statement(("rings",), """
 SELECT zone, sum(CASE WHEN ring_id = 0 THEN area_m2 ELSE -area_m2 END) AS area_m2
-FROM rings WHERE reason IS NULL GROUP BY zone"""),
-    "cell_zone_area": (("cell_zone_area",), "SELECT lon_bin, lat_bin, zone, area_m2 FROM cell_zone_area"),
-    "area_share": (("cell_zone_area",), "SELECT lon_bin, lat_bin, zone, area_m2, share FROM cell_zone_area"),
-    "area_share_fixed": (("cell_zone_area",), f"""
-SELECT lon_bin, lat_bin, zone, area_m2 / {_cell_area('lat_bin')} AS share FROM cell_zone_area"""),
-    "cell_area": (("cells",), f"SELECT lon_bin, lat_bin, {_cell_area('lat_bin')} AS area_m2 FROM cells"),
-    "zone_flag_year": (("zone_flag_year",), "SELECT * FROM zone_flag_year"),
-    "dashboard_cells": (("pixel_year_flag", "coverage"), """
+FROM rings WHERE reason IS NULL GROUP BY zone""")
+
+CELL_ZONE_AREA_SQL = _statement(("cell_zone_area",), "SELECT lon_bin, lat_bin, zone, area_m2 FROM cell_zone_area")
+
+AREA_SHARE_SQL = _statement(("cell_zone_area",), "SELECT lon_bin, lat_bin, zone, area_m2, share FROM cell_zone_area")
+
+AREA_SHARE_FIXED_SQL = _statement(("cell_zone_area",), f"""
+SELECT lon_bin, lat_bin, zone, area_m2 / {_cell_area('lat_bin')} AS share FROM cell_zone_area""")
+
+CELL_AREA_SQL = _statement(("cells",), f"SELECT lon_bin, lat_bin, {_cell_area('lat_bin')} AS area_m2 FROM cells")
+
+ZONE_FLAG_YEAR_SQL = _statement(("zone_flag_year",), "SELECT * FROM zone_flag_year")
+
+DASHBOARD_CELLS_SQL = _statement(("pixel_year_flag", "coverage"), """
 SELECT p.lon_bin, p.lat_bin, p.flag, p.year, c.zone, p.emissions_co2_mt
-FROM pixel_year_flag p JOIN coverage c USING (lon_bin, lat_bin)"""),
-    "cell_area_summary": (("cell_zone_area",), """
+FROM pixel_year_flag p JOIN coverage c USING (lon_bin, lat_bin)""")
+
+CELL_AREA_SUMMARY_SQL = _statement(("cell_zone_area",), """
 SELECT lon_bin, lat_bin, count(*) AS number_areas,
        (SELECT string_agg(printf('%.6f', a), ', ' ORDER BY a) FROM unnest(list_distinct(list(area_m2))) AS t(a))
          AS unique_areas,
        list_sum(list_distinct(list(area_m2))) AS total_unique_area
-FROM cell_zone_area GROUP BY lon_bin, lat_bin"""),
-    "multi_zone_cells": (("cell_zone_area",), """
+FROM cell_zone_area GROUP BY lon_bin, lat_bin""")
+
+MULTI_ZONE_CELLS_SQL = _statement(("cell_zone_area",), """
 SELECT lon_bin, lat_bin, CAST(count(DISTINCT zone) AS INTEGER) AS n_zones,
        string_agg(CAST(zone AS VARCHAR), ', ' ORDER BY zone) AS zones
-FROM cell_zone_area GROUP BY lon_bin, lat_bin HAVING count(DISTINCT zone) >= 2"""),
-    "grid_extent": (("pixel_year_flag",), """
+FROM cell_zone_area GROUP BY lon_bin, lat_bin HAVING count(DISTINCT zone) >= 2""")
+
+GRID_EXTENT_SQL = _statement(("pixel_year_flag",), """
 SELECT min(lon_bin) AS min_lon, max(lon_bin) AS max_lon, min(lat_bin) AS min_lat, max(lat_bin) AS max_lat,
        CAST(max(lon_bin) - min(lon_bin) + 1 AS INTEGER) AS ncol, CAST(max(lat_bin) - min(lat_bin) + 1 AS INTEGER) AS nrow
-FROM pixel_year_flag"""),
-    "grid_assign": (("pixel_year_flag",), """
+FROM pixel_year_flag""")
+
+GRID_ASSIGN_SQL = _statement(("pixel_year_flag",), """
 SELECT CAST((p.lat_bin - e.y0) AS BIGINT) * e.ncol + (p.lon_bin - e.x0) + 1 AS grid_id, p.*
 FROM pixel_year_flag p,
-     (SELECT min(lon_bin) AS x0, min(lat_bin) AS y0, max(lon_bin) - min(lon_bin) + 1 AS ncol FROM pixel_year_flag) e"""),
-    "grid_assign_closed": (("pixel_year_flag",), """
+     (SELECT min(lon_bin) AS x0, min(lat_bin) AS y0, max(lon_bin) - min(lon_bin) + 1 AS ncol FROM pixel_year_flag) e""")
+
+GRID_ASSIGN_CLOSED_SQL = _statement(("pixel_year_flag",), """
 SELECT CAST((p.lat_bin - o.dy - e.y0) AS BIGINT) * e.ncol + (p.lon_bin - o.dx - e.x0) + 1 AS grid_id, p.*
 FROM pixel_year_flag p,
      (SELECT min(lon_bin) AS x0, min(lat_bin) AS y0, max(lon_bin) - min(lon_bin) + 1 AS ncol,
              max(lat_bin) - min(lat_bin) + 1 AS nrow FROM pixel_year_flag) e,
      (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) o(dx, dy)
-WHERE p.lon_bin - o.dx - e.x0 BETWEEN 0 AND e.ncol - 1 AND p.lat_bin - o.dy - e.y0 BETWEEN 0 AND e.nrow - 1"""),
-    "grid_cells": (("pixel_year_flag", "cells"), """
+WHERE p.lon_bin - o.dx - e.x0 BETWEEN 0 AND e.ncol - 1 AND p.lat_bin - o.dy - e.y0 BETWEEN 0 AND e.nrow - 1""")
+
+GRID_CELLS_SQL = _statement(("pixel_year_flag", "cells"), """
 SELECT CAST(cy AS BIGINT) * ncol + cx + 1 AS grid_id, CAST(cx AS INTEGER) AS cell_x, CAST(cy AS INTEGER) AS cell_y,
        CAST(x0 + cx AS INTEGER) AS lon0, CAST(y0 + cy AS INTEGER) AS lat0,
        EXISTS (SELECT 1 FROM cells c WHERE c.lon_bin = x0 + cx AND c.lat_bin = y0 + cy) AS has_emissions
 FROM (SELECT min(lon_bin) AS x0, min(lat_bin) AS y0, max(lon_bin) - min(lon_bin) + 1 AS ncol,
              max(lat_bin) - min(lat_bin) + 1 AS nrow FROM pixel_year_flag) e,
-     range(0, ncol) AS tx(cx), range(0, nrow) AS ty(cy)"""),
-    "zone_flag_year_closed": (("pixel_year_flag", "coverage"), f"""
+     range(0, ncol) AS tx(cx), range(0, nrow) AS ty(cy)""")
+
+ZONE_FLAG_YEAR_CLOSED_SQL = _statement(("pixel_year_flag", "coverage"), f"""
 SELECT c.zone, p.flag, p.year, {_cols('sum(p.emissions_{p}_mt * c.share) AS emissions_{p}_mt')}
 FROM pixel_year_flag p,
      (SELECT min(lon_bin) AS x0, min(lat_bin) AS y0, max(lon_bin) - min(lon_bin) + 1 AS ncol,
@@ -326,8 +351,9 @@ FROM pixel_year_flag p,
      (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) o(dx, dy), coverage c
 WHERE p.lon_bin - o.dx - e.x0 BETWEEN 0 AND e.ncol - 1 AND p.lat_bin - o.dy - e.y0 BETWEEN 0 AND e.nrow - 1
   AND c.lon_bin = p.lon_bin - o.dx AND c.lat_bin = p.lat_bin - o.dy
-GROUP BY c.zone, p.flag, p.year"""),
-    "point_in_zone": (("cells", "rv", "rings"), """
+GROUP BY c.zone, p.flag, p.year""")
+
+POINT_IN_ZONE_SQL = _statement(("cells", "rv", "rings"), """
 SELECT p.lon_bin, p.lat_bin, min(z.zone) AS zone, CAST(count(DISTINCT z.zone) AS INTEGER) AS n_zones
 FROM cells p LEFT JOIN (
   SELECT lon_bin, lat_bin, zone FROM (
@@ -342,15 +368,22 @@ FROM cells p LEFT JOIN (
       GROUP BY ALL) e USING (lon_bin, lat_bin)
     GROUP BY ALL)
   WHERE in_shell AND NOT in_hole) z USING (lon_bin, lat_bin)
-GROUP BY p.lon_bin, p.lat_bin"""),
-    "alloc_pool": (("alloc_pool",), "SELECT * FROM alloc_pool"),
-    "alloc_pool_drop": (("catch_clean", "zone_flag_year"), _pool_sql(
-        "(SELECT * FROM catch_clean WHERE year <= 2022)", "species_identifier", "catch_tons", keep_orphans=False)),
-    "alloc_flag": (("alloc_flag",), "SELECT * FROM alloc_flag"),
-    "combined_allocation": (("combined_allocation",), "SELECT * FROM combined_allocation"),
-    "attribution_primary": (("attribution_primary",), "SELECT * FROM attribution_primary"),
-    "attribution_alt": (("attribution_alt",), "SELECT * FROM attribution_alt"),
-    "conservation_audit": (("zone_flag_year", "alloc_pool", "combined_allocation"), f"""
+GROUP BY p.lon_bin, p.lat_bin""")
+
+ALLOC_POOL_SQL = _statement(("alloc_pool",), "SELECT * FROM alloc_pool")
+
+ALLOC_POOL_DROP_SQL = _statement(("catch_clean", "zone_flag_year"), _pool_sql(
+        "(SELECT * FROM catch_clean WHERE year <= 2022)", "species_identifier", "catch_tons", keep_orphans=False))
+
+ALLOC_FLAG_SQL = _statement(("alloc_flag",), "SELECT * FROM alloc_flag")
+
+COMBINED_ALLOCATION_SQL = _statement(("combined_allocation",), "SELECT * FROM combined_allocation")
+
+ATTRIBUTION_PRIMARY_SQL = _statement(("attribution_primary",), "SELECT * FROM attribution_primary")
+
+ATTRIBUTION_ALT_SQL = _statement(("attribution_alt",), "SELECT * FROM attribution_alt")
+
+CONSERVATION_AUDIT_SQL = _statement(("zone_flag_year", "alloc_pool", "combined_allocation"), f"""
 SELECT chk AS "check", zone, pollutant, before, after, 100.0 * (after - before) / nullif(before, 0) AS pct_diff,
        CASE WHEN before = 0 THEN 'empty' WHEN abs(100.0 * (after - before) / before) > 0.001 THEN 'fail'
             ELSE 'ok' END AS status
@@ -368,56 +401,65 @@ FROM (
     USING (zone, pollutant)
   LEFT JOIN (UNPIVOT (SELECT zone, {_cols("coalesce(sum(total_{p}_mt), 0.0) AS {p}")} FROM combined_allocation
                       GROUP BY zone) ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE v) ca
-    USING (zone, pollutant))"""),
-    "catch_joined": ((), """
+    USING (zone, pollutant))""")
+
+CATCH_JOINED_SQL = _statement((), """
 SELECT q.country_un_code, q.species_alpha_3_code, q.area_code, q.period, q.value, c.iso3_code,
        c.name_en AS country_name, c.continent_group_en, s.identifier, s.scientific_name, s.isscaap_group_en,
        s.major_group
 FROM capture_quantity q LEFT JOIN country_groups c ON q.country_un_code = c.un_code
-LEFT JOIN species_groups s ON q.species_alpha_3_code = s.x3a_code"""),
-    "alt_catch_flags": (("flag_lookup",), """
+LEFT JOIN species_groups s ON q.species_alpha_3_code = s.x3a_code""")
+
+ALT_CATCH_FLAGS_SQL = _statement(("flag_lookup",), """
 SELECT r.fishing_entity, k.lflag AS flag, k.entity IS NOT NULL AS matched, count(*) AS rows,
        coalesce(sum(r.tonnes), 0.0) AS tonnes
-FROM region_catch r LEFT JOIN flag_lookup k ON r.fishing_entity = k.entity GROUP BY ALL"""),
-    "path_zone_extract": ((), """
+FROM region_catch r LEFT JOIN flag_lookup k ON r.fishing_entity = k.entity GROUP BY ALL""")
+
+PATH_ZONE_EXTRACT_SQL = _statement((), """
 SELECT source_file, TRY_CAST(nullif(regexp_extract(source_file, '^.*?area (\\d*)', 1), '') AS INTEGER) AS zone,
        count(*) AS rows
-FROM region_catch GROUP BY source_file"""),
-    "value_counts": ((), """
+FROM region_catch GROUP BY source_file""")
+
+VALUE_COUNTS_SQL = _statement((), """
 SELECT flag, species_alpha_3_code, n,
        row_number() OVER (ORDER BY n DESC, flag ASC NULLS LAST, species_alpha_3_code ASC NULLS LAST) AS rank
 FROM (SELECT c.iso3_code AS flag, q.species_alpha_3_code, count(*) AS n
-      FROM capture_quantity q LEFT JOIN country_groups c ON q.country_un_code = c.un_code GROUP BY ALL)"""),
-    "species_per_flag": (("catch_clean",), """
+      FROM capture_quantity q LEFT JOIN country_groups c ON q.country_un_code = c.un_code GROUP BY ALL)""")
+
+SPECIES_PER_FLAG_SQL = _statement(("catch_clean",), """
 SELECT flag, count(DISTINCT species_identifier) AS n_species, coalesce(sum(catch_tons), 0.0) AS catch_tons
-FROM catch_clean GROUP BY flag"""),
-    "monthly_to_year": ((), """
+FROM catch_clean GROUP BY flag""")
+
+MONTHLY_TO_YEAR_SQL = _statement((), """
 SELECT 'ais' AS source, month, CAST(try_strptime(month, '%Y-%m-%d') AS DATE) AS month_date,
        strftime(try_strptime(month, '%Y-%m-%d'), '%Y-%m') AS year_month,
        CAST(year(try_strptime(month, '%Y-%m-%d')) AS INTEGER) AS year FROM ais_emissions
 UNION ALL
 SELECT 'dark', month, CAST(try_strptime(month, '%Y-%m-%d') AS DATE), strftime(try_strptime(month, '%Y-%m-%d'), '%Y-%m'),
-       CAST(year(try_strptime(month, '%Y-%m-%d')) AS INTEGER) FROM dark_emissions"""),
-    "emissions_totals_audit": (("emissions_union",), f"""
+       CAST(year(try_strptime(month, '%Y-%m-%d')) AS INTEGER) FROM dark_emissions""")
+
+EMISSIONS_TOTALS_AUDIT_SQL = _statement(("emissions_union",), f"""
 SELECT i.source, i.pollutant, i.rows_in, coalesce(o.rows_out, 0) AS rows_out, i.total_in, o.total_out,
        (i.rows_in = coalesce(o.rows_out, 0)
         AND ((i.total_in IS NULL AND o.total_out IS NULL)
              OR abs(i.total_in - o.total_out) <= 1e-9 * greatest(abs(i.total_in), 1.0))) IS TRUE AS ok
 FROM (UNPIVOT (SELECT 'ais' AS source, count(*) AS rows_in, {_cols('sum(emissions_{p}_mt) AS {p}')}
-               FROM ais_emissions WHERE vessel_class IN ({CLASSES})
+               FROM ais_emissions WHERE vessel_class IN ({_CLASSES})
                UNION ALL
                SELECT 'dark', count(*), {_cols('sum(emissions_{p}_non_broadcasting_mt)')} FROM dark_emissions)
       ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE total_in) i
 LEFT JOIN (UNPIVOT (SELECT CASE WHEN flag = 'DARK' THEN 'dark' ELSE 'ais' END AS source, count(*) AS rows_out,
                            {_cols('sum(emissions_{p}_mt) AS {p}')} FROM emissions_union GROUP BY 1)
-           ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE total_out) o USING (source, pollutant)"""),
-    "distinct_classes": ((), f"""
-SELECT vessel_class, count(*) AS rows, coalesce(vessel_class IN ({CLASSES}), false) AS fishing
-FROM ais_emissions GROUP BY vessel_class"""),
-    "prorate_by_ratio": ((), f"""
+           ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE total_out) o USING (source, pollutant)""")
+
+DISTINCT_CLASSES_SQL = _statement((), f"""
+SELECT vessel_class, count(*) AS rows, coalesce(vessel_class IN ({_CLASSES}), false) AS fishing
+FROM ais_emissions GROUP BY vessel_class""")
+
+PRORATE_BY_RATIO_SQL = _statement((), f"""
 WITH g AS (SELECT month, lon_bin, lat_bin, flag, vessel_class, length_size_class_percentile, hours, kw_hours,
                   {_cols('sum(emissions_{p}_mt) AS emissions_{p}_mt')}
-           FROM ais_emissions WHERE vessel_class IN ({CLASSES}) GROUP BY ALL),
+           FROM ais_emissions WHERE vessel_class IN ({_CLASSES}) GROUP BY ALL),
      c AS (SELECT month, lon_bin, lat_bin, length_size_class_percentile, {_cols('sum(emissions_{p}_mt) AS c_{p}')}
            FROM g GROUP BY ALL),
      d AS (SELECT month, lon_bin, lat_bin, length_size_class_percentile,
@@ -427,121 +469,145 @@ SELECT g.month, g.lon_bin, g.lat_bin, g.flag, g.vessel_class, g.length_size_clas
 FROM g LEFT JOIN c ON g.month = c.month AND g.lon_bin = c.lon_bin AND g.lat_bin = c.lat_bin
   AND g.length_size_class_percentile IS NOT DISTINCT FROM c.length_size_class_percentile
 LEFT JOIN d ON g.month = d.month AND g.lon_bin = d.lon_bin AND g.lat_bin = d.lat_bin
-  AND g.length_size_class_percentile = d.length_size_class_percentile"""),
-    "cell_bbox": (("pixel_year_flag",), """
-SELECT * FROM pixel_year_flag WHERE lat_bin BETWEEN 36 AND 40 AND lon_bin BETWEEN -180 AND 180"""),
-    "map_broadcast": (("pixel_year_flag",), """
-SELECT lon_bin, lat_bin, year, flag, emissions_co2_mt AS co2 FROM pixel_year_flag WHERE flag <> 'DARK'"""),
-    "map_dark": (("pixel_year_flag",), """
-SELECT lon_bin, lat_bin, year, emissions_co2_mt AS co2 FROM pixel_year_flag WHERE flag = 'DARK'"""),
-    "pollutant_long": (("zone_flag_year",), "\nUNION ALL\n".join(
+  AND g.length_size_class_percentile = d.length_size_class_percentile""")
+
+CELL_BBOX_SQL = _statement(("pixel_year_flag",), """
+SELECT * FROM pixel_year_flag WHERE lat_bin BETWEEN 36 AND 40 AND lon_bin BETWEEN -180 AND 180""")
+
+MAP_BROADCAST_SQL = _statement(("pixel_year_flag",), """
+SELECT lon_bin, lat_bin, year, flag, emissions_co2_mt AS co2 FROM pixel_year_flag WHERE flag <> 'DARK'""")
+
+MAP_DARK_SQL = _statement(("pixel_year_flag",), """
+SELECT lon_bin, lat_bin, year, emissions_co2_mt AS co2 FROM pixel_year_flag WHERE flag = 'DARK'""")
+
+POLLUTANT_LONG_SQL = _statement(("zone_flag_year",), "\nUNION ALL\n".join(
         f"SELECT zone, flag, year, '{p}' AS pollutant, emissions_{p}_mt AS emissions_mt FROM zone_flag_year"
-        for p in POLLUTANTS)),
-    "zone_mean_co2": (("zone_flag_year",), """
+        for p in POLLUTANTS))
+
+ZONE_MEAN_CO2_SQL = _statement(("zone_flag_year",), """
 SELECT zone, avg(co2) AS mean_co2, count(*) AS years
-FROM (SELECT zone, year, sum(emissions_co2_mt) AS co2 FROM zone_flag_year GROUP BY ALL) GROUP BY zone"""),
-    "cell_mean_rescaled": (("pixel_year_flag",), """
+FROM (SELECT zone, year, sum(emissions_co2_mt) AS co2 FROM zone_flag_year GROUP BY ALL) GROUP BY zone""")
+
+CELL_MEAN_RESCALED_SQL = _statement(("pixel_year_flag",), """
 SELECT lon_bin, lat_bin, mean_co2,
        CASE WHEN max(mean_co2) OVER () = min(mean_co2) OVER () THEN 0.0
             ELSE (mean_co2 - min(mean_co2) OVER ()) / (max(mean_co2) OVER () - min(mean_co2) OVER ()) END AS scaled
 FROM (SELECT lon_bin, lat_bin, avg(co2) AS mean_co2
       FROM (SELECT lon_bin, lat_bin, year, sum(emissions_co2_mt) AS co2 FROM pixel_year_flag GROUP BY ALL)
-      GROUP BY ALL)"""),
-    "dark_ratio_by_cell": (("emissions_union",), """
+      GROUP BY ALL)""")
+
+DARK_RATIO_BY_CELL_SQL = _statement(("emissions_union",), """
 SELECT lon_bin, lat_bin, dark_co2, broadcast_co2, dark_co2 / nullif(broadcast_co2, 0) AS ratio FROM (
   SELECT lon_bin, lat_bin, coalesce(sum(CASE WHEN flag = 'DARK' THEN emissions_co2_mt END), 0.0) AS dark_co2,
          coalesce(sum(CASE WHEN flag <> 'DARK' THEN emissions_co2_mt END), 0.0) AS broadcast_co2,
          count(CASE WHEN flag <> 'DARK' THEN 1 END) AS nb
-  FROM emissions_union GROUP BY ALL) WHERE nb > 0"""),
-    "lump_other": (("emissions_union",), """
+  FROM emissions_union GROUP BY ALL) WHERE nb > 0""")
+
+LUMP_OTHER_SQL = _statement(("emissions_union",), """
 SELECT label, sum(co2) AS co2, CAST(sum(rows) AS BIGINT) AS rows FROM (
   SELECT CASE WHEN row_number() OVER (ORDER BY co2 DESC, vessel_class) <= 10 THEN vessel_class ELSE 'other' END AS label,
          co2, rows
   FROM (SELECT vessel_class, coalesce(sum(emissions_co2_mt), 0.0) AS co2, count(*) AS rows
-        FROM emissions_union WHERE flag <> 'DARK' GROUP BY ALL)) GROUP BY label"""),
-    "cumulative_share": (("emissions_union",), """
+        FROM emissions_union WHERE flag <> 'DARK' GROUP BY ALL)) GROUP BY label""")
+
+CUMULATIVE_SHARE_SQL = _statement(("emissions_union",), """
 SELECT vessel_class, CAST(row_number() OVER o AS INTEGER) AS position, co2, fraction,
        sum(fraction) OVER (o ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_fraction
 FROM (SELECT vessel_class, co2, co2 / nullif(sum(co2) OVER (), 0) AS fraction
       FROM (SELECT vessel_class, coalesce(sum(emissions_co2_mt), 0.0) AS co2
             FROM emissions_union WHERE flag <> 'DARK' GROUP BY ALL))
-WINDOW o AS (ORDER BY co2 DESC, vessel_class)"""),
-    "class_year_totals": (("emissions_union",), """
+WINDOW o AS (ORDER BY co2 DESC, vessel_class)""")
+
+CLASS_YEAR_TOTALS_SQL = _statement(("emissions_union",), """
 SELECT CASE grouping(year, flag, vessel_class) WHEN 0 THEN 'year_flag_class' WHEN 2 THEN 'year_class'
             WHEN 6 THEN 'class' WHEN 5 THEN 'flag' WHEN 3 THEN 'year' WHEN 7 THEN 'all' END AS level,
        year, flag, vessel_class, coalesce(sum(emissions_co2_mt), 0.0) AS co2
 FROM (SELECT TRY_CAST(substr(year_month, 1, 4) AS INTEGER) AS year, flag, vessel_class, emissions_co2_mt
       FROM emissions_union WHERE flag <> 'DARK')
-GROUP BY GROUPING SETS ((year, flag, vessel_class), (year, vessel_class), (vessel_class), (flag), (year), ())"""),
-    "class_count_share": (("emissions_union",), """
+GROUP BY GROUPING SETS ((year, flag, vessel_class), (year, vessel_class), (vessel_class), (flag), (year), ())""")
+
+CLASS_COUNT_SHARE_SQL = _statement(("emissions_union",), """
 SELECT length_size_class_percentile, vessel_class, rows,
        rows / sum(rows) OVER (PARTITION BY vessel_class) AS share
 FROM (SELECT length_size_class_percentile, vessel_class, count(*) AS rows FROM emissions_union
-      WHERE flag <> 'DARK' GROUP BY ALL)"""),
-    "boxplot_by_class": (("emissions_union",), """
+      WHERE flag <> 'DARK' GROUP BY ALL)""")
+
+BOXPLOT_BY_CLASS_SQL = _statement(("emissions_union",), """
 SELECT vessel_class, min(emissions_co2_mt) AS min, quantile_cont(emissions_co2_mt, 0.25) AS q1,
        quantile_cont(emissions_co2_mt, 0.5) AS median, quantile_cont(emissions_co2_mt, 0.75) AS q3,
        max(emissions_co2_mt) AS max
-FROM emissions_union WHERE flag <> 'DARK' AND emissions_co2_mt IS NOT NULL GROUP BY vessel_class"""),
-    "zone_cell_co2": (("cell_zone_area", "pixel_year_flag"), """
+FROM emissions_union WHERE flag <> 'DARK' AND emissions_co2_mt IS NOT NULL GROUP BY vessel_class""")
+
+ZONE_CELL_CO2_SQL = _statement(("cell_zone_area", "pixel_year_flag"), """
 SELECT s.lon_bin, s.lat_bin, s.share, s.share * coalesce(p.co2, 0.0) AS co2
 FROM (SELECT * FROM cell_zone_area WHERE zone = 41) s
 LEFT JOIN (SELECT lon_bin, lat_bin, sum(emissions_co2_mt) AS co2 FROM pixel_year_flag GROUP BY ALL) p
-  USING (lon_bin, lat_bin)"""),
-    "catch_loss_by_zone": (("catch_clean", "zone_flag_year"), """
+  USING (lon_bin, lat_bin)""")
+
+CATCH_LOSS_BY_ZONE_SQL = _statement(("catch_clean", "zone_flag_year"), """
 SELECT zone, catch_before, catch_after, 100.0 * (catch_before - catch_after) / nullif(catch_before, 0) AS pct_lost
 FROM (SELECT c.zone, coalesce(sum(c.catch_tons), 0.0) AS catch_before,
              coalesce(sum(CASE WHEN EXISTS (SELECT 1 FROM zone_flag_year z WHERE z.zone = c.zone
                                             AND z.year = c.year AND z.flag = c.flag) THEN c.catch_tons END), 0.0)
                AS catch_after
-      FROM catch_clean c GROUP BY ROLLUP (c.zone))"""),
-    "lost_flags_by_zone": (("zone_flag_year", "catch_clean"), """
+      FROM catch_clean c GROUP BY ROLLUP (c.zone))""")
+
+LOST_FLAGS_BY_ZONE_SQL = _statement(("zone_flag_year", "catch_clean"), """
 SELECT zone, string_agg(flag, ', ' ORDER BY flag) AS lost_flags, count(*) AS n_lost,
        coalesce(sum(co2), 0.0) AS lost_co2
 FROM (SELECT zone, flag, sum(emissions_co2_mt) AS co2 FROM zone_flag_year WHERE flag <> 'DARK' GROUP BY ALL) e
 WHERE NOT EXISTS (SELECT 1 FROM catch_clean c WHERE c.zone = e.zone AND c.flag = e.flag)
-GROUP BY zone"""),
-    "flags_without_emissions": (("catch_clean", "zone_flag_year"), """
+GROUP BY zone""")
+
+FLAGS_WITHOUT_EMISSIONS_SQL = _statement(("catch_clean", "zone_flag_year"), """
 SELECT flag, coalesce(sum(catch_tons), 0.0) AS catch_tons FROM catch_clean
-WHERE flag IS NOT NULL AND flag NOT IN (SELECT flag FROM zone_flag_year) GROUP BY flag"""),
-    "epuc_group_year": (("attribution_primary",), """
+WHERE flag IS NOT NULL AND flag NOT IN (SELECT flag FROM zone_flag_year) GROUP BY flag""")
+
+EPUC_GROUP_YEAR_SQL = _statement(("attribution_primary",), """
 SELECT isscaap_group, isscaap, year, coalesce(sum(total_co2_mt), 0.0) AS total_emissions_co2,
        coalesce(sum(total_tons_by_species), 0.0) AS total_catch,
        coalesce(sum(total_co2_mt), 0.0) / nullif(coalesce(sum(total_tons_by_species), 0.0), 0) AS emissions_unit_catch
-FROM attribution_primary WHERE year <= 2022 GROUP BY ALL"""),
-    "epuc_zone_year": (("attribution_primary",), """
+FROM attribution_primary WHERE year <= 2022 GROUP BY ALL""")
+
+EPUC_ZONE_YEAR_SQL = _statement(("attribution_primary",), """
 SELECT zone, year, coalesce(sum(total_co2_mt), 0.0) AS total_emissions_co2,
        coalesce(sum(total_tons_by_species), 0.0) AS total_catch,
        coalesce(sum(total_co2_mt), 0.0) / nullif(coalesce(sum(total_tons_by_species), 0.0), 0) AS emissions_unit_catch
-FROM attribution_primary WHERE year <= 2022 GROUP BY ALL"""),
-    "spotlight_group": (("attribution_primary",), """
+FROM attribution_primary WHERE year <= 2022 GROUP BY ALL""")
+
+SPOTLIGHT_GROUP_SQL = _statement(("attribution_primary",), """
 SELECT year, coalesce(sum(total_co2_mt), 0.0) AS sum_emissions, coalesce(sum(total_tons_by_species), 0.0) AS total_catch
-FROM attribution_primary WHERE zone = 77 AND isscaap_group = 'Salmons, trouts, smelts' GROUP BY year"""),
-    "yearly_trend": (("attribution_primary",), """
+FROM attribution_primary WHERE zone = 77 AND isscaap_group = 'Salmons, trouts, smelts' GROUP BY year""")
+
+YEARLY_TREND_SQL = _statement(("attribution_primary",), """
 SELECT year, co2 AS total_co2_emissions_mt, catch AS total_catch_tonnes,
        round_even(co2 / nullif(catch, 0), 2) AS emissions_per_catch,
        round_even(100.0 * (co2 - lag(co2) OVER o) / nullif(lag(co2) OVER o, 0), 0) AS pct_change_emissions,
        round_even(100.0 * (catch - lag(catch) OVER o) / nullif(lag(catch) OVER o, 0), 0) AS pct_change_catch
 FROM (SELECT year, coalesce(sum(total_co2_mt), 0.0) AS co2, coalesce(sum(total_tons_by_species), 0.0) AS catch
       FROM attribution_primary GROUP BY year)
-WINDOW o AS (ORDER BY year)"""),
-    "co2e_yearly": (("attribution_primary",), """
+WINDOW o AS (ORDER BY year)""")
+
+CO2E_YEARLY_SQL = _statement(("attribution_primary",), """
 SELECT year, co2e, total_catch, co2e / nullif(total_catch, 0) AS co2e_per_catch FROM (
   SELECT year, coalesce(sum(coalesce(total_co2_mt, 0) + coalesce(82.5 * total_ch4_mt, 0)
                             + coalesce(273.0 * total_n2o_mt, 0)), 0.0) AS co2e,
          coalesce(sum(total_tons_by_species), 0.0) AS total_catch
-  FROM attribution_primary GROUP BY year)"""),
-    "group_year_flag": (("attribution_primary",), """
+  FROM attribution_primary GROUP BY year)""")
+
+GROUP_YEAR_FLAG_SQL = _statement(("attribution_primary",), """
 SELECT isscaap_group, year, flag, coalesce(sum(total_co2_mt), 0.0) AS co2,
        coalesce(sum(total_tons_by_species), 0.0) AS catch
-FROM attribution_primary GROUP BY ALL"""),
-    "top_flags_yearly": (("attribution_primary",), """
+FROM attribution_primary GROUP BY ALL""")
+
+TOP_FLAGS_YEARLY_SQL = _statement(("attribution_primary",), """
 SELECT a.flag, a.year, t.rank, coalesce(sum(a.total_co2_mt), 0.0) AS co2
 FROM attribution_primary a JOIN (
   SELECT flag, CAST(row_number() OVER (ORDER BY coalesce(sum(total_co2_mt), 0.0) DESC, flag) AS INTEGER) AS rank
   FROM attribution_primary WHERE flag IS NOT NULL GROUP BY flag QUALIFY rank <= 10) t USING (flag)
-GROUP BY a.flag, a.year, t.rank"""),
-    "top_groups_yearly": (("attribution_primary",), """
+GROUP BY a.flag, a.year, t.rank""")
+
+TOP_GROUPS_YEARLY_SQL = _statement(("attribution_primary",), """
 SELECT a.isscaap_group, a.year, t.rank, coalesce(sum(a.total_co2_mt), 0.0) AS co2,
        coalesce(sum(a.total_tons_by_species), 0.0) AS catch
 FROM attribution_primary a JOIN (
@@ -549,12 +615,14 @@ FROM attribution_primary a JOIN (
          CAST(row_number() OVER (ORDER BY coalesce(sum(total_co2_mt), 0.0) DESC, isscaap_group) AS INTEGER) AS rank
   FROM attribution_primary WHERE isscaap_group IS NOT NULL GROUP BY isscaap_group QUALIFY rank <= 10) t
   USING (isscaap_group)
-GROUP BY a.isscaap_group, a.year, t.rank"""),
-    "species_cost": (("combined_allocation",), """
+GROUP BY a.isscaap_group, a.year, t.rank""")
+
+SPECIES_COST_SQL = _statement(("combined_allocation",), """
 SELECT year, flag, coalesce(sum(total_co2_mt), 0.0) AS co2, count(*) AS rows,
        coalesce(sum(total_co2_mt), 0.0) / count(*) AS co2_per_row
-FROM combined_allocation WHERE species_identifier = 1000000 GROUP BY ALL"""),
-    "source_totals": (("zone_flag_year", "attribution_primary", "attribution_alt"), """
+FROM combined_allocation WHERE species_identifier = 1000000 GROUP BY ALL""")
+
+SOURCE_TOTALS_SQL = _statement(("zone_flag_year", "attribution_primary", "attribution_alt"), """
 SELECT z.total_co2, a.co2 AS co2_primary, b.co2 AS co2_alt, a.catch AS catch_primary, b.catch AS catch_alt,
        b.catch - a.catch AS catch_difference, a.co2 / nullif(a.catch, 0) AS epuc_primary,
        b.co2 / nullif(b.catch, 0) AS epuc_alt, abs(a.co2 - b.co2) <= 1e-5 * a.co2 AS totals_match
@@ -564,16 +632,18 @@ FROM (SELECT coalesce(sum(emissions_co2_mt), 0.0) AS total_co2 FROM zone_flag_ye
       FROM attribution_primary) a,
      (SELECT coalesce(sum(total_co2_mt), 0.0) AS co2,
              coalesce(sum(CASE WHEN year <= 2019 THEN total_tons_by_species END), 0.0) AS catch
-      FROM attribution_alt) b"""),
-    "epuc_same_window": (("attribution_primary", "attribution_alt"), """
+      FROM attribution_alt) b""")
+
+EPUC_SAME_WINDOW_SQL = _statement(("attribution_primary", "attribution_alt"), """
 SELECT source, co2, catch, co2 / nullif(catch, 0) AS epuc FROM (
   SELECT 'primary' AS source, coalesce(sum(total_co2_mt), 0.0) AS co2,
          coalesce(sum(total_tons_by_species), 0.0) AS catch
   FROM attribution_primary WHERE year BETWEEN 2016 AND 2019
   UNION ALL
   SELECT 'alt', coalesce(sum(total_co2_mt), 0.0), coalesce(sum(total_tons_by_species), 0.0)
-  FROM attribution_alt WHERE year BETWEEN 2016 AND 2019)"""),
-    "source_comparison": (("attribution_primary", "attribution_alt"), """
+  FROM attribution_alt WHERE year BETWEEN 2016 AND 2019)""")
+
+_SOURCE_COMPARISON_SELECT = """
 SELECT isscaap_group, isscaap, pc AS primary_co2, pt AS primary_catch, ac AS alt_co2, bt AS alt_catch,
        pc / nullif(pt, 0) AS primary_epuc, ac / nullif(bt, 0) AS alt_epuc
 FROM (SELECT a.isscaap_group, a.isscaap, coalesce(sum(a.total_co2_mt), 0.0) AS pc,
@@ -581,30 +651,33 @@ FROM (SELECT a.isscaap_group, a.isscaap, coalesce(sum(a.total_co2_mt), 0.0) AS p
              coalesce(sum(b.total_tons_by_species), 0.0) AS bt
       FROM attribution_primary a JOIN attribution_alt b
         ON a.zone = b.zone AND a.year = b.year AND a.flag IS NOT DISTINCT FROM b.flag AND a.scientific_name = b.species
-      GROUP BY ALL)"""),
-    "flag_match": (("vf",), "SELECT * FROM vf"),
-    "flag_match_counts": (("vf",), """
+      GROUP BY ALL)"""
+
+SOURCE_COMPARISON_SQL = _statement(("attribution_primary", "attribution_alt"), _SOURCE_COMPARISON_SELECT)
+
+FLAG_MATCH_SQL = _statement(("vf",), "SELECT * FROM vf")
+
+FLAG_MATCH_COUNTS_SQL = _statement(("vf",), """
 SELECT match, count(*) AS counts, round_even(100.0 * count(*) / sum(count(*)) OVER (), 0) AS percent
-FROM vf GROUP BY match"""),
-    "flag_match_emissions": (("vf",), """
+FROM vf GROUP BY match""")
+
+FLAG_MATCH_EMISSIONS_SQL = _statement(("vf",), """
 SELECT match, avg(prop) AS avg_prop, coalesce(sum(emissions), 0.0) AS sum_emissions FROM (
   SELECT year, match, emissions,
          round_even(100.0 * emissions / nullif(sum(emissions) OVER (PARTITION BY year), 0), 1) AS prop
   FROM (SELECT year, match, coalesce(sum(emissions_co2_mt), 0.0) AS emissions FROM vf GROUP BY ALL))
-GROUP BY match"""),
-    "flag_overestimate": (("vf",), _mismatch("flag", "percent_emissions_leaving_by_flag")),
-    "flag_underestimate": (("vf",), _mismatch("home", "percent_emissions_arriving_by_home")),
-    "flag_overestimate_top10": (("vf",), _top10("flag", "percent_emissions_leaving_by_flag")),
-    "flag_underestimate_top10": (("vf",), _top10("home", "percent_emissions_arriving_by_home")),
-}
-
-QUERIES["source_comparison_long"] = (("attribution_primary", "attribution_alt"), f"""
-SELECT isscaap_group, isscaap, 'primary' AS entity, primary_epuc AS emissions_unit_catch
-FROM ({QUERIES['source_comparison'][1]}) sc
-UNION ALL
-SELECT isscaap_group, isscaap, 'alt', alt_epuc FROM ({QUERIES['source_comparison'][1]}) sc""")
+GROUP BY match""")
+
+FLAG_OVERESTIMATE_SQL = _statement(("vf",), _mismatch("flag", "percent_emissions_leaving_by_flag"))
 
+FLAG_UNDERESTIMATE_SQL = _statement(("vf",), _mismatch("home", "percent_emissions_arriving_by_home"))
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> DuckDB statement over views named after the raw tables."""
-    return {name: _with(deps) + body.strip() for name, (deps, body) in QUERIES.items()}
+FLAG_OVERESTIMATE_TOP10_SQL = _statement(("vf",), _top10("flag", "percent_emissions_leaving_by_flag"))
+
+FLAG_UNDERESTIMATE_TOP10_SQL = _statement(("vf",), _top10("home", "percent_emissions_arriving_by_home"))
+
+SOURCE_COMPARISON_LONG_SQL = _statement(("attribution_primary", "attribution_alt"), f"""
+SELECT isscaap_group, isscaap, 'primary' AS entity, primary_epuc AS emissions_unit_catch
+FROM ({_SOURCE_COMPARISON_SELECT}) sc
+UNION ALL
+SELECT isscaap_group, isscaap, 'alt', alt_epuc FROM ({_SOURCE_COMPARISON_SELECT}) sc""")

@@ -8,10 +8,11 @@ import duckdb
 import pytest
 
 from marinecarbon.plans import jobs
-from marinecarbon.plans.reference_sql import reference_sql
+from marinecarbon.plans import reference_sql
 from tests.compare import frames_match
 
-SQL = reference_sql()
+# Query name -> its statement, from the module constants <QUERY NAME>_SQL.
+SQL = {name[:-4].lower(): getattr(reference_sql, name) for name in dir(reference_sql) if name.endswith("_SQL")}
 # Free-form text whose number format is not fixed by the query's definition.
 OPEN_COLUMNS = ("unique_areas",)
 
