@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marinecarbon.functions.exprs import sum0
 from marinecarbon.functions.joins import bounded_broadcast
+from marinecarbon.functions.ranking import row_number_by
 from marinecarbon.schema import (
     ALT_END_USE, ALT_SECTOR, EXCLUDED_GROUP_PATTERN, EXCLUDED_GROUPS, FISHING_ZONES,
     MIN_YEAR_EXCLUSIVE, TARGET_MAJOR_GROUPS, UNKNOWN_SPECIES_ID,
@@ -177,9 +178,8 @@ def catch_value_counts(capture: DataFrame, countries: DataFrame) -> DataFrame:
     j = capture.join(c, capture["country_un_code"] == c["un_code"], "left")
     counts = j.groupBy(F.col("iso3_code").alias("flag"), "species_alpha_3_code").agg(
         F.count(F.lit(1)).alias("n"))
-    # One row per (flag, code) pair: bounded by the two code lists, so one ordered pass is cheap.
-    w = Window.orderBy(F.desc("n"), F.asc_nulls_last("flag"), F.asc_nulls_last("species_alpha_3_code"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    order = [F.desc("n"), F.asc_nulls_last("flag"), F.asc_nulls_last("species_alpha_3_code")]
+    return row_number_by(counts, order, "rank")
 
 
 def species_per_flag(catch: DataFrame) -> DataFrame:

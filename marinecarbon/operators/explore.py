@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marinecarbon.functions.exprs import ratio, sum0
 from marinecarbon.functions.joins import join_on
+from marinecarbon.functions.ranking import sorted_positions
 from marinecarbon.schema import DARK_FLAG, EMISSION_COLS, POLLUTANTS
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -87,28 +88,13 @@ def exact_quartiles(df: DataFrame, key: str, value: str, probs: tuple[float, ...
     """Exact quantiles per ``key`` by linear interpolation at rank (n - 1) p, without holding a group in one task.
 
     The rows are range-partitioned and sorted by (key, value), so a key holding
-    most of the rows is spread over many tasks; the sorted (key, value) pairs are
-    checkpointed to the session's checkpoint folder. The position of a row inside
-    its key is the row's index in its sorted partition plus the number of rows
-    of that key in earlier partitions (a small per-partition count table). Only
+    most of the rows is spread over many tasks (:func:`sorted_positions`). Only
     rows at the wanted ranks are kept and interpolated. Output: key, min,
-    q_<p>..., max.
+    _q0, _q1, ... (one per probability), max.
     """
     rows = df.filter(F.col(value).isNotNull()).select(key, value)
-    s = rows.orderBy(key, value).select(
-        key, value, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-    # monotonically_increasing_id = partition id << 33 | index in partition.
-    s = s.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    # The sorted frame is read twice below; a reliable checkpoint fixes its partition ids and
-    # indices, which a recomputation (e.g. with different adaptive coalescing) could change.
-    s = s.checkpoint(eager=True)
-    wk = Window.partitionBy(key).orderBy("_pid")
-    counts = s.groupBy(key, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
-    # One row per (key, partition): bounded by keys x partitions, so it is broadcast.
-    off = counts.select(key, "_pid", "_first", (F.sum("_n").over(wk) - F.col("_n")).alias("_offset"),
-                        F.sum("_n").over(Window.partitionBy(key)).alias("_total"))
-    ranked = s.join(F.broadcast(off), [key, "_pid"]).select(
-        key, value, "_total", (F.col("_offset") + F.col("_idx") - F.col("_first")).alias("_rank"))
+    ranked = sorted_positions(rows, [key, value], [key]).select(
+        key, value, F.col("_n").alias("_total"), F.col("_pos").alias("_rank"))
     targets = []
     for p in probs:
         pos = (F.col("_total") - 1) * F.lit(p)
