@@ -66,10 +66,13 @@ def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe:
     """
     r = _rename_right(right, keys)
     j = left.join(r, _condition(left, r, keys, null_safe), "full_outer")
+    # After the join every column name is unique (right keys are renamed), so
+    # columns are picked by name: a reference bound to one input frame can be
+    # ambiguous when both inputs were read back from stored copies.
     return j.select(
-        *[F.coalesce(left[k], r[_RIGHT + k]).alias(k) for k in keys],
-        *[left[c] for c in left.columns if c not in keys],
-        *[r[c] for c in right.columns if c not in keys],
+        *[F.coalesce(F.col(k), F.col(_RIGHT + k)).alias(k) for k in keys],
+        *[F.col(c) for c in left.columns if c not in keys],
+        *[F.col(c) for c in right.columns if c not in keys],
     )
 
 
@@ -80,4 +83,4 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     j = left.join(r, _condition(left, r, keys, null_safe), how)
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return j
-    return j.select(*[left[c] for c in left.columns], *[r[c] for c in right.columns if c not in keys])
+    return j.select(*[F.col(c) for c in left.columns], *[F.col(c) for c in right.columns if c not in keys])

@@ -70,6 +70,24 @@ def conservation_audit(zfy: DataFrame, pool: DataFrame, combined: DataFrame,
     return long.withColumn("status", _status(tol_pct)).select(*AUDIT_COLS)
 
 
+def stage_audit(check: str, before: DataFrame, before_template: str, after: DataFrame, after_template: str,
+                tol_pct: float = CONSERVATION_TOLERANCE_PCT) -> DataFrame:
+    """One check of one allocation stage: per zone and pollutant, the sum of ``before_template`` over
+    ``before`` against the sum of ``after_template`` over ``after`` ({p} names the pollutant).
+
+    Zones come from ``before``; one aggregate per side at the zone grain, then
+    the nine pollutants are stacked into rows. Output columns as
+    :func:`conservation_audit`.
+    """
+    b = _per_zone(before, before_template, "b_")
+    a = _per_zone(after, after_template, "a_")
+    entries = ", ".join(f"'{p}', b_{p}, coalesce(a_{p}, 0D)" for p in POLLUTANTS)
+    long = b.join(a, "zone", "left").selectExpr(
+        f"'{check}' AS check", "zone", f"stack({len(POLLUTANTS)}, {entries}) AS (pollutant, before, after)")
+    long = long.withColumn("pct_diff", pct_diff("after", "before"))
+    return long.withColumn("status", _status(tol_pct)).select(*AUDIT_COLS)
+
+
 def enforce(audit: DataFrame, on_fail: str = "raise", label: str = "attribution") -> list[dict]:
     """Act on failing audit rows: raise ``ConservationError`` or log a warning. Returns the failures."""
     fails = [r.asDict() for r in audit.filter(F.col("status") == "fail").collect()]

@@ -117,12 +117,10 @@ def coverage_row_bound(zones: Sequence[int] | None) -> int | None:
     return None if zones is None else GLOBE_CELLS * len(zones)
 
 
-def cell_zone_coverage(vertices: DataFrame, zones: Sequence[int] | None = FISHING_ZONES) -> DataFrame:
-    """Equal-area overlap (m2) of every 1-degree cell with every zone it touches.
+def coverage_pieces(vertices: DataFrame, zones: Sequence[int] | None = FISHING_ZONES) -> DataFrame:
+    """Summed edge terms per (lon_bin, lat_bin, zone), before pieces that are not areas are removed.
 
-    Covers all cells of the globe, emitting or not; join it to the cells
-    needed. Output (lon_bin, lat_bin, zone, area_m2) with area_m2 > 0; at most
-    :func:`coverage_row_bound` rows. Only valid rings take part.
+    Only valid rings take part. See :func:`cell_zone_coverage`.
     """
     v = vertices if zones is None else vertices.filter(F.col("zone").isin(*zones))
     e = ring_vertices(v).filter(F.col("valid") & F.col("lon2").isNotNull() & (F.col("lon") != F.col("lon2")))
@@ -161,8 +159,33 @@ def cell_zone_coverage(vertices: DataFrame, zones: Sequence[int] | None = FISHIN
                     ).otherwise(F.least(F.greatest((u + w) / 2.0, ya), yb) - ya)
     piece = F.col("_dir") * (F.col("_hi") - F.col("_lo")) * mean_h * F.col("_factor")
     per_zone = e.groupBy("lon_bin", "lat_bin", "zone").agg(F.sum(piece).alias("area_m2"))
-    return per_zone.filter(F.col("area_m2") > F.lit(AREA_NOISE_FRACTION) * cell_area_m2("lat_bin")).select(
-        F.col("lon_bin").cast("int"), F.col("lat_bin").cast("int"), F.col("zone").cast("int"), "area_m2")
+    return per_zone.select(F.col("lon_bin").cast("int"), F.col("lat_bin").cast("int"), F.col("zone").cast("int"),
+                           "area_m2")
+
+
+def _is_area():
+    return F.col("area_m2") > F.lit(AREA_NOISE_FRACTION) * cell_area_m2("lat_bin")
+
+
+def cell_zone_coverage(vertices: DataFrame, zones: Sequence[int] | None = FISHING_ZONES) -> DataFrame:
+    """Equal-area overlap (m2) of every 1-degree cell with every zone it touches.
+
+    Covers all cells of the globe, emitting or not; join it to the cells
+    needed. Output (lon_bin, lat_bin, zone, area_m2) with area_m2 > 0; at most
+    :func:`coverage_row_bound` rows. Only valid rings take part.
+    """
+    return coverage_pieces(vertices, zones).filter(_is_area())
+
+
+def non_area_pieces(vertices: DataFrame, zones: Sequence[int] | None = FISHING_ZONES) -> DataFrame:
+    """Overlay pieces that are not areas: zero, negative, or below the rounding-noise share of their cell.
+
+    A closed ring's edge terms cancel below and beside it, so such pieces are
+    expected in small numbers; a negative piece of real size points at a ring
+    the audit let through. The table is bounded like the coverage itself.
+    """
+    return coverage_pieces(vertices, zones).filter(~_is_area()).select(
+        "lon_bin", "lat_bin", "zone", "area_m2", (F.col("area_m2") / cell_area_m2("lat_bin")).alias("cell_fraction"))
 
 
 def point_zones(points: DataFrame, vertices: DataFrame) -> DataFrame:

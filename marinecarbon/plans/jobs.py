@@ -1,15 +1,23 @@
-"""Whole jobs over a data folder: each takes (spark, data_dir) and returns a lazy DataFrame.
+"""Jobs over a data folder: each takes (spark, data_dir) and returns a DataFrame.
 
 A data folder holds one Parquet table per raw source (``<name>.parquet``).
 Every job reads the raw tables it needs and composes the operators into one
 logical plan, so Catalyst prunes columns and pushes filters down to each scan.
-Jobs that stage their intermediate results on disk and audit them live in
-:mod:`marinecarbon.plans.attribution`.
+
+The ``*_frame`` functions are the lazy plans that other jobs build on. The
+jobs that publish a table (the emission union, cleaned catch tables, the
+zone-flag-year and dashboard tables, both attributions) also run their guards
+and conservation checks, write the table and return it as written; they take
+an optional ``out_dir`` and otherwise write under the session's shared
+checkpoint folder. The staged, restartable run of the whole attribution lives
+in :mod:`marinecarbon.plans.attribution`.
 """
 
 from __future__ import annotations
 
+import logging
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -26,9 +34,13 @@ from marinecarbon.operators import prorate as P
 from marinecarbon.operators import reports as R
 from marinecarbon.operators import vessels as V
 from marinecarbon.operators import zones as Z
-from marinecarbon.schema import EMISSION_COLS, FISHING_ZONES
+from marinecarbon.plans.attribution import check_union_rows, shared_folder
+from marinecarbon.schema import DARK_FLAG, EMISSION_COLS, FISHING_ZONES
+from marinecarbon.sources.sinks import write_table
 from marinecarbon.sources.tables import emission_paths, read_emission_sources, read_table, table_path
 
+log = logging.getLogger(__name__)
+
 # 20-year global warming potentials (IPCC AR6, WG1 ch. 7): fossil methane and nitrous oxide.
 GWP20_CH4 = 82.5
 GWP20_N2O = 273.0
@@ -45,7 +57,7 @@ def emissions_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return src["ais"], src["dark"]
 
 
-def emissions_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def emissions_union_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broadcast and satellite-only monthly pixel rows in one table, with flag sentinels."""
     ais, dark = emissions_sources(spark, data_dir)
     return E.union_emissions(ais, dark).select(*E.UNION_COLS)
@@ -53,7 +65,7 @@ def emissions_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pixel_year_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine pollutant sums per 1-degree pixel, year and flag."""
-    return E.pixel_year_flag(emissions_union(spark, data_dir))
+    return E.pixel_year_flag(emissions_union_frame(spark, data_dir))
 
 
 _coverage_cache: dict[tuple[str, str, float], DataFrame] = {}
@@ -91,18 +103,18 @@ def area_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.emitting_coverage(coverage(spark, data_dir), pixel_year_flag(spark, data_dir))
 
 
-def zone_flag_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_flag_year_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pixel emissions split over zones by area share, totalled per zone, flag and year."""
     return P.zone_flag_year(pixel_year_flag(spark, data_dir), coverage(spark, data_dir), COVERAGE_BOUND)
 
 
-def catch_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def catch_clean_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported catch as tonnes per zone, year, flag and species id."""
     return C.prepare_catch(raw(spark, data_dir, "capture_quantity"), raw(spark, data_dir, "country_groups"),
                            raw(spark, data_dir, "species_groups"))
 
 
-def alt_catch_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def alt_catch_clean_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second catch source as tonnes per zone, year, flag and species name."""
     return C.prepare_alt_catch(raw(spark, data_dir, "region_catch"), raw(spark, data_dir, "flag_key"))
 
@@ -110,41 +122,65 @@ def alt_catch_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- allocation
 
 def alloc_pool(spark: SparkSession, data_dir: str, n2o_parity: bool = False) -> DataFrame:
-    """Each zone-year's satellite-only emissions shared among its catch by zone-year catch share."""
-    return A.allocate_pool(catch_clean(spark, data_dir), zone_flag_year(spark, data_dir), n2o_parity=n2o_parity)
+    """Each zone-year's satellite-only emissions shared among its catch by zone-year catch share.
+
+    The allocation is checkpointed, then checked per zone and pollutant: the
+    allocated amounts must add up to the zone's satellite-only totals within
+    0.001 %, or the job stops.
+    """
+    zfy = _stage(zone_flag_year_frame(spark, data_dir))
+    pool = _stage(A.allocate_pool(catch_clean_frame(spark, data_dir), zfy, n2o_parity=n2o_parity))
+    AU.enforce(AU.stage_audit("pool", zfy.filter(F.col("flag") == DARK_FLAG), "emissions_{p}_mt",
+                              pool, "dist_non_broad_{p}_mt"), "raise", "pool allocation")
+    return pool
 
 
 def alloc_pool_drop(spark: SparkSession, data_dir: str, last_year: int = 2022) -> DataFrame:
     """Older pool rule: only catch rows to ``last_year``; pools without catch are dropped."""
-    catch = catch_clean(spark, data_dir).filter(F.col("year") <= last_year)
-    return A.allocate_pool(catch, zone_flag_year(spark, data_dir), keep_unmatched_pools=False)
+    catch = catch_clean_frame(spark, data_dir).filter(F.col("year") <= last_year)
+    return A.allocate_pool(catch, zone_flag_year_frame(spark, data_dir), keep_unmatched_pools=False)
 
 
 def alloc_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flag's own zone-year emissions shared among its species by catch share."""
-    return A.allocate_own(catch_clean(spark, data_dir), zone_flag_year(spark, data_dir))
+    return A.allocate_own(catch_clean_frame(spark, data_dir), zone_flag_year_frame(spark, data_dir))
 
 
 def _primary_parts(spark: SparkSession, data_dir: str, n2o_parity: bool = False):
-    zfy = zone_flag_year(spark, data_dir)
-    pool, own, combined = A.attribute(catch_clean(spark, data_dir), zfy, n2o_parity=n2o_parity)
+    zfy = zone_flag_year_frame(spark, data_dir)
+    pool, own, combined = A.attribute(catch_clean_frame(spark, data_dir), zfy, n2o_parity=n2o_parity)
     return zfy, pool, own, combined
 
 
-def combined_allocation(spark: SparkSession, data_dir: str, n2o_parity: bool = False) -> DataFrame:
+def combined_allocation_frame(spark: SparkSession, data_dir: str, n2o_parity: bool = False) -> DataFrame:
     """Own-flag and pool allocations joined into total emissions per zone, year, flag and species."""
     return _primary_parts(spark, data_dir, n2o_parity)[3]
 
 
-def attribution_primary(spark: SparkSession, data_dir: str, n2o_parity: bool = False) -> DataFrame:
+def combined_allocation(spark: SparkSession, data_dir: str, n2o_parity: bool = False) -> DataFrame:
+    """Own-flag and pool allocations joined into total emissions per zone, year, flag and species.
+
+    The result is checkpointed, then checked per zone and pollutant against
+    the zone's emissions of all flags (satellite-only included); a difference
+    over 0.001 % stops the job.
+    """
+    zfy = _stage(zone_flag_year_frame(spark, data_dir))
+    _, _, combined = A.attribute(catch_clean_frame(spark, data_dir), zfy, n2o_parity=n2o_parity)
+    combined = _stage(combined)
+    AU.enforce(AU.stage_audit("combined", zfy, "emissions_{p}_mt", combined, "total_{p}_mt"),
+               "raise", "combined allocation")
+    return combined
+
+
+def attribution_primary_frame(spark: SparkSession, data_dir: str, n2o_parity: bool = False) -> DataFrame:
     """Emissions per zone, year, flag and species with species names, from reported catch."""
-    return A.enrich_species(combined_allocation(spark, data_dir, n2o_parity), raw(spark, data_dir, "species_key"))
+    return A.enrich_species(combined_allocation_frame(spark, data_dir, n2o_parity), raw(spark, data_dir, "species_key"))
 
 
-def attribution_alt(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_alt_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emissions per zone, year, flag and species name, from the second catch source."""
-    catch = A.alt_catch_for_allocation(alt_catch_clean(spark, data_dir))
-    _, _, combined = A.attribute(catch, zone_flag_year(spark, data_dir), A.ALT, no_catch_sentinel=None)
+    catch = A.alt_catch_for_allocation(alt_catch_clean_frame(spark, data_dir))
+    _, _, combined = A.attribute(catch, zone_flag_year_frame(spark, data_dir), A.ALT, no_catch_sentinel=None)
     return combined
 
 
@@ -154,6 +190,142 @@ def conservation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.conservation_audit(zfy, pool, combined)
 
 
+# ---------------------------------------------------------------- jobs that publish tables
+
+def _stage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
+
+    Used for intermediate results that are read more than once (a check and
+    the next step): they are computed once, and a lost executor recomputes
+    from the stored copy, not from the raw scans.
+    """
+    return df.checkpoint(eager=True)
+
+
+def _run_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """``out_dir``, or a fresh folder under the session's shared checkpoint folder."""
+    return out_dir if out_dir is not None else os.path.join(shared_folder(spark), "tables", uuid.uuid4().hex)
+
+
+def _publish(spark: SparkSession, df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+             ) -> DataFrame:
+    """Write ``df`` as table ``folder/name`` (replacing it whole) and return the table as written."""
+    path = os.path.join(folder, name)
+    write_table(df, path, partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def emissions_union(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Broadcast and satellite-only monthly pixel rows in one table, with flag sentinels.
+
+    Each source is read by its role against its declared schema (an unknown
+    or missing role fails, as do pollutant columns that differ between the
+    sources); the written union must hold exactly the kept input rows.
+    """
+    ais, dark = emissions_sources(spark, data_dir)
+    union = _publish(spark, E.union_emissions(ais, dark).select(*E.UNION_COLS), _run_folder(spark, out_dir),
+                     "emissions_union")
+    check_union_rows(ais, dark, union)
+    return union
+
+
+def catch_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reported catch as tonnes per zone, year, flag and species id, written as a table.
+
+    The three sources are read against their declared schemas; a missing
+    required column fails before any data is read.
+    """
+    return _publish(spark, catch_clean_frame(spark, data_dir), _run_folder(spark, out_dir), "catch_clean")
+
+
+def alt_catch_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Second catch source (all per-zone files read as one source) cleaned and written as a table."""
+    return _publish(spark, alt_catch_clean_frame(spark, data_dir), _run_folder(spark, out_dir), "alt_catch_clean")
+
+
+def warn_non_area_pieces(spark: SparkSession, data_dir: str) -> int:
+    """Log how many overlay pieces are not areas (zero, negative or rounding noise); returns the count."""
+    pieces = Z.non_area_pieces(raw(spark, data_dir, "zone_vertices"))
+    row = pieces.agg(F.count(F.lit(1)).alias("n"), F.min("area_m2").alias("lowest")).first()
+    if row["n"]:
+        log.warning("overlay: %d cell/zone pieces are not areas and were left out (lowest %.3g m2)",
+                    row["n"], row["lowest"])
+    return row["n"]
+
+
+def zone_flag_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pixel emissions split over zones by area share, totalled per zone, flag and year.
+
+    Writes the zone-flag-year table and the per-cell dashboard table (both by
+    year) from one stored pixel rollup, warns about overlay pieces that are
+    not areas, and returns the zone-flag-year table as written.
+    """
+    warn_non_area_pieces(spark, data_dir)
+    folder = _run_folder(spark, out_dir)
+    pixels = _stage(pixel_year_flag(spark, data_dir))
+    shares = coverage(spark, data_dir)
+    _publish(spark, P.dashboard_cells(pixels, shares, COVERAGE_BOUND), folder, "dashboard_cells", ["year"])
+    return _publish(spark, P.zone_flag_year(pixels, shares, COVERAGE_BOUND), folder, "zone_flag_year", ["year"])
+
+
+def dashboard_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole-cell CO2 per cell, flag, year and overlapping zone, written as the dashboard table."""
+    return _publish(spark, dashboard_cells_frame(spark, data_dir), _run_folder(spark, out_dir), "dashboard_cells",
+                    ["year"])
+
+
+def attribution_primary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        n2o_parity: bool = False) -> DataFrame:
+    """Whole job: raw emissions, zones and reported catch to emissions per zone, year, flag and species.
+
+    Steps: read every source against its declared schema; stack the emission
+    sources with their guards (roles, pollutant names, kept row count); roll
+    pixels up and split them over zones by equal-area overlap; write the
+    per-cell dashboard table; allocate pools and own emissions to catch,
+    checking after each allocation that every zone keeps its totals (within
+    0.001 %) and stopping on a loss or gain; attach species names and write
+    the result by year. Intermediate aggregates are checkpointed, so each is
+    computed once. Returns the result table as written.
+    """
+    folder = _run_folder(spark, out_dir)
+    ais, dark = emissions_sources(spark, data_dir)
+    union = E.union_emissions(ais, dark)
+    check_union_rows(ais, dark, union)
+    pixels = _stage(E.pixel_year_flag(union))
+    shares = coverage(spark, data_dir)
+    _publish(spark, P.dashboard_cells(pixels, shares, COVERAGE_BOUND), folder, "dashboard_cells", ["year"])
+    zfy = _stage(P.zone_flag_year(pixels, shares, COVERAGE_BOUND))
+    catch = _stage(catch_clean_frame(spark, data_dir))
+    pool = _stage(A.allocate_pool(catch, zfy, n2o_parity=n2o_parity))
+    own = _stage(A.allocate_own(catch, zfy))
+    combined = _stage(A.combine_allocations(own, pool))
+    checks = (AU.stage_audit("pool", zfy.filter(F.col("flag") == DARK_FLAG), "emissions_{p}_mt",
+                             pool, "dist_non_broad_{p}_mt")
+              .unionByName(AU.stage_audit("own", zfy.filter(F.col("flag") != DARK_FLAG), "emissions_{p}_mt",
+                                          own, "dist_broad_{p}_mt"))
+              .unionByName(AU.stage_audit("combined", zfy, "emissions_{p}_mt", combined, "total_{p}_mt")))
+    AU.enforce(checks, "raise", "primary attribution")
+    result = A.enrich_species(combined, raw(spark, data_dir, "species_key"))
+    return _publish(spark, result, folder, "attribution_primary", ["year"])
+
+
+def attribution_alt(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole job with the second catch source: emissions per zone, year, flag and species name.
+
+    All per-zone catch files are read as one source. Zone totals are audited
+    after the allocation; a difference is logged as a warning and the job
+    goes on. The result is written by year and returned as written.
+    """
+    folder = _run_folder(spark, out_dir)
+    zfy = _stage(zone_flag_year_frame(spark, data_dir))
+    catch = _stage(A.alt_catch_for_allocation(alt_catch_clean_frame(spark, data_dir)))
+    pool = _stage(A.allocate_pool(catch, zfy, A.ALT))
+    own = _stage(A.allocate_own(catch, zfy, A.ALT))
+    combined = _stage(A.combine_allocations(own, pool, A.ALT, no_catch_sentinel=None))
+    AU.enforce(AU.conservation_audit(zfy, pool, combined), "warn", "second-source attribution")
+    return _publish(spark, combined, folder, "attribution_alt", ["year"])
+
+
 # ---------------------------------------------------------------- catch sources
 
 def catch_species_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +361,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def species_per_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct species and total catch per flag."""
-    return C.species_per_flag(catch_clean(spark, data_dir))
+    return C.species_per_flag(catch_clean_frame(spark, data_dir))
 
 
 # ---------------------------------------------------------------- emissions, grid, zones
@@ -274,7 +446,7 @@ def point_in_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.point_zones(G.emitting_cells(pixel_year_flag(spark, data_dir)), raw(spark, data_dir, "zone_vertices"))
 
 
-def dashboard_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_cells_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-cell CO2 per cell, flag, year and overlapping zone."""
     return P.dashboard_cells(pixel_year_flag(spark, data_dir), coverage(spark, data_dir), COVERAGE_BOUND)
 
@@ -315,12 +487,12 @@ def map_dark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pollutant_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone-flag-year emissions with one row per pollutant."""
-    return X.pollutant_long(zone_flag_year(spark, data_dir))
+    return X.pollutant_long(zone_flag_year_frame(spark, data_dir))
 
 
 def zone_mean_co2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yearly CO2 per zone."""
-    return X.zone_mean_co2(zone_flag_year(spark, data_dir))
+    return X.zone_mean_co2(zone_flag_year_frame(spark, data_dir))
 
 
 def cell_mean_rescaled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,114 +502,114 @@ def cell_mean_rescaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dark_ratio_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Satellite-only to broadcast CO2 per cell."""
-    return X.dark_ratio_by_cell(emissions_union(spark, data_dir))
+    return X.dark_ratio_by_cell(emissions_union_frame(spark, data_dir))
 
 
 def lump_other(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """CO2 per vessel class with small classes lumped into 'other'."""
-    return X.lump_other(emissions_union(spark, data_dir), k)
+    return X.lump_other(emissions_union_frame(spark, data_dir), k)
 
 
 def cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running share of CO2 across vessel classes."""
-    return X.cumulative_share(emissions_union(spark, data_dir))
+    return X.cumulative_share(emissions_union_frame(spark, data_dir))
 
 
 def class_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """CO2 by year, flag and class with subtotals."""
-    return X.class_year_totals(emissions_union(spark, data_dir))
+    return X.class_year_totals(emissions_union_frame(spark, data_dir))
 
 
 def class_count_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts by length class and vessel class with share in class."""
-    return X.class_count_share(emissions_union(spark, data_dir))
+    return X.class_count_share(emissions_union_frame(spark, data_dir))
 
 
 def boxplot_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distribution of row CO2 per vessel class."""
-    return X.boxplot_by_class(emissions_union(spark, data_dir))
+    return X.boxplot_by_class(emissions_union_frame(spark, data_dir))
 
 
 def boxplot_by_class_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of row CO2 per vessel class."""
-    return X.boxplot_by_class_approx(emissions_union(spark, data_dir))
+    return X.boxplot_by_class_approx(emissions_union_frame(spark, data_dir))
 
 
 # ---------------------------------------------------------------- audits of catch vs emissions
 
 def catch_loss_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch before and after matching to emitting flags, per zone and overall."""
-    return AU.catch_loss_by_zone(catch_clean(spark, data_dir), zone_flag_year(spark, data_dir))
+    return AU.catch_loss_by_zone(catch_clean_frame(spark, data_dir), zone_flag_year_frame(spark, data_dir))
 
 
 def lost_flags_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, emitting flags without catch there."""
-    return AU.lost_flags_by_zone(zone_flag_year(spark, data_dir), catch_clean(spark, data_dir))
+    return AU.lost_flags_by_zone(zone_flag_year_frame(spark, data_dir), catch_clean_frame(spark, data_dir))
 
 
 def flags_without_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags with catch but no emissions anywhere."""
-    return AU.flags_without_emissions(catch_clean(spark, data_dir), zone_flag_year(spark, data_dir))
+    return AU.flags_without_emissions(catch_clean_frame(spark, data_dir), zone_flag_year_frame(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reports
 
 def epuc_group_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """CO2 per tonne of catch by species group and year."""
-    return R.epuc_group_year(attribution_primary(spark, data_dir))
+    return R.epuc_group_year(attribution_primary_frame(spark, data_dir))
 
 
 def epuc_zone_year(spark: SparkSession, data_dir: str, exclude_zones: Sequence[int] = ()) -> DataFrame:
     """CO2 per tonne of catch by zone and year."""
-    return R.epuc_zone_year(attribution_primary(spark, data_dir), exclude_zones)
+    return R.epuc_zone_year(attribution_primary_frame(spark, data_dir), exclude_zones)
 
 
 def spotlight_group(spark: SparkSession, data_dir: str, zone: int = 77,
                     isscaap_group: str = "Salmons, trouts, smelts") -> DataFrame:
     """Yearly CO2 and catch of one species group in one zone."""
-    return R.spotlight(attribution_primary(spark, data_dir), zone, isscaap_group)
+    return R.spotlight(attribution_primary_frame(spark, data_dir), zone, isscaap_group)
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly CO2, catch, CO2 per catch and percent changes."""
-    return R.yearly_trend(attribution_primary(spark, data_dir))
+    return R.yearly_trend(attribution_primary_frame(spark, data_dir))
 
 
 def co2e_yearly(spark: SparkSession, data_dir: str, gwp_ch4: float = GWP20_CH4, gwp_n2o: float = GWP20_N2O
                 ) -> DataFrame:
     """Yearly CO2-equivalent and CO2e per tonne of catch."""
-    return R.co2e_yearly(attribution_primary(spark, data_dir), gwp_ch4, gwp_n2o)
+    return R.co2e_yearly(attribution_primary_frame(spark, data_dir), gwp_ch4, gwp_n2o)
 
 
 def group_year_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """CO2 and catch per species group, year and flag."""
-    return R.group_year_flag(attribution_primary(spark, data_dir))
+    return R.group_year_flag(attribution_primary_frame(spark, data_dir))
 
 
 def top_flags_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly CO2 of the ten largest flags."""
-    return R.top_flags_yearly(attribution_primary(spark, data_dir))
+    return R.top_flags_yearly(attribution_primary_frame(spark, data_dir))
 
 
 def top_groups_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly CO2 and catch of the ten largest species groups."""
-    return R.top_groups_yearly(attribution_primary(spark, data_dir))
+    return R.top_groups_yearly(attribution_primary_frame(spark, data_dir))
 
 
 def species_cost(spark: SparkSession, data_dir: str, species_identifier: int = 1000000) -> DataFrame:
     """Yearly CO2 by flag of one species, with rows and CO2 per row."""
-    return R.species_cost(combined_allocation(spark, data_dir), species_identifier)
+    return R.species_cost(combined_allocation_frame(spark, data_dir), species_identifier)
 
 
 def source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of both catch-source attributions compared."""
-    return R.source_totals(zone_flag_year(spark, data_dir), attribution_primary(spark, data_dir),
-                           attribution_alt(spark, data_dir))
+    return R.source_totals(zone_flag_year_frame(spark, data_dir), attribution_primary_frame(spark, data_dir),
+                           attribution_alt_frame(spark, data_dir))
 
 
 def source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emissions per unit catch by species group from both sources on shared rows."""
-    return R.source_comparison(attribution_primary(spark, data_dir), attribution_alt(spark, data_dir))
+    return R.source_comparison(attribution_primary_frame(spark, data_dir), attribution_alt_frame(spark, data_dir))
 
 
 def source_comparison_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,7 +620,7 @@ def source_comparison_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def epuc_same_window(spark: SparkSession, data_dir: str, first_year: int = 2016, last_year: int = 2019
                      ) -> DataFrame:
     """Emissions per unit catch of both sources over the same years."""
-    return R.epuc_same_window(attribution_primary(spark, data_dir), attribution_alt(spark, data_dir),
+    return R.epuc_same_window(attribution_primary_frame(spark, data_dir), attribution_alt_frame(spark, data_dir),
                               first_year, last_year)
 
 
