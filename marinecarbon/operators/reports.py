@@ -158,3 +158,41 @@ def species_cost(combined: DataFrame, species_identifier: int) -> DataFrame:
     s = combined.filter(F.col("species_identifier") == species_identifier)
     g = s.groupBy("year", "flag").agg(sum0("total_co2_mt").alias("co2"), F.count(F.lit(1)).alias("rows"))
     return g.withColumn("co2_per_row", ratio("co2", "rows"))
+
+
+def dark_pool_by_zone_year(zfy: DataFrame, pool_allocation: DataFrame) -> DataFrame:
+    """Per zone-year with a satellite-only pool: its CO2, the part shared out to catch, and that part's share.
+
+    Rows of the pool allocation that carry catch tonnes are shares that found
+    catch; a pool without catch in its zone-year stays whole in a row without
+    tonnes. One aggregate at the zone-year grain per side, joined once.
+    """
+    pools = zfy.filter(F.col("flag") == "DARK").select("zone", "year", F.col("emissions_co2_mt").alias("pool_co2_mt"))
+    has_catch = F.col("total_tons_by_species").isNotNull()
+    found = pool_allocation.groupBy("zone", "year").agg(
+        sum0(F.when(has_catch, F.col("dist_non_broad_co2_mt"))).alias("allocated_co2_mt"),
+        sum0("total_tons_by_species").alias("catch_tons"),
+        F.count("total_tons_by_species").alias("catch_rows"))
+    j = pools.join(found, ["zone", "year"], "left")
+    allocated = F.coalesce(F.col("allocated_co2_mt"), F.lit(0.0))
+    return j.select("zone", "year", "pool_co2_mt", allocated.alias("allocated_co2_mt"),
+                    F.coalesce(F.col("catch_tons"), F.lit(0.0)).alias("catch_tons"),
+                    F.coalesce(F.col("catch_rows"), F.lit(0)).cast("bigint").alias("catch_rows"),
+                    ratio(allocated, F.col("pool_co2_mt")).alias("share_found"))
+
+
+def flag_share_gap(attribution: DataFrame) -> DataFrame:
+    """Per zone, year and flag: share of the zone-year's attributed CO2 next to share of its catch.
+
+    share_gap = co2_share - catch_share shows where a flag carries more (or
+    less) of the emissions than of the catch. NULL flags form their own group.
+    Zone-year totals are a second aggregate joined back, not a window, so a
+    zone-year with many flags is never held in one task.
+    """
+    g = attribution.groupBy("zone", "year", "flag").agg(
+        sum0("total_co2_mt").alias("co2_mt"), sum0("total_tons_by_species").alias("catch_tons"))
+    t = g.groupBy("zone", "year").agg(F.sum("co2_mt").alias("_zy_co2"), F.sum("catch_tons").alias("_zy_catch"))
+    j = g.join(t, ["zone", "year"])
+    co2_share, catch_share = ratio("co2_mt", "_zy_co2"), ratio("catch_tons", "_zy_catch")
+    return j.select("zone", "year", "flag", "co2_mt", "catch_tons", co2_share.alias("co2_share"),
+                    catch_share.alias("catch_share"), (co2_share - catch_share).alias("share_gap"))

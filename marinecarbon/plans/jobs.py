@@ -190,6 +190,25 @@ def conservation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.conservation_audit(zfy, pool, combined)
 
 
+def alt_attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conservation audit of the second-source attribution: totals before and after each stage per zone."""
+    zfy = zone_flag_year_frame(spark, data_dir)
+    catch = A.alt_catch_for_allocation(alt_catch_clean_frame(spark, data_dir))
+    pool, _, combined = A.attribute(catch, zfy, A.ALT, no_catch_sentinel=None)
+    return AU.conservation_audit(zfy, pool, combined)
+
+
+def dark_pool_by_zone_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Satellite-only CO2 pool per zone and year, and the share of it that finds reported catch."""
+    zfy = zone_flag_year_frame(spark, data_dir)
+    return R.dark_pool_by_zone_year(zfy, A.allocate_pool(catch_clean_frame(spark, data_dir), zfy))
+
+
+def flag_share_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, year and flag: share of attributed CO2 against share of reported catch."""
+    return R.flag_share_gap(attribution_primary_frame(spark, data_dir))
+
+
 # ---------------------------------------------------------------- jobs that publish tables
 
 def _stage(df: DataFrame) -> DataFrame:

@@ -267,6 +267,29 @@ SELECT CAST(row_number() OVER (ORDER BY emissions DESC, {key} ASC NULLS LAST) AS
 FROM ({_mismatch(key, pct)}) ORDER BY emissions DESC, {key} ASC NULLS LAST LIMIT 10"""
 
 
+def _conservation_sql(pool: str, combined: str) -> str:
+    """Totals before and after each allocation stage per zone and pollutant, from the named stages."""
+    return f"""
+SELECT chk AS "check", zone, pollutant, before, after, 100.0 * (after - before) / nullif(before, 0) AS pct_diff,
+       CASE WHEN before = 0 THEN 'empty' WHEN abs(100.0 * (after - before) / before) > 0.001 THEN 'fail'
+            ELSE 'ok' END AS status
+FROM (
+  SELECT k.chk, z.zone, z.pollutant,
+         CASE WHEN k.chk = 'pool' THEN zd.dark ELSE z.alls END AS before,
+         coalesce(CASE WHEN k.chk = 'pool' THEN pa.v ELSE ca.v END, 0.0) AS after
+  FROM (UNPIVOT (SELECT zone, {_cols("coalesce(sum(CASE WHEN flag = 'DARK' THEN emissions_{p}_mt END), 0.0) AS {p}")}
+                 FROM zone_flag_year GROUP BY zone) ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE dark) zd
+  JOIN (UNPIVOT (SELECT zone, {_cols("coalesce(sum(emissions_{p}_mt), 0.0) AS {p}")} FROM zone_flag_year
+                 GROUP BY zone) ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE alls) z USING (zone, pollutant)
+  CROSS JOIN (VALUES ('pool'), ('combined'), ('zone')) k(chk)
+  LEFT JOIN (UNPIVOT (SELECT zone, {_cols("coalesce(sum(dist_non_broad_{p}_mt), 0.0) AS {p}")} FROM {pool}
+                      GROUP BY zone) ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE v) pa
+    USING (zone, pollutant)
+  LEFT JOIN (UNPIVOT (SELECT zone, {_cols("coalesce(sum(total_{p}_mt), 0.0) AS {p}")} FROM {combined}
+                      GROUP BY zone) ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE v) ca
+    USING (zone, pollutant))"""
+
+
 # ------------------------------------------------------------------ one statement per query
 
 EMISSIONS_UNION_SQL = _statement(("emissions_union",), "SELECT * FROM emissions_union")
@@ -383,25 +406,30 @@ ATTRIBUTION_PRIMARY_SQL = _statement(("attribution_primary",), "SELECT * FROM at
 
 ATTRIBUTION_ALT_SQL = _statement(("attribution_alt",), "SELECT * FROM attribution_alt")
 
-CONSERVATION_AUDIT_SQL = _statement(("zone_flag_year", "alloc_pool", "combined_allocation"), f"""
-SELECT chk AS "check", zone, pollutant, before, after, 100.0 * (after - before) / nullif(before, 0) AS pct_diff,
-       CASE WHEN before = 0 THEN 'empty' WHEN abs(100.0 * (after - before) / before) > 0.001 THEN 'fail'
-            ELSE 'ok' END AS status
-FROM (
-  SELECT k.chk, z.zone, z.pollutant,
-         CASE WHEN k.chk = 'pool' THEN zd.dark ELSE z.alls END AS before,
-         coalesce(CASE WHEN k.chk = 'pool' THEN pa.v ELSE ca.v END, 0.0) AS after
-  FROM (UNPIVOT (SELECT zone, {_cols("coalesce(sum(CASE WHEN flag = 'DARK' THEN emissions_{p}_mt END), 0.0) AS {p}")}
-                 FROM zone_flag_year GROUP BY zone) ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE dark) zd
-  JOIN (UNPIVOT (SELECT zone, {_cols("coalesce(sum(emissions_{p}_mt), 0.0) AS {p}")} FROM zone_flag_year
-                 GROUP BY zone) ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE alls) z USING (zone, pollutant)
-  CROSS JOIN (VALUES ('pool'), ('combined'), ('zone')) k(chk)
-  LEFT JOIN (UNPIVOT (SELECT zone, {_cols("coalesce(sum(dist_non_broad_{p}_mt), 0.0) AS {p}")} FROM alloc_pool
-                      GROUP BY zone) ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE v) pa
-    USING (zone, pollutant)
-  LEFT JOIN (UNPIVOT (SELECT zone, {_cols("coalesce(sum(total_{p}_mt), 0.0) AS {p}")} FROM combined_allocation
-                      GROUP BY zone) ON {", ".join(POLLUTANTS)} INTO NAME pollutant VALUE v) ca
-    USING (zone, pollutant))""")
+CONSERVATION_AUDIT_SQL = _statement(("zone_flag_year", "alloc_pool", "combined_allocation"),
+                                    _conservation_sql("alloc_pool", "combined_allocation"))
+
+ALT_ATTRIBUTION_AUDIT_SQL = _statement(("zone_flag_year", "alt_pool", "attribution_alt"),
+                                       _conservation_sql("alt_pool", "attribution_alt"))
+
+DARK_POOL_BY_ZONE_YEAR_SQL = _statement(("zone_flag_year", "alloc_pool"), """
+SELECT d.zone, d.year, d.emissions_co2_mt AS pool_co2_mt, coalesce(a.allocated, 0.0) AS allocated_co2_mt,
+       coalesce(a.tons, 0.0) AS catch_tons, coalesce(a.n, 0) AS catch_rows,
+       coalesce(a.allocated, 0.0) / nullif(d.emissions_co2_mt, 0) AS share_found
+FROM zone_flag_year d LEFT JOIN (
+  SELECT zone, year, sum(CASE WHEN total_tons_by_species IS NOT NULL THEN dist_non_broad_co2_mt END) AS allocated,
+         sum(total_tons_by_species) AS tons, count(total_tons_by_species) AS n
+  FROM alloc_pool GROUP BY zone, year) a USING (zone, year)
+WHERE d.flag = 'DARK'""")
+
+FLAG_SHARE_GAP_SQL = _statement(("attribution_primary",), """
+SELECT zone, year, flag, co2_mt, catch_tons, co2_share, catch_share, co2_share - catch_share AS share_gap
+FROM (SELECT zone, year, flag, co2_mt, catch_tons,
+             co2_mt / nullif(sum(co2_mt) OVER (PARTITION BY zone, year), 0) AS co2_share,
+             catch_tons / nullif(sum(catch_tons) OVER (PARTITION BY zone, year), 0) AS catch_share
+      FROM (SELECT zone, year, flag, coalesce(sum(total_co2_mt), 0.0) AS co2_mt,
+                   coalesce(sum(total_tons_by_species), 0.0) AS catch_tons
+            FROM attribution_primary GROUP BY zone, year, flag))""")
 
 CATCH_JOINED_SQL = _statement((), """
 SELECT q.country_un_code, q.species_alpha_3_code, q.area_code, q.period, q.value, c.iso3_code,

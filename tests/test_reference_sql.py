@@ -10,6 +10,7 @@ import pytest
 from marinecarbon.plans import jobs
 from marinecarbon.plans import reference_sql
 from tests.compare import frames_match
+from tests.conftest import data_root
 
 # Query name -> its statement, from the module constants <QUERY NAME>_SQL.
 SQL = {name[:-4].lower(): getattr(reference_sql, name) for name in dir(reference_sql) if name.endswith("_SQL")}
@@ -17,19 +18,33 @@ SQL = {name[:-4].lower(): getattr(reference_sql, name) for name in dir(reference
 OPEN_COLUMNS = ("unique_areas",)
 
 
+# The sample at scale 0.01, and a small copy with NULLs, repeated rows and repeated keys.
+FOLDERS = ("sf0.01", "odd")
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
-    con = duckdb.connect()
-    for f in os.listdir(sf001):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(sf001, f)}')")
-    yield con
-    con.close()
+def duck_by_folder():
+    cons: dict[str, duckdb.DuckDBPyConnection] = {}
+    yield cons
+    for con in cons.values():
+        con.close()
+
+
+def _duck(cons: dict, folder: str):
+    if folder not in cons:
+        con = duckdb.connect()
+        for f in os.listdir(folder):
+            if f.endswith(".parquet"):
+                con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
+        cons[folder] = con
+    return cons[folder]
 
 
+@pytest.mark.parametrize("sample", FOLDERS)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, sf001, duck, name):
-    want = duck.execute(SQL[name]).df()
-    got = getattr(jobs, name)(spark, sf001).toPandas()
+def test_query_matches_reference_sql(spark, duck_by_folder, name, sample):
+    folder = os.path.join(data_root(), sample)
+    want = _duck(duck_by_folder, folder).execute(SQL[name]).df()
+    got = getattr(jobs, name)(spark, folder).toPandas()
     problem = frames_match(got, want, ignore=OPEN_COLUMNS)
     assert problem is None, problem
