@@ -315,8 +315,10 @@ def attribution_primary(spark: SparkSession, data_dir: str, out_dir: str | None
     _publish(spark, P.dashboard_cells(pixels, shares, COVERAGE_BOUND), folder, "dashboard_cells", ["year"])
     zfy = _stage(P.zone_flag_year(pixels, shares, COVERAGE_BOUND))
     catch = _stage(catch_clean_frame(spark, data_dir))
-    pool = _stage(A.allocate_pool(catch, zfy, n2o_parity=n2o_parity))
-    own = _stage(A.allocate_own(catch, zfy))
+    # Allocations work on the staged zone totals and catch (small aggregates), so
+    # computing them again for the checks never goes back to the raw scans.
+    pool = A.allocate_pool(catch, zfy, n2o_parity=n2o_parity)
+    own = A.allocate_own(catch, zfy)
     combined = _stage(A.combine_allocations(own, pool))
     checks = (AU.stage_audit("pool", zfy.filter(F.col("flag") == DARK_FLAG), "emissions_{p}_mt",
                              pool, "dist_non_broad_{p}_mt")
@@ -338,8 +340,8 @@ def attribution_alt(spark: SparkSession, data_dir: str, out_dir: str | None = No
     folder = _run_folder(spark, out_dir)
     zfy = _stage(zone_flag_year_frame(spark, data_dir))
     catch = _stage(A.alt_catch_for_allocation(alt_catch_clean_frame(spark, data_dir)))
-    pool = _stage(A.allocate_pool(catch, zfy, A.ALT))
-    own = _stage(A.allocate_own(catch, zfy, A.ALT))
+    pool = A.allocate_pool(catch, zfy, A.ALT)
+    own = A.allocate_own(catch, zfy, A.ALT)
     combined = _stage(A.combine_allocations(own, pool, A.ALT, no_catch_sentinel=None))
     AU.enforce(AU.conservation_audit(zfy, pool, combined), "warn", "second-source attribution")
     return _publish(spark, combined, folder, "attribution_alt", ["year"])
