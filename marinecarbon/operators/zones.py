@@ -10,10 +10,13 @@ edges of the signed integral of the edge's height clipped to the cell:
 
 with each ring's sign normalised so shells count positive and holes negative.
 Each edge is cut into the 1-degree columns it crosses (an ``explode`` of a
-``sequence``), each piece meets the cells of its column from the ring's lowest
-row up to the piece (lower cells get terms that cancel over a closed ring), and
-one ``groupBy`` adds the pieces per (zone, cell). Everything is built-in column
-arithmetic on a table whose size depends on the zone polygons only.
+``sequence``). A piece meets the rows its edge spans with a clipped term;
+the rows below it take its full height, which is added for all pieces at once
+by a running sum down each column (lower cells of a closed ring cancel). One
+``groupBy`` adds the terms per (zone, cell). The work grows with the number of
+edges plus the number of cells, never edges x rows, and everything is
+built-in column arithmetic on a table whose size depends on the zone polygons
+only.
 """
 
 from __future__ import annotations
@@ -135,19 +138,30 @@ def coverage_pieces(vertices: DataFrame, zones: Sequence[int] | None = FISHING_Z
     lo = F.greatest(F.least("x", "x2"), x_of_lon(lon0))
     hi = F.least(F.greatest("x", "x2"), x_of_lon(lon0 + 1.0))
     slope = (F.col("y2") - F.col("y")) / (F.col("x2") - F.col("x"))
-    top = (F.ceil(F.greatest("lat", "lat2")) - 1).cast("int")
-    e = e.select(
+    pieces = e.select(
         "zone", "lon_bin", "_factor", F.signum(F.col("x2") - F.col("x")).alias("_dir"),
         lo.alias("_lo"), hi.alias("_hi"),
         (F.col("y") + slope * (lo - F.col("x"))).alias("_ylo"),
         (F.col("y") + slope * (hi - F.col("x"))).alias("_yhi"),
-        "_row0", top.alias("_top"),
-    ).filter((F.col("_hi") > F.col("_lo")) & (F.col("_top") >= F.col("_row0")))
-    e = e.select("zone", "lon_bin", "_factor", "_dir", "_lo", "_hi", "_ylo", "_yhi",
-                 F.explode(F.sequence("_row0", "_top")).alias("lat_bin"))
-    lat0 = F.col("lat_bin").cast("double")
-    e = e.select("*", y_of_lat(lat0).alias("_ya"), y_of_lat(lat0 + 1.0).alias("_yb"))
-    ya, yb = F.col("_ya"), F.col("_yb")
+        "_row0", F.floor(F.least("lat", "lat2")).cast("int").alias("_bottom"),
+        (F.ceil(F.greatest("lat", "lat2")) - 1).cast("int").alias("_top"),
+    ).filter(F.col("_hi") > F.col("_lo"))
+    width = F.col("_dir") * (F.col("_hi") - F.col("_lo")) * F.col("_factor")
+    return _crossed_rows(pieces, width).unionByName(_rows_below(pieces, width)) \
+        .groupBy("lon_bin", "lat_bin", "zone").agg(F.sum("_term").alias("area_m2")) \
+        .select(F.col("lon_bin").cast("int"), F.col("lat_bin").cast("int"), F.col("zone").cast("int"), "area_m2")
+
+
+def _row_edges(lat_bin: str = "lat_bin"):
+    lat0 = F.col(lat_bin).cast("double")
+    return y_of_lat(lat0), y_of_lat(lat0 + 1.0)
+
+
+def _crossed_rows(pieces: DataFrame, width) -> DataFrame:
+    """Terms of each piece in the rows its edge spans: width x mean of (clamp(y) - ya) along the piece."""
+    rows = F.when(F.col("_top") >= F.col("_bottom"), F.sequence("_bottom", "_top"))
+    e = pieces.select("zone", "lon_bin", "_ylo", "_yhi", width.alias("_width"), F.explode(rows).alias("lat_bin"))
+    ya, yb = _row_edges()
     u, w = F.least("_ylo", "_yhi"), F.greatest("_ylo", "_yhi")
     a1, b1 = F.least(F.greatest(u, ya), yb), F.least(F.greatest(w, ya), yb)
     above = F.greatest(w, yb) - F.greatest(u, yb)
@@ -157,10 +171,31 @@ def coverage_pieces(vertices: DataFrame, zones: Sequence[int] | None = FISHING_Z
     mean_h = F.when(span > F.lit(1e-9) * (yb - ya),
                     ((b1 - a1) * ((a1 + b1) / 2.0 - ya) + above * (yb - ya)) / span
                     ).otherwise(F.least(F.greatest((u + w) / 2.0, ya), yb) - ya)
-    piece = F.col("_dir") * (F.col("_hi") - F.col("_lo")) * mean_h * F.col("_factor")
-    per_zone = e.groupBy("lon_bin", "lat_bin", "zone").agg(F.sum(piece).alias("area_m2"))
-    return per_zone.select(F.col("lon_bin").cast("int"), F.col("lat_bin").cast("int"), F.col("zone").cast("int"),
-                           "area_m2")
+    return e.select("zone", "lon_bin", "lat_bin", (F.col("_width") * mean_h).alias("_term"))
+
+
+def _rows_below(pieces: DataFrame, width) -> DataFrame:
+    """Full-height terms of the rows below each piece, as a running sum per zone and column.
+
+    A row lying wholly below a piece gets width x row height from it. Rather
+    than repeating every piece in every lower row, the widths are added per
+    (zone, column, lowest row of the edge), and each row r of the column takes
+    the sum of the widths whose edge starts above r: a running sum from the
+    top row down, over at most 180 rows per zone and column. Rows below a
+    ring's lowest row are not generated (a closed ring's widths cancel there).
+    """
+    steps = pieces.groupBy("zone", "lon_bin", "_bottom").agg(F.sum(width).alias("_w"), F.min("_row0").alias("_r0"))
+    extent = steps.groupBy("zone", "lon_bin").agg(F.min("_r0").alias("_r0"), F.max("_bottom").alias("_b1"))
+    rows = extent.filter(F.col("_b1") > F.col("_r0")).select(
+        "zone", "lon_bin", F.explode(F.sequence("_r0", F.col("_b1") - 1)).alias("lat_bin"))
+    # A step at lowest row b counts for the rows r < b: it is placed at r = b - 1 and summed downwards.
+    placed = steps.select("zone", "lon_bin", (F.col("_bottom") - 1).alias("lat_bin"), "_w")
+    down = Window.partitionBy("zone", "lon_bin").orderBy(F.desc("lat_bin")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    j = rows.join(placed, ["zone", "lon_bin", "lat_bin"], "left")
+    ya, yb = _row_edges()
+    return j.select("zone", "lon_bin", "lat_bin",
+                    (F.sum(F.coalesce(F.col("_w"), F.lit(0.0))).over(down) * (yb - ya)).alias("_term"))
 
 
 def _is_area():

@@ -89,6 +89,32 @@ def test_overlay_matches_brute_force_clipping(spark):
         assert sum(a for (_, _, z), a in got.items() if z == zone) == pytest.approx(areas[zone], rel=1e-9)
 
 
+def _star(rng, cx, cy, r_lo, r_hi, n, clockwise=False):
+    """A simple star-shaped ring around (cx, cy): sorted angles, random radii, closed."""
+    angles = sorted(rng.uniform(0, 2 * math.pi, n))
+    if clockwise:
+        angles = angles[::-1]
+    pts = [(cx + r * math.cos(t), cy + r * math.sin(t)) for t, r in zip(angles, rng.uniform(r_lo, r_hi, n))]
+    return pts + pts[:1]
+
+
+def test_overlay_of_tall_concave_rings_matches_clipping(spark):
+    np = pytest.importorskip("numpy")
+    rng = np.random.default_rng(11)
+    # Made-up zones: a tall star with a star-shaped hole, and a two-part zone of concave stars.
+    outer = _star(rng, 20.0, 10.0, 6.0, 9.0, 60)
+    hole = _star(rng, 20.0, 10.0, 1.5, 4.0, 25, clockwise=True)
+    part_a = _star(rng, 40.5, -30.2, 1.0, 5.5, 45, clockwise=True)
+    part_b = _star(rng, 52.3, -33.7, 2.0, 4.5, 30)
+    rows = (_ring(41, 0, 0, outer) + _ring(41, 0, 1, hole) + _ring(47, 0, 0, part_a) + _ring(47, 1, 0, part_b))
+    v = spark.createDataFrame(rows, VERTEX_SCHEMA).repartition(5)
+    got = {(r.lon_bin, r.lat_bin, r.zone): r.area_m2 for r in Z.cell_zone_coverage(v).collect()}
+    want = _brute_coverage({41: [(1, outer), (-1, hole)], 47: [(1, part_a), (1, part_b)]})
+    assert set(got) == set(want)
+    for k, a in want.items():
+        assert got[k] == pytest.approx(a, rel=1e-8, abs=1e-2), k
+
+
 def test_ring_audit_reasons(spark):
     rows = (_ring(1, 0, 0, [(0, 0), (1, 0), (0, 0)])                          # too few vertices
             + _ring(2, 0, 0, [(0, 0), (1, 0), (1, 1), (0, 1)])                 # open ring
