@@ -58,8 +58,8 @@ def blank_to_null(c: str) -> Column:
 
 
 def snake_case(name: str) -> str:
-    """Normalise a header to snake case: 'Scientific Name' -> 'scientific_name'."""
-    s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
+    """Normalise a header to snake case: 'Scientific Name' -> 'scientific_name', '3A_Code' -> 'x3a_code'."""
+    s = re.sub(r"([a-z])([A-Z])", r"\1_\2", name.strip())
     s = re.sub(r"[^0-9a-zA-Z]+", "_", s).strip("_").lower()
     if s and s[0].isdigit():
         s = "x" + s

@@ -156,12 +156,44 @@ def check_pollutant_columns(ais_cols: Iterable[str], dark_cols: Iterable[str]) -
         raise SourceError(f"pollutant columns differ: broadcast {a} vs satellite {d}")
 
 
+# File-name markers of the three reported-catch tables, as the published catch
+# download names them; any other file in a catch folder is not read.
+CATCH_FILE_MARKERS = (
+    ("capture_quantity", "Capture_Quantity"),
+    ("country_groups", "CL_FI_COUNTRY_GROUPS"),
+    ("species_groups", "CL_FI_SPECIES_GROUPS"),
+)
+
+
+def route_catch_files(files: Iterable[str]) -> dict[str, str]:
+    """Assign catch files to their source by name; other files are skipped, a missing or doubled source fails."""
+    roles: dict[str, str] = {}
+    for f in files:
+        base = os.path.basename(f.rstrip("/"))
+        role = next((r for r, marker in CATCH_FILE_MARKERS if marker in base), None)
+        if role is None:
+            continue
+        if role in roles:
+            raise SourceError(f"two catch files for {role!r}: {roles[role]!r}, {f!r}")
+        roles[role] = f
+    missing = [r for r, _ in CATCH_FILE_MARKERS if r not in roles]
+    if missing:
+        raise SourceError(f"catch source(s) missing: {', '.join(missing)}")
+    return roles
+
+
+def read_catch_sources(spark: SparkSession, files: Iterable[str]) -> dict[str, DataFrame]:
+    """The three reported-catch sources, routed by file name and read against their declared schemas."""
+    return {role: read_source(spark, path, role) for role, path in route_catch_files(files).items()}
+
+
 def emission_paths(data_dir: str) -> dict[str, str]:
     """Role -> path of both emission sources inside a data folder."""
     return {"ais": table_path(data_dir, "ais_emissions"), "dark": table_path(data_dir, "dark_emissions")}
 
 
 __all__ = [
-    "DARK_SOURCE_COLS", "SourceError", "conform", "emission_paths", "read_emission_sources",
-    "read_source", "read_table", "route_emission_files", "table_path",
+    "CATCH_FILE_MARKERS", "DARK_SOURCE_COLS", "SourceError", "conform", "emission_paths", "read_catch_sources",
+    "read_emission_sources", "read_source", "read_table", "route_catch_files", "route_emission_files",
+    "table_path",
 ]

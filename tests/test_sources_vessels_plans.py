@@ -52,6 +52,32 @@ def test_emission_routing_and_pollutant_guard():
         T.check_pollutant_columns(["emissions_co2_mt"], ["emissions_ch4_non_broadcasting_mt"])
 
 
+def test_catch_files_routed_by_name_and_read_as_csv(spark):
+    d = tempfile.mkdtemp(prefix="mc-catchcsv-")
+    # Made-up rows in the three catch files, plus a file that is not read.
+    files = {
+        "Capture_Quantity.csv": "COUNTRY.UN_CODE,SPECIES.ALPHA_3_CODE,AREA.CODE,PERIOD,VALUE,STATUS\n"
+                                "4,COD,27,2020,12.5,\n8,HER,21,2019,NA,E\n",
+        "CL_FI_COUNTRY_GROUPS.csv": "UN_Code,ISO3_Code,Name_En,Continent_Group_En,Official_Name_En\n"
+                                    "4,AFG,Afghanistan,Asia,\n8,ALB,Albania,Europe,Republic of Albania\n",
+        "CL_FI_SPECIES_GROUPS.csv": "3A_Code,Taxonomic_Code,Identifier,Scientific_Name,Name_En,ISSCAAP_Group_En,"
+                                    "Major_Group\nCOD,1,100,Gadus morhua,Cod,\"Cods, hakes\",PISCES\n",
+        "CL_FI_SYMBOL.csv": "Symbol,Name_En\nE,estimate\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(d, name), "w") as f:
+            f.write(text)
+    paths = [os.path.join(d, n) for n in files]
+    src = T.read_catch_sources(spark, paths)
+    assert set(src) == {"capture_quantity", "country_groups", "species_groups"}
+    q = src["capture_quantity"].orderBy("country_un_code").collect()
+    assert [(r.country_un_code, r.species_alpha_3_code, r.area_code, r.period, r.value) for r in q] == [
+        (4, "COD", 27, 2020, 12.5), (8, "HER", 21, 2019, None)]
+    assert src["species_groups"].first().x3a_code == "COD"
+    with pytest.raises(T.SourceError):
+        T.route_catch_files(paths[:2])
+
+
 def test_partitioned_sink_round_trip(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="mc-sink-"), "t")
     df = spark.createDataFrame([(2020, "A", 1.0), (2021, "B", 2.0)], "year int, flag string, v double")
