@@ -187,6 +187,29 @@ def read_catch_sources(spark: SparkSession, files: Iterable[str]) -> dict[str, D
     return {role: read_source(spark, path, role) for role, path in route_catch_files(files).items()}
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Paths of the files directly in ``folder`` whose name matches ``pattern``, on any file system Spark reads.
+
+    Listed through the ``binaryFile`` source selecting only the path, so file
+    contents are never read; the list (a handful of download files) is small.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+             .select("path").distinct().collect())
+    return sorted(r.path for r in files)
+
+
+def read_emission_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> dict[str, DataFrame]:
+    """Both emission sources from a download folder: every matching file is routed to its role by name
+    (an unknown or doubled file fails) and read against its declared schema."""
+    roles = route_emission_files(list_files(spark, folder, pattern))
+    return read_emission_sources(spark, roles)
+
+
+def read_catch_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> dict[str, DataFrame]:
+    """The three reported-catch sources from a download folder, routed by file name."""
+    return read_catch_sources(spark, list_files(spark, folder, pattern))
+
+
 def emission_paths(data_dir: str) -> dict[str, str]:
     """Role -> path of both emission sources inside a data folder."""
     return {"ais": table_path(data_dir, "ais_emissions"), "dark": table_path(data_dir, "dark_emissions")}
@@ -194,6 +217,7 @@ def emission_paths(data_dir: str) -> dict[str, str]:
 
 __all__ = [
     "CATCH_FILE_MARKERS", "DARK_SOURCE_COLS", "SourceError", "conform", "emission_paths", "read_catch_sources",
-    "read_emission_sources", "read_source", "read_table", "route_catch_files", "route_emission_files",
+    "list_files", "read_catch_folder", "read_emission_folder", "read_emission_sources", "read_source",
+    "read_table", "route_catch_files", "route_emission_files",
     "table_path",
 ]

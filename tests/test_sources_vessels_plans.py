@@ -78,6 +78,27 @@ def test_catch_files_routed_by_name_and_read_as_csv(spark):
         T.route_catch_files(paths[:2])
 
 
+def test_emission_folder_routed_by_role(spark):
+    from marinecarbon.schema import DARK_SOURCE_COLS, EMISSION_COLS
+    d = tempfile.mkdtemp(prefix="mc-emfolder-")
+    # Made-up monthly rows of both sources, as CSV downloads.
+    ais_head = ["month", "flag", "vessel_class", "lon_bin", "lat_bin", "length_size_class_percentile",
+                "fishing_activity", "hours", "kw_hours", *EMISSION_COLS]
+    with open(os.path.join(d, "fishing_ais_emissions.csv"), "w") as f:
+        f.write(",".join(ais_head) + "\n" + ",".join(["2020-03-01", "AAA", "trawlers", "4", "50", "2", "fishing",
+                                                      "3.0", "90.0"] + ["1.5"] * 9) + "\n")
+    with open(os.path.join(d, "fishing_non_broadcasting_emissions.csv"), "w") as f:
+        f.write(",".join(["month", "lon_bin", "lat_bin", "length_size_class_percentile", *DARK_SOURCE_COLS]) + "\n"
+                + ",".join(["2020-03-01", "4", "50", "NA"] + ["2.5"] * 9) + "\n")
+    src = T.read_emission_folder(spark, d)
+    assert src["ais"].first().emissions_co2_mt == 1.5 and src["ais"].first().lon_bin == 4
+    assert src["dark"].first().length_size_class_percentile is None
+    with open(os.path.join(d, "weather.csv"), "w") as f:
+        f.write("a,b\n1,2\n")
+    with pytest.raises(T.SourceError):
+        T.read_emission_folder(spark, d)
+
+
 def test_partitioned_sink_round_trip(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="mc-sink-"), "t")
     df = spark.createDataFrame([(2020, "A", 1.0), (2021, "B", 2.0)], "year int, flag string, v double")
