@@ -179,23 +179,24 @@ def _rows_below(pieces: DataFrame, width) -> DataFrame:
 
     A row lying wholly below a piece gets width x row height from it. Rather
     than repeating every piece in every lower row, the widths are added per
-    (zone, column, lowest row of the edge), and each row r of the column takes
-    the sum of the widths whose edge starts above r: a running sum from the
-    top row down, over at most 180 rows per zone and column. Rows below a
-    ring's lowest row are not generated (a closed ring's widths cancel there).
+    (zone, column, lowest row of the edge): a step. Row r then takes the sum of
+    the widths of the steps starting above r, which is constant between two
+    steps, so each step covers the rows from the next lower step up to its own
+    lowest row with the running sum of the widths from the top down (one
+    window over at most 180 steps per zone and column). Rows below a ring's
+    lowest row are not generated: a closed ring's widths cancel there.
     """
     steps = pieces.groupBy("zone", "lon_bin", "_bottom").agg(F.sum(width).alias("_w"), F.min("_row0").alias("_r0"))
-    extent = steps.groupBy("zone", "lon_bin").agg(F.min("_r0").alias("_r0"), F.max("_bottom").alias("_b1"))
-    rows = extent.filter(F.col("_b1") > F.col("_r0")).select(
-        "zone", "lon_bin", F.explode(F.sequence("_r0", F.col("_b1") - 1)).alias("lat_bin"))
-    # A step at lowest row b counts for the rows r < b: it is placed at r = b - 1 and summed downwards.
-    placed = steps.select("zone", "lon_bin", (F.col("_bottom") - 1).alias("lat_bin"), "_w")
-    down = Window.partitionBy("zone", "lon_bin").orderBy(F.desc("lat_bin")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    j = rows.join(placed, ["zone", "lon_bin", "lat_bin"], "left")
+    column = Window.partitionBy("zone", "lon_bin")
+    down = column.orderBy(F.desc("_bottom"))
+    s = steps.select(
+        "zone", "lon_bin", "_bottom",
+        F.sum("_w").over(down.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_sum"),
+        F.coalesce(F.lead("_bottom").over(down), F.min("_r0").over(column)).alias("_from"))
+    rows = F.when(F.col("_bottom") - 1 >= F.col("_from"), F.sequence("_from", F.col("_bottom") - 1))
+    e = s.select("zone", "lon_bin", "_sum", F.explode(rows).alias("lat_bin"))
     ya, yb = _row_edges()
-    return j.select("zone", "lon_bin", "lat_bin",
-                    (F.sum(F.coalesce(F.col("_w"), F.lit(0.0))).over(down) * (yb - ya)).alias("_term"))
+    return e.select("zone", "lon_bin", "lat_bin", (F.col("_sum") * (yb - ya)).alias("_term"))
 
 
 def _is_area():
