@@ -224,28 +224,52 @@ def non_area_pieces(vertices: DataFrame, zones: Sequence[int] | None = FISHING_Z
         "lon_bin", "lat_bin", "zone", "area_m2", (F.col("area_m2") / cell_area_m2("lat_bin")).alias("cell_fraction"))
 
 
-def point_zones(points: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Zone containing each pixel centre (lon_bin + 0.5, lat_bin + 0.5), by edge-crossing parity.
-
-    Edges are straight in lon/lat. Each edge is listed under the pixel rows
-    whose centre latitude it spans (half-open in latitude), so points meet only
-    the edges of their own row through an equi join on lat_bin; a ray to the
-    east crosses an edge when the crossing lies east of the point. Odd
-    crossings of a shell and even of every hole of the same part put the point
-    inside. Output: lon_bin, lat_bin, zone (smallest containing zone, NULL if
-    none), n_zones.
+def ring_cells_inside(vertices: DataFrame) -> DataFrame:
+    """(zone, part_id, ring_id, lon_bin, lat_bin) of every pixel centre inside each valid ring.
+
+    Centres are (lon_bin + 0.5, lat_bin + 0.5); edges are straight in lon/lat.
+    An edge is listed under the pixel rows whose centre latitude it spans
+    (half-open in latitude) with the longitude where it crosses that latitude.
+    A centre is inside a ring when a ray to the east crosses the ring an odd
+    number of times. Instead of testing every centre against every crossing,
+    crossings are counted per (ring, row, last column whose centre lies west
+    of them): a step. A running count from the east down each (ring, row)
+    gives, for the columns between a step and the next step to the west, the
+    number of crossings east of their centres; the runs with an odd count are
+    expanded into their columns. West of the last step the count is the ring's
+    total, which is even for a closed ring, so nothing lies inside there.
+    The work grows with the crossings plus the cells inside, never with
+    centres x edges.
     """
     e = ring_vertices(vertices).filter(F.col("valid") & F.col("lon2").isNotNull() & (F.col("lat") != F.col("lat2")))
     first = F.ceil(F.least("lat", "lat2") - 0.5).cast("int")
     last = (F.ceil(F.greatest("lat", "lat2") - 0.5) - 1).cast("int")
-    edges = e.filter(last >= first).select(*RING_KEYS, "lon", "lat", "lon2", "lat2",
-                                           F.explode(F.sequence(first, last)).alias("lat_bin"))
-    pts = points.select("lon_bin", "lat_bin").distinct()
-    j = pts.join(edges, "lat_bin")
-    py, px = F.col("lat_bin") + 0.5, F.col("lon_bin") + 0.5
+    rows = e.filter(last >= first).select(*RING_KEYS, "lon", "lat", "lon2", "lat2",
+                                          F.explode(F.sequence(first, last)).alias("lat_bin"))
+    py = F.col("lat_bin") + 0.5
     xcross = F.col("lon") + (py - F.col("lat")) * (F.col("lon2") - F.col("lon")) / (F.col("lat2") - F.col("lat"))
-    crossings = j.filter(px < xcross).groupBy("lon_bin", "lat_bin", *RING_KEYS).agg(F.count(F.lit(1)).alias("_n"))
-    inside = crossings.filter(F.col("_n") % 2 == 1)
+    # Centre c + 0.5 lies strictly west of the crossing when c <= ceil(xcross - 0.5) - 1.
+    steps = rows.groupBy(*RING_KEYS, "lat_bin", (F.ceil(xcross - 0.5) - 1).cast("int").alias("_k")).agg(
+        F.count(F.lit(1)).alias("_cnt"))
+    west = Window.partitionBy(*RING_KEYS, "lat_bin").orderBy(F.desc("_k"))
+    runs = steps.select(*RING_KEYS, "lat_bin", "_k",
+                        F.sum("_cnt").over(west.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                        .alias("_east"),
+                        F.lead("_k").over(west).alias("_next"))
+    odd = runs.filter((F.col("_east") % 2 == 1) & F.col("_next").isNotNull())
+    return odd.select(*RING_KEYS, F.explode(F.sequence(F.col("_next") + 1, F.col("_k"))).alias("lon_bin"),
+                      "lat_bin")
+
+
+def point_zones(points: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Zone containing each pixel centre (lon_bin + 0.5, lat_bin + 0.5), by edge-crossing parity.
+
+    A centre inside a shell and outside every hole of the same part is in the
+    part's zone (see :func:`ring_cells_inside`). Output: lon_bin, lat_bin,
+    zone (smallest containing zone, NULL if none), n_zones.
+    """
+    pts = points.select("lon_bin", "lat_bin").distinct()
+    inside = ring_cells_inside(vertices).join(pts, ["lon_bin", "lat_bin"], "left_semi")
     part = inside.groupBy("lon_bin", "lat_bin", "zone", "part_id").agg(
         F.max(F.col("ring_id") == 0).alias("_in_shell"), F.max(F.col("ring_id") > 0).alias("_in_hole"))
     zones = (part.filter(F.col("_in_shell") & ~F.col("_in_hole"))
