@@ -199,7 +199,8 @@ def _rows_below(pieces: DataFrame, width) -> DataFrame:
     return e.select("zone", "lon_bin", "lat_bin", (F.col("_sum") * (yb - ya)).alias("_term"))
 
 
-def _is_area():
+def is_area():
+    """Whether a piece's area_m2 is a real area: above the rounding-noise share of its cell."""
     return F.col("area_m2") > F.lit(AREA_NOISE_FRACTION) * cell_area_m2("lat_bin")
 
 
@@ -210,20 +211,25 @@ def cell_zone_coverage(vertices: DataFrame, zones: Sequence[int] | None = FISHIN
     needed. Output (lon_bin, lat_bin, zone, area_m2) with area_m2 > 0; at most
     :func:`coverage_row_bound` rows. Only valid rings take part.
     """
-    return coverage_pieces(vertices, zones).filter(_is_area())
+    return coverage_pieces(vertices, zones).filter(is_area())
 
 
-def non_area_pieces(vertices: DataFrame, zones: Sequence[int] | None = FISHING_ZONES) -> DataFrame:
+def non_areas(pieces: DataFrame) -> DataFrame:
     """Overlay pieces that are not areas: zero, negative, or below the rounding-noise share of their cell.
 
     A closed ring's edge terms cancel below and beside it, so such pieces are
     expected in small numbers; a negative piece of real size points at a ring
     the audit let through. The table is bounded like the coverage itself.
     """
-    return coverage_pieces(vertices, zones).filter(~_is_area()).select(
+    return pieces.filter(~is_area()).select(
         "lon_bin", "lat_bin", "zone", "area_m2", (F.col("area_m2") / cell_area_m2("lat_bin")).alias("cell_fraction"))
 
 
+def non_area_pieces(vertices: DataFrame, zones: Sequence[int] | None = FISHING_ZONES) -> DataFrame:
+    """:func:`non_areas` of the overlay of ``vertices``."""
+    return non_areas(coverage_pieces(vertices, zones))
+
+
 def ring_cells_inside(vertices: DataFrame) -> DataFrame:
     """(zone, part_id, ring_id, lon_bin, lat_bin) of every pixel centre inside each valid ring.
 

@@ -91,7 +91,28 @@ def pixel_year_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.pixel_year_flag(emissions_union_frame(spark, data_dir))
 
 
-_coverage_cache: dict[tuple[str, str, float], DataFrame] = {}
+_overlay_cache: dict[tuple[str, str, str, float], DataFrame] = {}
+
+
+def _per_session(spark: SparkSession, data_dir: str, kind: str, build) -> DataFrame:
+    """``build()`` persisted once per session and zone file (a new modification time rebuilds it)."""
+    path = table_path(data_dir, "zone_vertices")
+    stamp = os.path.getmtime(path) if os.path.exists(path) else 0.0
+    key = (spark.sparkContext.applicationId, kind, os.path.abspath(path), stamp)
+    cached = _overlay_cache.get(key)
+    if cached is None:
+        cached = build().persist(StorageLevel.MEMORY_AND_DISK)
+        _overlay_cache[key] = cached
+    return cached
+
+
+def overlay_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed edge terms per cell and fishing zone, before pieces that are not areas are removed.
+
+    Depends on the fixed-size zone polygons only, so it is computed once per session.
+    """
+    return _per_session(spark, data_dir, "pieces",
+                        lambda: Z.coverage_pieces(raw(spark, data_dir, "zone_vertices")))
 
 
 def coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,15 +122,8 @@ def coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     cell of the globe and zone), so it is computed once per session and kept
     persisted; a changed zone file (new modification time) is recomputed.
     """
-    path = table_path(data_dir, "zone_vertices")
-    stamp = os.path.getmtime(path) if os.path.exists(path) else 0.0
-    key = (spark.sparkContext.applicationId, os.path.abspath(path), stamp)
-    cached = _coverage_cache.get(key)
-    if cached is None:
-        cached = P.area_shares(Z.cell_zone_coverage(raw(spark, data_dir, "zone_vertices")))
-        cached = cached.persist(StorageLevel.MEMORY_AND_DISK)
-        _coverage_cache[key] = cached
-    return cached
+    return _per_session(spark, data_dir, "coverage",
+                        lambda: P.area_shares(overlay_pieces(spark, data_dir).filter(Z.is_area())))
 
 
 COVERAGE_BOUND = Z.coverage_row_bound(FISHING_ZONES)
@@ -264,7 +278,7 @@ def alt_catch_clean(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def warn_non_area_pieces(spark: SparkSession, data_dir: str) -> int:
     """Log how many overlay pieces are not areas (zero, negative or rounding noise); returns the count."""
-    pieces = Z.non_area_pieces(raw(spark, data_dir, "zone_vertices"))
+    pieces = Z.non_areas(overlay_pieces(spark, data_dir))
     row = pieces.agg(F.count(F.lit(1)).alias("n"), F.min("area_m2").alias("lowest")).first()
     if row["n"]:
         log.warning("overlay: %d cell/zone pieces are not areas and were left out (lowest %.3g m2)",
