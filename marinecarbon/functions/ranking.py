@@ -20,7 +20,9 @@ def sorted_positions(df: DataFrame, order: Sequence[Column | str], group: Sequen
     """``df`` with ``_pos`` (0-based position in ``order`` within ``group``) and ``_n`` (rows of the group).
 
     ``order`` must start with the ``group`` columns (the sort that places a
-    group's rows next to each other). The sorted frame is checkpointed to the
+    group's rows next to each other). The offsets table has one row per group
+    and partition and is broadcast, so ``group`` must have a bounded number of
+    values (a class list, not a row key). The sorted frame is checkpointed to the
     session's checkpoint folder: it is read twice, and a recomputation could
     cut it into partitions differently (e.g. under adaptive coalescing), which
     would shift the positions.
