@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marinecarbon.functions.exprs import add0, ratio, round_half_even, sum0
 from marinecarbon.functions.joins import join_on
-from marinecarbon.schema import LAST_CATCH_YEAR
+from marinecarbon.schema import LAST_CATCH_YEAR, NO_CATCH_SPECIES_ID
 
 
 def epuc_by(attribution: DataFrame, keys: Sequence[str], last_year: int | None = LAST_CATCH_YEAR) -> DataFrame:
@@ -196,3 +196,22 @@ def flag_share_gap(attribution: DataFrame) -> DataFrame:
     co2_share, catch_share = ratio("co2_mt", "_zy_co2"), ratio("catch_tons", "_zy_catch")
     return j.select("zone", "year", "flag", "co2_mt", "catch_tons", co2_share.alias("co2_share"),
                     catch_share.alias("catch_share"), (co2_share - catch_share).alias("share_gap"))
+
+
+def epuc_flag_year(attribution: DataFrame, last_year: int = LAST_CATCH_YEAR) -> DataFrame:
+    """Emissions per unit catch by flag and year (years with reported catch); NULL flags form their own row."""
+    return epuc_by(attribution, ["flag", "year"], last_year)
+
+
+def unmatched_emissions_by_year(combined: DataFrame, no_catch_species: int = NO_CATCH_SPECIES_ID) -> DataFrame:
+    """Per year: attributed CO2, the part that found no catch (rows with the no-catch species), and its share.
+
+    Emissions of a zone-year without catch, and a flag's emissions in a zone
+    where it reports none, stay in the result under the no-catch species; this
+    measures how much of each year's total that is.
+    """
+    unmatched = F.col("species_identifier") == F.lit(no_catch_species)
+    g = combined.groupBy("year").agg(sum0("total_co2_mt").alias("co2_mt"),
+                                     sum0(F.when(unmatched, F.col("total_co2_mt"))).alias("unmatched_co2_mt"),
+                                     F.count(F.when(unmatched, F.lit(1))).alias("unmatched_rows"))
+    return g.withColumn("unmatched_share", ratio("unmatched_co2_mt", "co2_mt"))

@@ -605,6 +605,16 @@ def spotlight_group(spark: SparkSession, data_dir: str, zone: int = 77,
     return R.spotlight(attribution_primary_frame(spark, data_dir), zone, isscaap_group)
 
 
+def epuc_flag_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CO2 per tonne of catch by flag and year."""
+    return R.epuc_flag_year(attribution_primary_frame(spark, data_dir))
+
+
+def unmatched_emissions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the share of attributed CO2 that found no reported catch."""
+    return R.unmatched_emissions_by_year(combined_allocation_frame(spark, data_dir))
+
+
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly CO2, catch, CO2 per catch and percent changes."""
     return R.yearly_trend(attribution_primary_frame(spark, data_dir))

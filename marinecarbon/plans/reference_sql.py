@@ -597,6 +597,19 @@ SELECT isscaap_group, isscaap, year, coalesce(sum(total_co2_mt), 0.0) AS total_e
        coalesce(sum(total_co2_mt), 0.0) / nullif(coalesce(sum(total_tons_by_species), 0.0), 0) AS emissions_unit_catch
 FROM attribution_primary WHERE year <= 2022 GROUP BY ALL""")
 
+EPUC_FLAG_YEAR_SQL = _statement(("attribution_primary",), """
+SELECT flag, year, coalesce(sum(total_co2_mt), 0.0) AS total_emissions_co2,
+       coalesce(sum(total_tons_by_species), 0.0) AS total_catch,
+       coalesce(sum(total_co2_mt), 0.0) / nullif(coalesce(sum(total_tons_by_species), 0.0), 0) AS emissions_unit_catch
+FROM attribution_primary WHERE year <= 2022 GROUP BY flag, year""")
+
+UNMATCHED_EMISSIONS_BY_YEAR_SQL = _statement(("combined_allocation",), """
+SELECT year, co2_mt, unmatched_co2_mt, unmatched_rows, unmatched_co2_mt / nullif(co2_mt, 0) AS unmatched_share
+FROM (SELECT year, coalesce(sum(total_co2_mt), 0.0) AS co2_mt,
+             coalesce(sum(CASE WHEN species_identifier = 99999999 THEN total_co2_mt END), 0.0) AS unmatched_co2_mt,
+             count(CASE WHEN species_identifier = 99999999 THEN 1 END) AS unmatched_rows
+      FROM combined_allocation GROUP BY year)""")
+
 EPUC_ZONE_YEAR_SQL = _statement(("attribution_primary",), """
 SELECT zone, year, coalesce(sum(total_co2_mt), 0.0) AS total_emissions_co2,
        coalesce(sum(total_tons_by_species), 0.0) AS total_catch,
