@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marinecarbon.functions.ranking import row_number_by, sorted_positions
@@ -31,3 +32,30 @@ def test_positions_within_groups(spark):
         group = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
         for i, (_, _, s) in enumerate(group):
             assert got[(key, s)] == (i, len(group))
+
+
+def test_positions_hold_under_other_partitionings(spark):
+    from marinecarbon.operators import explore as X
+    settings = {"spark.sql.shuffle.partitions": "37", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = _rows(9)
+        df = spark.createDataFrame(rows, "k string, n int, s string").repartition(11)
+        got = {(r.k, r.s): r.rank for r in row_number_by(df, [F.desc("n"), F.asc_nulls_last("k"), "s"]).collect()}
+        want = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or "", r[2]))
+        assert got == {(k, s): i + 1 for i, (k, _, s) in enumerate(want)}
+        vals = spark.createDataFrame([(r[0] or "none", float(r[1])) for r in rows], "k string, v double")
+        q = {r.k: r for r in X.exact_quartiles(vals, "k", "v").collect()}
+        for key in {r[0] or "none" for r in rows}:
+            v = np.array([float(r[1]) for r in rows if (r[0] or "none") == key])
+            want_q = list(np.quantile(v, [0.25, 0.5, 0.75]))
+            assert [q[key]["_q0"], q[key]["_q1"], q[key]["_q2"]] == pytest.approx(want_q, rel=1e-12)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
