@@ -32,13 +32,13 @@ from marinecarbon.operators import catch as C
 from marinecarbon.operators import emissions as E
 from marinecarbon.operators import prorate as P
 from marinecarbon.operators import zones as Z
-from marinecarbon.schema import FISHING_CLASSES, FISHING_ZONES, TOTAL_COLS
+from marinecarbon.schema import DARK_FLAG, FISHING_CLASSES, FISHING_ZONES, TOTAL_COLS
 from marinecarbon.sources.tables import check_pollutant_columns, read_source, table_path
 
 log = logging.getLogger(__name__)
 
 # Bumped whenever a stage's logic changes, so old stage outputs are not reused.
-STAGE_VERSION = "1"
+STAGE_VERSION = "2"
 
 RAW_SOURCES = ("ais_emissions", "dark_emissions", "zone_vertices", "capture_quantity", "country_groups",
                "species_groups", "species_key", "region_catch", "flag_key")
@@ -144,8 +144,10 @@ def run_attribution(spark: SparkSession, sources: Mapping[str, str], root: str,
     own = runner.stage("alloc_flag", ["catch_clean", "zone_flag_year"], lambda: A.allocate_own(catch, zfy))
     comb = runner.stage("combined_allocation", ["alloc_pool", "alloc_flag"],
                         lambda: A.combine_allocations(own, pool))
-    audit = runner.stage("conservation_audit", ["zone_flag_year", "alloc_pool", "combined_allocation"],
-                         lambda: AU.conservation_audit(zfy, pool, comb))
+    audit = runner.stage("conservation_audit", ["zone_flag_year", "alloc_pool", "alloc_flag", "combined_allocation"],
+                         lambda: AU.conservation_audit(zfy, pool, comb).unionByName(
+                             AU.stage_audit("own", zfy.filter(F.col("flag") != DARK_FLAG), "emissions_{p}_mt",
+                                            own, "dist_broad_{p}_mt")))
     AU.enforce(audit, on_primary_loss, "primary attribution")
     runner.stage("attribution_primary", ["combined_allocation", "species_key", "conservation_audit"],
                  lambda: A.enrich_species(comb, src["species_key"]()), ["year"])
