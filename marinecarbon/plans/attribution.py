@@ -167,9 +167,16 @@ def run_attribution(spark: SparkSession, sources: Mapping[str, str], root: str,
 
 
 def check_union_rows(ais: DataFrame, dark: DataFrame, union: DataFrame) -> None:
-    """Fail when the stored union does not hold exactly the kept rows of both sources."""
-    kept = ais.filter(F.col("vessel_class").isin(*FISHING_CLASSES)).count() + dark.count()
-    got = union.count()
+    """Fail when the union does not hold exactly the kept rows of both sources.
+
+    The three counts are one-row aggregates joined into a single action, so
+    the guard is one Spark job; each count reads at most the vessel_class
+    column (a stored union or a plain source is counted from file metadata).
+    """
+    counts = (ais.filter(F.col("vessel_class").isin(*FISHING_CLASSES)).agg(F.count(F.lit(1)).alias("ais"))
+              .crossJoin(dark.agg(F.count(F.lit(1)).alias("dark")))
+              .crossJoin(union.agg(F.count(F.lit(1)).alias("union")))).first()
+    kept, got = counts["ais"] + counts["dark"], counts["union"]
     if kept != got:
         raise AU.ConservationError(f"emission union holds {got} rows, inputs kept {kept}")
 
