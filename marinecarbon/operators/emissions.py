@@ -127,28 +127,30 @@ def prorate_by_ratio(ais: DataFrame, dark: DataFrame, classes: Sequence[str] = F
     group's result is its own sum plus factor x the cell's satellite-only sum.
     Cells with satellite-only rows but no broadcast rows are dropped. Every
     step is an aggregate or an equi join on the cell key (no window holds a
-    whole cell in memory).
+    whole cell in memory), and the large group table meets the cell totals of
+    both sources in a single join.
     """
     a = ais.filter(F.col("vessel_class").isin(*classes))
     g = a.groupBy(*PRORATE_GROUP).agg(*[F.sum(c).alias(c) for c in EMISSION_COLS])
     c_ais = g.groupBy(*PRORATE_CELL).agg(*[F.sum(c).alias(f"_cell_{p}") for c, p in zip(EMISSION_COLS, POLLUTANTS)])
     c_dark = dark.groupBy(*PRORATE_CELL).agg(
         *[F.sum(s).alias(f"_dark_{p}") for s, p in zip(DARK_SOURCE_COLS, POLLUTANTS)])
-    cell_keys = [F.col(k).alias(f"_k_{k}") for k in PRORATE_CELL]
-    ca = c_ais.select(*cell_keys, *[f"_cell_{p}" for p in POLLUTANTS])
-    cd = c_dark.select(*cell_keys, *[f"_dark_{p}" for p in POLLUTANTS])
-    ns = ["length_size_class_percentile"]
-    cond_a = None
+    # The two cell tables are joined first (both are cell aggregates); a NULL
+    # length class meets no satellite-only cell, as equality never matches NULL.
+    cd = c_dark.select(*[F.col(k).alias(f"_d_{k}") for k in PRORATE_CELL], *[f"_dark_{p}" for p in POLLUTANTS])
+    on_dark = None
     for k in PRORATE_CELL:
-        c = g[k].eqNullSafe(ca[f"_k_{k}"]) if k in ns else g[k] == ca[f"_k_{k}"]
-        cond_a = c if cond_a is None else cond_a & c
-    j = g.join(ca, cond_a, "left")
-    j = j.drop(*[f"_k_{k}" for k in PRORATE_CELL])
-    cond_d = None
+        c = c_ais[k] == cd[f"_d_{k}"]
+        on_dark = c if on_dark is None else on_dark & c
+    cells = c_ais.join(cd, on_dark, "left").select(
+        *[F.col(k).alias(f"_k_{k}") for k in PRORATE_CELL], *[f"_cell_{p}" for p in POLLUTANTS],
+        *[f"_dark_{p}" for p in POLLUTANTS])
+    # One join of the group table with the cells; the length class (a group key) matches NULL to NULL.
+    on_cell = None
     for k in PRORATE_CELL:
-        c = j[k] == cd[f"_k_{k}"]
-        cond_d = c if cond_d is None else cond_d & c
-    j = j.join(cd, cond_d, "left")
+        c = g[k].eqNullSafe(cells[f"_k_{k}"]) if k == "length_size_class_percentile" else g[k] == cells[f"_k_{k}"]
+        on_cell = c if on_cell is None else on_cell & c
+    j = g.join(cells, on_cell, "left").drop(*[f"_k_{k}" for k in PRORATE_CELL])
     out = []
     for c, p in zip(EMISSION_COLS, POLLUTANTS):
         factor = ratio(F.col(c), F.col(f"_cell_{p}"))
