@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marinecarbon.llm import byte_language, cross_polytope, factorization, hash_tree, impact_search
+from marinecarbon.llm import (byte_language, cross_polytope, factorization, hash_tree, impact_search, packed_matrix,
+                              piece_encoding, two_fit)
 from marinecarbon.sources.tables import table_path
 
 TOXIC_SCORE = 0.3
@@ -49,3 +50,18 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").withColumn("held_out", F.coalesce(_fold(4) == 2, F.lit(False)))
     return (factorization.score(docs, machine, ["doc_id", "held_out"])
             .withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int")))
+
+
+def packed_id_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as packed rows of 1024 token ids with their segment bounds."""
+    return packed_matrix.packed_rows(read(spark, data_dir, "documents"), capacity=1024)
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    return piece_encoding.encoded_digests(read(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's pieces in sequences of at most 1024 ids."""
+    return two_fit.pack_documents(read(spark, data_dir, "documents"), capacity=1024)
