@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marinecarbon.llm.text_units import text_chunks
@@ -23,7 +23,7 @@ UNKNOWN = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-TEXTS_PER_LANGUAGE = 1000  # labelled texts that the network is fitted on, at most, for each language
+TEXTS_PER_LANGUAGE = 1000  # labelled texts that the network is fitted on, for each language
 PIECES_PER_TEXT = 4
 STEPS, BATCH = 2000, 64
 _SPAN = max(WIDTHS)
@@ -139,16 +139,17 @@ def train(pieces: pd.DataFrame) -> Network:
 
 def fit(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
         ) -> Network:
-    """Trains on texts of ``docs`` where ``learn`` holds and the language is given: for each language at most
+    """Trains on texts of ``docs`` where ``learn`` holds and the language is given: for each language about
     ``TEXTS_PER_LANGUAGE``, picked by a hash of the id, with ``PIECES_PER_TEXT`` pieces from all over each."""
     text = F.col(text_col)
     piece = lambda i: F.substring(text, (i * F.length(text) / PIECES_PER_TEXT).cast("int") + 1, F.lit(WINDOW))
-    order = Window.partitionBy("lang").orderBy("h", "pieces")
-    sample = (docs.where(learn & F.col(lang_col).isNotNull() & text.rlike(r"\p{L}"))
-              .select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("h"),
-                      F.transform(F.sequence(F.lit(0), F.lit(PIECES_PER_TEXT - 1)), piece).alias("pieces"))
-              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TEXTS_PER_LANGUAGE)
-              .select("lang", F.explode("pieces").alias("piece")))
+    given = docs.where(learn & F.col(lang_col).isNotNull() & text.isNotNull())
+    counts = given.groupBy(F.col(lang_col).alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
+    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1 << 40))
+    sample = (given.join(counts, F.col(lang_col) == F.col("_lang"))
+              .where((draw.cast("double") * F.col("_n") < F.lit(float(TEXTS_PER_LANGUAGE << 40))) & text.rlike(r"\p{L}"))
+              .select(F.col(lang_col).alias("lang"),
+                      F.explode(F.transform(F.sequence(F.lit(0), F.lit(PIECES_PER_TEXT - 1)), piece)).alias("piece")))
     return train(sample.toPandas().sort_values(["lang", "piece"], ignore_index=True))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marinecarbon.llm.text_units import LETTERS, Words
 
-LABELLED_TEXTS = 20_000  # labelled texts that the machine is fitted on, at most
+LABELLED_TEXTS = 12_000  # labelled texts that the machine is fitted on, at most
 LEAST_TEXTS = 3  # a term is learned if so many of them hold it
 TERMS, FACTORS = 512, 4
 SLOT_BITS = 22

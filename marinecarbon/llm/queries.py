@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marinecarbon.llm import (byte_language, cross_polytope, factorization, hash_tree, impact_search, packed_matrix,
-                              piece_encoding, two_fit)
+                              piece_encoding, repeated_passages, shingle_join, two_fit)
 from marinecarbon.sources.tables import table_path
 
 TOXIC_SCORE = 0.3
@@ -65,3 +65,14 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's pieces in sequences of at most 1024 ids."""
     return two_fit.pack_documents(read(spark, data_dir, "documents"), capacity=1024)
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document an earlier one already holds, and a digest of the rest."""
+    return (repeated_passages.without_repeats(read(spark, data_dir, "documents"), ["doc_id"], window=13)
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.8 or more over their 5-word shingles."""
+    return shingle_join.linked_documents(read(spark, data_dir, "documents"), percent=80)
