@@ -146,7 +146,8 @@ def fit(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str =
     given = docs.where(learn & F.col(lang_col).isNotNull() & text.isNotNull())
     counts = given.groupBy(F.col(lang_col).alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1 << 40))
-    sample = (given.join(counts, F.col(lang_col) == F.col("_lang"))
+    # One row per language, so the counts are small enough to be sent to every task.
+    sample = (given.join(F.broadcast(counts), F.col(lang_col) == F.col("_lang"))
               .where((draw.cast("double") * F.col("_n") < F.lit(float(TEXTS_PER_LANGUAGE << 40))) & text.rlike(r"\p{L}"))
               .select(F.col(lang_col).alias("lang"),
                       F.explode(F.transform(F.sequence(F.lit(0), F.lit(PIECES_PER_TEXT - 1)), piece)).alias("piece")))
