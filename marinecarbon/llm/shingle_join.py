@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from marinecarbon.llm.text_units import Words, mix, shingles
 SHINGLE = 5
 # A shingle is common if it is a first one of so large a part of all documents. A document has a bounded number
 # of first shingles on average, so the common ones are a bounded list whatever the number of documents.
-COMMON = 1 / 1000
+COMMON = 1 / 5000
 MOST_COMMON = 200_000
 
 
@@ -89,37 +90,42 @@ def join_region(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _cards(docs: DataFrame) -> DataFrame:
-    """(doc, n, a, b): each document's number of shingles and two hashes that stand for its set."""
+def _cards(docs: DataFrame, percent: int) -> DataFrame:
+    """(doc, n, a, b, often): each document's number of shingles and two hashes that stand for its set.
+
+    ``often``, in the first row of a batch, counts the shingles that are first ones of a ``COMMON`` part of it.
+    """
+    often_kind = pa.list_(pa.struct([("key", pa.int64()), ("count", pa.int64())]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(fold=True)
         for batch in batches:
-            rows = [(len(s), int(mix(s).sum()), int(np.bitwise_xor.reduce(mix(s + np.uint64(len(s))))))
-                    for s in shingle_sets(words, batch["text"])]
-            n, a, b = (np.array(x, np.uint64).view(np.int64) for x in (zip(*rows, strict=True) if rows else ((),) * 3))
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(n), pa.array(a), pa.array(b)], ["doc", "n", "a", "b"])
+            rows, first = np.zeros((len(batch["doc"]), 3), np.uint64), [np.zeros(0, np.uint64)]
+            for i, s in enumerate(shingle_sets(words, batch["text"])):
+                rows[i] = len(s), mix(s).sum(), np.bitwise_xor.reduce(mix(s + np.uint64(len(s))))
+                first.append(first_ones(s, s[:0], percent))
+            keys, count = np.unique(np.concatenate(first), return_counts=True)
+            many = count >= max(3, COMMON * len(rows))
+            often = [{"key": k, "count": c} for k, c in zip(keys[many].view(np.int64).tolist(), count[many].tolist(), strict=True)]
+            n, a, b = np.ascontiguousarray(rows.T).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc"], pa.array(n), pa.array(a), pa.array(b), pa.array(([often] + [None] * len(rows))[:len(rows)], often_kind)],
+                ["doc", "n", "a", "b", "often"])
 
-    return docs.select("doc", "text").mapInArrow(run, "doc bigint, n bigint, a bigint, b bigint")
+    return docs.select("doc", "text").mapInArrow(
+        run, "doc bigint, n bigint, a bigint, b bigint, often array<struct<key: bigint, count: bigint>>")
 
 
-def _common(docs: DataFrame, total: int, percent: int) -> np.ndarray:
+def _common(cards: DataFrame) -> np.ndarray:
     """Shingles that are among the first ones of a ``COMMON`` part of all documents. Such a shingle reaches that
-    part in some batch, so only shingles that do are counted; any order gives right results, this one small regions."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words(fold=True)
-        for batch in batches:
-            own = [first_ones(s, s[:0], percent) for s in shingle_sets(words, batch["text"])]
-            keys, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *own]), return_counts=True)
-            often = count >= max(3, COMMON * len(own))
-            yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(count[often])], ["key", "n"])
-
-    found = (docs.select("text").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= max(3.0, COMMON * total / 2)).orderBy(F.desc("n"), "key").limit(MOST_COMMON))
+    part in some batch, so only those that do are counted. Any order gives right results, this one small regions."""
+    found = (cards.select(F.explode("often").alias("o")).groupBy("o.key").agg(F.sum("o.count").alias("n"))
+             .where(F.col("n") >= COMMON * cards.count() / 2).orderBy(F.desc("n"), "key").limit(MOST_COMMON))
     return np.sort(found.select("key").toArrow()["key"].to_numpy().view(np.uint64))
 
 
 def _regions(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """(pivot, doc): the regions each document belongs to, its own left out."""
+    """(pivot, doc): the regions each document belongs to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(fold=True)
         for batch in batches:
@@ -131,11 +137,26 @@ def _regions(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
     rows = docs.select("doc", "text").mapInArrow(run, "key bigint, doc bigint")
     pivots = (rows.groupBy("key").agg(F.min("doc").alias("pivot"), F.max("doc").alias("last"))
               .where("pivot < last").select(F.col("key").alias("k"), "pivot"))
-    return rows.join(pivots, F.col("key") == F.col("k")).where("doc <> pivot").select("pivot", "doc").distinct()
+    return rows.join(pivots, F.col("key") == F.col("k")).select("pivot", "doc").distinct()
+
+
+def _in_reach(regions: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """(pivot, doc, crowded): members with another one of similar size in their region, the pivot left out.
+
+    Similar sets differ in size by no more than the similarity, so they fall into the same size class or the next.
+    ``crowded`` tells that another one is not the pivot, so that comparing with the pivot may not be enough.
+    """
+    size_class = F.floor(F.log(F.col("n").cast("double")) / F.lit(float(np.log(100.01 / percent)))).cast("int")
+    sized = (regions.join(sizes, F.col("doc") == F.col("s")).select("pivot", "doc", size_class.alias("c")))
+    near = (sized.groupBy("pivot", "c").agg(F.count(F.lit(1)).alias("m"), F.count_if(F.col("doc") != F.col("pivot")).alias("o"))
+            .select(F.col("pivot").alias("p"), "m", "o", F.explode(F.array(F.col("c") - 1, F.col("c"), F.col("c") + 1)).alias("at"))
+            .groupBy("p", "at").agg(F.sum("m").alias("around"), F.sum("o").alias("others")))
+    return (sized.join(near, (F.col("pivot") == F.col("p")) & (F.col("c") == F.col("at")))
+            .where("around > 1 and doc <> pivot").select("pivot", "doc", (F.col("others") > 1).alias("crowded")))
 
 
 def _distances(docs: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
-    """(pivot, doc, linked, distance, text) of every document of every region."""
+    """(pivot, doc, linked, distance, text) of every document of every region, the text only in crowded ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, pivot, near = Words(fold=True), None, None
         for batch in batches:
@@ -148,13 +169,14 @@ def _distances(docs: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
                 linked.append(found[0])
                 distance.append(found[1])
             yield pa.RecordBatch.from_arrays(
-                [batch["pivot"], batch["doc"], pa.array(linked, pa.bool_()), pa.array(distance, pa.float64()), batch["text"]],
+                [batch["pivot"], batch["doc"], pa.array(linked, pa.bool_()), pa.array(distance, pa.float64()),
+                 pc.if_else(batch["crowded"], batch["text"], None)],
                 ["pivot", "doc", "linked", "distance", "text"])
 
     of_doc = docs.select(F.col("doc").alias("d"), "text")
     of_pivot = docs.select(F.col("doc").alias("p"), F.col("text").alias("pivot_text"))
     return (regions.join(of_doc, F.col("doc") == F.col("d")).join(of_pivot, F.col("pivot") == F.col("p"))
-            .select("pivot", "doc", "text", "pivot_text")
+            .select("pivot", "doc", "crowded", "text", "pivot_text")
             .mapInArrow(run, "pivot bigint, doc bigint, linked boolean, distance double, text string"))
 
 
@@ -165,7 +187,7 @@ def _rest(measured: DataFrame, percent: int) -> DataFrame:
                                          F.count(F.lit(1)).alias("members"))
            .where("nearest is not null and members > 1").select(F.col("pivot").alias("p"), "nearest"))
     left = (measured.join(far, F.col("pivot") == F.col("p"))
-            .where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - F.lit(reach))))
+            .where(F.col("text").isNotNull()).where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - F.lit(reach))))
 
     def run(table: pa.Table) -> pa.Table:
         docs, words = table["doc"].to_numpy(), Words(fold=True)
@@ -185,17 +207,16 @@ def linked_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     component. An empty table gives an empty result.
     """
     every = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    cards = stored(_cards(every))
+    cards = stored(_cards(every, percent))
     equal = (cards.where("n > 0 and doc is not null").groupBy("n", "a", "b").agg(F.min("doc").alias("first"))
              .select(F.col("n").alias("en"), F.col("a").alias("ea"), F.col("b").alias("eb"), "first"))
     same = (F.col("n") == F.col("en")) & (F.col("a") == F.col("ea")) & (F.col("b") == F.col("eb"))
-    firsts = stored(cards.join(equal, same).select("doc", "first").distinct())
+    firsts = stored(cards.join(equal, same).select("doc", "n", "first").distinct())
 
     named = every.where("doc is not null")
-    common = _common(named, cards.count(), percent)
-    regions = _regions(named, common, percent)
-    single = firsts.where("doc = first").select(F.col("doc").alias("s"))
-    measured = stored(_distances(named, regions.join(single, F.col("doc") == F.col("s"), "left_semi"), percent))
+    regions = stored(_regions(named, _common(cards), percent))
+    sizes = firsts.where("doc = first").select(F.col("doc").alias("s"), "n")
+    measured = stored(_distances(named, _in_reach(regions, sizes, percent), percent))
     links = measured.where("linked").select(F.col("pivot").alias("a"), F.col("doc").alias("b")).union(
         _rest(measured, percent)).union(firsts.where("doc <> first").select("first", "doc"))
     groups = connected_components(links)
