@@ -32,8 +32,8 @@ from marinecarbon.llm.text_units import Words, mix, shingles
 SHINGLE = 5
 # A shingle is common if it is a first one of so large a part of all documents. A document has a bounded number
 # of first shingles on average, so the common ones are a bounded list whatever the number of documents.
-COMMON = 1 / 5000
-MOST_COMMON = 200_000
+COMMON = 1 / 25_000
+MOST_COMMON = 500_000
 
 
 def shingle_sets(words: Words, column: pa.Array) -> Iterator[np.ndarray]:
