@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,29 +156,48 @@ def _in_reach(regions: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
             .where("around > 1 and doc <> pivot").select("pivot", "doc", (F.col("others") > 1).alias("crowded")))
 
 
+def _bodies(docs: DataFrame) -> DataFrame:
+    """(d, body): each document's text compressed, since it travels to every region of the document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                bodies = [compress(t.as_buffer()) for t in part["text"].cast(pa.binary())]
+                yield pa.RecordBatch.from_arrays([part["doc"], pa.array(bodies, pa.binary())], ["d", "body"])
+
+    return docs.select("doc", "text").mapInArrow(run, "d bigint, body binary")
+
+
+def _texts(bodies: pa.Array) -> pa.Array:
+    expand = zstandard.ZstdDecompressor().decompress
+    return pa.array([expand(b.as_buffer()) for b in bodies], pa.large_binary()).cast(pa.large_string())
+
+
 def _distances(docs: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
-    """(pivot, doc, linked, distance, text) of every document of every region, the text only in crowded ones."""
+    """(pivot, doc, linked, distance, body) of every document of every region, the body only in crowded ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, pivot, near = Words(fold=True), None, None
         for batch in batches:
-            linked, distance = [], []
-            for i, own in enumerate(shingle_sets(words, batch["text"])):
-                if batch["pivot"][i] != pivot:
-                    pivot = batch["pivot"][i]
-                    near = next(shingle_sets(words, batch["pivot_text"].slice(i, 1)))
+            linked, distance, pivots = [], [], batch["pivot"].to_pylist()
+            parts = (_texts(batch["body"].slice(at, 500)) for at in range(0, batch.num_rows, 500))
+            for i, own in enumerate(s for part in parts for s in shingle_sets(words, part)):
+                if pivots[i] != pivot:
+                    pivot = pivots[i]
+                    near = next(shingle_sets(words, _texts(batch["pivot_body"].slice(i, 1))))
                 found = similar(own, near, percent)
                 linked.append(found[0])
                 distance.append(found[1])
             yield pa.RecordBatch.from_arrays(
                 [batch["pivot"], batch["doc"], pa.array(linked, pa.bool_()), pa.array(distance, pa.float64()),
-                 pc.if_else(batch["crowded"], batch["text"], None)],
-                ["pivot", "doc", "linked", "distance", "text"])
+                 pc.if_else(batch["crowded"], batch["body"], None)],
+                ["pivot", "doc", "linked", "distance", "body"])
 
-    of_doc = docs.select(F.col("doc").alias("d"), "text")
-    of_pivot = docs.select(F.col("doc").alias("p"), F.col("text").alias("pivot_text"))
+    of_doc = _bodies(docs)
+    of_pivot = of_doc.select(F.col("d").alias("p"), F.col("body").alias("pivot_body"))
     return (regions.join(of_doc, F.col("doc") == F.col("d")).join(of_pivot, F.col("pivot") == F.col("p"))
-            .select("pivot", "doc", "crowded", "text", "pivot_text")
-            .mapInArrow(run, "pivot bigint, doc bigint, linked boolean, distance double, text string"))
+            .select("pivot", "doc", "crowded", "body", "pivot_body")
+            .mapInArrow(run, "pivot bigint, doc bigint, linked boolean, distance double, body binary"))
 
 
 def _rest(measured: DataFrame, percent: int) -> DataFrame:
@@ -187,15 +207,15 @@ def _rest(measured: DataFrame, percent: int) -> DataFrame:
                                          F.count(F.lit(1)).alias("members"))
            .where("nearest is not null and members > 1").select(F.col("pivot").alias("p"), "nearest"))
     left = (measured.join(far, F.col("pivot") == F.col("p"))
-            .where(F.col("text").isNotNull()).where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - F.lit(reach))))
+            .where(F.col("body").isNotNull()).where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - F.lit(reach))))
 
     def run(table: pa.Table) -> pa.Table:
         docs, words = table["doc"].to_numpy(), Words(fold=True)
-        links = join_region(list(shingle_sets(words, table["text"].combine_chunks())), percent)
+        links = join_region(list(shingle_sets(words, _texts(table["body"].combine_chunks()))), percent)
         a, b = np.array(links, int).reshape(-1, 2).T
         return pa.table({"a": docs[a], "b": docs[b]})
 
-    return left.select("pivot", "doc", "text").groupBy("pivot").applyInArrow(run, "a bigint, b bigint")
+    return left.select("pivot", "doc", "body").groupBy("pivot").applyInArrow(run, "a bigint, b bigint")
 
 
 def linked_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
