@@ -92,7 +92,8 @@ def join_region(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _cards(docs: DataFrame, percent: int) -> DataFrame:
-    """(doc, n, a, b, often): each document's number of shingles and two hashes that stand for its set.
+    """(doc, n, a, b, spread, often): each document's number of shingles, two hashes that stand for its set, and how
+    many shingles lie in each of 64 equal parts of the hashes.
 
     ``often``, in the first row of a batch, counts the shingles that are first ones of a ``COMMON`` part of it.
     """
@@ -101,20 +102,22 @@ def _cards(docs: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(fold=True)
         for batch in batches:
-            rows, first = np.zeros((len(batch["doc"]), 3), np.uint64), [np.zeros(0, np.uint64)]
+            rows, first, spread = np.zeros((len(batch["doc"]), 3), np.uint64), [np.zeros(0, np.uint64)], []
             for i, s in enumerate(shingle_sets(words, batch["text"])):
                 rows[i] = len(s), mix(s).sum(), np.bitwise_xor.reduce(mix(s + np.uint64(len(s))))
                 first.append(first_ones(s, s[:0], percent))
+                parts = np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=64)
+                spread.append(np.minimum(parts, 65535).astype("<u2").tobytes())
             keys, count = np.unique(np.concatenate(first), return_counts=True)
             many = count >= max(3, COMMON * len(rows))
             often = [{"key": k, "count": c} for k, c in zip(keys[many].view(np.int64).tolist(), count[many].tolist(), strict=True)]
             n, a, b = np.ascontiguousarray(rows.T).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.array(n), pa.array(a), pa.array(b), pa.array(([often] + [None] * len(rows))[:len(rows)], often_kind)],
-                ["doc", "n", "a", "b", "often"])
+                [batch["doc"], pa.array(n), pa.array(a), pa.array(b), pa.array(spread, pa.binary()),
+                 pa.array(([often] + [None] * len(rows))[:len(rows)], often_kind)], ["doc", "n", "a", "b", "spread", "often"])
 
     return docs.select("doc", "text").mapInArrow(
-        run, "doc bigint, n bigint, a bigint, b bigint, often array<struct<key: bigint, count: bigint>>")
+        run, "doc bigint, n bigint, a bigint, b bigint, spread binary, often array<struct<key: bigint, count: bigint>>")
 
 
 def _common(cards: DataFrame) -> np.ndarray:
@@ -141,19 +144,36 @@ def _regions(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
     return rows.join(pivots, F.col("key") == F.col("k")).select("pivot", "doc").distinct()
 
 
-def _in_reach(regions: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """(pivot, doc, crowded): members with another one of similar size in their region, the pivot left out.
+def in_reach(n: np.ndarray, spread: np.ndarray, pivot: int, percent: int) -> np.ndarray:
+    """Which sets of a region may be similar to another one, from their sizes and counts in 64 parts of the hashes.
 
-    Similar sets differ in size by no more than the similarity, so they fall into the same size class or the next.
-    ``crowded`` tells that another one is not the pivot, so that comparing with the pivot may not be enough.
+    The counts of two sets differ by no more than the sets do, and similar sets differ by a bounded part of their
+    sizes. Sets in reach of the pivot are found first; only the others are compared with all.
     """
-    size_class = F.floor(F.log(F.col("n").cast("double")) / F.lit(float(np.log(100.01 / percent)))).cast("int")
-    sized = (regions.join(sizes, F.col("doc") == F.col("s")).select("pivot", "doc", size_class.alias("c")))
-    near = (sized.groupBy("pivot", "c").agg(F.count(F.lit(1)).alias("m"), F.count_if(F.col("doc") != F.col("pivot")).alias("o"))
-            .select(F.col("pivot").alias("p"), "m", "o", F.explode(F.array(F.col("c") - 1, F.col("c"), F.col("c") + 1)).alias("at"))
-            .groupBy("p", "at").agg(F.sum("m").alias("around"), F.sum("o").alias("others")))
-    return (sized.join(near, (F.col("pivot") == F.col("p")) & (F.col("c") == F.col("at")))
-            .where("around > 1 and doc <> pivot").select("pivot", "doc", (F.col("others") > 1).alias("crowded")))
+    def near(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        apart = np.abs(spread[i][:, None] - spread[j][None]).sum(2)
+        return apart * (100 + percent) <= (100 - percent) * (n[i][:, None] + n[j][None])
+
+    every = np.arange(len(n))
+    keep = np.concatenate([near(every[i:i + 4096], every[pivot:pivot + 1])[:, 0] for i in range(0, len(n), 4096)])
+    for i in np.flatnonzero(~keep):
+        keep[i] = any((near(every[i:i + 1], every[j:j + 4096])[0] & (every[j:j + 4096] != i)).any()
+                      for j in range(0, len(n), 4096))
+    keep[pivot] = False
+    return keep
+
+
+def _in_reach(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(pivot, doc, crowded): the members that may be similar to another one, the pivot left out.
+    ``crowded`` tells that there are several, so that comparing each with the pivot may not be enough."""
+    def run(table: pa.Table) -> pa.Table:
+        docs, pivot = table["doc"].to_numpy(), table["pivot"][0].as_py()
+        spread = np.frombuffer(b"".join(table["spread"].to_pylist()), "<u2").reshape(-1, 64).astype(np.int32)
+        keep = in_reach(table["n"].to_numpy(), spread, int(np.flatnonzero(docs == pivot)[0]), percent)
+        return pa.table({"pivot": np.full(keep.sum(), pivot), "doc": docs[keep], "crowded": np.full(keep.sum(), keep.sum() > 1)})
+
+    return (regions.join(sets, F.col("doc") == F.col("s")).select("pivot", "doc", "n", "spread").groupBy("pivot")
+            .applyInArrow(run, "pivot bigint, doc bigint, crowded boolean"))
 
 
 def _bodies(docs: DataFrame) -> DataFrame:
@@ -231,12 +251,12 @@ def linked_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     equal = (cards.where("n > 0 and doc is not null").groupBy("n", "a", "b").agg(F.min("doc").alias("first"))
              .select(F.col("n").alias("en"), F.col("a").alias("ea"), F.col("b").alias("eb"), "first"))
     same = (F.col("n") == F.col("en")) & (F.col("a") == F.col("ea")) & (F.col("b") == F.col("eb"))
-    firsts = stored(cards.join(equal, same).select("doc", "n", "first").distinct())
+    firsts = stored(cards.join(equal, same).select("doc", "n", "spread", "first").dropDuplicates(["doc", "first"]))
 
     named = every.where("doc is not null")
     regions = stored(_regions(named, _common(cards), percent))
-    sizes = firsts.where("doc = first").select(F.col("doc").alias("s"), "n")
-    measured = stored(_distances(named, _in_reach(regions, sizes, percent), percent))
+    sets = firsts.where("doc = first").dropDuplicates(["doc"]).select(F.col("doc").alias("s"), "n", "spread")
+    measured = stored(_distances(named, _in_reach(regions, sets, percent), percent))
     links = measured.where("linked").select(F.col("pivot").alias("a"), F.col("doc").alias("b")).union(
         _rest(measured, percent)).union(firsts.where("doc <> first").select("first", "doc"))
     groups = connected_components(links)
