@@ -43,16 +43,20 @@ def allocate_pool(catch: DataFrame, zfy: DataFrame, spec: CatchSpec = PRIMARY, n
     Catch without a pool: dist NULL. Pool without catch: one row with flag and
     species NULL and the whole pool (dropped when ``keep_unmatched_pools`` is
     false). ``n2o_parity`` reproduces the published tables, whose no-catch row
-    carries the CH4 amount as N2O. zone and year are never NULL on either side.
+    carries the CH4 amount as N2O. Catch without a zone (a file
+    whose path names none) stays, and meets only a pool without one.
     """
     sp, tons = spec.species, spec.tons
     c = catch.select("zone", "year", "flag", sp, F.col(tons).alias("total_tons_by_species"))
     zy_tot = c.groupBy("zone", "year").agg(F.sum("total_tons_by_species").alias("_zy_tons"))
-    shared = c.join(zy_tot, ["zone", "year"]).select(
+    shared = join_on(c, zy_tot, ["zone", "year"], null_safe=["zone"]).select(
         "zone", "year", "flag", sp, "total_tons_by_species",
         ratio("total_tons_by_species", "_zy_tons").alias("_share"), F.lit(True).alias("_has_catch"))
     pool = zfy.filter(F.col("flag") == DARK_FLAG).select("zone", "year", *per_pollutant("emissions_{p}_mt AS _pool_{p}"))
-    j = shared.join(pool, ["zone", "year"], "full_outer" if keep_unmatched_pools else "left")
+    if keep_unmatched_pools:
+        j = full_join(shared, pool, ["zone", "year"], null_safe=["zone"])
+    else:
+        j = join_on(shared, pool, ["zone", "year"], "left", null_safe=["zone"])
     dist = [f"CASE WHEN _has_catch IS NULL THEN _pool_{'ch4' if (n2o_parity and p == 'n2o') else p} "
             f"ELSE _share * _pool_{p} END AS {d}" for p, d in zip(POLLUTANTS, POOL_COLS)]
     return j.selectExpr("zone", "year", "flag", sp, "total_tons_by_species", *dist)
@@ -69,10 +73,10 @@ def allocate_own(catch: DataFrame, zfy: DataFrame, spec: CatchSpec = PRIMARY) ->
     keys = ["zone", "year", "flag"]
     c = catch.select("zone", "year", "flag", sp, F.col(tons).alias("_tons"))
     tot = c.groupBy(*keys).agg(F.sum("_tons").alias("_flag_tons"))
-    shared = join_on(c, tot, keys, null_safe=["flag"]).select(
+    shared = join_on(c, tot, keys, null_safe=["zone", "flag"]).select(
         *keys, sp, ratio("_tons", "_flag_tons").alias("_share"), F.lit(True).alias("_has_catch"))
     own = zfy.filter(F.col("flag") != DARK_FLAG).select(*keys, *per_pollutant("emissions_{p}_mt AS _own_{p}"))
-    j = full_join(shared, own, keys, null_safe=["flag"])
+    j = full_join(shared, own, keys, null_safe=["zone", "flag"])
     return j.select(*keys, sp, *per_pollutant(
         "CASE WHEN _has_catch IS NULL THEN _own_{p} ELSE _share * _own_{p} END AS dist_broad_{p}_mt"))
 
@@ -86,7 +90,7 @@ def combine_allocations(own: DataFrame, pool: DataFrame, spec: CatchSpec = PRIMA
     """
     sp = spec.species
     keys = ["zone", "year", "flag", sp]
-    j = full_join(own, pool, keys, null_safe=["flag", sp])
+    j = full_join(own, pool, keys, null_safe=["zone", "flag", sp])
     species = F.col(sp) if no_catch_sentinel is None else F.coalesce(
         F.col(sp), F.lit(no_catch_sentinel).cast(own.schema[sp].dataType))
     return j.select(

@@ -80,6 +80,10 @@ class StageRunner:
             return None
         return None if row is None else row["fingerprint"]
 
+    def _mark(self, marker: str, name: str, fingerprint: str) -> None:
+        self.spark.createDataFrame([(name, fingerprint)], "stage string, fingerprint string") \
+            .coalesce(1).write.mode("overwrite").json(marker)
+
     def stage(self, name: str, inputs: Sequence[str], build: Callable[[], DataFrame],
               partition_by: Sequence[str] = (), params: Mapping[str, object] | None = None) -> DataFrame:
         """Return stage ``name``, computing and writing it only when its fingerprint changed."""
@@ -89,12 +93,13 @@ class StageRunner:
         out, marker = self._paths(name)
         if self._stored_fingerprint(marker) != fp:
             df = build()
+            # From here until the new marker stands, the stage counts as unfinished, whatever its folder holds.
+            self._mark(marker, name, "")
             w = df.write.mode("overwrite")
             if partition_by:
                 w = w.partitionBy(*partition_by)
             w.parquet(out)
-            self.spark.createDataFrame([(name, fp)], "stage string, fingerprint string") \
-                .coalesce(1).write.mode("overwrite").json(marker)
+            self._mark(marker, name, fp)
             self.recomputed.append(name)
         self.fingerprints[name] = fp
         return self.spark.read.parquet(out)

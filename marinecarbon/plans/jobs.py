@@ -515,8 +515,9 @@ def map_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_dark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual CO2 per cell of satellite-only vessels."""
-    p = pixel_year_flag(spark, data_dir)
-    return p.filter(F.col("flag") == "DARK").select("lon_bin", "lat_bin", "year",
+    ais, dark = emissions_sources(spark, data_dir)
+    p = E.pixel_year_flag(E.union_emissions(ais.where(F.lit(False)), dark))
+    return p.select("lon_bin", "lat_bin", "year",
                                                     F.col("emissions_co2_mt").alias("co2"))
 
 

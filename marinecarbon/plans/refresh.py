@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,9 @@ class EmissionStore:
     def _read(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path)
-        except Exception:
+        except AnalysisException as e:  # any other fault must not pass for an empty table
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def applied_batches(self) -> DataFrame:

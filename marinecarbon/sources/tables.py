@@ -128,6 +128,12 @@ def route_emission_files(files: Iterable[str]) -> dict[str, str]:
     return roles
 
 
+def _file_columns(spark: SparkSession, path: str) -> list[str]:
+    if _format_of(path) == "parquet":
+        return spark.read.parquet(path).columns
+    return snake_columns(spark.read.option("header", True).csv(path)).columns
+
+
 def read_emission_sources(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     """Read both emission sources from ``{'ais': path, 'dark': path}``.
 
@@ -143,7 +149,8 @@ def read_emission_sources(spark: SparkSession, paths: Mapping[str, str]) -> dict
         raise SourceError(f"emission source(s) missing: {', '.join(sorted(absent))}")
     ais = read_source(spark, paths["ais"], "ais_emissions")
     dark = read_source(spark, paths["dark"], "dark_emissions")
-    check_pollutant_columns(ais.columns, dark.columns)
+    # The sources as read are cut to their declared columns, so the files' own columns are compared.
+    check_pollutant_columns(_file_columns(spark, paths["ais"]), _file_columns(spark, paths["dark"]))
     return {"ais": ais, "dark": dark}
 
 
