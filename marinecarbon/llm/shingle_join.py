@@ -156,9 +156,11 @@ def in_reach(n: np.ndarray, spread: np.ndarray, pivot: int, percent: int) -> np.
 
     every = np.arange(len(n))
     keep = np.concatenate([near(every[i:i + 4096], every[pivot:pivot + 1])[:, 0] for i in range(0, len(n), 4096)])
-    for i in np.flatnonzero(~keep):
-        keep[i] = any((near(every[i:i + 1], every[j:j + 4096])[0] & (every[j:j + 4096] != i)).any()
-                      for j in range(0, len(n), 4096))
+    others = np.flatnonzero(~keep)
+    for rows in np.split(others, range(16, len(others), 16)):
+        for j in range(0, len(n), 4096):
+            some = every[j:j + 4096]
+            keep[rows] |= (near(rows, some) & (rows[:, None] != some)).any(1)
     keep[pivot] = False
     return keep
 
