@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from marinecarbon.llm.components import connected_components
 from marinecarbon.llm.stored import stored
-from marinecarbon.llm.text_units import Words, mix, shingles
+from marinecarbon.llm.text_units import Words, shingles
 
 SHINGLE = 5
 # A shingle is common if it is a first one of so large a part of all documents. A document has a bounded number
@@ -43,7 +43,8 @@ def shingle_sets(words: Words, column: pa.Array) -> Iterator[np.ndarray]:
         runs = shingles(chunk.words, SHINGLE)
         for a, b in zip(chunk.of_text[:-1], chunk.of_text[1:], strict=True):
             if b - a >= SHINGLE:
-                yield np.unique(runs[a:b - SHINGLE + 1])
+                own = np.sort(runs[a:b - SHINGLE + 1])
+                yield own[np.concatenate([[True], own[1:] != own[:-1]])]
             else:
                 yield shingles(chunk.words[a:b], b - a) if b > a else np.zeros(0, np.uint64)
 
@@ -64,30 +65,38 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> tuple[bool, float]:
     return 100 * both >= percent * union > 0, 1 - both / max(1, union)
 
 
-def join_region(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all similar sets of one region; sets that are connected already aren't compared."""
-    if len(sets) < 2:
+def join_region(sets: list[np.ndarray], linked: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all similar sets of one region, where those of ``linked`` are connected from the start.
+
+    Sets that are connected already aren't compared. Candidates share one of their first shingles, rarest first.
+    """
+    if len(sets) < 2 or linked.all():
         return []
-    values, count = np.unique(np.concatenate(sets), return_counts=True)
-    root, links, holders = list(range(len(sets))), [], {}
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    for i, own in enumerate(sets):
-        rare_first = own[np.argsort(count[np.searchsorted(values, own)], kind="stable")]
-        tried = set()
-        for key in first_ones(rare_first, values[:0], percent).tolist():
-            for j in holders.setdefault(key, []):
-                if j not in tried and find(i) != find(j):
-                    tried.add(j)
-                    if similar(own, sets[j], percent)[0]:
-                        links.append((j, i))
-                        root[find(i)] = find(j)
-            holders[key].append(i)
+    size = np.array([len(own) for own in sets])
+    _, code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(count), np.int64)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(count))
+    codes = [np.sort(own) for own in np.split(rank[code], np.cumsum(size)[:-1])]
+    first = [first_ones(own, own[:0], percent) for own in codes]
+    keys, holders = np.concatenate(first), np.repeat(np.arange(len(sets)), [len(own) for own in first])
+    order = np.argsort(keys, kind="stable")
+    keys, holders = keys[order], holders[order]
+
+    group, links, own = np.where(linked, len(sets), np.arange(len(sets))), [], np.zeros(len(count), bool)
+    for i in np.flatnonzero(~linked):
+        own[codes[i]] = True
+        spans = zip(np.searchsorted(keys, first[i]), np.searchsorted(keys, first[i], "right"), strict=True)
+        near = np.zeros(len(sets), bool)
+        for a, b in spans:
+            near[holders[a:b]] = True
+        near &= (group != group[i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i]))
+        for j in np.flatnonzero(near):
+            if group[j] != group[i]:
+                both = np.count_nonzero(own[codes[j]])
+                if 100 * both >= percent * (size[i] + size[j] - both):
+                    links.append((i, j))
+                    group[group == group[i]] = group[j]
+        own[codes[i]] = False
     return links
 
 
@@ -104,7 +113,7 @@ def _cards(docs: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             rows, first, spread = np.zeros((len(batch["doc"]), 3), np.uint64), [np.zeros(0, np.uint64)], []
             for i, s in enumerate(shingle_sets(words, batch["text"])):
-                rows[i] = len(s), mix(s).sum(), np.bitwise_xor.reduce(mix(s + np.uint64(len(s))))
+                rows[i] = len(s), s.sum(), np.bitwise_xor.reduce(s)
                 first.append(first_ones(s, s[:0], percent))
                 parts = np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=64)
                 spread.append(np.minimum(parts, 65535).astype("<u2").tobytes())
@@ -129,16 +138,22 @@ def _common(cards: DataFrame) -> np.ndarray:
 
 
 def _regions(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """(pivot, doc): the regions each document belongs to."""
+    """(pivot, doc): the regions each document belongs to. Of equal sets in a batch only the smallest document counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(fold=True)
         for batch in batches:
-            own = [first_ones(s, common, percent) for s in shingle_sets(words, batch["text"])]
-            docs = np.repeat(batch["doc"].to_numpy(), [len(x) for x in own])
+            own, docs, seen = [], batch["doc"].to_numpy(), {}
+            for i, s in enumerate(shingle_sets(words, batch["text"])):
+                own.append(first_ones(s, common, percent))
+                equal = seen.setdefault((len(s), s.sum(), np.bitwise_xor.reduce(s)), i)
+                if equal != i:
+                    kept, left = (i, equal) if docs[i] < docs[equal] else (equal, i)
+                    seen[len(s), s.sum(), np.bitwise_xor.reduce(s)], own[left] = kept, own[left][:0]
+            docs = np.repeat(docs, [len(x) for x in own])
             keys = np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(docs)], ["key", "doc"])
 
-    rows = docs.select("doc", "text").mapInArrow(run, "key bigint, doc bigint")
+    rows = docs.select("doc", "text").mapInArrow(run, "key bigint, doc bigint").repartition("key")
     pivots = (rows.groupBy("key").agg(F.min("doc").alias("pivot"), F.max("doc").alias("last"))
               .where("pivot < last").select(F.col("key").alias("k"), "pivot"))
     return rows.join(pivots, F.col("key") == F.col("k")).select("pivot", "doc").distinct()
@@ -215,7 +230,8 @@ def _distances(docs: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
                  pc.if_else(batch["crowded"], batch["body"], None)],
                 ["pivot", "doc", "linked", "distance", "body"])
 
-    of_doc = _bodies(docs)
+    named = regions.select(F.explode(F.array("pivot", "doc")).alias("id")).distinct()
+    of_doc = stored(_bodies(docs).join(named, F.col("d") == F.col("id"), "left_semi"))
     of_pivot = of_doc.select(F.col("d").alias("p"), F.col("body").alias("pivot_body"))
     return (regions.join(of_doc, F.col("doc") == F.col("d")).join(of_pivot, F.col("pivot") == F.col("p"))
             .select("pivot", "doc", "crowded", "body", "pivot_body")
@@ -233,11 +249,12 @@ def _rest(measured: DataFrame, percent: int) -> DataFrame:
 
     def run(table: pa.Table) -> pa.Table:
         docs, words = table["doc"].to_numpy(), Words(fold=True)
-        links = join_region(list(shingle_sets(words, _texts(table["body"].combine_chunks()))), percent)
+        sets = list(shingle_sets(words, _texts(table["body"].combine_chunks())))
+        links = join_region(sets, table["linked"].to_numpy(), percent)
         a, b = np.array(links, int).reshape(-1, 2).T
         return pa.table({"a": docs[a], "b": docs[b]})
 
-    return left.select("pivot", "doc", "body").groupBy("pivot").applyInArrow(run, "a bigint, b bigint")
+    return left.select("pivot", "doc", "linked", "body").groupBy("pivot").applyInArrow(run, "a bigint, b bigint")
 
 
 def linked_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -258,7 +275,8 @@ def linked_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     named = every.where("doc is not null")
     regions = stored(_regions(named, _common(cards), percent))
     sets = firsts.where("doc = first").dropDuplicates(["doc"]).select(F.col("doc").alias("s"), "n", "spread")
-    measured = stored(_distances(named, _in_reach(regions, sets, percent), percent))
+    near = stored(_in_reach(regions, sets, percent))
+    measured = stored(_distances(named, near, percent))
     links = measured.where("linked").select(F.col("pivot").alias("a"), F.col("doc").alias("b")).union(
         _rest(measured, percent)).union(firsts.where("doc <> first").select("first", "doc"))
     groups = connected_components(links)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+@cache
+def _chunk_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers for texts that fit a chunk, made once in a process."""
+    return _powers(_BASE, CHUNK_BYTES + 1), _powers(_INVERSE, CHUNK_BYTES + 1)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
@@ -75,7 +82,7 @@ class Words:
         if fold:
             value[0x41:0x5B] = value[0x61:0x7B]
         self.value = value
-        self.power, self.inverse = _powers(_BASE, CHUNK_BYTES + 1), _powers(_INVERSE, CHUNK_BYTES + 1)
+        self.power, self.inverse = _chunk_powers()
 
     def __call__(self, column: pa.Array) -> Iterator[Chunk]:
         for first, data, bounds in text_chunks(column):
