@@ -31,9 +31,8 @@ from marinecarbon.schema import FISHING_ZONES
 
 RING_KEYS = ["zone", "part_id", "ring_id"]
 VERTEX_KEYS = [*RING_KEYS, "seq"]
-# Overlap pieces smaller than this fraction of their cell are rounding noise of
-# cancelling edge terms, not areas (a real sliver of 0.01 degree is ~1e-4).
-AREA_NOISE_FRACTION = 1e-9
+# An edge enters a cell when it lies inside it by more than this many metres, the rounding of projected coordinates.
+ROUNDING_M = 1e-6
 # A ring whose absolute area (m2) is at most this is treated as having no area.
 ZERO_AREA_M2 = 1e-6
 # Upper bound on 1-degree cells of the globe: coverage rows <= this x zones.
@@ -48,15 +47,16 @@ def _ring_windows():
 def ring_vertices(vertices: DataFrame) -> DataFrame:
     """Vertices with the edge to the next vertex and the checks of their ring.
 
-    One shuffle by ring and one sort by seq serve every window below. Repeated
+    One shuffle by part and one sort by seq serve every window below. Repeated
     vertex rows (same zone, part, ring, seq) are copies and are kept once.
     Columns added: x, y (projected), lon2, lat2, x2, y2 (next vertex, NULL on
     the last), n_vertices, closed, area_m2 (absolute shoelace area about the
     first vertex), ring_int (signed integral of y dx), min_lat, valid, reason,
-    pos (1 on the ring's first vertex).
+    pos (1 on the ring's first vertex), counted (valid, and so is the outer
+    ring of its part: a hole without one is cut out of nothing).
     """
     ring, whole_ring = _ring_windows()
-    v = vertices.repartition(*RING_KEYS).dropDuplicates(VERTEX_KEYS)
+    v = vertices.repartition("zone", "part_id").dropDuplicates(VERTEX_KEYS)
     v = v.select(*VERTEX_KEYS, "lon", "lat", x_of_lon("lon").alias("x"), y_of_lat("lat").alias("y"))
     v = v.select(
         "*",
@@ -83,9 +83,11 @@ def ring_vertices(vertices: DataFrame) -> DataFrame:
               .when(~closed, "open_ring")
               .when(F.col("area_m2") <= ZERO_AREA_M2, "zero_area")
               .when(F.col("_max_dlon") > 180.0, "antimeridian"))
-    return v.select(*VERTEX_KEYS, "lon", "lat", "x", "y", "lon2", "lat2", "x2", "y2",
-                    F.col("n_vertices").cast("bigint").alias("n_vertices"), closed.alias("closed"), "area_m2",
-                    "ring_int", "min_lat", reason.isNull().alias("valid"), reason.alias("reason"), "pos")
+    v = v.select(*VERTEX_KEYS, "lon", "lat", "x", "y", "lon2", "lat2", "x2", "y2",
+                 F.col("n_vertices").cast("bigint").alias("n_vertices"), closed.alias("closed"), "area_m2",
+                 "ring_int", "min_lat", reason.isNull().alias("valid"), reason.alias("reason"), "pos")
+    shell = F.max((F.col("ring_id") == 0) & F.col("valid")).over(Window.partitionBy("zone", "part_id"))
+    return v.withColumn("counted", F.col("valid") & shell)
 
 
 def zone_edges(vertices: DataFrame) -> DataFrame:
@@ -109,8 +111,8 @@ def ring_audit(vertices: DataFrame) -> DataFrame:
 
 
 def zone_areas(vertices: DataFrame) -> DataFrame:
-    """Equal-area size of each zone: shells minus holes, summed over parts (valid rings only)."""
-    a = ring_audit(vertices).filter("valid")
+    """Equal-area size of each zone: shells minus holes, summed over parts with a valid shell."""
+    a = ring_vertices(vertices).filter("counted and pos = 1")
     signed = F.when(F.col("ring_id") == 0, F.col("area_m2")).otherwise(-F.col("area_m2"))
     return a.groupBy("zone").agg(F.sum(signed).alias("area_m2"))
 
@@ -123,10 +125,12 @@ def coverage_row_bound(zones: Sequence[int] | None) -> int | None:
 def coverage_pieces(vertices: DataFrame, zones: Sequence[int] | None = FISHING_ZONES) -> DataFrame:
     """Summed edge terms per (lon_bin, lat_bin, zone), before pieces that are not areas are removed.
 
-    Only valid rings take part. See :func:`cell_zone_coverage`.
+    ``entered`` tells whether an edge of the zone runs inside the cell. Only valid rings take part, holes only
+    where their shell does. See :func:`cell_zone_coverage`.
     """
     v = vertices if zones is None else vertices.filter(F.col("zone").isin(*zones))
-    e = ring_vertices(v).filter(F.col("valid") & F.col("lon2").isNotNull() & (F.col("lon") != F.col("lon2")))
+    edges = ring_vertices(v).filter(F.col("counted") & F.col("lon2").isNotNull())
+    e = edges.filter(F.col("lon") != F.col("lon2"))
     # Shells count positive and holes negative whatever their winding.
     factor = F.signum("ring_int") * F.when(F.col("ring_id") == 0, 1.0).otherwise(-1.0)
     first_col = F.floor(F.least("lon", "lon2")).cast("int")
@@ -147,9 +151,19 @@ def coverage_pieces(vertices: DataFrame, zones: Sequence[int] | None = FISHING_Z
         (F.ceil(F.greatest("lat", "lat2")) - 1).cast("int").alias("_top"),
     ).filter(F.col("_hi") > F.col("_lo"))
     width = F.col("_dir") * (F.col("_hi") - F.col("_lo")) * F.col("_factor")
-    return _crossed_rows(pieces, width).unionByName(_rows_below(pieces, width)) \
-        .groupBy("lon_bin", "lat_bin", "zone").agg(F.sum("_term").alias("area_m2")) \
-        .select(F.col("lon_bin").cast("int"), F.col("lat_bin").cast("int"), F.col("zone").cast("int"), "area_m2")
+    terms = _crossed_rows(pieces, width).unionByName(_rows_below(pieces, width)).unionByName(_upright_edges(edges))
+    return terms.groupBy("lon_bin", "lat_bin", "zone") \
+        .agg(F.sum("_term").alias("area_m2"), F.max("_entered").alias("entered")) \
+        .select(F.col("lon_bin").cast("int"), F.col("lat_bin").cast("int"), F.col("zone").cast("int"), "area_m2", "entered")
+
+
+def _upright_edges(edges: DataFrame) -> DataFrame:
+    """Cells that an edge along a meridian enters; such an edge has no term of its own."""
+    rows = F.sequence(F.floor(F.least("lat", "lat2")), F.ceil(F.greatest("lat", "lat2")) - 1)
+    inside = (F.col("lon") == F.col("lon2")) & (F.col("lon") != F.floor("lon")) & (F.col("lat") != F.col("lat2"))
+    return edges.filter(inside).select(
+        "zone", F.floor("lon").alias("lon_bin"), F.explode(rows).alias("lat_bin"),
+        F.lit(0.0).alias("_term"), F.lit(True).alias("_entered"))
 
 
 def _row_edges(lat_bin: str = "lat_bin"):
@@ -171,7 +185,8 @@ def _crossed_rows(pieces: DataFrame, width) -> DataFrame:
     mean_h = F.when(span > F.lit(1e-9) * (yb - ya),
                     ((b1 - a1) * ((a1 + b1) / 2.0 - ya) + above * (yb - ya)) / span
                     ).otherwise(F.least(F.greatest((u + w) / 2.0, ya), yb) - ya)
-    return e.select("zone", "lon_bin", "lat_bin", (F.col("_width") * mean_h).alias("_term"))
+    entered = (w > ya + F.lit(ROUNDING_M)) & (u < yb - F.lit(ROUNDING_M))
+    return e.select("zone", "lon_bin", "lat_bin", (F.col("_width") * mean_h).alias("_term"), entered.alias("_entered"))
 
 
 def _rows_below(pieces: DataFrame, width) -> DataFrame:
@@ -196,12 +211,20 @@ def _rows_below(pieces: DataFrame, width) -> DataFrame:
     rows = F.when(F.col("_bottom") - 1 >= F.col("_from"), F.sequence("_from", F.col("_bottom") - 1))
     e = s.select("zone", "lon_bin", "_sum", F.explode(rows).alias("lat_bin"))
     ya, yb = _row_edges()
-    return e.select("zone", "lon_bin", "lat_bin", (F.col("_sum") * (yb - ya)).alias("_term"))
+    return e.select("zone", "lon_bin", "lat_bin", (F.col("_sum") * (yb - ya)).alias("_term"), F.lit(False).alias("_entered"))
 
 
 def is_area():
-    """Whether a piece's area_m2 is a real area: above the rounding-noise share of its cell."""
-    return F.col("area_m2") > F.lit(AREA_NOISE_FRACTION) * cell_area_m2("lat_bin")
+    """Whether a piece's area_m2 is a real area, however small.
+
+    A cell that no edge enters lies wholly inside or outside the zone, so what is left there is all or rounding.
+    """
+    return F.col("area_m2") > F.when(F.col("entered"), F.lit(0.0)).otherwise(cell_area_m2("lat_bin") / 2)
+
+
+def areas(pieces: DataFrame) -> DataFrame:
+    """The overlay pieces that are areas: (lon_bin, lat_bin, zone, area_m2)."""
+    return pieces.filter(is_area()).drop("entered")
 
 
 def cell_zone_coverage(vertices: DataFrame, zones: Sequence[int] | None = FISHING_ZONES) -> DataFrame:
@@ -211,11 +234,11 @@ def cell_zone_coverage(vertices: DataFrame, zones: Sequence[int] | None = FISHIN
     needed. Output (lon_bin, lat_bin, zone, area_m2) with area_m2 > 0; at most
     :func:`coverage_row_bound` rows. Only valid rings take part.
     """
-    return coverage_pieces(vertices, zones).filter(is_area())
+    return areas(coverage_pieces(vertices, zones))
 
 
 def non_areas(pieces: DataFrame) -> DataFrame:
-    """Overlay pieces that are not areas: zero, negative, or below the rounding-noise share of their cell.
+    """Overlay pieces that are not areas: zero, negative, or rounding in a cell that no edge enters.
 
     A closed ring's edge terms cancel below and beside it, so such pieces are
     expected in small numbers; a negative piece of real size points at a ring

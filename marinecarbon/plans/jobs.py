@@ -123,7 +123,7 @@ def coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     persisted; a changed zone file (new modification time) is recomputed.
     """
     return _per_session(spark, data_dir, "coverage",
-                        lambda: P.area_shares(overlay_pieces(spark, data_dir).filter(Z.is_area())))
+                        lambda: P.area_shares(Z.areas(overlay_pieces(spark, data_dir))))
 
 
 COVERAGE_BOUND = Z.coverage_row_bound(FISHING_ZONES)

@@ -90,14 +90,18 @@ FROM (
                   FROM rv GROUP BY ALL) f USING (zone, part_id, ring_id)
   GROUP BY r.zone, r.part_id, r.ring_id)""")
 
-_stage("cov_edges", ("rv", "rings"), f"""
+_stage("counted_rings", ("rings",), """
+SELECT * FROM rings
+QUALIFY reason IS NULL AND bool_or(ring_id = 0 AND reason IS NULL) OVER (PARTITION BY zone, part_id)""")
+
+_stage("cov_edges", ("rv", "counted_rings"), f"""
 SELECT e.zone, e.lon, e.lat, e.lon2, e.lat2, e.x, e.y, e.x2, e.y2,
        sign(g.ring_int) * CASE WHEN e.ring_id = 0 THEN 1.0 ELSE -1.0 END AS fct,
        CAST(floor(g.min_lat) AS BIGINT) AS row0,
        unnest(range(CAST(floor(least(e.lon, e.lon2)) AS BIGINT), CAST(ceil(greatest(e.lon, e.lon2)) AS BIGINT)))
          AS lon_bin
-FROM rv e JOIN rings g USING (zone, part_id, ring_id)
-WHERE g.reason IS NULL AND e.lon2 IS NOT NULL AND e.lon <> e.lon2 AND e.zone IN ({_ZONES})""")
+FROM rv e JOIN counted_rings g USING (zone, part_id, ring_id)
+WHERE e.lon2 IS NOT NULL AND e.lon <> e.lon2 AND e.zone IN ({_ZONES})""")
 
 _stage("cov_pieces", ("cov_edges",), f"""
 SELECT zone, lon_bin, fct, dir, lo, hi,
@@ -109,21 +113,30 @@ FROM (SELECT *, sign(x2 - x) AS dir,
       FROM cov_edges)
 WHERE hi > lo AND top >= row0""")
 
-_stage("coverage", ("cov_pieces",), f"""
+_stage("cov_upright", ("rv", "counted_rings"), f"""
+SELECT zone, CAST(floor(lon) AS BIGINT) AS lon_bin,
+       unnest(range(CAST(floor(least(lat, lat2)) AS BIGINT), CAST(ceil(greatest(lat, lat2)) AS BIGINT))) AS lat_bin
+FROM rv SEMI JOIN counted_rings USING (zone, part_id, ring_id)
+WHERE lon = lon2 AND lon <> floor(lon) AND zone IN ({_ZONES})""")
+
+_stage("coverage", ("cov_pieces", "cov_upright"), f"""
 SELECT CAST(lon_bin AS INTEGER) AS lon_bin, CAST(lat_bin AS INTEGER) AS lat_bin, zone, area_m2,
        area_m2 / sum(area_m2) OVER (PARTITION BY lon_bin, lat_bin) AS share
 FROM (
-  SELECT lon_bin, lat_bin, zone, sum(dir * (hi - lo) * mh * fct) AS area_m2
+  SELECT lon_bin, lat_bin, zone, sum(term) AS area_m2, bool_or(entered) AS entered
   FROM (
+   SELECT lon_bin, lat_bin, zone, 0.0 AS term, true AS entered FROM cov_upright
+   UNION ALL
+   SELECT lon_bin, lat_bin, zone, dir * (hi - lo) * mh * fct, w > ya + 1e-6 AND u < yb - 1e-6 FROM (
     SELECT *, CASE WHEN w - u > 1e-9 * (yb - ya)
                    THEN ((b1 - a1) * ((a1 + b1) / 2 - ya) + (greatest(w, yb) - greatest(u, yb)) * (yb - ya)) / (w - u)
                    ELSE least(greatest((u + w) / 2, ya), yb) - ya END AS mh
     FROM (
       SELECT *, least(greatest(u, ya), yb) AS a1, least(greatest(w, ya), yb) AS b1
       FROM (SELECT *, least(ylo, yhi) AS u, greatest(ylo, yhi) AS w,
-                   {_y('lat_bin')} AS ya, {_y('lat_bin + 1')} AS yb FROM cov_pieces)))
+                   {_y('lat_bin')} AS ya, {_y('lat_bin + 1')} AS yb FROM cov_pieces))))
   GROUP BY lon_bin, lat_bin, zone)
-WHERE area_m2 > 1e-9 * {_cell_area('lat_bin')}""")
+WHERE area_m2 > CASE WHEN entered THEN 0 ELSE {_cell_area('lat_bin')} / 2 END""")
 
 _stage("cells", ("pixel_year_flag",), "SELECT DISTINCT lon_bin, lat_bin FROM pixel_year_flag")
 
@@ -309,9 +322,9 @@ FROM rv WHERE lon2 IS NOT NULL""")
 ZONE_RING_AUDIT_SQL = _statement(("rings",), """
 SELECT zone, part_id, ring_id, n_vertices, closed, area_m2, reason IS NULL AS valid, reason FROM rings""")
 
-ZONE_AREA_SQL = _statement(("rings",), """
+ZONE_AREA_SQL = _statement(("counted_rings",), """
 SELECT zone, sum(CASE WHEN ring_id = 0 THEN area_m2 ELSE -area_m2 END) AS area_m2
-FROM rings WHERE reason IS NULL GROUP BY zone""")
+FROM counted_rings GROUP BY zone""")
 
 CELL_ZONE_AREA_SQL = _statement(("cell_zone_area",), "SELECT lon_bin, lat_bin, zone, area_m2 FROM cell_zone_area")
 

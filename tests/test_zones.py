@@ -89,6 +89,27 @@ def test_overlay_matches_brute_force_clipping(spark):
         assert sum(a for (_, _, z), a in got.items() if z == zone) == pytest.approx(areas[zone], rel=1e-9)
 
 
+def test_tiny_overlaps_stay(spark):
+    corner = [(10.5, 0.99997), (11.00003, 0.99997), (11.00003, 1.5), (10.5, 1.5), (10.5, 0.99997)]
+    tall = [(30.5, 0), (31.00003, 0), (31.00003, 3), (30.5, 3), (30.5, 0)]
+    v = spark.createDataFrame(_ring(1, 1, 0, corner) + _ring(2, 1, 0, tall), VERTEX_SCHEMA)
+    got = {(r.lon_bin, r.lat_bin, r.zone): r.area_m2 for r in Z.cell_zone_coverage(v, zones=None).collect()}
+    want = _brute_coverage({1: [(1, corner)], 2: [(1, tall)]})
+    assert set(got) == {(x, y, 1) for x in (10, 11) for y in (0, 1)} | {(x, y, 2) for x in (30, 31) for y in range(3)}
+    assert 10 < got[11, 0, 1] < 12
+    for key, area in got.items():
+        assert area == pytest.approx(abs(want[key]), abs=0.01, rel=1e-9)
+
+
+def test_hole_of_a_part_without_a_valid_shell_is_ignored(spark):
+    square = [(20, 0), (24, 0), (24, 4), (20, 4), (20, 0)]
+    hole = [(21, 1), (21, 2), (22, 2), (22, 1), (21, 1)]
+    v = spark.createDataFrame(_ring(1, 1, 0, square) + _ring(1, 2, 0, square[:-1]) + _ring(1, 2, 1, hole), VERTEX_SCHEMA)
+    covered = Z.cell_zone_coverage(v, zones=None).collect()
+    assert len(covered) == 16
+    assert Z.zone_areas(v).first().area_m2 == pytest.approx(sum(r.area_m2 for r in covered))
+
+
 def _star(rng, cx, cy, r_lo, r_hi, n, clockwise=False):
     """A simple star-shaped ring around (cx, cy): sorted angles, random radii, closed."""
     angles = sorted(rng.uniform(0, 2 * math.pi, n))
