@@ -35,6 +35,7 @@ SHINGLE = 5
 # of first shingles on average, so the common ones are a bounded list whatever the number of documents.
 COMMON = 1 / 25_000
 MOST_COMMON = 500_000
+PARTS = 512
 
 
 def shingle_sets(words: Words, column: pa.Array) -> Iterator[np.ndarray]:
@@ -102,7 +103,7 @@ def join_region(sets: list[np.ndarray], linked: np.ndarray, percent: int) -> lis
 
 def _cards(docs: DataFrame, percent: int) -> DataFrame:
     """(doc, n, a, b, spread, often): each document's number of shingles, two hashes that stand for its set, and how
-    many shingles lie in each of 64 equal parts of the hashes.
+    many shingles lie in each of 512 equal parts of the hashes (255 stands for more).
 
     ``often``, in the first row of a batch, counts the shingles that are first ones of a ``COMMON`` part of it.
     """
@@ -115,8 +116,8 @@ def _cards(docs: DataFrame, percent: int) -> DataFrame:
             for i, s in enumerate(shingle_sets(words, batch["text"])):
                 rows[i] = len(s), s.sum(), np.bitwise_xor.reduce(s)
                 first.append(first_ones(s, s[:0], percent))
-                parts = np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=64)
-                spread.append(np.minimum(parts, 65535).astype("<u2").tobytes())
+                parts = np.bincount((s >> np.uint64(55)).astype(np.int64), minlength=PARTS)
+                spread.append(np.minimum(parts, 255).astype(np.uint8).tobytes())
             keys, count = np.unique(np.concatenate(first), return_counts=True)
             many = count >= max(3, COMMON * len(rows))
             often = [{"key": k, "count": c} for k, c in zip(keys[many].view(np.int64).tolist(), count[many].tolist(), strict=True)]
@@ -160,14 +161,23 @@ def _regions(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
 
 
 def in_reach(n: np.ndarray, spread: np.ndarray, pivot: int, percent: int) -> np.ndarray:
-    """Which sets of a region may be similar to another one, from their sizes and counts in 64 parts of the hashes.
+    """Which sets of a region may be similar to another one, from their sizes and counts in parts of the hashes.
 
     The counts of two sets differ by no more than the sets do, and similar sets differ by a bounded part of their
-    sizes. Sets in reach of the pivot are found first; only the others are compared with all.
+    sizes. Sums over 64 wider parts are compared first, the parts themselves where those leave it open: long sets
+    differ clearly only there. Sets in reach of the pivot are found first; only the others are compared with all.
     """
+    wide = spread.reshape(len(n), 64, -1).sum(2, dtype=np.int32)
+
     def near(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        apart = np.abs(spread[i][:, None] - spread[j][None]).sum(2)
-        return apart * (100 + percent) <= (100 - percent) * (n[i][:, None] + n[j][None])
+        most = (100 - percent) * (n[i][:, None] + n[j][None])
+        may = np.abs(wide[i][:, None] - wide[j][None]).sum(2) * (100 + percent) <= most
+        a, b = np.nonzero(may)
+        for at in range(0, len(a), 4096):
+            r, c = a[at:at + 4096], b[at:at + 4096]
+            apart = np.abs(spread[i[r]] - spread[j[c]]).sum(1, dtype=np.int64)
+            may[r, c] = apart * (100 + percent) <= most[r, c]
+        return may
 
     every = np.arange(len(n))
     keep = np.concatenate([near(every[i:i + 4096], every[pivot:pivot + 1])[:, 0] for i in range(0, len(n), 4096)])
@@ -185,7 +195,7 @@ def _in_reach(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ``crowded`` tells that there are several, so that comparing each with the pivot may not be enough."""
     def run(table: pa.Table) -> pa.Table:
         docs, pivot = table["doc"].to_numpy(), table["pivot"][0].as_py()
-        spread = np.frombuffer(b"".join(table["spread"].to_pylist()), "<u2").reshape(-1, 64).astype(np.int32)
+        spread = np.frombuffer(b"".join(table["spread"].to_pylist()), np.uint8).reshape(-1, PARTS).astype(np.int16)
         keep = in_reach(table["n"].to_numpy(), spread, int(np.flatnonzero(docs == pivot)[0]), percent)
         return pa.table({"pivot": np.full(keep.sum(), pivot), "doc": docs[keep], "crowded": np.full(keep.sum(), keep.sum() > 1)})
 
