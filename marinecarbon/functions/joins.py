@@ -18,27 +18,15 @@ BROADCAST_MAX_ROWS = 2_000_000
 _RIGHT = "__r_"
 
 
-_checked_rows: dict[int, int] = {}
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_bound: int | None = None
                       ) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
+    """Ask for a broadcast of ``df`` only when it provably holds at most ``max_rows`` rows.
 
     ``known_bound`` is a row bound that follows from how the frame is built
-    (e.g. one row per cell of the globe and zone); without one, the rows are
-    counted once per distinct plan with a LIMIT, so a large table is never
-    scanned in full. Beyond the bound the frame is returned unchanged and the
-    planner falls back to a shuffled join.
+    (e.g. one row per cell of the globe and zone). Without one, the planner
+    chooses by the measured size in bytes.
     """
-    if known_bound is not None:
-        return F.broadcast(df) if known_bound <= max_rows else df
-    key = df.semanticHash()
-    n = _checked_rows.get(key)
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-        _checked_rows[key] = n
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if known_bound is not None and known_bound <= max_rows else df
 
 
 def _rename_right(right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,8 +12,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marinecarbon.functions.exprs import pct_diff, per_pollutant, sum0
-from marinecarbon.schema import CONSERVATION_TOLERANCE_PCT, DARK_FLAG, POLLUTANTS
+from marinecarbon.functions.exprs import pct_diff, per_pollutant, ratio, sum0
+from marinecarbon.schema import (
+    CONSERVATION_TOLERANCE_PCT, DARK_FLAG, FISHING_CLASSES, MIN_YEAR_EXCLUSIVE, NO_CATCH_SPECIES_ID, POLLUTANTS,
+)
 
 log = logging.getLogger(__name__)
 
@@ -125,3 +127,71 @@ def flags_without_emissions(catch: DataFrame, zfy: DataFrame) -> DataFrame:
     """Flags with catch but never seen as an emitting flag, with their total catch."""
     flags = catch.filter(F.col("flag").isNotNull()).groupBy("flag").agg(sum0("catch_tons").alias("catch_tons"))
     return flags.join(zfy.select("flag").distinct(), "flag", "left_anti")
+
+
+def catch_loss_by_source(primary: DataFrame, alt: DataFrame, zfy: DataFrame) -> DataFrame:
+    """Per catch source, for each zone and overall: catch, the part without emissions, and the flags lost.
+
+    Catch is lost where its zone, year and flag have no emissions; an unknown
+    zone or flag never has any. A flag is lost in a zone where it catches but
+    never emits, and overall when it emits in no zone.
+    """
+    rows = (primary.select(F.lit("primary").alias("source"), "zone", "year", "flag", F.col("catch_tons").alias("tons"))
+            .unionByName(alt.select(F.lit("alt").alias("source"), "zone", "year", "flag",
+                                    F.col("alt_catch_tons").alias("tons"))))
+
+    def seen(name: str, *keys: str) -> DataFrame:
+        return zfy.select(*keys).distinct().withColumn(name, F.lit(True))
+
+    per_flag = (rows.join(seen("_met", "zone", "year", "flag"), ["zone", "year", "flag"], "left")
+                .groupBy("source", "zone", "flag")
+                .agg(sum0("tons").alias("total"), sum0(F.when(F.col("_met").isNull(), F.col("tons"))).alias("lost"))
+                .join(seen("_in_zone", "zone", "flag"), ["zone", "flag"], "left")
+                .join(seen("_anywhere", "flag"), ["flag"], "left"))
+
+    def summary(scope: str, zone, emits: str, *keys) -> DataFrame:
+        lost_flags = F.array_sort(F.collect_set(F.when(F.col(emits).isNull(), F.col("flag"))))
+        g = per_flag.groupBy("source", *keys).agg(
+            F.sum("total").alias("catch_total"), F.sum("lost").alias("catch_lost"), lost_flags.alias("_flags"))
+        return g.select("source", F.lit(scope).alias("scope"), zone.alias("zone"), "catch_total", "catch_lost",
+                        (ratio("catch_lost", "catch_total") * F.lit(100.0)).alias("pct_lost"),
+                        F.when(F.size("_flags") > 0, F.array_join("_flags", ", ")).alias("lost_flags"),
+                        F.size("_flags").cast("bigint").alias("n_lost_flags"))
+
+    return summary("zone", F.col("zone"), "_in_zone", "zone").unionByName(
+        summary("all", F.lit(None).cast("int"), "_anywhere"))
+
+
+BALANCE_PARTS = ("not_fishing", "early_years", "outside_zones", "without_catch", "with_catch")
+
+
+def emissions_balance(ais: DataFrame, dark: DataFrame, pixels: DataFrame, coverage: DataFrame, combined: DataFrame,
+                      tol_pct: float = CONSERVATION_TOLERANCE_PCT) -> DataFrame:
+    """Per year and pollutant, the raw tonnes and the parts they end in, which have to add up to them.
+
+    A raw tonne belongs to a vessel that does not fish, to a year before the
+    attributed ones, to a cell outside all zones, or to a zone's result, without
+    or with catch. ``pixels``, ``coverage`` and ``combined`` are the tables of
+    the attribution itself; the raw amounts are summed apart from it.
+    """
+    def amounts(df: DataFrame, part, template: str, year=F.col("year")) -> DataFrame:
+        return df.groupBy(year.alias("year"), part.alias("part")).agg(
+            *per_pollutant(f"coalesce(sum({template}), 0D) AS {{p}}"))
+
+    year = F.year(F.try_to_date(F.col("month"), "yyyy-MM-dd"))
+    early = F.when(year <= MIN_YEAR_EXCLUSIVE, "early_years").otherwise("later")
+    fishing = F.coalesce(F.col("vessel_class").isin(*FISHING_CLASSES), F.lit(False))
+    raw = (amounts(ais, F.when(~fishing, "not_fishing").otherwise(early), "emissions_{p}_mt", year)
+           .unionByName(amounts(dark, early, "emissions_{p}_non_broadcasting_mt", year)))
+    outside = pixels.join(coverage.select("lon_bin", "lat_bin").distinct(), ["lon_bin", "lat_bin"], "left_anti")
+    no_catch = F.col("species_identifier") == F.lit(NO_CATCH_SPECIES_ID)
+    ends = (amounts(outside, F.lit("outside_zones"), "emissions_{p}_mt")
+            .unionByName(amounts(combined, F.when(no_catch, "without_catch").otherwise("with_catch"), "total_{p}_mt")))
+    stages = raw.withColumn("is_raw", F.lit(True)).unionByName(ends.withColumn("is_raw", F.lit(False)))
+    long = stages.unpivot(["year", "part", "is_raw"], list(POLLUTANTS), "pollutant", "tonnes")
+    g = long.groupBy("year", "pollutant").agg(
+        sum0(F.when(F.col("is_raw"), F.col("tonnes"))).alias("raw"),
+        *[sum0(F.when(F.col("part") == part, F.col("tonnes"))).alias(part) for part in BALANCE_PARTS])
+    found = sum((F.col(part) for part in BALANCE_PARTS), F.lit(0.0))
+    ok = F.abs(F.col("raw") - found) <= F.abs(F.col("raw")) * F.lit(tol_pct / 100.0)
+    return g.withColumn("status", F.when(ok, "ok").otherwise("fail"))

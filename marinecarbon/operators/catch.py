@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marinecarbon.functions.exprs import sum0
+from marinecarbon.functions.exprs import ratio, sum0
 from marinecarbon.functions.joins import bounded_broadcast
 from marinecarbon.functions.ranking import row_number_by
 from marinecarbon.schema import (
@@ -124,6 +124,22 @@ def attach_area_names(capture: DataFrame, areas: DataFrame) -> DataFrame:
     return capture.join(a, "area_code", "left").select(*capture.columns, "area_name", "water_area")
 
 
+def status_by_area(capture: DataFrame, areas: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Rows and tonnes per water area and data-quality symbol, and the symbol's share of the area's catch.
+
+    Areas and symbols that the code lists do not name stay, without a name. The
+    window runs on one row per area and symbol.
+    """
+    g = capture.groupBy("area_code", "status").agg(F.count(F.lit(1)).alias("rows"), sum0("value").alias("tonnes"))
+    share = ratio(F.col("tonnes"), F.sum("tonnes").over(Window.partitionBy("area_code")))
+    a = areas.select("code", F.col("name_en").alias("area_name"), F.col("inland_marine_group_en").alias("area_kind"),
+                     F.col("ocean_group_en").alias("ocean"))
+    s = symbols.select("symbol", F.col("name_en").alias("status_name"))
+    j = (g.withColumn("share", share).join(a, F.col("area_code") == F.col("code"), "left")
+         .join(s, F.col("status") == F.col("symbol"), "left"))
+    return j.select("area_code", "status", "area_name", "area_kind", "ocean", "status_name", "rows", "tonnes", "share")
+
+
 def zone_from_path(path_col: str = "source_file"):
     """Zone number written right after the first 'area ' of a file path; NULL when no digits follow."""
     digits = F.regexp_extract(F.col(path_col), r"^.*?area (\d*)", 1)

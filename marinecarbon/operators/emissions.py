@@ -60,15 +60,23 @@ def with_year(union: DataFrame) -> DataFrame:
     return union.withColumn("year", F.substring("year_month", 1, 4).try_cast("int"))
 
 
-def pixel_year_flag(union: DataFrame, min_year: int = MIN_YEAR_EXCLUSIVE) -> DataFrame:
+def attributed_months(source: DataFrame, min_year: int = MIN_YEAR_EXCLUSIVE) -> DataFrame:
+    """Rows of an emission source for months after ``min_year``, as a plain text comparison that the scan can apply."""
+    return source.filter(F.col("month") >= str(min_year + 1))
+
+
+def pixel_year_flag(union: DataFrame, min_year: int = MIN_YEAR_EXCLUSIVE, with_rows: bool = False) -> DataFrame:
     """Nine pollutant sums per (lon_bin, lat_bin, year, flag) for years after ``min_year``.
 
     A partial aggregate runs before the shuffle, so a flag that holds a large
     share of the rows is combined map-side and never lands whole in one task.
+    ``with_rows`` adds the number of union rows behind each sum.
     """
     y = with_year(union).filter(F.col("year") > min_year)
-    return (y.groupBy(*PIXEL_KEYS).agg(*per_pollutant("coalesce(sum(emissions_{p}_mt), 0D) AS emissions_{p}_mt"))
-            .select("lon_bin", "lat_bin", F.col("year").cast("int"), "flag", *EMISSION_COLS))
+    count = [F.count(F.lit(1)).alias("rows")] if with_rows else []
+    return (y.groupBy(*PIXEL_KEYS).agg(*per_pollutant("coalesce(sum(emissions_{p}_mt), 0D) AS emissions_{p}_mt"), *count)
+            .select("lon_bin", "lat_bin", F.col("year").cast("int"), "flag", *EMISSION_COLS,
+                    *(["rows"] if with_rows else [])))
 
 
 def monthly_dates(ais: DataFrame, dark: DataFrame) -> DataFrame:

@@ -164,3 +164,23 @@ def pollutant_long(zfy: DataFrame) -> DataFrame:
     """Zone-flag-year emissions with one row per pollutant (NULL values kept)."""
     renamed = zfy.select("zone", "flag", "year", *[F.col(c).alias(p) for c, p in zip(EMISSION_COLS, POLLUTANTS)])
     return renamed.unpivot(["zone", "flag", "year"], list(POLLUTANTS), "pollutant", "emissions_mt")
+
+
+def pollutant_totals(union: DataFrame) -> DataFrame:
+    """Totals of the nine pollutants per year: overall, and by flag, vessel class and length class.
+
+    The rows are first summed at the grain of all three classes together, whose
+    size does not grow with the emissions; every dimension is a rollup of that.
+    An unknown class is a category of its own.
+    """
+    classes = ["flag", "vessel_class", "length_size_class_percentile"]
+    year = F.substring("year_month", 1, 4).try_cast("int").alias("year")
+    fine = union.groupBy(year, *classes).agg(*[sum0(c).alias(p) for c, p in zip(EMISSION_COLS, POLLUTANTS)])
+    nothing = F.lit(None).cast("string")
+    dims = {"all": nothing, "flag": F.col("flag"), "vessel_class": F.col("vessel_class"),
+            "length_class": F.col("length_size_class_percentile").cast("string")}
+    each = F.array(*[F.struct(F.lit(d).alias("dimension"), c.alias("category")) for d, c in dims.items()])
+    keys = ["dimension", "category", "year"]
+    wide = (fine.select(F.inline(each), "year", *POLLUTANTS).groupBy(*keys)
+            .agg(*[F.sum(p).alias(p) for p in POLLUTANTS]))
+    return wide.unpivot(keys, list(POLLUTANTS), "pollutant", "emissions_mt")

@@ -32,7 +32,7 @@ from marinecarbon.operators import catch as C
 from marinecarbon.operators import emissions as E
 from marinecarbon.operators import prorate as P
 from marinecarbon.operators import zones as Z
-from marinecarbon.schema import DARK_FLAG, FISHING_CLASSES, FISHING_ZONES, TOTAL_COLS
+from marinecarbon.schema import DARK_FLAG, FISHING_CLASSES, FISHING_ZONES, MIN_YEAR_EXCLUSIVE, TOTAL_COLS
 from marinecarbon.sources.tables import check_pollutant_columns, read_source, table_path
 
 log = logging.getLogger(__name__)
@@ -186,6 +186,21 @@ def check_union_rows(ais: DataFrame, dark: DataFrame, union: DataFrame) -> None:
         raise AU.ConservationError(f"emission union holds {got} rows, inputs kept {kept}")
 
 
+def check_rollup_rows(ais: DataFrame, dark: DataFrame, rollup: DataFrame) -> None:
+    """Fail when a stored pixel rollup did not take in exactly the attributable rows of both sources.
+
+    ``rollup`` carries the number of ``rows`` behind each pixel, so the raw
+    sources are only read for two narrow columns.
+    """
+    dated = F.year(E.month_date()) > MIN_YEAR_EXCLUSIVE
+    rows = F.count(F.lit(1)).alias("n")
+    kept = (ais.filter(F.col("vessel_class").isin(*FISHING_CLASSES) & dated).agg(rows)
+            .unionByName(dark.filter(dated).agg(rows)).agg(F.sum("n").alias("kept")))
+    counts = kept.crossJoin(rollup.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("got"))).first()
+    if counts["kept"] != counts["got"]:
+        raise AU.ConservationError(f"pixel rollup took in {counts['got']} rows, inputs kept {counts['kept']}")
+
+
 def attribution_full_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run both attributions from a data folder as a restartable job; return the primary result.
 

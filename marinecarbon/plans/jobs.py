@@ -34,7 +34,7 @@ from marinecarbon.operators import prorate as P
 from marinecarbon.operators import reports as R
 from marinecarbon.operators import vessels as V
 from marinecarbon.operators import zones as Z
-from marinecarbon.plans.attribution import check_union_rows, shared_folder
+from marinecarbon.plans.attribution import check_rollup_rows, check_union_rows, shared_folder
 from marinecarbon.schema import DARK_FLAG, EMISSION_COLS, FISHING_ZONES
 from marinecarbon.sources.sinks import write_table
 from marinecarbon.sources.tables import emission_paths, read_emission_sources, read_table, table_path
@@ -57,7 +57,7 @@ def emissions_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return src["ais"], src["dark"]
 
 
-def _stage(df: DataFrame) -> DataFrame:
+def staged(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
 
     Used for intermediate results that are read more than once (a check and
@@ -67,12 +67,12 @@ def _stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _run_folder(spark: SparkSession, out_dir: str | None) -> str:
+def run_folder(spark: SparkSession, out_dir: str | None) -> str:
     """``out_dir``, or a fresh folder under the session's shared checkpoint folder."""
     return out_dir if out_dir is not None else os.path.join(shared_folder(spark), "tables", uuid.uuid4().hex)
 
 
-def _publish(spark: SparkSession, df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+def publish(spark: SparkSession, df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
              ) -> DataFrame:
     """Write ``df`` as table ``folder/name`` (replacing it whole) and return the table as written."""
     path = os.path.join(folder, name)
@@ -88,17 +88,23 @@ def emissions_union_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pixel_year_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine pollutant sums per 1-degree pixel, year and flag."""
-    return E.pixel_year_flag(emissions_union_frame(spark, data_dir))
+    return E.pixel_year_flag(E.union_emissions(*map(E.attributed_months, emissions_sources(spark, data_dir))))
 
 
-_overlay_cache: dict[tuple[str, str, str, float], DataFrame] = {}
+_overlay_cache: dict[tuple[str, str, str, str], DataFrame] = {}
+
+
+def modified(spark: SparkSession, path: str) -> str:
+    """Latest modification time of a table's files, on any file system that Spark reads."""
+    if os.path.isfile(path):
+        return str(os.stat(path).st_mtime_ns)
+    return str(spark.read.parquet(path).agg(F.max("_metadata.file_modification_time")).first()[0])
 
 
 def _per_session(spark: SparkSession, data_dir: str, kind: str, build) -> DataFrame:
     """``build()`` persisted once per session and zone file (a new modification time rebuilds it)."""
     path = table_path(data_dir, "zone_vertices")
-    stamp = os.path.getmtime(path) if os.path.exists(path) else 0.0
-    key = (spark.sparkContext.applicationId, kind, os.path.abspath(path), stamp)
+    key = (spark.sparkContext.applicationId, kind, path, modified(spark, path))
     cached = _overlay_cache.get(key)
     if cached is None:
         cached = build().persist(StorageLevel.MEMORY_AND_DISK)
@@ -145,6 +151,11 @@ def zone_flag_year_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.zone_flag_year(pixel_year_flag(spark, data_dir), coverage(spark, data_dir), COVERAGE_BOUND)
 
 
+def zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`zone_flag_year_frame`, stored, so that everything built on it scans each emission source once."""
+    return staged(zone_flag_year_frame(spark, data_dir))
+
+
 def catch_clean_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported catch as tonnes per zone, year, flag and species id."""
     return C.prepare_catch(raw(spark, data_dir, "capture_quantity"), raw(spark, data_dir, "country_groups"),
@@ -165,8 +176,8 @@ def alloc_pool(spark: SparkSession, data_dir: str, n2o_parity: bool = False) ->
     allocated amounts must add up to the zone's satellite-only totals within
     0.001 %, or the job stops.
     """
-    zfy = _stage(zone_flag_year_frame(spark, data_dir))
-    pool = _stage(A.allocate_pool(catch_clean_frame(spark, data_dir), zfy, n2o_parity=n2o_parity))
+    zfy = staged(zone_flag_year_frame(spark, data_dir))
+    pool = staged(A.allocate_pool(catch_clean_frame(spark, data_dir), zfy, n2o_parity=n2o_parity))
     AU.enforce(AU.stage_audit("pool", zfy.filter(F.col("flag") == DARK_FLAG), "emissions_{p}_mt",
                               pool, "dist_non_broad_{p}_mt"), "raise", "pool allocation")
     return pool
@@ -175,7 +186,7 @@ def alloc_pool(spark: SparkSession, data_dir: str, n2o_parity: bool = False) ->
 def alloc_pool_drop(spark: SparkSession, data_dir: str, last_year: int = 2022) -> DataFrame:
     """Older pool rule: only catch rows to ``last_year``; pools without catch are dropped."""
     catch = catch_clean_frame(spark, data_dir).filter(F.col("year") <= last_year)
-    return A.allocate_pool(catch, zone_flag_year_frame(spark, data_dir), keep_unmatched_pools=False)
+    return A.allocate_pool(catch, zone_totals(spark, data_dir), keep_unmatched_pools=False)
 
 
 def alloc_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,8 +194,8 @@ def alloc_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.allocate_own(catch_clean_frame(spark, data_dir), zone_flag_year_frame(spark, data_dir))
 
 
-def _primary_parts(spark: SparkSession, data_dir: str, n2o_parity: bool = False):
-    zfy = zone_flag_year_frame(spark, data_dir)
+def _primary_parts(spark: SparkSession, data_dir: str, n2o_parity: bool = False, zfy: DataFrame | None = None):
+    zfy = zone_totals(spark, data_dir) if zfy is None else zfy
     pool, own, combined = A.attribute(catch_clean_frame(spark, data_dir), zfy, n2o_parity=n2o_parity)
     return zfy, pool, own, combined
 
@@ -201,24 +212,33 @@ def combined_allocation(spark: SparkSession, data_dir: str, n2o_parity: bool = F
     the zone's emissions of all flags (satellite-only included); a difference
     over 0.001 % stops the job.
     """
-    zfy = _stage(zone_flag_year_frame(spark, data_dir))
+    zfy = staged(zone_flag_year_frame(spark, data_dir))
     _, _, combined = A.attribute(catch_clean_frame(spark, data_dir), zfy, n2o_parity=n2o_parity)
-    combined = _stage(combined)
+    combined = staged(combined)
     AU.enforce(AU.stage_audit("combined", zfy, "emissions_{p}_mt", combined, "total_{p}_mt"),
                "raise", "combined allocation")
     return combined
 
 
-def attribution_primary_frame(spark: SparkSession, data_dir: str, n2o_parity: bool = False) -> DataFrame:
-    """Emissions per zone, year, flag and species with species names, from reported catch."""
-    return A.enrich_species(combined_allocation_frame(spark, data_dir, n2o_parity), raw(spark, data_dir, "species_key"))
+def attribution_primary_frame(spark: SparkSession, data_dir: str, n2o_parity: bool = False,
+                              published: str | None = None, zfy: DataFrame | None = None) -> DataFrame:
+    """Emissions per zone, year, flag and species with species names, from reported catch.
+
+    ``published`` names a folder that :func:`attribution_primary` wrote; the
+    table there is then read and no raw source is. ``zfy`` gives zone totals
+    that are already at hand.
+    """
+    if published is not None:
+        return spark.read.parquet(os.path.join(published, "attribution_primary"))
+    combined = _primary_parts(spark, data_dir, n2o_parity, zfy)[3]
+    return A.enrich_species(combined, raw(spark, data_dir, "species_key"))
 
 
-def attribution_alt_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_alt_frame(spark: SparkSession, data_dir: str, zfy: DataFrame | None = None) -> DataFrame:
     """Emissions per zone, year, flag and species name, from the second catch source."""
     catch = A.alt_catch_for_allocation(alt_catch_clean_frame(spark, data_dir))
-    _, _, combined = A.attribute(catch, zone_flag_year_frame(spark, data_dir), A.ALT, no_catch_sentinel=None)
-    return combined
+    zfy = zone_totals(spark, data_dir) if zfy is None else zfy
+    return A.attribute(catch, zfy, A.ALT, no_catch_sentinel=None)[2]
 
 
 def conservation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +249,7 @@ def conservation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alt_attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conservation audit of the second-source attribution: totals before and after each stage per zone."""
-    zfy = zone_flag_year_frame(spark, data_dir)
+    zfy = zone_totals(spark, data_dir)
     catch = A.alt_catch_for_allocation(alt_catch_clean_frame(spark, data_dir))
     pool, _, combined = A.attribute(catch, zfy, A.ALT, no_catch_sentinel=None)
     return AU.conservation_audit(zfy, pool, combined)
@@ -237,13 +257,13 @@ def alt_attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dark_pool_by_zone_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Satellite-only CO2 pool per zone and year, and the share of it that finds reported catch."""
-    zfy = zone_flag_year_frame(spark, data_dir)
+    zfy = zone_totals(spark, data_dir)
     return R.dark_pool_by_zone_year(zfy, A.allocate_pool(catch_clean_frame(spark, data_dir), zfy))
 
 
-def flag_share_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_share_gap(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Per zone, year and flag: share of attributed CO2 against share of reported catch."""
-    return R.flag_share_gap(attribution_primary_frame(spark, data_dir))
+    return R.flag_share_gap(attribution_primary_frame(spark, data_dir, published=published))
 
 
 # ---------------------------------------------------------------- jobs that publish tables
@@ -256,7 +276,7 @@ def emissions_union(spark: SparkSession, data_dir: str, out_dir: str | None = No
     sources); the written union must hold exactly the kept input rows.
     """
     ais, dark = emissions_sources(spark, data_dir)
-    union = _publish(spark, E.union_emissions(ais, dark).select(*E.UNION_COLS), _run_folder(spark, out_dir),
+    union = publish(spark, E.union_emissions(ais, dark).select(*E.UNION_COLS), run_folder(spark, out_dir),
                      "emissions_union")
     check_union_rows(ais, dark, union)
     return union
@@ -268,12 +288,12 @@ def catch_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     The three sources are read against their declared schemas; a missing
     required column fails before any data is read.
     """
-    return _publish(spark, catch_clean_frame(spark, data_dir), _run_folder(spark, out_dir), "catch_clean")
+    return publish(spark, catch_clean_frame(spark, data_dir), run_folder(spark, out_dir), "catch_clean")
 
 
 def alt_catch_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Second catch source (all per-zone files read as one source) cleaned and written as a table."""
-    return _publish(spark, alt_catch_clean_frame(spark, data_dir), _run_folder(spark, out_dir), "alt_catch_clean")
+    return publish(spark, alt_catch_clean_frame(spark, data_dir), run_folder(spark, out_dir), "alt_catch_clean")
 
 
 def warn_non_area_pieces(spark: SparkSession, data_dir: str) -> int:
@@ -294,16 +314,16 @@ def zone_flag_year(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     not areas, and returns the zone-flag-year table as written.
     """
     warn_non_area_pieces(spark, data_dir)
-    folder = _run_folder(spark, out_dir)
-    pixels = _stage(pixel_year_flag(spark, data_dir))
+    folder = run_folder(spark, out_dir)
+    pixels = staged(pixel_year_flag(spark, data_dir))
     shares = coverage(spark, data_dir)
-    _publish(spark, P.dashboard_cells(pixels, shares, COVERAGE_BOUND), folder, "dashboard_cells", ["year"])
-    return _publish(spark, P.zone_flag_year(pixels, shares, COVERAGE_BOUND), folder, "zone_flag_year", ["year"])
+    publish(spark, P.dashboard_cells(pixels, shares, COVERAGE_BOUND), folder, "dashboard_cells", ["year"])
+    return publish(spark, P.zone_flag_year(pixels, shares, COVERAGE_BOUND), folder, "zone_flag_year", ["year"])
 
 
 def dashboard_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole-cell CO2 per cell, flag, year and overlapping zone, written as the dashboard table."""
-    return _publish(spark, dashboard_cells_frame(spark, data_dir), _run_folder(spark, out_dir), "dashboard_cells",
+    return publish(spark, dashboard_cells_frame(spark, data_dir), run_folder(spark, out_dir), "dashboard_cells",
                     ["year"])
 
 
@@ -320,20 +340,21 @@ def attribution_primary(spark: SparkSession, data_dir: str, out_dir: str | None
     the result by year. Intermediate aggregates are checkpointed, so each is
     computed once. Returns the result table as written.
     """
-    folder = _run_folder(spark, out_dir)
+    folder = run_folder(spark, out_dir)
     ais, dark = emissions_sources(spark, data_dir)
-    union = E.union_emissions(ais, dark)
-    check_union_rows(ais, dark, union)
-    pixels = _stage(E.pixel_year_flag(union))
+    ais, dark = E.attributed_months(ais), E.attributed_months(dark)
+    counted = staged(E.pixel_year_flag(E.union_emissions(ais, dark), with_rows=True))
+    check_rollup_rows(ais, dark, counted)
+    pixels = counted.drop("rows")
     shares = coverage(spark, data_dir)
-    _publish(spark, P.dashboard_cells(pixels, shares, COVERAGE_BOUND), folder, "dashboard_cells", ["year"])
-    zfy = _stage(P.zone_flag_year(pixels, shares, COVERAGE_BOUND))
-    catch = _stage(catch_clean_frame(spark, data_dir))
+    publish(spark, P.dashboard_cells(pixels, shares, COVERAGE_BOUND), folder, "dashboard_cells", ["year"])
+    zfy = staged(P.zone_flag_year(pixels, shares, COVERAGE_BOUND))
+    catch = staged(catch_clean_frame(spark, data_dir))
     # Allocations work on the staged zone totals and catch (small aggregates), so
     # computing them again for the checks never goes back to the raw scans.
     pool = A.allocate_pool(catch, zfy, n2o_parity=n2o_parity)
     own = A.allocate_own(catch, zfy)
-    combined = _stage(A.combine_allocations(own, pool))
+    combined = staged(A.combine_allocations(own, pool))
     checks = (AU.stage_audit("pool", zfy.filter(F.col("flag") == DARK_FLAG), "emissions_{p}_mt",
                              pool, "dist_non_broad_{p}_mt")
               .unionByName(AU.stage_audit("own", zfy.filter(F.col("flag") != DARK_FLAG), "emissions_{p}_mt",
@@ -341,7 +362,7 @@ def attribution_primary(spark: SparkSession, data_dir: str, out_dir: str | None
               .unionByName(AU.stage_audit("combined", zfy, "emissions_{p}_mt", combined, "total_{p}_mt")))
     AU.enforce(checks, "raise", "primary attribution")
     result = A.enrich_species(combined, raw(spark, data_dir, "species_key"))
-    return _publish(spark, result, folder, "attribution_primary", ["year"])
+    return publish(spark, result, folder, "attribution_primary", ["year"])
 
 
 def attribution_alt(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -351,14 +372,14 @@ def attribution_alt(spark: SparkSession, data_dir: str, out_dir: str | None = No
     after the allocation; a difference is logged as a warning and the job
     goes on. The result is written by year and returned as written.
     """
-    folder = _run_folder(spark, out_dir)
-    zfy = _stage(zone_flag_year_frame(spark, data_dir))
-    catch = _stage(A.alt_catch_for_allocation(alt_catch_clean_frame(spark, data_dir)))
+    folder = run_folder(spark, out_dir)
+    zfy = staged(zone_flag_year_frame(spark, data_dir))
+    catch = staged(A.alt_catch_for_allocation(alt_catch_clean_frame(spark, data_dir)))
     pool = A.allocate_pool(catch, zfy, A.ALT)
     own = A.allocate_own(catch, zfy, A.ALT)
-    combined = _stage(A.combine_allocations(own, pool, A.ALT, no_catch_sentinel=None))
+    combined = staged(A.combine_allocations(own, pool, A.ALT, no_catch_sentinel=None))
     AU.enforce(AU.conservation_audit(zfy, pool, combined), "warn", "second-source attribution")
-    return _publish(spark, combined, folder, "attribution_alt", ["year"])
+    return publish(spark, combined, folder, "attribution_alt", ["year"])
 
 
 # ---------------------------------------------------------------- catch sources
@@ -506,19 +527,27 @@ def zone_cell_co2(spark: SparkSession, data_dir: str, zone: int = 41) -> DataFra
     return P.zone_cell_co2(pixel_year_flag(spark, data_dir), area_share(spark, data_dir), zone)
 
 
+def broadcast_map(pixels: DataFrame) -> DataFrame:
+    """Annual CO2 per cell and flag of broadcasting vessels, from the pixel rollup."""
+    return pixels.filter(F.col("flag") != DARK_FLAG).select(
+        "lon_bin", "lat_bin", "year", "flag", F.col("emissions_co2_mt").alias("co2"))
+
+
+def dark_map(pixels: DataFrame) -> DataFrame:
+    """Annual CO2 per cell of satellite-only vessels, from the pixel rollup."""
+    return pixels.filter(F.col("flag") == DARK_FLAG).select(
+        "lon_bin", "lat_bin", "year", F.col("emissions_co2_mt").alias("co2"))
+
+
 def map_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual CO2 per cell and flag of broadcasting vessels."""
-    p = pixel_year_flag(spark, data_dir)
-    return p.filter(F.col("flag") != "DARK").select("lon_bin", "lat_bin", "year", "flag",
-                                                    F.col("emissions_co2_mt").alias("co2"))
+    return broadcast_map(pixel_year_flag(spark, data_dir))
 
 
 def map_dark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annual CO2 per cell of satellite-only vessels."""
+    """Annual CO2 per cell of satellite-only vessels; the broadcast source is not read."""
     ais, dark = emissions_sources(spark, data_dir)
-    p = E.pixel_year_flag(E.union_emissions(ais.where(F.lit(False)), dark))
-    return p.select("lon_bin", "lat_bin", "year",
-                                                    F.col("emissions_co2_mt").alias("co2"))
+    return dark_map(E.pixel_year_flag(E.union_emissions(ais.where(F.lit(False)), E.attributed_months(dark))))
 
 
 def pollutant_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -571,8 +600,37 @@ def boxplot_by_class_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.boxplot_by_class_approx(emissions_union_frame(spark, data_dir))
 
 
+def pollutant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly totals of all nine pollutants, overall and by flag, vessel class and length class."""
+    return X.pollutant_totals(emissions_union_frame(spark, data_dir))
+
+
+def catch_status_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported catch per water area and data-quality symbol, with the names of both."""
+    return C.status_by_area(raw(spark, data_dir, "capture_quantity"), raw(spark, data_dir, "water_areas"),
+                            raw(spark, data_dir, "status_symbols"))
+
+
 # ---------------------------------------------------------------- audits of catch vs emissions
 
+def catch_loss_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch of both sources that meets no emissions, per zone and overall, with the flags lost; warns of any loss."""
+    loss = staged(AU.catch_loss_by_source(catch_clean_frame(spark, data_dir), alt_catch_clean_frame(spark, data_dir),
+                                          zone_totals(spark, data_dir)))
+    for row in loss.where("scope = 'all' and catch_lost > 0").collect():
+        log.warning("%s catch: %.6g of %.6g tonnes meet no emissions", row.source, row.catch_lost, row.catch_total)
+    return loss
+
+
+def emissions_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every tonne of the raw files ends, per year and pollutant."""
+    ais, dark = emissions_sources(spark, data_dir)
+    pixels = staged(pixel_year_flag(spark, data_dir))
+    shares = coverage(spark, data_dir)
+    combined = _primary_parts(spark, data_dir, zfy=staged(P.zone_flag_year(pixels, shares, COVERAGE_BOUND)))[3]
+    return AU.emissions_balance(ais, dark, pixels, shares, combined)
+
+
 def catch_loss_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch before and after matching to emitting flags, per zone and overall."""
     return AU.catch_loss_by_zone(catch_clean_frame(spark, data_dir), zone_flag_year_frame(spark, data_dir))
@@ -590,25 +648,26 @@ def flags_without_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
-def epuc_group_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def epuc_group_year(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """CO2 per tonne of catch by species group and year."""
-    return R.epuc_group_year(attribution_primary_frame(spark, data_dir))
+    return R.epuc_group_year(attribution_primary_frame(spark, data_dir, published=published))
 
 
-def epuc_zone_year(spark: SparkSession, data_dir: str, exclude_zones: Sequence[int] = ()) -> DataFrame:
+def epuc_zone_year(spark: SparkSession, data_dir: str, exclude_zones: Sequence[int] = (),
+                   published: str | None = None) -> DataFrame:
     """CO2 per tonne of catch by zone and year."""
-    return R.epuc_zone_year(attribution_primary_frame(spark, data_dir), exclude_zones)
+    return R.epuc_zone_year(attribution_primary_frame(spark, data_dir, published=published), exclude_zones)
 
 
 def spotlight_group(spark: SparkSession, data_dir: str, zone: int = 77,
-                    isscaap_group: str = "Salmons, trouts, smelts") -> DataFrame:
+                    isscaap_group: str = "Salmons, trouts, smelts", published: str | None = None) -> DataFrame:
     """Yearly CO2 and catch of one species group in one zone."""
-    return R.spotlight(attribution_primary_frame(spark, data_dir), zone, isscaap_group)
+    return R.spotlight(attribution_primary_frame(spark, data_dir, published=published), zone, isscaap_group)
 
 
-def epuc_flag_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def epuc_flag_year(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """CO2 per tonne of catch by flag and year."""
-    return R.epuc_flag_year(attribution_primary_frame(spark, data_dir))
+    return R.epuc_flag_year(attribution_primary_frame(spark, data_dir, published=published))
 
 
 def unmatched_emissions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -616,30 +675,30 @@ def unmatched_emissions_by_year(spark: SparkSession, data_dir: str) -> DataFrame
     return R.unmatched_emissions_by_year(combined_allocation_frame(spark, data_dir))
 
 
-def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_trend(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Yearly CO2, catch, CO2 per catch and percent changes."""
-    return R.yearly_trend(attribution_primary_frame(spark, data_dir))
+    return R.yearly_trend(attribution_primary_frame(spark, data_dir, published=published))
 
 
-def co2e_yearly(spark: SparkSession, data_dir: str, gwp_ch4: float = GWP20_CH4, gwp_n2o: float = GWP20_N2O
-                ) -> DataFrame:
+def co2e_yearly(spark: SparkSession, data_dir: str, gwp_ch4: float = GWP20_CH4, gwp_n2o: float = GWP20_N2O,
+                published: str | None = None) -> DataFrame:
     """Yearly CO2-equivalent and CO2e per tonne of catch."""
-    return R.co2e_yearly(attribution_primary_frame(spark, data_dir), gwp_ch4, gwp_n2o)
+    return R.co2e_yearly(attribution_primary_frame(spark, data_dir, published=published), gwp_ch4, gwp_n2o)
 
 
-def group_year_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_year_flag(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """CO2 and catch per species group, year and flag."""
-    return R.group_year_flag(attribution_primary_frame(spark, data_dir))
+    return R.group_year_flag(attribution_primary_frame(spark, data_dir, published=published))
 
 
-def top_flags_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_flags_yearly(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Yearly CO2 of the ten largest flags."""
-    return R.top_flags_yearly(attribution_primary_frame(spark, data_dir))
+    return R.top_flags_yearly(attribution_primary_frame(spark, data_dir, published=published))
 
 
-def top_groups_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_groups_yearly(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Yearly CO2 and catch of the ten largest species groups."""
-    return R.top_groups_yearly(attribution_primary_frame(spark, data_dir))
+    return R.top_groups_yearly(attribution_primary_frame(spark, data_dir, published=published))
 
 
 def species_cost(spark: SparkSession, data_dir: str, species_identifier: int = 1000000) -> DataFrame:
@@ -649,13 +708,16 @@ def species_cost(spark: SparkSession, data_dir: str, species_identifier: int = 1
 
 def source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of both catch-source attributions compared."""
-    return R.source_totals(zone_flag_year_frame(spark, data_dir), attribution_primary_frame(spark, data_dir),
-                           attribution_alt_frame(spark, data_dir))
+    zfy = zone_totals(spark, data_dir)
+    return R.source_totals(zfy, attribution_primary_frame(spark, data_dir, zfy=zfy),
+                           attribution_alt_frame(spark, data_dir, zfy))
 
 
 def source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emissions per unit catch by species group from both sources on shared rows."""
-    return R.source_comparison(attribution_primary_frame(spark, data_dir), attribution_alt_frame(spark, data_dir))
+    zfy = zone_totals(spark, data_dir)
+    return R.source_comparison(attribution_primary_frame(spark, data_dir, zfy=zfy),
+                               attribution_alt_frame(spark, data_dir, zfy))
 
 
 def source_comparison_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -666,8 +728,9 @@ def source_comparison_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def epuc_same_window(spark: SparkSession, data_dir: str, first_year: int = 2016, last_year: int = 2019
                      ) -> DataFrame:
     """Emissions per unit catch of both sources over the same years."""
-    return R.epuc_same_window(attribution_primary_frame(spark, data_dir), attribution_alt_frame(spark, data_dir),
-                              first_year, last_year)
+    zfy = zone_totals(spark, data_dir)
+    return R.epuc_same_window(attribution_primary_frame(spark, data_dir, zfy=zfy),
+                              attribution_alt_frame(spark, data_dir, zfy), first_year, last_year)
 
 
 # ---------------------------------------------------------------- vessel flags

@@ -735,3 +735,52 @@ SELECT isscaap_group, isscaap, 'primary' AS entity, primary_epuc AS emissions_un
 FROM ({_SOURCE_COMPARISON_SELECT}) sc
 UNION ALL
 SELECT isscaap_group, isscaap, 'alt', alt_epuc FROM ({_SOURCE_COMPARISON_SELECT}) sc""")
+
+POLLUTANT_TOTALS_SQL = _statement(("emissions_union",), f"""
+SELECT dimension, category, year, pollutant, coalesce(sum(amount), 0.0) AS emissions_mt
+FROM (SELECT unnest(['all', 'flag', 'vessel_class', 'length_class']) AS dimension,
+             unnest([NULL, flag, vessel_class, CAST(length_size_class_percentile AS VARCHAR)]) AS category,
+             CAST(left(year_month, 4) AS INTEGER) AS year, {_cols('emissions_{p}_mt')} FROM emissions_union) u,
+     LATERAL (SELECT unnest([{_cols("'{p}'")}]) AS pollutant, unnest([{_cols('emissions_{p}_mt')}]) AS amount) p
+GROUP BY ALL""")
+
+CATCH_STATUS_BY_AREA_SQL = """
+SELECT area_code, status, a.name_en AS area_name, inland_marine_group_en AS area_kind, ocean_group_en AS ocean,
+       s.name_en AS status_name, "rows", tonnes, tonnes / nullif(sum(tonnes) OVER (PARTITION BY area_code), 0) AS share
+FROM (SELECT area_code, status, count(*) AS "rows", coalesce(sum(value), 0.0) AS tonnes
+      FROM capture_quantity GROUP BY ALL) c
+LEFT JOIN water_areas a ON a.code = area_code LEFT JOIN status_symbols s ON s.symbol = status"""
+
+CATCH_LOSS_BY_SOURCE_SQL = _statement(("catch_clean", "alt_catch_clean", "zone_flag_year"), """
+SELECT source, scope, zone, coalesce(sum(tons), 0.0) AS catch_total,
+       coalesce(sum(tons) FILTER (NOT met), 0.0) AS catch_lost,
+       100.0 * coalesce(sum(tons) FILTER (NOT met), 0.0) / nullif(sum(tons), 0) AS pct_lost,
+       string_agg(DISTINCT flag, ', ' ORDER BY flag) FILTER (flag IS NOT NULL AND NOT emits) AS lost_flags,
+       count(DISTINCT flag) FILTER (NOT emits) AS n_lost_flags
+FROM (SELECT source, scope, CASE WHEN scope = 'zone' THEN c.zone END AS zone, flag, tons,
+             EXISTS (SELECT 1 FROM zone_flag_year z WHERE z.zone = c.zone AND z.year = c.year AND z.flag = c.flag)
+               AS met,
+             EXISTS (SELECT 1 FROM zone_flag_year z WHERE (scope = 'all' OR z.zone = c.zone) AND z.flag = c.flag)
+               AS emits
+      FROM (SELECT 'primary' AS source, zone, year, flag, catch_tons AS tons FROM catch_clean
+            UNION ALL SELECT 'alt', zone, year, flag, alt_catch_tons FROM alt_catch_clean) c,
+           (VALUES ('zone'), ('all')) s(scope)) r
+GROUP BY source, scope, zone""")
+
+EMISSIONS_BALANCE_SQL = _statement(("pixel_year_flag", "cell_zone_area", "combined_allocation"), f"""
+SELECT year, pollutant, coalesce(sum(amount) FILTER (part IN ('not_fishing', 'early_years', 'later')), 0.0) AS raw,
+       {", ".join(f"coalesce(sum(amount) FILTER (part = '{part}'), 0.0) AS {part}"
+                  for part in ("not_fishing", "early_years", "outside_zones", "without_catch", "with_catch"))},
+       'ok' AS status
+FROM (SELECT CAST(left(month, 4) AS INTEGER) AS year,
+             CASE WHEN vessel_class IS NULL OR vessel_class NOT IN ({_CLASSES}) THEN 'not_fishing'
+                  WHEN month < '2016' THEN 'early_years' ELSE 'later' END AS part, {_cols('emissions_{p}_mt AS {p}')}
+      FROM ais_emissions
+      UNION ALL SELECT CAST(left(month, 4) AS INTEGER), CASE WHEN month < '2016' THEN 'early_years' ELSE 'later' END,
+             {_cols('emissions_{p}_non_broadcasting_mt')} FROM dark_emissions
+      UNION ALL SELECT year, 'outside_zones', {_cols('emissions_{p}_mt')} FROM pixel_year_flag p
+      WHERE NOT EXISTS (SELECT 1 FROM cell_zone_area c WHERE c.lon_bin = p.lon_bin AND c.lat_bin = p.lat_bin)
+      UNION ALL SELECT year, CASE WHEN species_identifier = 99999999 THEN 'without_catch' ELSE 'with_catch' END,
+             {_cols('total_{p}_mt')} FROM combined_allocation) u,
+     LATERAL (SELECT unnest([{_cols("'{p}'")}]) AS pollutant, unnest([{_cols('{p}')}]) AS amount) p
+GROUP BY year, pollutant""")

@@ -103,6 +103,8 @@ FLAG_KEY = _fields([("iso3_code", S), ("fao_name", S), ("sau_name", S)])
 ZONE_VERTICES = _fields(
     [("zone", I), ("part_id", I), ("ring_id", I), ("seq", I), ("lon", D), ("lat", D)]
 )
+WATER_AREAS = _fields([("code", I), ("name_en", S), ("inland_marine_group_en", S), ("ocean_group_en", S)])
+STATUS_SYMBOLS = _fields([("symbol", S), ("name_en", S)])
 
 # Declared schema of every raw table, by table name.
 SOURCES: dict[str, T.StructType] = {
@@ -116,6 +118,9 @@ SOURCES: dict[str, T.StructType] = {
     "species_key": SPECIES_KEY,
     "flag_key": FLAG_KEY,
     "zone_vertices": ZONE_VERTICES,
+    "zone_revision": ZONE_VERTICES,
+    "water_areas": WATER_AREAS,
+    "status_symbols": STATUS_SYMBOLS,
 }
 
 # Columns a source must carry; optional ones (e.g. a status symbol) may be absent.
