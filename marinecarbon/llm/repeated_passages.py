@@ -6,9 +6,12 @@
 2. Excerpts: each document is cut to the runs of words whose windows have a shared anchor, keyed by the first
    document with that anchor. Equal excerpts are merged and belong to their first document, so a passage that
    a third of all documents hold is one row from here on.
-3. Automata: excerpts are dealt into shards of bounded size. A shard streams them in document order through a
-   suffix automaton of those before. Where the longest match that ends at a word spans a whole window, that
-   window occurs in an earlier document.
+3. Automata: excerpts are dealt by owner into shards of bounded size. A shard streams them in document order
+   through a suffix automaton of those before. Where the longest match that ends at a word spans a whole window,
+   that window occurs in an earlier document.
+4. An early document owns every common phrase it holds, so its excerpts grow with the corpus. Where they outgrow a
+   shard, they are cut by anchor and dealt anew, and those of an anchor that still outgrows one, window by window.
+   Equal windows have equal anchors, so they meet at every level.
 """
 
 from __future__ import annotations
@@ -118,6 +121,27 @@ def _owners(docs: DataFrame, window: int) -> DataFrame:
             .select(F.col("doc").alias("of"), F.col("held.anchor").alias("anchors"), F.col("held.owner").alias("owners")))
 
 
+def _runs(chunk: Chunk, at: np.ndarray, text: np.ndarray, new: np.ndarray, window: int
+          ) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
+    """Runs of the windows that start at words ``at``; one begins where ``new`` holds. Returns the first window and
+    the row of each, and its columns start, n and words."""
+    starts = np.flatnonzero(new)
+    ends = np.append(starts[1:], len(at))[:len(starts)] - 1
+    low, high = at[starts], at[ends] + window
+    parts = [b" ".join(chunk.data[a:b].tobytes().split())
+             for a, b in zip(chunk.starts[low], chunk.ends[high - 1], strict=True)]
+    return starts, chunk.first + text[starts], [
+        pa.array(low - chunk.of_text[text[starts]], pa.int64()), pa.array(high - low, pa.int64()),
+        pa.array(parts, pa.binary()).cast(pa.string())]
+
+
+def _breaks(at: np.ndarray, text: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Where a window does not follow the one before it in the same text and group."""
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff(at) != 1) | (np.diff(text) != 0) | (group[1:] != group[:-1])
+    return new
+
+
 def _excerpts(docs: DataFrame, owners: DataFrame, window: int) -> DataFrame:
     """(owner, doc, version, start, n, words): runs of words whose windows all have an anchor of one owner."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,29 +155,37 @@ def _excerpts(docs: DataFrame, owners: DataFrame, window: int) -> DataFrame:
                 place = np.minimum(np.searchsorted(anchors, anchor), len(anchors) - 1)
                 hit = anchors[place] == anchor
                 at, text, owner = at[hit], text[hit], owner_of[place[hit]]
-                cut = np.flatnonzero((np.diff(at) != 1) | (np.diff(text) != 0) | (np.diff(owner) != 0)) + 1
-                starts = np.concatenate([[0], cut]).astype(int) if len(at) else np.zeros(0, int)
-                ends = np.concatenate([cut, [len(at)]]).astype(int) - 1 if len(at) else np.zeros(0, int)
-                data, row = chunk.data, chunk.first + text[starts]
-                low, high = at[starts], at[ends] + window
-                parts = [b" ".join(data[a:b].tobytes().split())
-                         for a, b in zip(chunk.starts[low], chunk.ends[high - 1], strict=True)]
+                starts, row, columns = _runs(chunk, at, text, _breaks(at, text, owner), window)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(owner[starts]), pa.array(ids[row]), pa.array(versions[row]),
-                     pa.array(low - chunk.of_text[text[starts]], pa.int64()), pa.array(high - low, pa.int64()),
-                     pa.array(parts, pa.binary()).cast(pa.string())], ["owner", "doc", "version", "start", "n", "words"])
+                    [pa.array(owner[starts]), pa.array(ids[row]), pa.array(versions[row]), *columns],
+                    ["owner", "doc", "version", "start", "n", "words"])
 
     return docs.join(owners, F.col("doc") == F.col("of")).select("doc", "version", "text", "anchors", "owners").mapInArrow(
         run, "owner bigint, doc bigint, version bigint, start bigint, n bigint, words string")
 
 
-def _repeats(excerpts: DataFrame, window: int) -> DataFrame:
-    """(doc, version, ranges): word ranges of each document that an earlier one holds."""
-    keyed = excerpts.withColumn("key", F.xxhash64("words"))
-    first = keyed.groupBy("owner", "key", "words").agg(F.min("doc").alias("doc"))
-    size = excerpts.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    shards = size // BYTES_PER_SHARD + 1
+def _cut(excerpts: DataFrame, window: int, single: bool) -> DataFrame:
+    """(owner, doc, whole_owner, whole_key, start, n, words): excerpts cut to runs of windows with one anchor, or with
+    ``single`` to single windows. The anchor's or window's hash takes the place of the owner."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Words()
+        for batch in batches:
+            for chunk in words(batch["words"]):
+                group, at, text = _anchors(chunk, window)
+                if single:
+                    group = shingles(chunk.words, window)[at].view(np.int64)
+                new = np.ones(len(at), bool) if single else _breaks(at, text, group)
+                starts, row, columns = _runs(chunk, at, text, new, window)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(group[starts]), *[batch[c].take(pa.array(row)) for c in ("doc", "owner", "key")], *columns],
+                    ["owner", "doc", "whole_owner", "whole_key", "start", "n", "words"])
+
+    return excerpts.select("owner", "key", "doc", "words").mapInArrow(
+        run, "owner bigint, doc bigint, whole_owner bigint, whole_key bigint, start bigint, n bigint, words string")
+
 
+def _matched(first: DataFrame, shards: int, window: int) -> DataFrame:
+    """(o, k, first, found): ranges of each distinct excerpt that excerpts of earlier documents hold."""
     def match(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc")
         docs, texts = table["doc"].to_numpy(), [t.encode().split(b" ") for t in table["words"].to_pylist()]
@@ -166,15 +198,40 @@ def _repeats(excerpts: DataFrame, window: int) -> DataFrame:
         kind = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
         return table.select(["owner", "key", "doc"]).append_column("found", pa.array(ranges, kind))
 
-    found = (first.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards))).groupBy("shard").applyInArrow(
+    return (first.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards))).groupBy("shard").applyInArrow(
         match, "owner bigint, key bigint, doc bigint, found array<struct<a: bigint, b: bigint>>")
         .select(F.col("owner").alias("o"), F.col("key").alias("k"), F.col("doc").alias("first"), "found"))
+
+
+def _repeats(excerpts: DataFrame, of: list[str], window: int, level: int = 0) -> DataFrame:
+    """(*of, ranges): word ranges that an earlier document holds, for each text that ``of`` names (doc among it).
+
+    ``level`` says how excerpts are grouped: 0 by owner, 1 by anchor, 2 by window.
+    """
+    keyed = excerpts.withColumn("key", F.xxhash64("words"))
+    distinct = lambda rows: rows.groupBy("owner", "key", "words").agg(F.min("doc").alias("doc"))
+    size = excerpts.agg(F.sum(F.octet_length("words"))).first()[0] or 0
+    shards = size // BYTES_PER_SHARD + 1
+    large = None
+    if level < 2 and size > BYTES_PER_SHARD:
+        sizes = keyed.groupBy("owner", "key").agg(F.max(F.octet_length("words")).alias("size"))
+        large = stored(sizes.groupBy(F.col("owner").alias("large")).agg(F.sum("size").alias("size"))
+                       .where(F.col("size") > BYTES_PER_SHARD).select("large"))
+    if large is None or large.isEmpty():
+        found = _matched(distinct(keyed), shards, window)
+    else:
+        outgrown = F.col("owner") == F.col("large")
+        pieces = stored(_cut(distinct(keyed.join(large, outgrown, "left_semi")), window, single=level == 1))
+        finer = _repeats(pieces, ["whole_owner", "whole_key", "doc"], window, level + 1)
+        found = _matched(distinct(keyed.join(large, outgrown, "left_anti")), shards, window).union(finer)
     span = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
     own = F.transform("found", lambda r: span(F.col("start") + r["a"], F.col("start") + r["b"]))
     whole = F.array(span(F.col("start"), F.col("start") + F.col("n")))
+    # The piece at 0 stays without ranges too, so that every excerpt that was cut has an answer.
     return (keyed.drop("words").join(found, (F.col("owner") == F.col("o")) & (F.col("key") == F.col("k")))
-            .select("doc", "version", F.when(F.col("doc") > F.col("first"), whole).otherwise(own).alias("r"))
-            .where(F.size("r") > 0).groupBy("doc", "version").agg(F.flatten(F.collect_list("r")).alias("ranges")))
+            .select(*of, "start", F.when(F.col("doc") > F.col("first"), whole).otherwise(own).alias("r"))
+            .where((F.size("r") > 0) | (F.col("start") == 0))
+            .groupBy(*of).agg(F.flatten(F.collect_list("r")).alias("ranges")))
 
 
 def without_repeats(docs: DataFrame, keep: list[str], window: int = 13, id_col: str = "doc_id", text_col: str = "text"
@@ -191,7 +248,7 @@ def without_repeats(docs: DataFrame, keep: list[str], window: int = 13, id_col:
     keyed = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.xxhash64(text).alias("version"), text.alias("text"))
     named = keyed.where("doc is not null")
     excerpts = stored(_excerpts(named, _owners(named, window), window))
-    repeats = _repeats(excerpts, window).select(F.col("doc").alias("_doc"), F.col("version").alias("_version"), "ranges")
+    repeats = _repeats(excerpts, ["doc", "version"], window).select(F.col("doc").alias("_doc"), F.col("version").alias("_version"), "ranges")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), text.alias("text"),
                        F.col(id_col).cast("bigint").alias("doc"), F.xxhash64(text).alias("version"))
     met = rows.join(repeats, (rows["doc"] == repeats["_doc"]) & (rows["version"] == repeats["_version"]), "left")

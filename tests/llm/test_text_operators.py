@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marinecarbon.llm import (byte_language, factorization, hash_tree, packed_matrix, piece_encoding,
@@ -89,6 +90,37 @@ def test_repeated_passages_match_a_search_of_all_windows(docs, none):
     assert repeated_passages.without_repeats(none, ["doc_id"]).count() == 0
 
 
+def test_excerpts_of_one_owner_are_split_to_fit_a_shard(spark, monkeypatch):
+    """The first of these made-up texts owns all common phrases, one of them met in ever new surroundings."""
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(4))
+    phrases = [[word() for _ in range(6)] for _ in range(12)]
+    passages = [[word() for _ in range(5)] + draw.choice(phrases[:2]) + [word() for _ in range(5)] for _ in range(8)]
+    texts = [sum(phrases, [])]
+    for _ in range(120):
+        parts = [draw.choice(phrases), phrases[0], draw.choice(passages), draw.choice(phrases)]
+        texts.append(sum(([word() for _ in range(9)] + p for p in parts), []))
+    first, want = {}, {}
+    for i, w in enumerate(texts):
+        for j in range(len(w) - 12):
+            first.setdefault(tuple(w[j:j + 13]), i)
+        gone = {k for j in range(len(w) - 12) if first[tuple(w[j:j + 13])] < i for k in range(j, j + 13)}
+        want[i] = (len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
+    largest, matched = [], repeated_passages._matched
+
+    def watched(excerpts, *rest):
+        sizes = excerpts.groupBy("owner").agg(F.sum(F.octet_length("words")).alias("size"))
+        largest.append(sizes.agg(F.max("size")).first()[0] or 0)
+        return matched(excerpts, *rest)
+
+    monkeypatch.setattr(repeated_passages, "_matched", watched)
+    monkeypatch.setattr(repeated_passages, "BYTES_PER_SHARD", 2000)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id bigint, text string")
+    rows = repeated_passages.without_repeats(docs, ["doc_id"]).collect()
+    assert {r.doc_id: (r.n_removed, r.kept_text) for r in rows} == want
+    assert len(largest) == 3 and max(largest) <= 2000
+
+
 def test_piece_encoding_matches_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL)
     codec, library, draw = piece_encoding.codec(path), sentencepiece.SentencePieceProcessor(model_file=path), random.Random(3)
