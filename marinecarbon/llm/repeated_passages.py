@@ -16,6 +16,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,7 @@ from marinecarbon.llm.text_units import Chunk, Words, shingles
 
 ANCHOR_WORDS = 5
 BYTES_PER_SHARD = 1 << 20
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 class SuffixAutomaton:
@@ -234,9 +236,18 @@ def _repeats(excerpts: DataFrame, of: list[str], window: int, level: int = 0) ->
             .groupBy(*of).agg(F.flatten(F.collect_list("r")).alias("ranges")))
 
 
-def without_repeats(docs: DataFrame, keep: list[str], window: int = 13, id_col: str = "doc_id", text_col: str = "text"
-                    ) -> DataFrame:
-    """The columns ``keep`` of every row of ``docs``, with n_words, n_removed and kept_text (kept words joined by a space).
+def cut_out(text: bytes, keep: np.ndarray) -> bytes:
+    """``text`` without each run of words that ``keep`` denies, from its first word to its last; all else stays as it is."""
+    spans = np.array([m.span() for m in WORD.finditer(text)]).reshape(-1, 2)
+    gone = np.flatnonzero(np.diff(~keep, prepend=False, append=False)).reshape(-1, 2)
+    edges = [0, *np.stack([spans[gone[:, 0], 0], spans[gone[:, 1] - 1, 1]], 1).ravel().tolist(), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+
+
+def without_repeats(docs: DataFrame, keep: list[str], window: int = 13, id_col: str = "doc_id", text_col: str = "text",
+                    layout: bool = False) -> DataFrame:
+    """The columns ``keep`` of every row of ``docs``, with n_words, n_removed and kept_text (kept words joined by a space,
+    or with ``layout`` the text as given, with only the removed passages cut out).
 
     A word (a run of characters other than space and U+0009 to U+000D) goes if a window of ``window`` consecutive
     words over it also starts in a document of smaller id; windows are judged on the texts as given. Rows with
@@ -257,15 +268,17 @@ def without_repeats(docs: DataFrame, keep: list[str], window: int = 13, id_col:
         for batch in batches:
             counts, removed, kept = [], [], []
             for text, ranges in zip(batch["text"], batch["ranges"], strict=True):
-                words = text.as_py().encode().split()
+                data = text.as_py().encode()
+                words = data.split()
                 counts.append(len(words))
                 if ranges.is_valid:
                     keep = np.ones(len(words), bool)
                     for r in ranges.as_py():
                         keep[r["a"]:r["b"]] = False
                     words = [words[i] for i in np.flatnonzero(keep)]
+                    data = cut_out(data, keep) if layout else data
                 removed.append(counts[-1] - len(words))
-                kept.append(b" ".join(words))
+                kept.append(data if layout else b" ".join(words))
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.binary()).cast(pa.string())], ["row", "n_words", "n_removed", "kept_text"])
