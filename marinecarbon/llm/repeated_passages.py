@@ -167,8 +167,8 @@ def _excerpts(docs: DataFrame, owners: DataFrame, window: int) -> DataFrame:
 
 
 def _cut(excerpts: DataFrame, window: int, single: bool) -> DataFrame:
-    """(owner, doc, whole_owner, whole_key, start, n, words): excerpts cut to runs of windows with one anchor, or with
-    ``single`` to single windows. The anchor's or window's hash takes the place of the owner."""
+    """(owner, doc, whole_owner, whole_key, several, start, n, words): excerpts cut to runs of windows with one
+    anchor, or with ``single`` to single windows. The anchor's or window's hash takes the place of the owner."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words()
         for batch in batches:
@@ -179,11 +179,12 @@ def _cut(excerpts: DataFrame, window: int, single: bool) -> DataFrame:
                 new = np.ones(len(at), bool) if single else _breaks(at, text, group)
                 starts, row, columns = _runs(chunk, at, text, new, window)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(group[starts]), *[batch[c].take(pa.array(row)) for c in ("doc", "owner", "key")], *columns],
-                    ["owner", "doc", "whole_owner", "whole_key", "start", "n", "words"])
+                    [pa.array(group[starts]), *[batch[c].take(pa.array(row)) for c in ("doc", "owner", "key", "several")],
+                     *columns], ["owner", "doc", "whole_owner", "whole_key", "several", "start", "n", "words"])
 
-    return excerpts.select("owner", "key", "doc", "words").mapInArrow(
-        run, "owner bigint, doc bigint, whole_owner bigint, whole_key bigint, start bigint, n bigint, words string")
+    return excerpts.select("owner", "key", "doc", "several", "words").mapInArrow(
+        run, "owner bigint, doc bigint, whole_owner bigint, whole_key bigint, several boolean, start bigint, n bigint, "
+             "words string")
 
 
 def _matched(first: DataFrame, shards: int, window: int) -> DataFrame:
@@ -211,7 +212,10 @@ def _repeats(excerpts: DataFrame, of: list[str], window: int, level: int = 0) ->
     ``level`` says how excerpts are grouped: 0 by owner, 1 by anchor, 2 by window.
     """
     keyed = excerpts.withColumn("key", F.xxhash64("words"))
-    distinct = lambda rows: rows.groupBy("owner", "key", "words").agg(F.min("doc").alias("doc"))
+    several = F.min("doc") < F.max("doc")
+    if level:
+        several |= F.max(F.col("several") & (F.col("start") == 0))
+    distinct = lambda rows: rows.groupBy("owner", "key", "words").agg(F.min("doc").alias("doc"), several.alias("several"))
     size = excerpts.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     shards = size // BYTES_PER_SHARD + 1
     large = None
@@ -229,10 +233,11 @@ def _repeats(excerpts: DataFrame, of: list[str], window: int, level: int = 0) ->
     span = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
     own = F.transform("found", lambda r: span(F.col("start") + r["a"], F.col("start") + r["b"]))
     whole = F.array(span(F.col("start"), F.col("start") + F.col("n")))
-    # The piece at 0 stays without ranges too, so that every excerpt that was cut has an answer.
+    # An excerpt that several documents hold goes from the later ones as a whole, so its first piece always answers.
+    answers = F.size("r") > 0 if level == 0 else (F.size("r") > 0) | ((F.col("start") == 0) & F.col("several"))
     return (keyed.drop("words").join(found, (F.col("owner") == F.col("o")) & (F.col("key") == F.col("k")))
-            .select(*of, "start", F.when(F.col("doc") > F.col("first"), whole).otherwise(own).alias("r"))
-            .where((F.size("r") > 0) | (F.col("start") == 0))
+            .withColumn("r", F.when(F.col("doc") > F.col("first"), whole).otherwise(own))
+            .where(answers)
             .groupBy(*of).agg(F.flatten(F.collect_list("r")).alias("ranges")))
 
 

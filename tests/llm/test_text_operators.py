@@ -100,6 +100,9 @@ def test_excerpts_of_one_owner_are_split_to_fit_a_shard(spark, monkeypatch):
     for _ in range(120):
         parts = [draw.choice(phrases), phrases[0], draw.choice(passages), draw.choice(phrases)]
         texts.append(sum(([word() for _ in range(9)] + p for p in parts), []))
+    for _ in range(12):
+        opening = phrases[0] + [word() for _ in range(14)]
+        texts += [opening + [word() for _ in range(9)] for _ in range(3)]
     first, want = {}, {}
     for i, w in enumerate(texts):
         for j in range(len(w) - 12):
