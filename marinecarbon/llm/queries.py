@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marinecarbon.llm import (byte_language, cross_polytope, factorization, hash_tree, impact_search, packed_matrix,
-                              piece_encoding, repeated_passages, shingle_join, two_fit)
+from marinecarbon.llm import (byte_language, cross_polytope, factorization, hash_tree, impact_search, line_quality,
+                              packed_matrix, piece_encoding, repeated_passages, shingle_join, source_divergence, two_fit)
 from marinecarbon.sources.tables import table_path
 
 TOXIC_SCORE = 0.3
+GOOD_SCORE = 0.5
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -76,3 +77,16 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.8 or more over their 5-word shingles."""
     return shingle_join.linked_documents(read(spark, data_dir, "documents"), percent=80)
+
+
+def source_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source's distance from the others of its language, and the ten terms that mark it most."""
+    return source_divergence.divergence(read(spark, data_dir, "documents"), least_docs=10, top=10)
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by its lines, learned from the labels outside the held-out third."""
+    field = line_quality.fit(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), _fold(3) != 1)
+    docs = read(spark, data_dir, "documents").withColumn("held_out", F.coalesce(_fold(3) == 1, F.lit(False)))
+    return (line_quality.score(docs, field, ["doc_id", "held_out"])
+            .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int")))
