@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,3 +67,14 @@ def q_of_lat_py(lat_deg: float) -> float:
 def project_py(lon_deg: float, lat_deg: float) -> tuple[float, float]:
     """Plain-Python projection of one point (tests and small fixed inputs)."""
     return A * K0 * math.radians(lon_deg), A * q_of_lat_py(lat_deg) / (2.0 * K0)
+
+
+def lat_of_y_np(y: np.ndarray) -> np.ndarray:
+    """Latitudes in degrees of projected northings, by Newton's method on the authalic function."""
+    q = np.asarray(y, float) * 2.0 * K0 / A
+    phi = np.arcsin(np.clip(q / q_of_lat_py(90.0), -1.0, 1.0))
+    for _ in range(6):
+        s, c = np.sin(phi), np.cos(phi)
+        now = (1.0 - E2) * (s / (1.0 - E2 * s * s) - np.log((1.0 - E * s) / (1.0 + E * s)) / (2.0 * E))
+        phi = phi + (q - now) * (1.0 - E2 * s * s) ** 2 / (2.0 * (1.0 - E2) * np.maximum(c, 1e-12))
+    return np.degrees(np.clip(phi, -np.pi / 2, np.pi / 2))

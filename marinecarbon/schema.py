@@ -103,6 +103,9 @@ FLAG_KEY = _fields([("iso3_code", S), ("fao_name", S), ("sau_name", S)])
 ZONE_VERTICES = _fields(
     [("zone", I), ("part_id", I), ("ring_id", I), ("seq", I), ("lon", D), ("lat", D)]
 )
+MANAGED_WATERS = _fields(
+    [("body", S), ("part_id", I), ("ring_id", I), ("seq", I), ("lon", D), ("lat", D)]
+)
 WATER_AREAS = _fields([("code", I), ("name_en", S), ("inland_marine_group_en", S), ("ocean_group_en", S)])
 STATUS_SYMBOLS = _fields([("symbol", S), ("name_en", S)])
 
@@ -119,6 +122,7 @@ SOURCES: dict[str, T.StructType] = {
     "flag_key": FLAG_KEY,
     "zone_vertices": ZONE_VERTICES,
     "zone_revision": ZONE_VERTICES,
+    "managed_waters": MANAGED_WATERS,
     "water_areas": WATER_AREAS,
     "status_symbols": STATUS_SYMBOLS,
 }
