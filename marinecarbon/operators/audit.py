@@ -172,7 +172,8 @@ def emissions_balance(ais: DataFrame, dark: DataFrame, pixels: DataFrame, covera
     A raw tonne belongs to a vessel that does not fish, to a year before the
     attributed ones, to a cell outside all zones, or to a zone's result, without
     or with catch. ``pixels``, ``coverage`` and ``combined`` are the tables of
-    the attribution itself; the raw amounts are summed apart from it.
+    the attribution itself; the raw amounts are summed apart from it. Years of
+    catch alone, without raw emissions, have no row.
     """
     def amounts(df: DataFrame, part, template: str, year=F.col("year")) -> DataFrame:
         return df.groupBy(year.alias("year"), part.alias("part")).agg(
@@ -191,7 +192,8 @@ def emissions_balance(ais: DataFrame, dark: DataFrame, pixels: DataFrame, covera
     long = stages.unpivot(["year", "part", "is_raw"], list(POLLUTANTS), "pollutant", "tonnes")
     g = long.groupBy("year", "pollutant").agg(
         sum0(F.when(F.col("is_raw"), F.col("tonnes"))).alias("raw"),
-        *[sum0(F.when(F.col("part") == part, F.col("tonnes"))).alias(part) for part in BALANCE_PARTS])
+        *[sum0(F.when(F.col("part") == part, F.col("tonnes"))).alias(part) for part in BALANCE_PARTS],
+        F.max("is_raw").alias("emitted")).filter("emitted").drop("emitted")
     found = sum((F.col(part) for part in BALANCE_PARTS), F.lit(0.0))
     ok = F.abs(F.col("raw") - found) <= F.abs(F.col("raw")) * F.lit(tol_pct / 100.0)
     return g.withColumn("status", F.when(ok, "ok").otherwise("fail"))

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marinecarbon.functions.exprs import per_pollutant, ratio
+from marinecarbon.functions.joins import join_on
 from marinecarbon.schema import (
     DARK_FLAG, DARK_SOURCE_COLS, EMISSION_COLS, FISHING_CLASSES, MIN_YEAR_EXCLUSIVE, POLLUTANTS, UNKNOWN_FLAG,
 )
@@ -65,6 +66,12 @@ def attributed_months(source: DataFrame, min_year: int = MIN_YEAR_EXCLUSIVE) ->
     return source.filter(F.col("month") >= str(min_year + 1))
 
 
+def kept_rows(source: DataFrame, min_year: int | None = None, classes: Sequence[str] = FISHING_CLASSES) -> DataFrame:
+    """Rows of an emission source that belong in the union, or with ``min_year`` in the rollup of later years."""
+    kept = source.filter(F.col("vessel_class").isin(*classes)) if "vessel_class" in source.columns else source
+    return kept if min_year is None else attributed_months(kept, min_year).filter(F.year(month_date()) > min_year)
+
+
 def pixel_year_flag(union: DataFrame, min_year: int = MIN_YEAR_EXCLUSIVE, with_rows: bool = False) -> DataFrame:
     """Nine pollutant sums per (lon_bin, lat_bin, year, flag) for years after ``min_year``.
 
@@ -133,32 +140,19 @@ def prorate_by_ratio(ais: DataFrame, dark: DataFrame, classes: Sequence[str] = F
 
     factor = group's broadcast sum / cell's broadcast sum, per pollutant; the
     group's result is its own sum plus factor x the cell's satellite-only sum.
-    Cells with satellite-only rows but no broadcast rows are dropped. Every
-    step is an aggregate or an equi join on the cell key (no window holds a
-    whole cell in memory), and the large group table meets the cell totals of
-    both sources in a single join.
+    Cells with satellite-only rows but no broadcast rows are dropped. The
+    broadcast rows are read and partitioned by cell once; the sums per group,
+    the sums per cell and the join with the other source all use that
+    partitioning. A cell is a pixel, month and length class, so none is large.
     """
-    a = ais.filter(F.col("vessel_class").isin(*classes))
-    g = a.groupBy(*PRORATE_GROUP).agg(*[F.sum(c).alias(c) for c in EMISSION_COLS])
-    c_ais = g.groupBy(*PRORATE_CELL).agg(*[F.sum(c).alias(f"_cell_{p}") for c, p in zip(EMISSION_COLS, POLLUTANTS)])
+    cell = Window.partitionBy(*PRORATE_CELL)
+    a = ais.filter(F.col("vessel_class").isin(*classes)).repartition(*PRORATE_CELL)
+    g = a.groupBy(*PRORATE_GROUP).agg(*[F.sum(c).alias(c) for c in EMISSION_COLS]).select(
+        "*", *[F.sum(c).over(cell).alias(f"_cell_{p}") for c, p in zip(EMISSION_COLS, POLLUTANTS)])
     c_dark = dark.groupBy(*PRORATE_CELL).agg(
         *[F.sum(s).alias(f"_dark_{p}") for s, p in zip(DARK_SOURCE_COLS, POLLUTANTS)])
-    # The two cell tables are joined first (both are cell aggregates); a NULL
-    # length class meets no satellite-only cell, as equality never matches NULL.
-    cd = c_dark.select(*[F.col(k).alias(f"_d_{k}") for k in PRORATE_CELL], *[f"_dark_{p}" for p in POLLUTANTS])
-    on_dark = None
-    for k in PRORATE_CELL:
-        c = c_ais[k] == cd[f"_d_{k}"]
-        on_dark = c if on_dark is None else on_dark & c
-    cells = c_ais.join(cd, on_dark, "left").select(
-        *[F.col(k).alias(f"_k_{k}") for k in PRORATE_CELL], *[f"_cell_{p}" for p in POLLUTANTS],
-        *[f"_dark_{p}" for p in POLLUTANTS])
-    # One join of the group table with the cells; the length class (a group key) matches NULL to NULL.
-    on_cell = None
-    for k in PRORATE_CELL:
-        c = g[k].eqNullSafe(cells[f"_k_{k}"]) if k == "length_size_class_percentile" else g[k] == cells[f"_k_{k}"]
-        on_cell = c if on_cell is None else on_cell & c
-    j = g.join(cells, on_cell, "left").drop(*[f"_k_{k}" for k in PRORATE_CELL])
+    # A NULL length class meets no satellite-only cell, as equality never matches NULL.
+    j = join_on(g, c_dark, PRORATE_CELL, "left")
     out = []
     for c, p in zip(EMISSION_COLS, POLLUTANTS):
         factor = ratio(F.col(c), F.col(f"_cell_{p}"))

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marinecarbon.functions.exprs import ratio, sum0
-from marinecarbon.functions.joins import join_on
-from marinecarbon.functions.ranking import sorted_positions
+from marinecarbon.functions.joins import bounded_broadcast, join_on
 from marinecarbon.schema import DARK_FLAG, EMISSION_COLS, POLLUTANTS
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -84,34 +83,44 @@ def class_count_share(union: DataFrame) -> DataFrame:
                     (F.col("rows") / F.col("_class_rows")).alias("share"))
 
 
-def exact_quartiles(df: DataFrame, key: str, value: str, probs: tuple[float, ...] = QUARTILES) -> DataFrame:
-    """Exact quantiles per ``key`` by linear interpolation at rank (n - 1) p, without holding a group in one task.
+def exact_quartiles(df: DataFrame, key: str, value: str, probs: tuple[float, ...] = QUARTILES,
+                    accuracy: int = 10000) -> DataFrame:
+    """Exact quantiles per ``key`` by linear interpolation at rank (n - 1) p, in two passes without a sort.
 
-    The rows are range-partitioned and sorted by (key, value), so a key holding
-    most of the rows is spread over many tasks (:func:`sorted_positions`). Only
-    rows at the wanted ranks are kept and interpolated. Output: key, min,
-    _q0, _q1, ... (one per probability), max.
+    The first pass brackets every wanted rank by a sketch. The second counts the rows of each key below a bracket
+    exactly, and the rows inside it by value, so a value that fills half a key is one row of the count. Ranks are then
+    found among the few values of a bracket. A rank just outside is the greatest value below or the least above, as
+    the sketch is off by one at most where it is exact. Output: key, min, _q0, _q1, ... (one per probability), max.
     """
     rows = df.filter(F.col(value).isNotNull()).select(key, value)
-    ranked = sorted_positions(rows, [key, value], [key]).select(
-        key, value, F.col("_n").alias("_total"), F.col("_pos").alias("_rank"))
-    targets = []
-    for p in probs:
-        pos = (F.col("_total") - 1) * F.lit(p)
-        targets.append((p, F.floor(pos).cast("bigint"), pos - F.floor(pos)))
-    keep = None
-    for _, lo, _f in targets:
-        c = (F.col("_rank") == lo) | (F.col("_rank") == lo + 1)
-        keep = c if keep is None else keep | c
-    keep = keep | (F.col("_rank") == 0) | (F.col("_rank") == F.col("_total") - 1)
-    picked = ranked.filter(keep)
-    aggs = [F.min(value).alias("min"), F.max(value).alias("max")]
-    for i, (p, lo, frac) in enumerate(targets):
-        v_lo = F.max(F.when(F.col("_rank") == lo, F.col(value)))
-        v_hi = F.max(F.when(F.col("_rank") == lo + 1, F.col(value)))
-        f = F.max(F.when(F.col("_rank") == lo, frac))
-        aggs.append(F.coalesce(v_lo + (v_hi - v_lo) * f, v_lo).alias(f"_q{i}"))
-    return picked.groupBy(key).agg(*aggs)
+    margin = 4.0 / accuracy
+    edges = [edge for p in probs for edge in (max(0.0, p - margin), min(1.0, p + margin))]
+    keys = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias("min"), F.max(value).alias("max"),
+                                 F.percentile_approx(value, edges, accuracy).alias("_edges")).checkpoint()
+    brackets = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col("_edges")[2 * i].alias("low"), F.col("_edges")[2 * i + 1].alias("high"))
+        for i in range(len(probs))])).alias("_b")
+    near = keys.select(key, "_edges")
+    met = join_on(rows, bounded_broadcast(near, known_bound=keys.count()), [key], null_safe=[key]).select(key, value, brackets)
+    side = F.when(F.col(value) < F.col("_b.low"), -1).when(F.col(value) > F.col("_b.high"), 1).otherwise(0)
+    counts = met.select(key, F.col("_b.i").alias("_i"), side.alias("_side"), value).groupBy(
+        key, "_i", "_side", F.when(F.col("_side") == 0, F.col(value)).alias("_value")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(value).alias("_least"), F.max(value).alias("_most"))
+    upward = Window.partitionBy(key, "_i").orderBy("_side", "_value")
+    placed = join_on(counts.withColumn("_end", F.sum("_rows").over(upward)), keys.select(key, "_n"), [key], null_safe=[key])
+    at = (F.col("_n") - 1) * F.element_at(F.array(*map(F.lit, probs)), F.col("_i") + 1)
+    placed = placed.withColumn("_low", F.floor(at)).withColumn("_part", at - F.floor(at))
+
+    def value_at(rank):
+        here = (rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_rows"))
+        return F.max(F.when(here, F.when(F.col("_side") < 0, F.col("_most")).otherwise(F.col("_least"))))
+
+    found = placed.groupBy(key, "_i").agg(value_at(F.col("_low")).alias("_a"), value_at(F.col("_low") + 1).alias("_b"),
+                                          F.first("_part").alias("_part"))
+    quantile = F.coalesce(F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_part"), F.col("_a"))
+    wide = found.groupBy(key).agg(*[F.max(F.when(F.col("_i") == i, quantile)).alias(f"_q{i}") for i in range(len(probs))])
+    return join_on(keys.select(key, "min", "max"), wide, [key], null_safe=[key]).select(
+        key, "min", *[f"_q{i}" for i in range(len(probs))], "max")
 
 
 def boxplot_by_class(union: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ import os
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marinecarbon.operators import allocate as A
@@ -33,12 +33,12 @@ from marinecarbon.operators import emissions as E
 from marinecarbon.operators import prorate as P
 from marinecarbon.operators import zones as Z
 from marinecarbon.schema import DARK_FLAG, FISHING_CLASSES, FISHING_ZONES, MIN_YEAR_EXCLUSIVE, TOTAL_COLS
-from marinecarbon.sources.tables import check_pollutant_columns, read_source, table_path
+from marinecarbon.sources.tables import check_pollutant_columns, file_columns, read_source, table_path
 
 log = logging.getLogger(__name__)
 
 # Bumped whenever a stage's logic changes, so old stage outputs are not reused.
-STAGE_VERSION = "2"
+STAGE_VERSION = "3"
 
 RAW_SOURCES = ("ais_emissions", "dark_emissions", "zone_vertices", "capture_quantity", "country_groups",
                "species_groups", "species_key", "region_catch", "flag_key")
@@ -61,6 +61,31 @@ def files_fingerprint(spark: SparkSession, path: str) -> str:
     return f"{row['n']}:{row['s']}:{row['x']}"
 
 
+class RowGuard:
+    """Compares the rows that enter a job with those that its result holds, counted while the job runs.
+
+    No input is read again for it. A task that runs once more after a lost executor may be counted twice, so a
+    difference is confirmed by a plain count before it stops the job.
+    """
+
+    def __init__(self) -> None:
+        self._entered: list[Observation] = []
+        self._held = Observation()
+
+    def entering(self, source: DataFrame) -> DataFrame:
+        self._entered.append(Observation())
+        return source.observe(self._entered[-1], F.count(F.lit(1)).alias("rows"))
+
+    def result(self, df: DataFrame, rows: Column | None = None) -> DataFrame:
+        """``df``, whose rows stand for ``rows`` entered ones (by default one each)."""
+        return df.observe(self._held, F.coalesce(F.count(F.lit(1)) if rows is None else rows, F.lit(0)).alias("rows"))
+
+    def enforce(self, confirm: Callable[[], None]) -> None:
+        """Call ``confirm``, which counts and raises, when the counts differ. The job must have run."""
+        if sum(o.get["rows"] for o in self._entered) != self._held.get["rows"]:
+            confirm()
+
+
 @dataclass
 class StageRunner:
     """Runs named stages into ``root``, reusing outputs whose fingerprint is unchanged."""
@@ -85,8 +110,12 @@ class StageRunner:
             .coalesce(1).write.mode("overwrite").json(marker)
 
     def stage(self, name: str, inputs: Sequence[str], build: Callable[[], DataFrame],
-              partition_by: Sequence[str] = (), params: Mapping[str, object] | None = None) -> DataFrame:
-        """Return stage ``name``, computing and writing it only when its fingerprint changed."""
+              partition_by: Sequence[str] = (), params: Mapping[str, object] | None = None,
+              check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Return stage ``name``, computing and writing it only when its fingerprint changed.
+
+        ``check`` gets the written table; the stage only counts as finished if it does not raise.
+        """
         payload = json.dumps({"stage": name, "version": STAGE_VERSION, "params": params or {},
                               "inputs": [self.fingerprints[i] for i in inputs]}, sort_keys=True, default=str)
         fp = hashlib.sha256(payload.encode()).hexdigest()
@@ -99,6 +128,8 @@ class StageRunner:
             if partition_by:
                 w = w.partitionBy(*partition_by)
             w.parquet(out)
+            if check is not None:
+                check(self.spark.read.parquet(out))
             self._mark(marker, name, fp)
             self.recomputed.append(name)
         self.fingerprints[name] = fp
@@ -123,13 +154,11 @@ def run_attribution(spark: SparkSession, sources: Mapping[str, str], root: str,
         runner.fingerprints[name] = files_fingerprint(spark, sources[name])
     src = {n: (lambda n=n: read_source(spark, sources[n], n)) for n in RAW_SOURCES}
 
-    def union() -> DataFrame:
-        ais, dark = src["ais_emissions"](), src["dark_emissions"]()
-        check_pollutant_columns(ais.columns, dark.columns)
-        return E.union_emissions(ais, dark).select(*E.UNION_COLS)
-
-    u = runner.stage("emissions_union", ["ais_emissions", "dark_emissions"], union)
-    check_union_rows(src["ais_emissions"](), src["dark_emissions"](), u)
+    # The sources as read are cut to their declared columns, so the files' own columns are compared.
+    check_pollutant_columns(*[file_columns(spark, sources[name]) for name in ("ais_emissions", "dark_emissions")])
+    ais, dark, guard = src["ais_emissions"](), src["dark_emissions"](), RowGuard()
+    u = runner.stage("emissions_union", ["ais_emissions", "dark_emissions"], lambda: guarded_union(ais, dark, guard),
+                     check=lambda written: guard.enforce(lambda: check_union_rows(ais, dark, written)))
     px = runner.stage("pixel_year_flag", ["emissions_union"], lambda: E.pixel_year_flag(u), ["year"])
     cov = runner.stage("coverage", ["zone_vertices"],
                        lambda: P.area_shares(Z.cell_zone_coverage(src["zone_vertices"](), zones)),
@@ -171,6 +200,12 @@ def run_attribution(spark: SparkSession, sources: Mapping[str, str], root: str,
     return runner
 
 
+def guarded_union(ais: DataFrame, dark: DataFrame, guard: RowGuard) -> DataFrame:
+    """The emission union, with its rows counted on the way in and out."""
+    kept = [guard.entering(E.kept_rows(source)) for source in (ais, dark)]
+    return guard.result(E.union_emissions(*kept).select(*E.UNION_COLS))
+
+
 def check_union_rows(ais: DataFrame, dark: DataFrame, union: DataFrame) -> None:
     """Fail when the union does not hold exactly the kept rows of both sources.
 

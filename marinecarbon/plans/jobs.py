@@ -34,8 +34,8 @@ from marinecarbon.operators import prorate as P
 from marinecarbon.operators import reports as R
 from marinecarbon.operators import vessels as V
 from marinecarbon.operators import zones as Z
-from marinecarbon.plans.attribution import check_rollup_rows, check_union_rows, shared_folder
-from marinecarbon.schema import DARK_FLAG, EMISSION_COLS, FISHING_ZONES
+from marinecarbon.plans.attribution import RowGuard, check_rollup_rows, check_union_rows, guarded_union, shared_folder
+from marinecarbon.schema import DARK_FLAG, EMISSION_COLS, FISHING_ZONES, MIN_YEAR_EXCLUSIVE
 from marinecarbon.sources.sinks import write_table
 from marinecarbon.sources.tables import emission_paths, read_emission_sources, read_table, table_path
 
@@ -91,6 +91,11 @@ def pixel_year_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.pixel_year_flag(E.union_emissions(*map(E.attributed_months, emissions_sources(spark, data_dir))))
 
 
+def stored_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`pixel_year_flag`, stored, for plans that need the pixels twice (their extent, then every row)."""
+    return staged(pixel_year_flag(spark, data_dir))
+
+
 _overlay_cache: dict[tuple[str, str, str, str], DataFrame] = {}
 
 
@@ -276,9 +281,9 @@ def emissions_union(spark: SparkSession, data_dir: str, out_dir: str | None = No
     sources); the written union must hold exactly the kept input rows.
     """
     ais, dark = emissions_sources(spark, data_dir)
-    union = publish(spark, E.union_emissions(ais, dark).select(*E.UNION_COLS), run_folder(spark, out_dir),
-                     "emissions_union")
-    check_union_rows(ais, dark, union)
+    guard = RowGuard()
+    union = publish(spark, guarded_union(ais, dark, guard), run_folder(spark, out_dir), "emissions_union")
+    guard.enforce(lambda: check_union_rows(ais, dark, union))
     return union
 
 
@@ -342,9 +347,10 @@ def attribution_primary(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     folder = run_folder(spark, out_dir)
     ais, dark = emissions_sources(spark, data_dir)
-    ais, dark = E.attributed_months(ais), E.attributed_months(dark)
-    counted = staged(E.pixel_year_flag(E.union_emissions(ais, dark), with_rows=True))
-    check_rollup_rows(ais, dark, counted)
+    guard = RowGuard()
+    kept = [guard.entering(E.kept_rows(source, MIN_YEAR_EXCLUSIVE)) for source in (ais, dark)]
+    counted = staged(guard.result(E.pixel_year_flag(E.union_emissions(*kept), with_rows=True), F.sum("rows")))
+    guard.enforce(lambda: check_rollup_rows(ais, dark, counted))
     pixels = counted.drop("rows")
     shares = coverage(spark, data_dir)
     publish(spark, P.dashboard_cells(pixels, shares, COVERAGE_BOUND), folder, "dashboard_cells", ["year"])
@@ -452,23 +458,23 @@ def grid_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the 1-degree grid over the emission extent."""
-    return G.grid_cells(pixel_year_flag(spark, data_dir))
+    return G.grid_cells(stored_pixels(spark, data_dir))
 
 
 def grid_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pixel-year-flag rows with the id of their (half-open) grid cell."""
-    return G.grid_assign(pixel_year_flag(spark, data_dir))
+    return G.grid_assign(stored_pixels(spark, data_dir))
 
 
 def grid_assign_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pixel-year-flag rows repeated for every closed grid cell containing their point."""
-    g = G.grid_assign_closed(pixel_year_flag(spark, data_dir))
+    g = G.grid_assign_closed(stored_pixels(spark, data_dir))
     return g.select("grid_id", "lon_bin", "lat_bin", "year", "flag", *EMISSION_COLS)
 
 
 def zone_flag_year_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone-flag-year totals with the closed-cell fan-out of pixels on cell corners."""
-    return P.zone_flag_year_closed(pixel_year_flag(spark, data_dir), coverage(spark, data_dir), COVERAGE_BOUND)
+    return P.zone_flag_year_closed(stored_pixels(spark, data_dir), coverage(spark, data_dir), COVERAGE_BOUND)
 
 
 def cell_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,7 +505,7 @@ def zone_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone containing each emitting pixel's centre point."""
-    return Z.point_zones(G.emitting_cells(pixel_year_flag(spark, data_dir)), raw(spark, data_dir, "zone_vertices"))
+    return Z.point_zones(G.emitting_cells(stored_pixels(spark, data_dir)), raw(spark, data_dir, "zone_vertices"))
 
 
 def dashboard_cells_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,7 +128,8 @@ def route_emission_files(files: Iterable[str]) -> dict[str, str]:
     return roles
 
 
-def _file_columns(spark: SparkSession, path: str) -> list[str]:
+def file_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that a source's files have themselves, declared or not."""
     if _format_of(path) == "parquet":
         return spark.read.parquet(path).columns
     return snake_columns(spark.read.option("header", True).csv(path)).columns
@@ -150,7 +151,7 @@ def read_emission_sources(spark: SparkSession, paths: Mapping[str, str]) -> dict
     ais = read_source(spark, paths["ais"], "ais_emissions")
     dark = read_source(spark, paths["dark"], "dark_emissions")
     # The sources as read are cut to their declared columns, so the files' own columns are compared.
-    check_pollutant_columns(_file_columns(spark, paths["ais"]), _file_columns(spark, paths["dark"]))
+    check_pollutant_columns(file_columns(spark, paths["ais"]), file_columns(spark, paths["dark"]))
     return {"ais": ais, "dark": dark}
 
 

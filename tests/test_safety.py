@@ -7,7 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marinecarbon.operators import allocate
+from marinecarbon.operators import allocate, emissions
+from marinecarbon.operators.audit import ConservationError
+from marinecarbon.plans import attribution, jobs
 from marinecarbon.plans.attribution import StageRunner
 from marinecarbon.schema import EMISSION_COLS
 from marinecarbon.sources.tables import SourceError, read_emission_sources
@@ -45,3 +47,49 @@ def test_a_pollutant_of_one_source_alone_is_an_error(spark, sf0001, tmp_path):
     read_emission_sources(spark, {"ais": ais, "dark": dark})
     with pytest.raises(SourceError):
         read_emission_sources(spark, {"ais": more, "dark": dark})
+
+
+def _folder(sample: str, tmp_path, **changed) -> str:
+    """A data folder with the sample's tables, some of them replaced."""
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in os.listdir(sample):
+        if name[:-8] not in changed:
+            os.symlink(os.path.join(sample, name), folder / name)
+    for name, df in changed.items():
+        df.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", ["emissions_union", "attribution_primary", "attribution_full_run"])
+def test_a_lost_row_stops_the_job(spark, sf0001, tmp_path, monkeypatch, job):
+    whole = emissions.union_emissions
+    lost = F.monotonically_increasing_id() != 0
+    monkeypatch.setattr(emissions, "union_emissions", lambda ais, dark, *a, **k: whole(ais.filter(lost), dark, *a, **k))
+    args = {"root": str(tmp_path / "run")} if job == "attribution_full_run" else {}
+    with pytest.raises(ConservationError, match="inputs kept"):
+        getattr(attribution if args else jobs, job)(spark, sf0001, **args)
+
+
+def test_whole_jobs_count_rows_without_another_scan(spark, sf0001, monkeypatch):
+    def fail(*_):
+        raise AssertionError("the sources were counted again")
+
+    monkeypatch.setattr(jobs, "check_union_rows", fail)
+    monkeypatch.setattr(jobs, "check_rollup_rows", fail)
+    assert jobs.emissions_union(spark, sf0001).count() > 0
+    assert jobs.attribution_primary(spark, sf0001).count() > 0
+
+
+def test_the_staged_run_compares_the_files_own_pollutants(spark, sf0001, tmp_path):
+    more = spark.read.parquet(os.path.join(sf0001, "ais_emissions.parquet")).withColumn("emissions_soot_mt", F.lit(1.0))
+    with pytest.raises(SourceError):
+        attribution.attribution_full_run(spark, _folder(sf0001, tmp_path, ais_emissions=more), str(tmp_path / "run"))
+
+
+def test_the_balance_has_no_row_for_a_year_of_catch_alone(spark, sf0001, tmp_path):
+    catch = spark.read.parquet(os.path.join(sf0001, "capture_quantity.parquet"))
+    later = catch.unionByName(catch.filter("period = 2020").withColumn("period", F.lit(2031)))
+    balance = jobs.emissions_balance(spark, _folder(sf0001, tmp_path, capture_quantity=later))
+    assert {r.year for r in balance.select("year").distinct().collect()} == set(range(2015, 2025))
+    assert balance.filter("status <> 'ok'").count() == 0
