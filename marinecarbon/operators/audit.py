@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marinecarbon.functions.exprs import pct_diff, per_pollutant, ratio, sum0
@@ -197,3 +197,20 @@ def emissions_balance(ais: DataFrame, dark: DataFrame, pixels: DataFrame, covera
     found = sum((F.col(part) for part in BALANCE_PARTS), F.lit(0.0))
     ok = F.abs(F.col("raw") - found) <= F.abs(F.col("raw")) * F.lit(tol_pct / 100.0)
     return g.withColumn("status", F.when(ok, "ok").otherwise("fail"))
+
+
+def repeated_rows(rows: DataFrame, source: str, year: Column, amount: str) -> DataFrame:
+    """Per year, the rows of a source, its extra copies, and what they add to ``amount``.
+
+    Rows are copies when all their columns are equal, NULL to NULL. Only a 128-bit hash of each row travels, after
+    copies in the same task have been counted together.
+    """
+    # Hashing skips NULLs, so where they stand is hashed as well.
+    content = [*map(F.col, rows.columns), *[F.col(c).isNull() for c in rows.columns]]
+    kinds = rows.select(year.alias("year"), F.xxhash64(*content).alias("_a"), F.xxhash64(F.lit(1), *content).alias("_b"),
+                        F.col(amount).alias("_amount"))
+    g = kinds.groupBy("year", "_a", "_b").agg(F.count(F.lit(1)).alias("_n"), F.first("_amount").alias("_amount"))
+    out = g.groupBy("year").agg(F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("extra_rows"),
+                                sum0(F.col("_amount") * F.col("_n")).alias("amount"),
+                                sum0(F.col("_amount") * (F.col("_n") - 1)).alias("extra_amount"))
+    return out.select(F.lit(source).alias("source"), "*", (ratio("extra_amount", "amount") * 100.0).alias("pct_extra"))

@@ -8,11 +8,14 @@ one row by construction).
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marinecarbon.functions.exprs import sum0
 from marinecarbon.functions.projection import cell_area_m2
-from marinecarbon.schema import EMISSION_COLS
+from marinecarbon.schema import DARK_FLAG, EMISSION_COLS
 
 
 def grid_extent(pixels: DataFrame) -> DataFrame:
@@ -90,5 +93,41 @@ def cells_in_box(pixels: DataFrame, lat_min: int, lat_max: int, lon_min: int, lo
     return pixels.filter(F.col("lat_bin").between(lat_min, lat_max) & F.col("lon_bin").between(lon_min, lon_max))
 
 
-__all__ = ["EMISSION_COLS", "cell_areas", "cells_in_box", "emitting_cells", "grid_assign",
+def _grounds(year: pd.DataFrame) -> pd.DataFrame:
+    """One row per group of touching cells of a year's ``year`` (lon_bin, lat_bin, amounts)."""
+    amounts = year.columns[3:]
+    cells = year.sort_values(["lat_bin", "lon_bin"], ignore_index=True)
+    at = {cell: i for i, cell in enumerate(zip(cells["lon_bin"], cells["lat_bin"]))}
+    first = np.full(len(cells), -1)
+    for i in range(len(cells)):  # in order, so a ground is named after its first cell
+        if first[i] >= 0:
+            continue
+        first[i], open_ = i, [i]
+        while open_:
+            lon, lat = cells.at[open_[-1], "lon_bin"], cells.at[open_.pop(), "lat_bin"]
+            for dx in (-1, 0, 1):
+                for dy in (-1, 0, 1):
+                    near = at.get(((lon + dx + 180) % 360 - 180, lat + dy))
+                    if near is not None and first[near] < 0:
+                        first[near] = i
+                        open_.append(near)
+    g = cells.groupby(first)
+    return g[["year", "lon_bin", "lat_bin"]].first().assign(n_cells=g.size(), **{c: g[c].sum() for c in amounts})
+
+
+def dark_grounds(pixels: DataFrame) -> DataFrame:
+    """Connected sea areas where satellite-only vessels emit more CO2 than broadcasting ones, per year.
+
+    Cells that share an edge or a corner belong together, across the antimeridian too. A year's cells are at most
+    those of the globe (64,800), so a task joins the cells of a year.
+    """
+    dark = F.col("flag") == DARK_FLAG
+    cells = pixels.groupBy("year", "lon_bin", "lat_bin").agg(
+        sum0(F.when(dark, F.col("emissions_co2_mt"))).alias("dark_co2"),
+        sum0(F.when(~dark, F.col("emissions_co2_mt"))).alias("broadcast_co2"))
+    return cells.filter("dark_co2 > broadcast_co2").groupBy("year").applyInPandas(
+        _grounds, "year int, lon_bin int, lat_bin int, n_cells bigint, dark_co2 double, broadcast_co2 double")
+
+
+__all__ = ["EMISSION_COLS", "cell_areas", "cells_in_box", "dark_grounds", "emitting_cells", "grid_assign",
            "grid_assign_closed", "grid_cells", "grid_extent"]

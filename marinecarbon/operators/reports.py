@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marinecarbon.functions.exprs import add0, ratio, round_half_even, sum0
 from marinecarbon.functions.joins import join_on
-from marinecarbon.schema import LAST_CATCH_YEAR, NO_CATCH_SPECIES_ID
+from marinecarbon.schema import LAST_CATCH_YEAR, NO_CATCH_SPECIES_ID, UNKNOWN_FLAG
 
 
 def epuc_by(attribution: DataFrame, keys: Sequence[str], last_year: int | None = LAST_CATCH_YEAR) -> DataFrame:
@@ -215,3 +215,50 @@ def unmatched_emissions_by_year(combined: DataFrame, no_catch_species: int = NO_
                                      sum0(F.when(unmatched, F.col("total_co2_mt"))).alias("unmatched_co2_mt"),
                                      F.count(F.when(unmatched, F.lit(1))).alias("unmatched_rows"))
     return g.withColumn("unmatched_share", ratio("unmatched_co2_mt", "co2_mt"))
+
+
+def epuc_change_drivers(by_group: DataFrame) -> DataFrame:
+    """What moved each year's CO2 per tonne of catch: the mix of species groups, or the CO2 per tonne within them.
+
+    ``by_group`` is a result of :func:`epuc_group_year`. A year is compared with the one before where both have catch.
+    A group's cost is its CO2 per tonne of all catch; its change is the change of its share of catch at its mean rate,
+    plus the change of its rate at its mean share. Without catch in one of the years there is no rate to compare, and
+    both effects are NULL.
+    """
+    group = ["isscaap_group", "isscaap"]
+    catch = by_group.groupBy("year").agg(F.sum("total_catch").alias("_all")).filter("_all > 0")
+    now = by_group.join(catch, "year").select(
+        *group, "year", (F.col("total_catch") / F.col("_all")).alias("share"),
+        F.col("emissions_unit_catch").alias("rate"), (F.col("total_emissions_co2") / F.col("_all")).alias("cost"))
+    both = catch.select("year").join(catch.select((F.col("year") + 1).alias("year")), "year")
+    sides = (now.withColumn("_after", F.lit(True))
+             .unionByName(now.withColumn("year", F.col("year") + 1).withColumn("_after", F.lit(False))).join(both, "year"))
+
+    def side(col: str, after: bool):
+        return F.max(F.when(F.col("_after") == after, F.col(col))).alias(f"{col}{int(after)}")
+
+    g = sides.groupBy(*group, "year").agg(*[side(c, after) for c in ("share", "rate", "cost") for after in (False, True)])
+    return g.select(
+        *group, "year", (F.coalesce("cost1", F.lit(0.0)) - F.coalesce("cost0", F.lit(0.0))).alias("change"),
+        ((F.col("share1") - F.col("share0")) * (F.col("rate0") + F.col("rate1")) / 2).alias("mix_effect"),
+        ((F.col("rate1") - F.col("rate0")) * (F.col("share0") + F.col("share1")) / 2).alias("rate_effect"))
+
+
+def assumption_range(own: DataFrame, results: dict[str, DataFrame]) -> DataFrame:
+    """Per year and flag, its CO2 under each of ``results`` (name -> year, flag, co2), their range and the flag's ranks.
+
+    ``own`` (year, flag, co2) is what the flag emits itself. A missing row counts as 0. Flags are ranked from the most
+    CO2 within each result and year; unknown ones are not.
+    """
+    named = [own.withColumn("_of", F.lit("own"))] + [df.withColumn("_of", F.lit(name)) for name, df in results.items()]
+    rows = named[0]
+    for df in named[1:]:
+        rows = rows.unionByName(df)
+    wide = rows.groupBy("year", "flag").agg(*[
+        sum0(F.when(F.col("_of") == name, F.col("co2"))).alias(f"{name}_co2") for name in ("own", *results)])
+    known = F.coalesce(F.col("flag") != UNKNOWN_FLAG, F.lit(False))
+    # A year has at most one row per flag.
+    ranks = [F.when(known, F.rank().over(Window.partitionBy("year", known).orderBy(F.desc(f"{name}_co2")))) for name in results]
+    amounts = [F.col(f"{name}_co2") for name in results]
+    return wide.select("*", F.least(*amounts).alias("lowest_co2"), F.greatest(*amounts).alias("highest_co2"),
+                       F.least(*ranks).cast("bigint").alias("best_rank"), F.greatest(*ranks).cast("bigint").alias("worst_rank"))

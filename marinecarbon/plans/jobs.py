@@ -19,6 +19,7 @@ import logging
 import os
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ from marinecarbon.operators import reports as R
 from marinecarbon.operators import vessels as V
 from marinecarbon.operators import zones as Z
 from marinecarbon.plans.attribution import RowGuard, check_rollup_rows, check_union_rows, guarded_union, shared_folder
-from marinecarbon.schema import DARK_FLAG, EMISSION_COLS, FISHING_ZONES, MIN_YEAR_EXCLUSIVE
+from marinecarbon.schema import DARK_FLAG, DARK_SOURCE_COLS, EMISSION_COLS, FISHING_ZONES, MIN_YEAR_EXCLUSIVE
 from marinecarbon.sources.sinks import write_table
 from marinecarbon.sources.tables import emission_paths, read_emission_sources, read_table, table_path
 
@@ -477,6 +478,11 @@ def zone_flag_year_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.zone_flag_year_closed(stored_pixels(spark, data_dir), coverage(spark, data_dir), COVERAGE_BOUND)
 
 
+def dark_fishing_grounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected sea areas where satellite-only vessels emit more CO2 than broadcasting ones, per year."""
+    return G.dark_grounds(pixel_year_flag(spark, data_dir))
+
+
 def cell_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-area size of each emitting cell."""
     return G.cell_areas(pixel_year_flag(spark, data_dir))
@@ -739,6 +745,11 @@ def epuc_same_window(spark: SparkSession, data_dir: str, first_year: int = 2016,
                               attribution_alt_frame(spark, data_dir, zfy), first_year, last_year)
 
 
+def epuc_change_drivers(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+    """Each year's change in CO2 per tonne of catch, by the mix of species groups and the rates within them."""
+    return R.epuc_change_drivers(staged(epuc_group_year(spark, data_dir, published)))
+
+
 # ---------------------------------------------------------------- vessel flags
 
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -787,3 +798,18 @@ def vessels_per_flag_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.vessels_per_flag_approx(raw(spark, data_dir, "vessel_flags"))
 
 
+def major_emitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few vessels make half of each flag's yearly CO2."""
+    return V.major_emitters(staged(V.vessel_totals(raw(spark, data_dir, "vessel_flags"))))
+
+
+# ---------------------------------------------------------------- deliveries
+
+def repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw rows came more than once, and the CO2 or catch that their extra copies add, per source and year."""
+    month = F.year(E.month_date())
+    sources = (("ais_emissions", month, "emissions_co2_mt"), ("dark_emissions", month, DARK_SOURCE_COLS[0]),
+               ("capture_quantity", F.col("period"), "value"), ("region_catch", F.col("year"), "tonnes"),
+               ("vessel_flags", F.col("year"), "emissions_co2_mt"))
+    parts = [AU.repeated_rows(raw(spark, data_dir, name), name, year, amount) for name, year, amount in sources]
+    return reduce(DataFrame.unionByName, parts)

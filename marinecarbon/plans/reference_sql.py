@@ -784,3 +784,43 @@ FROM (SELECT CAST(left(month, 4) AS INTEGER) AS year,
              {_cols('total_{p}_mt')} FROM combined_allocation) u,
      LATERAL (SELECT unnest([{_cols("'{p}'")}]) AS pollutant, unnest([{_cols('{p}')}]) AS amount) p
 GROUP BY year, pollutant""")
+
+REPEATED_ROWS_SQL = """
+WITH copies AS (
+  SELECT 'ais_emissions' AS source, year(try_strptime(month, '%Y-%m-%d')) AS year, emissions_co2_mt AS amount, n
+  FROM (SELECT *, count(*) AS n FROM ais_emissions GROUP BY ALL)
+  UNION ALL SELECT 'dark_emissions', year(try_strptime(month, '%Y-%m-%d')), emissions_co2_non_broadcasting_mt, n
+  FROM (SELECT *, count(*) AS n FROM dark_emissions GROUP BY ALL)
+  UNION ALL SELECT 'capture_quantity', period, value, n FROM (SELECT *, count(*) AS n FROM capture_quantity GROUP BY ALL)
+  UNION ALL SELECT 'region_catch', year, tonnes, n FROM (SELECT *, count(*) AS n FROM region_catch GROUP BY ALL)
+  UNION ALL SELECT 'vessel_flags', year, emissions_co2_mt, n FROM (SELECT *, count(*) AS n FROM vessel_flags GROUP BY ALL))
+SELECT source, year::INT AS year, sum(n)::BIGINT AS rows, sum(n - 1)::BIGINT AS extra_rows,
+       coalesce(sum(amount * n), 0.0) AS amount, coalesce(sum(amount * (n - 1)), 0.0) AS extra_amount,
+       100.0 * coalesce(sum(amount * (n - 1)), 0.0) / nullif(coalesce(sum(amount * n), 0.0), 0) AS pct_extra
+FROM copies GROUP BY source, year"""
+
+MAJOR_EMITTERS_SQL = """
+WITH vessel AS (SELECT flag, year, ssvid, coalesce(sum(emissions_co2_mt), 0.0) AS co2 FROM vessel_flags GROUP BY ALL),
+ranked AS (SELECT *, sum(co2) OVER (PARTITION BY flag, year) AS total,
+                  sum(co2) OVER (PARTITION BY flag, year ORDER BY co2 DESC, ssvid ROWS UNBOUNDED PRECEDING) AS running
+           FROM vessel)
+SELECT flag, year, count(*) AS n_vessels, any_value(total) AS co2,
+       CASE WHEN any_value(total) > 0 THEN 1 + count(*) FILTER (running < total / 2 * (1 - 1e-9)) END AS n_half,
+       CASE WHEN any_value(total) > 0 THEN max(co2) / any_value(total) END AS largest_share
+FROM ranked GROUP BY flag, year"""
+
+EPUC_CHANGE_DRIVERS_SQL = _statement(("attribution_primary",), """
+SELECT isscaap_group, isscaap, year, coalesce(e1 / a1, 0) - coalesce(e0 / a0, 0) AS change,
+       CASE WHEN c0 > 0 AND c1 > 0 THEN (c1 / a1 - c0 / a0) * (e0 / c0 + e1 / c1) / 2 END AS mix_effect,
+       CASE WHEN c0 > 0 AND c1 > 0 THEN (e1 / c1 - e0 / c0) * (c0 / a0 + c1 / a1) / 2 END AS rate_effect
+FROM (SELECT k.isscaap_group, k.isscaap, k.year, sum(e) FILTER (g.year = k.year) AS e1, sum(c) FILTER (g.year = k.year) AS c1,
+             sum(e) FILTER (g.year < k.year) AS e0, sum(c) FILTER (g.year < k.year) AS c0,
+             any_value(n.a) AS a1, any_value(b.a) AS a0
+      FROM (SELECT DISTINCT isscaap_group, isscaap, unnest([year, year + 1]) AS year FROM attribution_primary WHERE year <= 2022) k
+      JOIN (SELECT isscaap_group, isscaap, year, sum(total_co2_mt) AS e, sum(total_tons_by_species) AS c
+            FROM attribution_primary WHERE year <= 2022 GROUP BY ALL) g
+        ON g.isscaap_group IS NOT DISTINCT FROM k.isscaap_group AND g.isscaap IS NOT DISTINCT FROM k.isscaap
+           AND g.year IN (k.year, k.year - 1)
+      JOIN (SELECT year, sum(total_tons_by_species) AS a FROM attribution_primary GROUP BY year) n ON n.year = k.year AND n.a > 0
+      JOIN (SELECT year, sum(total_tons_by_species) AS a FROM attribution_primary GROUP BY year) b ON b.year = k.year - 1 AND b.a > 0
+      WHERE k.year <= 2022 GROUP BY ALL)""")

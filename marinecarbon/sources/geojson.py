@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marinecarbon.operators.outlines import split_at_antimeridian
+
 _POLYGON = "array<array<array<double>>>"
 _MULTIPOLYGON = "array<array<array<array<double>>>>"
 
@@ -32,8 +34,11 @@ def _feature_schema(zone_property: str) -> T.StructType:
 
 
 def read_zone_geojson(spark: SparkSession, path: str, zone_property: str = "zone",
-                      newline_delimited: bool = False) -> DataFrame:
-    """Vertex table (zone, part_id, ring_id, seq, lon, lat) of the Polygon/MultiPolygon features at ``path``."""
+                      newline_delimited: bool = False, cut_at_antimeridian: bool = False) -> DataFrame:
+    """Vertex table (zone, part_id, ring_id, seq, lon, lat) of the Polygon/MultiPolygon features at ``path``.
+
+    With ``cut_at_antimeridian``, a part drawn across 180 degrees comes as valid parts on either side of it.
+    """
     feature = _feature_schema(zone_property)
     if newline_delimited:
         features = spark.read.schema(feature).json(path)
@@ -50,5 +55,6 @@ def read_zone_geojson(spark: SparkSession, path: str, zone_property: str = "zone
     p = g.select("zone", F.posexplode("_parts").alias("part_id", "_rings"))
     r = p.select("zone", "part_id", F.posexplode("_rings").alias("ring_id", "_points"))
     v = r.select("zone", "part_id", "ring_id", F.posexplode("_points").alias("seq", "_pt"))
-    return v.select(F.col("zone").cast("int"), F.col("part_id").cast("int"), F.col("ring_id").cast("int"),
-                    F.col("seq").cast("int"), F.col("_pt")[0].alias("lon"), F.col("_pt")[1].alias("lat"))
+    v = v.select(F.col("zone").cast("int"), F.col("part_id").cast("int"), F.col("ring_id").cast("int"),
+                 F.col("seq").cast("int"), F.col("_pt")[0].alias("lon"), F.col("_pt")[1].alias("lat"))
+    return split_at_antimeridian(v) if cut_at_antimeridian else v
