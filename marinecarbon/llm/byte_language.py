@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marinecarbon.llm.text_units import text_chunks
 
 UNKNOWN = "und"
+SCRAMBLED = "scrambled"  # texts whose characters stand in no language's order, if the network was taught them
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
@@ -137,10 +138,18 @@ def train(pieces: pd.DataFrame) -> Network:
     return Network(languages, dict(zip(WIDTHS, params, strict=False)), params[-2], params[-1])
 
 
-def fit(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
-        ) -> Network:
+def _shuffled(pieces: pd.DataFrame) -> pd.DataFrame:
+    """The pieces with their characters in random order, as examples of ``SCRAMBLED``."""
+    draw = np.random.default_rng(12)
+    return pd.DataFrame({"lang": SCRAMBLED, "piece": ["".join(draw.permutation(list(p))) for p in pieces["piece"]]})
+
+
+def fit(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+        scrambled: bool = False) -> Network:
     """Trains on texts of ``docs`` where ``learn`` holds and the language is given: for each language about
-    ``TEXTS_PER_LANGUAGE``, picked by a hash of the id, with ``PIECES_PER_TEXT`` pieces from all over each."""
+    ``TEXTS_PER_LANGUAGE``, picked by a hash of the id, with ``PIECES_PER_TEXT`` pieces from all over each.
+
+    With ``scrambled``, the network also learns to tell text in none of its languages, from shuffled pieces."""
     text = F.col(text_col)
     piece = lambda i: F.substring(text, (i * F.length(text) / PIECES_PER_TEXT).cast("int") + 1, F.lit(WINDOW))
     given = docs.where(learn & F.col(lang_col).isNotNull() & text.isNotNull())
@@ -151,7 +160,8 @@ def fit(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str =
               .where((draw.cast("double") * F.col("_n") < F.lit(float(TEXTS_PER_LANGUAGE << 40))) & text.rlike(r"\p{L}"))
               .select(F.col(lang_col).alias("lang"),
                       F.explode(F.transform(F.sequence(F.lit(0), F.lit(PIECES_PER_TEXT - 1)), piece)).alias("piece")))
-    return train(sample.toPandas().sort_values(["lang", "piece"], ignore_index=True))
+    pieces = sample.toPandas().sort_values(["lang", "piece"], ignore_index=True)
+    return train(pd.concat([pieces, _shuffled(pieces)], ignore_index=True) if scrambled and len(pieces) else pieces)
 
 
 def predict(docs: DataFrame, network: Network, keep: list[str], text_col: str = "text") -> DataFrame:
