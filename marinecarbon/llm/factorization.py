@@ -54,27 +54,14 @@ def _distinct_terms(words: Words, column: pa.Array, known: np.ndarray) -> Iterat
         yield chunk.first, len(chunk), pairs // max(1, len(known)), pairs % max(1, len(known))
 
 
-def train(texts: pa.Array, toxic: np.ndarray) -> Machine:
-    """Fits a machine to labelled texts by Adam on the log loss."""
-    words = Words(LETTERS, fold=True)
-    own = [np.unique(c.words[c.of_text[i]:c.of_text[i + 1]]) for c in words(texts) for i in range(len(c))]
+def train(known: np.ndarray, own: list[np.ndarray], toxic: np.ndarray) -> Machine:
+    """Fits a machine to labelled texts by Adam on the log loss; ``own`` holds the numbers in ``known`` of each text's terms."""
     rate = toxic.mean() if len(toxic) else 0.0
     bias = float(np.log(max(rate, 1e-3) / max(1 - rate, 1e-3)))
-    none = Machine(np.zeros(0, np.uint64), bias, np.zeros(0), np.zeros((0, FACTORS)))
-    if not own or rate in (0.0, 1.0):
-        return none
-    every = np.concatenate(own)
-    of = np.repeat(np.arange(len(own)), [len(x) for x in own])
-    terms, place, count = np.unique(every, return_inverse=True, return_counts=True)
-    hits = np.bincount(place, toxic[of])
-    # How far a term's toxic texts are from what its frequency alone would give, in standard errors.
-    apart = np.where(count >= LEAST_TEXTS, np.abs(hits - count * rate) / np.sqrt(count * rate * (1 - rate)), 0)
-    known = np.sort(terms[np.argsort(-apart, kind="stable")[:TERMS]][:int((apart > 0).sum())])
     if not len(known):
-        return none
-    at = np.minimum(np.searchsorted(known, every), len(known) - 1)
+        return Machine(np.zeros(0, np.uint64), bias, np.zeros(0), np.zeros((0, FACTORS)))
     x = np.zeros((len(own), len(known)), np.float32)
-    x[of[known[at] == every], at[known[at] == every]] = 1
+    x[np.repeat(np.arange(len(own)), [len(t) for t in own]), np.concatenate(own)] = 1
     draw = np.random.default_rng(5)
     params = [np.full(1, bias), np.zeros(len(known)), draw.normal(0, 0.01, (len(known), FACTORS))]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
@@ -95,16 +82,51 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Machine:
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "toxic") -> Machine:
+        label_col: str = "toxic", terms: int = TERMS) -> Machine:
     """Trains on at most ``LABELLED_TEXTS`` labelled texts where ``learn`` holds, picked by a hash of the id.
-    Rows without a label, and labels without a text, are left out."""
+
+    Terms are counted and picked in the tasks that read the texts; the driver gets the numbers of the picked terms of
+    each text alone. Rows without a label, and labels without a text, are left out."""
     marks = (labels.where(learn & F.col(label_col).isNotNull())
-             .groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).alias("_toxic"))
+             .groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("double").alias("_toxic"))
              .orderBy(F.xxhash64("_id"), "_id").limit(LABELLED_TEXTS))
-    sample = (F.broadcast(marks).join(docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text")),
-                                      F.col("_id") == F.col("_doc"))
-              .where("_text is not null").select("_id", "_text", "_toxic").toArrow().sort_by("_id"))
-    return train(sample["_text"].combine_chunks(), sample["_toxic"].to_numpy().astype(np.float64))
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text")).where("_text is not null")
+    given = F.broadcast(marks).join(texts, F.col("_id") == F.col("_doc")).select("_id", "_toxic", "_text")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Words(LETTERS, fold=True)
+        for batch in batches:
+            own = [np.unique(c.words[c.of_text[i]:c.of_text[i + 1]]).tobytes() for c in words(batch.column(2)) for i in range(len(c))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(own, pa.binary())], ["id", "toxic", "terms"])
+
+    kind = labels.schema[id_col].dataType.simpleString()
+    sample = given.mapInArrow(read, f"id {kind}, toxic double, terms binary").checkpoint()
+    n, rate = sample.agg(F.count(F.lit(1)), F.avg("toxic")).first()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.frombuffer(t.as_py(), np.int64) for t in batch.column(2)]
+            terms, place, seen = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+            hits = np.bincount(place, np.repeat(batch.column(1).to_numpy(), [len(t) for t in own]), len(terms))
+            yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(seen), pa.array(hits)], ["term", "n", "hits"])
+
+    if not n or rate in (0.0, 1.0):
+        return train(np.zeros(0, np.uint64), [], np.full(n, rate or 0.0))
+    # How far a term's toxic texts are from what its frequency alone would give, in standard errors.
+    apart = F.abs(F.col("hits") - F.col("n") * rate) / F.sqrt(F.col("n") * (rate * (1 - rate)))
+    picked = (sample.mapInArrow(count, "term bigint, n bigint, hits double").groupBy("term")
+              .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")).where(F.col("n") >= LEAST_TEXTS)
+              .select("term", apart.alias("apart")).where("apart > 0").orderBy(F.desc("apart"), "term").limit(terms))
+    known = np.sort(np.array([r.term for r in picked.collect()], np.int64).view(np.uint64))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.flatnonzero(np.isin(known, np.frombuffer(t.as_py(), np.uint64))).astype(np.int32).tobytes()
+                   for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(own, pa.binary())], ["id", "toxic", "terms"])
+
+    rows = sample.mapInArrow(number, f"id {kind}, toxic double, terms binary").toPandas().sort_values(["id", "terms"])
+    return train(known, [np.frombuffer(t, np.int32) for t in rows["terms"]], rows["toxic"].to_numpy())
 
 
 def score(docs: DataFrame, machine: Machine, keep: list[str], text_col: str = "text") -> DataFrame:

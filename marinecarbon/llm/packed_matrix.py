@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marinecarbon.llm.byte_tokens import documents_as_pieces
 
 BYTES_PER_GROUP = 32 << 20
-ROW = "row_id bigint, ids binary, n_ids int, doc_ids array<bigint>, pieces array<int>, cu_seqlens array<int>"
+ROW = "row_id bigint, ids binary, n_ids int, position_ids binary, doc_ids array<bigint>, pieces array<int>, cu_seqlens array<int>"
 
 
 class FreeSpace:
@@ -70,8 +70,9 @@ def packed_rows(docs: DataFrame, capacity: int = 1024, pad_id: int = 0, id_col:
     """All documents as rows of exactly ``capacity`` ids.
 
     ids holds them as little-endian unsigned 16-bit numbers, filled up with ``pad_id`` after the first n_ids.
+    position_ids holds, in the same form, each id's place in its segment, which restarts at 0 with every segment.
     Segment i of a row is piece ``pieces[i]`` of document ``doc_ids[i]`` and covers ids ``cu_seqlens[i]`` to
-    ``cu_seqlens[i + 1]``; positions restart at 0 at each of these bounds. Longer documents are cut without loss:
+    ``cu_seqlens[i + 1]``. Longer documents are cut without loss:
     their pieces in order are the document. A NULL or empty text takes one id, the end id. Repeated rows are
     packed as often as they occur; an empty table gives an empty result. Pieces are dealt by hash into groups
     of bounded size, and each is packed on its own.
@@ -93,18 +94,15 @@ def packed_rows(docs: DataFrame, capacity: int = 1024, pad_id: int = 0, id_col:
         flat = np.frombuffer(data, "<u2")
         matrix = np.full((n, capacity), pad_id, "<u2")
         matrix[np.arange(capacity) < filled[:, None]] = flat
+        places = np.zeros((n, capacity), "<u2")
+        places[np.arange(capacity) < filled[:, None]] = np.arange(len(flat)) - np.repeat(
+            np.cumsum(lengths[order]) - lengths[order], lengths[order])
         bounds = np.insert(offset[order], first[1:], filled)
         lists = lambda values, at: pa.ListArray.from_arrays(pa.array(at, pa.int32()), values)
         return pa.table({
             "row_id": (int(table["group"][0].as_py()) << 32) + np.arange(n), "ids": pa.array([r.tobytes() for r in matrix]),
-            "n_ids": filled, "doc_ids": lists(table["doc_id"].combine_chunks().take(pa.array(order)), first),
+            "n_ids": filled, "position_ids": pa.array([r.tobytes() for r in places]), "doc_ids": lists(table["doc_id"].combine_chunks().take(pa.array(order)), first),
             "pieces": lists(table["piece"].combine_chunks().take(pa.array(order)), first),
             "cu_seqlens": lists(pa.array(bounds, pa.int32()), first + np.arange(n + 1))})
 
-    return dealt.groupBy("group").applyInArrow(fill, ROW)
-
-
-def positions(cu_seqlens: np.ndarray) -> np.ndarray:
-    """The position of each id of a packed row in its own segment."""
-    starts = np.repeat(cu_seqlens[:-1], np.diff(cu_seqlens))
-    return np.arange(len(starts)) - starts
+    return dealt.repartition(int(groups), "group").groupBy("group").applyInArrow(fill, ROW)

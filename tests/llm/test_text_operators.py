@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -167,8 +168,8 @@ def test_packed_rows_hold_every_document_without_loss(docs, none, ids):
     for r in packed_matrix.packed_rows(docs, 1024).collect():
         row = np.frombuffer(r.ids, "<u2")
         assert len(row) == 1024 and r.cu_seqlens[-1] == r.n_ids and not row[r.n_ids:].any()
-        where = packed_matrix.positions(np.array(r.cu_seqlens))
-        assert [i for i, p in enumerate(where) if p == 0] == r.cu_seqlens[:-1]
+        where = np.frombuffer(r.position_ids, "<u2")
+        assert where[:r.n_ids].tolist() == [i for a, b in zip(r.cu_seqlens, r.cu_seqlens[1:]) for i in range(b - a)]
         for k, key in enumerate(zip(r.doc_ids, r.pieces, strict=True)):
             found[key] = row[r.cu_seqlens[k]:r.cu_seqlens[k + 1]].tolist()
     whole = {}
@@ -209,3 +210,45 @@ def test_language_and_toxicity_are_learned_from_labels_alone(spark, none):
     scores = {r.doc_id: r.score for r in factorization.score(docs, machine, ["doc_id"]).collect()}
     assert all((scores[i] >= 0.3) == bool(toxic) for i, _, _, toxic, _ in rows if i % 4 == 2)
     assert 0 <= scores[900] < 0.3
+
+
+def test_rows_are_chosen_as_by_a_plain_best_fit():
+    draw = np.random.default_rng(9)
+    for _ in range(100):
+        lengths = draw.integers(1, 33, draw.integers(1, 60))
+        row, offset = packed_matrix.best_fit(lengths, 32)
+        free: list[int] = []
+        for piece in np.argsort(-lengths, kind="stable"):
+            fitting = [f for f in free if f >= lengths[piece]]
+            space = min(fitting, default=32)
+            if fitting:
+                free.remove(space)
+            free.append(space - lengths[piece])
+            assert offset[piece] == 32 - space
+        assert sorted(32 - np.bincount(row, lengths)) == sorted(free)
+
+
+def test_toxicity_that_only_pairs_of_words_show(spark):
+    """Invented words: each insult is harmless next to one group's name and toxic next to the other's."""
+    draw = random.Random(5)
+    rows = []
+    for i in range(3000):
+        insult, group = draw.randrange(2), draw.randrange(2)
+        words = [draw.choice(["bola", "kima", "tora", "luma"]) for _ in range(12)]
+        rows.append((i, " ".join([*words, ["zurgl", "vrank"][insult], ["dremps", "holts"][group]]), int(insult == group)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    machine = factorization.fit(docs, docs, docs.doc_id % 5 != 0)
+    scores = {r.doc_id: r.score for r in factorization.score(docs, machine, ["doc_id"]).collect()}
+    assert np.mean([(scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows if i % 5 == 0]) > 0.98
+
+
+def test_the_digests_of_whole_documents_match_sentencepiece(spark, none):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["", None, "Hello  world", " été\n\tx ", "语言 \u0000 ok", "a" * 3000, "the end. " * 500, "the end. " * 500]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
+    for r in piece_encoding.encoded_digests(docs).collect():
+        ids = library.encode(texts[r.doc_id] or "") + [library.eos_id()]
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids), sha(" ".join(map(str, ids))), sha(library.decode(ids)))
+    assert piece_encoding.encoded_digests(none).count() == 0
