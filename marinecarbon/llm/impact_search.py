@@ -1,11 +1,11 @@
-"""Exact top-k inner products over an impact-ordered index.
-
-Rows are held in blocks. A block's index sorts every component (posting) into segments by its quantised
-impact, the power of two below its size. For a block of queries the segments are processed from the highest
-impact down, all postings of a segment at once. What is still open of a row can add at most
-``|query| * |row's unprocessed components|``; a row whose best possible score lies below the k-th best sure
-score is out. A query stops once few rows are left, and those are scored exactly from their whole vectors. A
-query that no bound can stop runs through all segments.
+"""Exact top-k inner products over an impact-ordered index, a score at a time.
+
+Rows are held in blocks. A block's index has a posting for every component that isn't 0, and keeps them in
+segments: by quantised impact (the power of two above their size) first, by component next. Segments are
+processed from the highest impact down. What is still open of a row can add at most
+``|query| * |row's open components|``; a row whose best possible score lies below the k-th best sure score is out.
+A query stops when scoring the rows that are still possible from their whole vectors reads less than its open
+postings; their exact scores decide. A query that no bound can stop runs through all segments.
 """
 
 from __future__ import annotations
@@ -20,39 +20,65 @@ from pyspark.sql import functions as F
 from marinecarbon.llm.vectors import matrix, usable
 
 ROWS_PER_BLOCK = 8192
-QUERIES_PER_BLOCK = 512
-FEW = 4  # a query stops when at most FEW * k rows are still possible
+QUERIES_PER_BLOCK = 4096
+TOGETHER = 32  # queries that walk the segments side by side
 RESULT = "query_id bigint, vec_id bigint, score bigint"
 
 
-def block_top_k(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int
-                ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its k best rows of one block as (query id, row ids, scores), ties to the smaller id."""
-    size = np.abs(rows)
-    impact = np.where(size > 0, np.frexp(size)[1], 0)
-    open_queries = np.arange(len(queries))
-    length = np.sqrt((queries ** 2).sum(1))
-    sure = np.zeros((len(queries), len(rows)))
-    own = query_ids[:, None] == ids[None, :]
-    top = int(impact.max(initial=0))
-    for level in range(top, -1, -1):
-        segment = np.where(impact == level, rows, 0.0)
-        left = np.sqrt((np.where(impact < level, rows, 0.0) ** 2).sum(1)) * (1 + 1e-9)
-        sure += queries[open_queries] @ segment.T
-        slack = length[open_queries, None] * left[None, :]
-        low = np.where(own[open_queries], -np.inf, sure - slack)
-        at = max(0, len(rows) - k)
-        floor = np.partition(low, at, axis=1)[:, at] if len(rows) > k else np.full(len(low), -np.inf)
-        possible = (sure + slack >= floor[:, None]) & ~own[open_queries]
-        done = (possible.sum(1) <= FEW * k) | (level == 0)
-        for i in np.flatnonzero(done):
-            q, found = open_queries[i], np.flatnonzero(possible[i])
-            score = rows[found].astype(np.int64) @ queries[q].astype(np.int64)
-            best = np.lexsort((ids[found], -score))[:k]
-            yield query_ids[q], ids[found][best], score[best]
-        open_queries, sure = open_queries[~done], sure[~done]
-        if not len(open_queries):
-            return
+class ImpactIndex:
+    """The posting segments of one block of rows. ``touched`` counts the postings and components read by searches."""
+
+    def __init__(self, ids: np.ndarray, rows: np.ndarray) -> None:
+        self.ids, self.rows, self.touched = ids, rows, 0
+        impact = np.frexp(np.abs(rows))[1]
+        impact[rows == 0] = 0
+        self.postings = int(np.count_nonzero(rows))
+        self.levels: list[tuple[list[tuple[int, np.ndarray, np.ndarray]], int, np.ndarray]] = []
+        for level in np.unique(impact[impact > 0])[::-1]:
+            of_component, members = np.nonzero((impact == level).T)
+            cuts = np.flatnonzero(np.diff(of_component)) + 1
+            segments = [(int(c[0]), m, rows[m, c[0]][:, None])
+                        for c, m in zip(np.split(of_component, cuts), np.split(members, cuts), strict=True)]
+            left = np.sqrt((np.where(impact < level, rows, 0.0) ** 2).sum(1)) * (1 + 1e-9)
+            self.levels.append((segments, len(members), left))
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each query its k best rows as (query id, row ids, scores), ties to the smaller id."""
+        for at in range(0, len(queries), TOGETHER):
+            yield from self._together(query_ids[at:at + TOGETHER], queries[at:at + TOGETHER], k)
+
+    def _together(self, query_ids: np.ndarray, queries: np.ndarray, k: int
+                  ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        sure, left_over = np.zeros((len(self.rows), len(queries))), self.postings
+        length = np.sqrt((queries ** 2).sum(1))
+        own = self.ids[:, None] == query_ids[None, :]
+        for segments, size, left in self.levels or [([], 0, np.zeros(len(self.rows)))]:
+            for component, members, values in segments:
+                sure[members] += values * queries[:, component]
+            self.touched += size * len(queries)
+            left_over -= size
+            possible = self._possible(sure, left[:, None] * length, own, k)
+            done = (possible.sum(0) * self.rows.shape[1] <= left_over) | (left_over == 0)
+            for i in np.flatnonzero(done):
+                found = np.flatnonzero(possible[:, i])
+                self.touched += len(found) * self.rows.shape[1]
+                score = self.rows[found].astype(np.int64) @ queries[i].astype(np.int64)
+                best = np.lexsort((self.ids[found], -score))[:k]
+                yield query_ids[i], self.ids[found][best], score[best]
+            if done.all():
+                return
+            if done.any():
+                sure, own, length = sure[:, ~done], own[:, ~done], length[~done]
+                query_ids, queries = query_ids[~done], queries[~done]
+
+    @staticmethod
+    def _possible(sure: np.ndarray, slack: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+        """Which rows may still be among the k best of each query."""
+        if len(sure) <= k:
+            return ~own
+        low = np.where(own, -np.inf, sure - slack).T.copy()
+        floor = np.partition(low, len(sure) - k, axis=1)[:, len(sure) - k]
+        return (sure + slack >= floor) & ~own
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, id_col: str = "vec_id",
@@ -82,7 +108,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
             x = matrix(left["v"])
             y = matrix(right["v"], x.shape[1])
             x = np.pad(x, ((0, 0), (0, y.shape[1] - x.shape[1])))
-            found = list(block_top_k(left["id"].to_numpy(), x, right["id"].to_numpy(), y, k))
+            found = list(ImpactIndex(left["id"].to_numpy(), x).search(right["id"].to_numpy(), y, k))
         join = lambda parts: np.concatenate(parts).astype(np.int64) if parts else np.zeros(0, np.int64)
         return pa.table({"query_id": join([np.full(len(i), q) for q, i, _ in found]),
                          "vec_id": join([i for _, i, _ in found]), "score": join([s for _, _, s in found])})

@@ -189,6 +189,21 @@ def test_shards_are_gapless_and_growth_moves_rows_only_into_the_new_one(spark, n
     assert hash_tree.place(none, hash_tree.even_tree(4), hash_tree.even_tree(5)).count() == 0
 
 
+def test_a_heavier_shard_moves_rows_only_towards_itself(spark):
+    tree = hash_tree.even_tree(12, first_regions=3, racks=2)
+    changed = next(s for s in tree if s.shard == 4)
+    heavier = [hash_tree.Shard(s.shard, s.region, s.rack, 3.0 if s is changed else 1.0) for s in tree]
+    place = {s.shard: s for s in tree}
+    rows = spark.range(4000).select(hash_tree.tree_shard(F.col("id"), tree), hash_tree.tree_shard(F.col("id"), heavier)).collect()
+    moved = [(place[a], place[b]) for a, b in rows if a != b]
+    assert moved and sum(b == 4 for _, b in rows) > 1.5 * sum(a == 4 for a, _ in rows)
+    for before, after in moved:
+        assert after.region == changed.region
+        if before.region == after.region:
+            assert after.rack == changed.rack
+            assert before.rack != after.rack or after == changed
+
+
 def test_language_and_toxicity_are_learned_from_labels_alone(spark, none):
     """Invented words stand in for two languages and for insults."""
     draw = random.Random(4)

@@ -38,6 +38,21 @@ def test_top_k_is_exact_with_ties_to_the_smaller_id(spark, table, vectors):
     assert impact_search.top_k(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0).count() == 0
 
 
+def test_index_stops_on_proof_before_all_postings_are_read():
+    draw = np.random.default_rng(2)
+    rows = np.floor(1024 * draw.normal(size=(3000, 32)) / 32 ** 0.5)
+    rows[:40], rows[7] = rows[0], 0
+    ids, asked = draw.permutation(len(rows)), np.arange(0, 3000, 30)
+    index = impact_search.ImpactIndex(ids, rows)
+    found = {q: (best.tolist(), score.tolist()) for q, best, score in index.search(ids[asked], rows[asked], 10)}
+    assert len(found) == len(asked)
+    for i in asked:
+        score = (rows @ rows[i]).astype(int)
+        best = [j for j in np.lexsort((ids, -score)) if j != i][:10]
+        assert found[ids[i]] == (ids[best].tolist(), score[best].tolist())
+    assert index.touched < 0.95 * index.postings * len(asked)
+
+
 def test_near_duplicates_match_all_pairs(spark, table, vectors):
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.95
