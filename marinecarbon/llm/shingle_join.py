@@ -11,6 +11,10 @@
    only if their distances to the pivot differ by no more than the limit.
 4. What is left of a region, the documents that aren't linked to the pivot and those in reach of one of them, is
    joined in the same way on its own, with the order of shingles taken from the region itself.
+5. A region too large for one task is split further. Several new pivots are drawn from it, and every document is
+   measured against each of them. Documents that links connect to the first pivot need no comparison with each other.
+   The others form one cell around each nearest new pivot. A document is copied to every cell whose distances to
+   its pivot come within the limit of the document's own, and large cells are compared block by block.
 
 Links then become components; pairs inside a group are never listed.
 """
@@ -18,12 +22,13 @@ Links then become components; pairs inside a group are never listed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marinecarbon.llm.components import connected_components
@@ -36,6 +41,9 @@ SHINGLE = 5
 COMMON = 1 / 25_000
 MOST_COMMON = 500_000
 PARTS = 512
+REGION = 1000  # documents that one task compares with each other
+PIVOTS = 8  # new pivots drawn at a time from a larger region
+DRAWS = 3
 
 
 def shingle_sets(words: Words, column: pa.Array) -> Iterator[np.ndarray]:
@@ -66,12 +74,15 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> tuple[bool, float]:
     return 100 * both >= percent * union > 0, 1 - both / max(1, union)
 
 
-def join_region(sets: list[np.ndarray], linked: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def join_region(sets: list[np.ndarray], linked: np.ndarray, percent: int, asking: np.ndarray | None = None
+                ) -> list[tuple[int, int]]:
     """Links that connect all similar sets of one region, where those of ``linked`` are connected from the start.
 
     Sets that are connected already aren't compared. Candidates share one of their first shingles, rarest first.
+    Only pairs with a set of ``asking`` are looked for, by default those not in ``linked``.
     """
-    if len(sets) < 2 or linked.all():
+    asking = ~linked if asking is None else asking
+    if len(sets) < 2 or not asking.any():
         return []
     size = np.array([len(own) for own in sets])
     _, code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -84,7 +95,7 @@ def join_region(sets: list[np.ndarray], linked: np.ndarray, percent: int) -> lis
     keys, holders = keys[order], holders[order]
 
     group, links, own = np.where(linked, len(sets), np.arange(len(sets))), [], np.zeros(len(count), bool)
-    for i in np.flatnonzero(~linked):
+    for i in np.flatnonzero(asking):
         own[codes[i]] = True
         spans = zip(np.searchsorted(keys, first[i]), np.searchsorted(keys, first[i], "right"), strict=True)
         near = np.zeros(len(sets), bool)
@@ -192,15 +203,20 @@ def in_reach(n: np.ndarray, spread: np.ndarray, pivot: int, percent: int) -> np.
 
 def _in_reach(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(pivot, doc, crowded): the members that may be similar to another one, the pivot left out.
-    ``crowded`` tells that there are several, so that comparing each with the pivot may not be enough."""
+    ``crowded`` tells that there are several, so that comparing each with the pivot may not be enough. A region too
+    large for one task keeps all its members: common shingles make no region, so it is a family of similar texts."""
     def run(table: pa.Table) -> pa.Table:
         docs, pivot = table["doc"].to_numpy(), table["pivot"][0].as_py()
         spread = np.frombuffer(b"".join(table["spread"].to_pylist()), np.uint8).reshape(-1, PARTS).astype(np.int16)
         keep = in_reach(table["n"].to_numpy(), spread, int(np.flatnonzero(docs == pivot)[0]), percent)
         return pa.table({"pivot": np.full(keep.sum(), pivot), "doc": docs[keep], "crowded": np.full(keep.sum(), keep.sum() > 1)})
 
-    return (regions.join(sets, F.col("doc") == F.col("s")).select("pivot", "doc", "n", "spread").groupBy("pivot")
-            .applyInArrow(run, "pivot bigint, doc bigint, crowded boolean"))
+    large = stored(regions.groupBy(F.col("pivot").alias("large")).count().where(F.col("count") > REGION).select("large"))
+    known, outgrown = F.col("doc") == F.col("s"), F.col("pivot") == F.col("large")
+    small = (regions.join(large, outgrown, "left_anti").join(sets, known).select("pivot", "doc", "n", "spread").groupBy("pivot")
+             .applyInArrow(run, "pivot bigint, doc bigint, crowded boolean"))
+    whole = regions.join(large, outgrown, "left_semi").where("doc <> pivot").join(sets, known, "left_semi")
+    return small.union(whole.select("pivot", "doc", F.lit(True)))
 
 
 def _bodies(docs: DataFrame) -> DataFrame:
@@ -248,23 +264,106 @@ def _distances(docs: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, "pivot bigint, doc bigint, linked boolean, distance double, body binary"))
 
 
+def _compare(groups: GroupedData, percent: int) -> DataFrame:
+    """(a, b): links that connect the similar documents of each group, from its rows (doc, linked, asking, body)."""
+    def run(table: pa.Table) -> pa.Table:
+        docs, words = table["doc"].to_numpy(), Words(fold=True)
+        sets = list(shingle_sets(words, _texts(table["body"].combine_chunks())))
+        links = join_region(sets, table["linked"].to_numpy(), percent, table["asking"].to_numpy())
+        a, b = np.array(links, int).reshape(-1, 2).T
+        return pa.table({"a": docs[a], "b": docs[b]})
+
+    return groups.applyInArrow(run, "a bigint, b bigint")
+
+
 def _rest(measured: DataFrame, percent: int) -> DataFrame:
     """(a, b): links between documents of a region that its pivot does not show."""
     reach = 1 - percent / 100 + 1e-9
     far = (measured.groupBy("pivot").agg(F.min(F.when(~F.col("linked"), F.col("distance"))).alias("nearest"),
                                          F.count(F.lit(1)).alias("members"))
-           .where("nearest is not null and members > 1").select(F.col("pivot").alias("p"), "nearest"))
+           .where("nearest is not null and members > 1").select(F.col("pivot").alias("p"), "nearest", "members"))
     left = (measured.join(far, F.col("pivot") == F.col("p"))
             .where(F.col("body").isNotNull()).where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - F.lit(reach))))
+    small = left.where(F.col("members") <= REGION).select("pivot", "doc", "linked", (~F.col("linked")).alias("asking"), "body")
+    links = _compare(small.groupBy("pivot"), percent)
+    if far.where(F.col("members") > REGION).isEmpty():
+        return links
+    parts = F.ceil(F.col("members") / REGION).cast("int").alias("parts")
+    return links.union(_split(left.where(F.col("members") > REGION).select("pivot", "doc", "linked", "body", parts), percent))
 
-    def run(table: pa.Table) -> pa.Table:
-        docs, words = table["doc"].to_numpy(), Words(fold=True)
-        sets = list(shingle_sets(words, _texts(table["body"].combine_chunks())))
-        links = join_region(sets, table["linked"].to_numpy(), percent)
-        a, b = np.array(links, int).reshape(-1, 2).T
-        return pa.table({"a": docs[a], "b": docs[b]})
 
-    return left.select("pivot", "doc", "linked", "body").groupBy("pivot").applyInArrow(run, "a bigint, b bigint")
+def _measure(rows: DataFrame, draw: int, percent: int) -> DataFrame:
+    """``rows`` of large regions measured against new pivots of their region, drawn by hash.
+
+    ``away`` holds the distance to each new pivot, ``partners`` those it links to. ``hits`` has bit 0 for a link to the
+    region's first pivot and one more bit for each new one. A region is measured in parts, each with all new pivots.
+    """
+    def run(members: pa.Table, pivots: pa.Table) -> pa.Table:
+        words, hits, away, partners = Words(fold=True), [], [], []
+        sets = lambda bodies: shingle_sets(words, _texts(bodies.combine_chunks())) if len(bodies) else iter(())
+        new = list(zip(pivots["place"].to_pylist(), pivots["other"].to_pylist(), sets(pivots["other_body"]), strict=True))
+        for own, linked in zip(sets(members["body"]), members["linked"].to_pylist(), strict=True):
+            hits.append(int(linked))
+            away.append([2.0] * PIVOTS)  # farther than any distance, for a place without a pivot
+            partners.append([])
+            for place, doc, other in new:
+                near, away[-1][place] = similar(own, other, percent)
+                if near:
+                    hits[-1] |= 2 << place
+                    partners[-1].append(doc)
+        return members.select(["pivot", "doc", "body", "parts"]).append_column("hits", pa.array(hits, pa.int32())).append_column(
+            "away", pa.array(away, pa.list_(pa.float64()))).append_column("partners", pa.array(partners, pa.list_(pa.int64())))
+
+    by = F.xxhash64("doc", F.lit(draw))
+    drawn = (rows.select("pivot", "doc", by.alias("h"), F.pmod(by, F.lit(PIVOTS)).cast("int").alias("place"))
+             .groupBy("pivot", "place").agg(F.min_by("doc", "h").alias("doc")))
+    pivots = (rows.drop("linked").join(drawn, ["pivot", "doc"]).dropDuplicates(["pivot", "place"])
+              .select(F.col("pivot").alias("p"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("for_part"), "place",
+                      F.col("doc").alias("other"), F.col("body").alias("other_body")))
+    parted = rows.withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
+    return parted.groupBy("pivot", "part").cogroup(pivots.groupBy("p", "for_part")).applyInArrow(
+        run, "pivot bigint, doc bigint, body binary, parts int, hits int, away array<double>, partners array<bigint>")
+
+
+def _connected(rows: DataFrame) -> DataFrame:
+    """Measured rows with ``linked``: whether links connect the document to its region's first pivot, directly or
+    through new ones. Regions where that holds for all documents are done and left out."""
+    grow = lambda group, hits: F.when(group.bitwiseAND(hits) != 0, group.bitwiseOR(hits)).otherwise(group)
+    kinds = rows.groupBy(F.col("pivot").alias("p")).agg(F.collect_set("hits").alias("kinds"))  # at most 2 ** (PIVOTS + 1)
+    group = F.aggregate(F.sequence(F.lit(0), F.lit(PIVOTS)), F.lit(1), lambda g, _: F.aggregate("kinds", g, grow))
+    groups = (kinds.withColumn("group", group)
+              .where(F.exists("kinds", lambda hits: hits.bitwiseAND(F.col("group")) == 0)).select("p", "group"))
+    return (rows.join(groups, F.col("pivot") == F.col("p"))
+            .withColumn("linked", F.col("hits").bitwiseAND(F.col("group")) != 0).drop("p", "group"))
+
+
+def _split(rows: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links that connect the similar documents of regions too large for one task."""
+    links, rows = [], stored(rows)
+    for draw in range(DRAWS):
+        measured = stored(_measure(rows, draw, percent))
+        links.append(measured.select(F.explode("partners").alias("a"), F.col("doc").alias("b")))
+        rows = _connected(measured)
+    return reduce(DataFrame.union, links, _cells(rows, percent))
+
+
+def _cells(rows: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links of the documents that are not ``linked`` yet, each looked for in the cell of its nearest new pivot."""
+    reach = 1 - percent / 100 + 1e-9
+    nearest = (F.array_position("away", F.array_min("away")) - 1).cast("int")
+    asking = rows.where(~F.col("linked")).withColumn("cell", nearest).withColumn("d", F.get("away", F.col("cell")))
+    cells = (asking.groupBy(F.col("pivot").alias("p"), F.col("cell").alias("c"))
+             .agg(F.min("d").alias("low"), F.max("d").alias("high"), F.ceil(F.count(F.lit(1)) / REGION).cast("int").alias("blocks")))
+    part = lambda count: F.pmod(F.xxhash64("doc"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    asked = (rows.join(cells, F.col("pivot") == F.col("p"))
+             .where(F.get("away", F.col("c")).between(F.col("low") - reach, F.col("high") + reach))
+             .select("pivot", F.col("c").alias("cell"), every("blocks").alias("block"), part("parts").alias("part"),
+                     "doc", "linked", F.lit(False).alias("asking"), "body"))
+    asks = (asking.join(cells, (F.col("pivot") == F.col("p")) & (F.col("cell") == F.col("c")))
+            .select("pivot", "cell", part("blocks").alias("block"), every("parts").alias("part"),
+                    "doc", "linked", F.lit(True).alias("asking"), "body"))
+    return _compare(asks.union(asked).groupBy("pivot", "cell", "block", "part"), percent)
 
 
 def linked_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -63,6 +63,41 @@ def test_linked_documents_match_all_pairs(docs, none):
     assert shingle_join.linked_documents(none).count() == 0
 
 
+@pytest.mark.parametrize("draws", [1, 3])
+def test_a_family_too_large_for_one_task_is_split_exactly(spark, monkeypatch, draws):
+    """A third of these made-up texts are edits of one text, some so far from it that only others link them."""
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(4))
+    base = [word() for _ in range(100)]
+    texts = []
+    for i in range(150):
+        near = list(base)
+        for _ in range(draw.choice([0, 1, 2, 3, 4, 6])):
+            near[draw.randrange(100)] = word()
+        texts += [" ".join(near), *[" ".join(word() for _ in range(30)) for _ in range(2)]]
+    sets = [{tuple(w[j:j + 5]) for j in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    group = list(range(len(sets)))
+    pairs = [(a, b) for a, b in combinations(range(0, len(sets), 3), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in range(20):
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b])
+    assert len({g for g in group[::3]}) > 5
+
+    sizes = []
+    compare = shingle_join._compare
+    def counted(groups, percent):
+        sizes.append(groups)
+        return compare(groups, percent)
+    monkeypatch.setattr(shingle_join, "_compare", counted)
+    monkeypatch.setattr(shingle_join, "REGION", 20)
+    monkeypatch.setattr(shingle_join, "DRAWS", draws)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    got = {r.doc_id: r.component_id for r in shingle_join.linked_documents(docs).collect()}
+    assert got == dict(enumerate(group))
+    assert len(sizes) == 2  # small regions, and the cells of the large ones
+    assert max(r["count"] for r in sizes[1].count().collect()) < 80
+
+
 def test_region_pruning_keeps_every_similar_pair():
     draw = np.random.default_rng(2)
     base = np.unique(draw.integers(0, 1 << 64, 300, np.uint64))
