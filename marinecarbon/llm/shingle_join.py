@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marinecarbon.llm.components import connected_components
@@ -292,6 +292,15 @@ def _rest(measured: DataFrame, percent: int) -> DataFrame:
     return links.union(_split(left.where(F.col("members") > REGION).select("pivot", "doc", "linked", "body", parts), percent))
 
 
+def _part() -> Column:
+    """The part of its large region that a document is in; joins go by it, so that no region meets in one task."""
+    return F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int")
+
+
+def _every(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
 def _measure(rows: DataFrame, draw: int, percent: int) -> DataFrame:
     """``rows`` of large regions measured against new pivots of their region, drawn by hash.
 
@@ -318,10 +327,9 @@ def _measure(rows: DataFrame, draw: int, percent: int) -> DataFrame:
     drawn = (rows.select("pivot", "doc", by.alias("h"), F.pmod(by, F.lit(PIVOTS)).cast("int").alias("place"))
              .groupBy("pivot", "place").agg(F.min_by("doc", "h").alias("doc")))
     pivots = (rows.drop("linked").join(drawn, ["pivot", "doc"]).dropDuplicates(["pivot", "place"])
-              .select(F.col("pivot").alias("p"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("for_part"), "place",
+              .select(F.col("pivot").alias("p"), _every("parts").alias("for_part"), "place",
                       F.col("doc").alias("other"), F.col("body").alias("other_body")))
-    parted = rows.withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
-    return parted.groupBy("pivot", "part").cogroup(pivots.groupBy("p", "for_part")).applyInArrow(
+    return rows.withColumn("part", _part()).groupBy("pivot", "part").cogroup(pivots.groupBy("p", "for_part")).applyInArrow(
         run, "pivot bigint, doc bigint, body binary, parts int, hits int, away array<double>, partners array<bigint>")
 
 
@@ -329,12 +337,13 @@ def _connected(rows: DataFrame) -> DataFrame:
     """Measured rows with ``linked``: whether links connect the document to its region's first pivot, directly or
     through new ones. Regions where that holds for all documents are done and left out."""
     grow = lambda group, hits: F.when(group.bitwiseAND(hits) != 0, group.bitwiseOR(hits)).otherwise(group)
-    kinds = rows.groupBy(F.col("pivot").alias("p")).agg(F.collect_set("hits").alias("kinds"))  # at most 2 ** (PIVOTS + 1)
+    kinds = rows.groupBy(F.col("pivot").alias("p")).agg(
+        F.collect_set("hits").alias("kinds"), F.max("parts").alias("n"))  # at most 2 ** (PIVOTS + 1) kinds
     group = F.aggregate(F.sequence(F.lit(0), F.lit(PIVOTS)), F.lit(1), lambda g, _: F.aggregate("kinds", g, grow))
     groups = (kinds.withColumn("group", group)
-              .where(F.exists("kinds", lambda hits: hits.bitwiseAND(F.col("group")) == 0)).select("p", "group"))
-    return (rows.join(groups, F.col("pivot") == F.col("p"))
-            .withColumn("linked", F.col("hits").bitwiseAND(F.col("group")) != 0).drop("p", "group"))
+              .where(F.exists("kinds", lambda hits: hits.bitwiseAND(F.col("group")) == 0)).select("p", _every("n").alias("for_part"), "group"))
+    return (rows.withColumn("part", _part()).join(groups, (F.col("pivot") == F.col("p")) & (F.col("part") == F.col("for_part")))
+            .withColumn("linked", F.col("hits").bitwiseAND(F.col("group")) != 0).drop("p", "for_part", "group"))
 
 
 def _split(rows: DataFrame, percent: int) -> DataFrame:
@@ -353,16 +362,16 @@ def _cells(rows: DataFrame, percent: int) -> DataFrame:
     nearest = (F.array_position("away", F.array_min("away")) - 1).cast("int")
     asking = rows.where(~F.col("linked")).withColumn("cell", nearest).withColumn("d", F.get("away", F.col("cell")))
     cells = (asking.groupBy(F.col("pivot").alias("p"), F.col("cell").alias("c"))
-             .agg(F.min("d").alias("low"), F.max("d").alias("high"), F.ceil(F.count(F.lit(1)) / REGION).cast("int").alias("blocks")))
-    part = lambda count: F.pmod(F.xxhash64("doc"), F.col(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    asked = (rows.join(cells, F.col("pivot") == F.col("p"))
-             .where(F.get("away", F.col("c")).between(F.col("low") - reach, F.col("high") + reach))
-             .select("pivot", F.col("c").alias("cell"), every("blocks").alias("block"), part("parts").alias("part"),
+             .agg(F.min("d").alias("low"), F.max("d").alias("high"), F.max("parts").alias("n"),
+                  F.ceil(F.count(F.lit(1)) / REGION).cast("int").alias("blocks"))
+             .select("p", "c", "low", "high", "blocks", _every("n").alias("for_part")))
+    here = (F.col("pivot") == F.col("p")) & (F.col("part") == F.col("for_part"))
+    asked = (rows.join(cells, here).where(F.get("away", F.col("c")).between(F.col("low") - reach, F.col("high") + reach))
+             .select("pivot", F.col("c").alias("cell"), _every("blocks").alias("block"), "part",
                      "doc", "linked", F.lit(False).alias("asking"), "body"))
-    asks = (asking.join(cells, (F.col("pivot") == F.col("p")) & (F.col("cell") == F.col("c")))
-            .select("pivot", "cell", part("blocks").alias("block"), every("parts").alias("part"),
-                    "doc", "linked", F.lit(True).alias("asking"), "body"))
+    asks = (asking.join(cells, here & (F.col("cell") == F.col("c")))
+            .select("pivot", "cell", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int").alias("block"),
+                    _every("parts").alias("part"), "doc", "linked", F.lit(True).alias("asking"), "body"))
     return _compare(asks.union(asked).groupBy("pivot", "cell", "block", "part"), percent)
 
 
