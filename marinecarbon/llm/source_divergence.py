@@ -48,16 +48,27 @@ def terms_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array
 def _runs(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
     """(lang, source, text) to runs of (lang, term, source, n, docs), each sorted and unique within its block."""
     groups: dict[tuple[str, str], int] = {}
-    block: list[pa.Table] = []
+    block: list[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]] = []
 
     def run() -> Iterator[pa.RecordBatch]:
-        t = pa.concat_tables(block).group_by(["group", "term"], use_threads=False).aggregate(
-            [("n", "sum"), ("docs", "sum")])
-        names = pa.table({"lang": [g[0] for g in groups], "source": [g[1] for g in groups]},
-                         pa.schema([("lang", pa.string()), ("source", pa.string())])).take(t["group"])
-        out = pa.table({"lang": names["lang"], "term": t["term"].cast(pa.string()), "source": names["source"],
-                        "n": t["n_sum"], "docs": t["docs_sum"]})
-        yield from out.sort_by([("lang", "ascending"), ("term", "ascending"), ("source", "ascending")]).to_batches(20_000)
+        """The block sorted by numbers that stand for its terms and groups in order; each term is hashed once."""
+        pairs = sorted(groups)
+        place = np.empty(len(pairs), np.int64)
+        place[[groups[pair] for pair in pairs]] = np.arange(len(pairs))
+        langs, sources = (pa.array(names, pa.string()) for names in zip(*pairs, strict=True))
+        lang = np.cumsum(np.array([a[0] != b[0] for a, b in zip(pairs, [pairs[0], *pairs])]))
+        coded = pa.concat_arrays([terms for _, terms, _, _ in block]).dictionary_encode()
+        spelled = coded.dictionary.take(pc.sort_indices(coded.dictionary))
+        rank = pc.index_in(coded.dictionary, spelled).to_numpy().astype(np.int64)
+        group = place[np.concatenate([b[0] for b in block])]
+        key = rank[coded.indices.to_numpy()] * len(pairs) + group
+        order = np.lexsort((key, lang[group]))
+        key = key[order]
+        at = np.flatnonzero(np.diff(key, prepend=-1))
+        term, group = np.divmod(key[at], len(pairs))
+        n, docs = (np.add.reduceat(np.concatenate([b[i] for b in block])[order], at) for i in (2, 3))
+        yield from pa.table({"lang": langs.take(pa.array(group)), "term": spelled.take(pa.array(term)).cast(pa.string()),
+                             "source": sources.take(pa.array(group)), "n": n, "docs": docs}).to_batches(20_000)
 
     for batch in batches:
         of = np.array([groups.setdefault(pair, len(groups))
@@ -66,13 +77,18 @@ def _runs(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Rec
             row, terms = terms_of(data, bounds)
             if not len(terms):
                 continue
-            own = pa.table({"row": row, "term": terms}).group_by(["row", "term"], use_threads=False).aggregate(
-                [([], "count_all")])
-            block.append(pa.table({"group": of[first + own["row"].to_numpy()], "term": own["term"],
-                                   "n": own["count_all"]})
-                         .group_by(["group", "term"], use_threads=False).aggregate([("n", "sum"), ("n", "count")])
-                         .rename_columns(["group", "term", "n", "docs"]))
-            if sum(map(len, block)) >= block_rows:
+            coded = terms.dictionary_encode()
+            size = len(coded.dictionary)
+            own, n = np.unique(row * size + coded.indices.to_numpy(), return_counts=True)
+            row, code = np.divmod(own, size)
+            key = of[first + row] * size + code
+            order = np.argsort(key, kind="stable")
+            key = key[order]
+            at = np.flatnonzero(np.diff(key, prepend=-1))
+            group, code = np.divmod(key[at], size)
+            block.append((group, coded.dictionary.take(pa.array(code)), np.add.reduceat(n[order], at),
+                          np.diff(np.append(at, len(key)))))
+            if sum(len(b[0]) for b in block) >= block_rows:
                 yield from run()
                 block.clear()
     if block:
