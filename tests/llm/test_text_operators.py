@@ -98,6 +98,23 @@ def test_a_family_too_large_for_one_task_is_split_exactly(spark, monkeypatch, dr
     assert max(r["count"] for r in sizes[1].count().collect()) < 80
 
 
+def test_a_line_that_many_documents_hold_makes_no_region(spark, monkeypatch):
+    """Made-up texts that share one line and nothing else."""
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(6))
+    line = " ".join(word() for _ in range(14))
+    docs = spark.createDataFrame([(i, " ".join([line, *[word() for _ in range(20)]])) for i in range(200)],
+                                 "doc_id bigint, text string").repartition(2)
+    met, in_reach = [], shingle_join._in_reach
+
+    def watched(regions, *rest):
+        met.append(regions.count())
+        return in_reach(regions, *rest)
+    monkeypatch.setattr(shingle_join, "_in_reach", watched)
+    assert shingle_join.linked_documents(docs).where("doc_id = component_id").count() == 200
+    assert met == [0]
+
+
 def test_region_pruning_keeps_every_similar_pair():
     draw = np.random.default_rng(2)
     base = np.unique(draw.integers(0, 1 << 64, 300, np.uint64))
