@@ -115,6 +115,14 @@ def test_a_line_that_many_documents_hold_makes_no_region(spark, monkeypatch):
     assert met == [0]
 
 
+def test_texts_that_no_region_needs_stay_out_of_the_join(spark):
+    docs = spark.range(3000).selectExpr("id as doc", "concat('text ', id) as text")
+    bodies = shingle_join._bodies(docs, spark.createDataFrame([(7,), (2048,)], "id bigint"))
+    assert sorted(r.d for r in bodies.collect()) == [7, 2048]
+    plan = bodies._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftSemi") < plan.index("MapInArrow") < plan.index("place")
+
+
 def test_region_pruning_keeps_every_similar_pair():
     draw = np.random.default_rng(2)
     base = np.unique(draw.integers(0, 1 << 64, 300, np.uint64))
