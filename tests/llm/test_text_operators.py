@@ -185,6 +185,17 @@ def test_excerpts_of_one_owner_are_split_to_fit_a_shard(spark, monkeypatch):
     assert len(largest) == 3 and max(largest) <= 2000
 
 
+def test_frequent_parts_are_encoded_once_however_many_rare_ones_come():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL)
+    codec, encoded = piece_encoding.PieceCodec(path), []
+    one = codec.kept.find
+    codec.kept.find, codec.kept.most = lambda part: encoded.append(part) or one(part), 20
+    for i in range(200):
+        assert codec.digest(f"the sea {i}") == piece_encoding.codec(path).digest(f"the sea {i}")
+        assert len(codec.kept) <= 20 and len(codec.kept.older) <= 20
+    assert len(encoded) == len(set(encoded)) == 202
+
+
 def test_piece_encoding_matches_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL)
     codec, library, draw = piece_encoding.codec(path), sentencepiece.SentencePieceProcessor(model_file=path), random.Random(3)
