@@ -6,7 +6,8 @@ batches. Applying a batch:
 
 1. if the batch id is in the log, nothing happens (a repeated batch is a no-op);
 2. its rows are written into their own (year, batch) partitions, replacing any
-   partial copy left by an interrupted earlier attempt;
+   partial copy left by an interrupted earlier attempt; the years it touches are
+   noted during that write, so the batch is read once;
 3. every year the batch touches is recomputed from all received rows of that
    year (partition pruning reads only those years) and replaces the stored
    rows of that year; other years are not rewritten;
@@ -21,7 +22,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marinecarbon.operators import emissions as E
@@ -73,9 +74,13 @@ def _stamp(df: DataFrame, batch_id: str) -> DataFrame:
     return df.withColumn("received_year", year).withColumn("batch_id", F.lit(batch_id))
 
 
-def _write_rows(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _write_rows(df: DataFrame, path: str) -> set[int]:
+    """Write rows into their partitions and return the years they touch, a small set (calendar years)."""
+    seen = Observation()
+    (df.observe(seen, F.collect_set("received_year").alias("years"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("received_year", "batch_id").parquet(path))
+    return set(seen.get["years"])
 
 
 def apply_batch(store: EmissionStore, batch_id: str, ais: DataFrame, dark: DataFrame, shares: DataFrame,
@@ -87,12 +92,7 @@ def apply_batch(store: EmissionStore, batch_id: str, ais: DataFrame, dark: DataF
     spark = store.spark
     if store.is_applied(batch_id):
         return []
-    a, d = _stamp(ais, batch_id), _stamp(dark, batch_id)
-    # The years touched form a small set (calendar years), collected to drive partition pruning.
-    touched = a.select("received_year").union(d.select("received_year")).distinct().collect()
-    years = sorted({r[0] for r in touched if r[0] is not None})
-    _write_rows(a, store.ais_path)
-    _write_rows(d, store.dark_path)
+    years = sorted(_write_rows(_stamp(ais, batch_id), store.ais_path) | _write_rows(_stamp(dark, batch_id), store.dark_path))
     all_ais = spark.read.parquet(store.ais_path)
     all_dark = spark.read.parquet(store.dark_path)
     ya = all_ais.filter(F.col("received_year").isin(*years)).select(*AIS_EMISSIONS.fieldNames())
