pixel_year_flag_stream: keep the running totals once, in the change log

Symptom: the streamed rollup held its whole result in the state store, in executor memory and in the checkpoint, and wrote the same totals to its change log as well.
Evidence: over 0.10 GB of emissions the stages that restore and save state took 10.7 of 37 CPU seconds, with up to 52 MB in one task; reading the log back sorted every row to find the latest version of a group.
Fix: each batch now writes the sums of its own rows, and the current table adds them up. The stream keeps no state, and reading the log needs no sort. Spark refuses a checkpoint written by the earlier version; such a stream starts anew with a new checkpoint and a new log.
Effect: at 1 GB of input CPU 736 -> 432 s, shuffle 2.22 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.08 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 84 MB; at 6 GB of input CPU 1718 -> 1098 s, shuffle 11.65 -> 11.61 GB, spill 0.00 -> 0.00 GB, read 17.56 -> 17.55 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 302 MB; with hot keys, at 1 GB of input CPU 740 -> 405 s, shuffle 2.22 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.08 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 84 MB.

@@ -1,19 +1,18 @@
 """Pixel-year-flag pollutant totals kept current from the emission sources read as streams.
 
 Both sources are append-only folders of Parquet files, read in file order.
-Rows of any past month may arrive late, so the aggregate has no watermark:
-its state is the result table itself (one row per pixel, year and flag, a
-size set by the grid and the flags, not by the row count), kept in the
-checkpointed state store. Each micro-batch emits only the groups it changed
-(update mode); ``foreachBatch`` writes them into the batch's own partition of
-a change log, replacing any partial attempt, so a replayed batch after a stop
-neither loses nor double-counts rows.
-
-Every so many batches the latest version of each group is written as a
-snapshot beside the log. The current table is the last whole snapshot with the
-changes after it, so reading it costs the size of the table and of a bounded
-number of batches, however long the stream has run. Older snapshots and changes
-are never read again; the storage's own retention rule may expire them.
+Rows of any past month may arrive late. Totals only ever grow by addition, so
+the stream itself keeps no state: ``foreachBatch`` sums the rows of each
+micro-batch per pixel, year and flag and writes these sums into the batch's own
+partition of a change log, replacing any partial attempt, so a replayed batch
+after a stop neither loses nor double-counts rows. The current table is the sum
+over the log.
+
+Every so many batches the sums up to there are written as a snapshot beside the
+log. The current table is the last whole snapshot with the changes after it, so
+reading it costs the size of the table and of a bounded number of batches,
+however long the stream has run. Older snapshots and changes are never read
+again; the storage's own retention rule may expire them.
 """
 
 from __future__ import annotations
@@ -43,35 +42,35 @@ def _last_snapshot(spark: SparkSession, log_path: str) -> int | None:
 
 
 def write_snapshot(spark: SparkSession, log_path: str, batch_id: int) -> None:
-    """Write the latest version of every group up to ``batch_id``. It counts once it is whole and listed; a repeated
-    call changes nothing."""
+    """Write the totals of every group up to ``batch_id``. They count once they are whole and listed; a repeated call
+    changes nothing."""
     last = _last_snapshot(spark, log_path)
     if last is not None and last >= batch_id:
         return
-    _versions(spark, log_path, last, batch_id).write.mode("overwrite").parquet(f"{_snapshots(log_path)}/upto-{batch_id}")
+    _totals(spark, log_path, last, batch_id).write.mode("overwrite").parquet(f"{_snapshots(log_path)}/upto-{batch_id}")
     spark.createDataFrame([(batch_id,)], "upto bigint").coalesce(1).write.mode("append").parquet(
         f"{_snapshots(log_path)}/written")
 
 
-def _versions(spark: SparkSession, log_path: str, snapshot: int | None, upto: int | None = None) -> DataFrame:
-    """The latest version of each group, from a snapshot and the changes after it."""
+def _totals(spark: SparkSession, log_path: str, snapshot: int | None, upto: int | None = None) -> DataFrame:
+    """The totals of each group, from a snapshot and the changes after it."""
     log = spark.read.parquet(log_path)
     if upto is not None:
         log = log.where(F.col("batch_id") <= upto)
     if snapshot is not None:
-        log = log.where(F.col("batch_id") > snapshot).unionByName(
-            spark.read.parquet(f"{_snapshots(log_path)}/upto-{snapshot}"))
-    latest = log.groupBy(*KEYS).agg(F.max_by(F.struct(*EMISSION_COLS), "batch_id").alias("_v"),
-                                    F.max("batch_id").cast("bigint").alias("batch_id"))
-    return latest.select(*KEYS, *[F.col(f"_v.{c}").alias(c) for c in EMISSION_COLS], "batch_id")
+        log = log.where(F.col("batch_id") > snapshot)
+    sums = log.drop("batch_id")
+    if snapshot is not None:
+        sums = sums.unionByName(spark.read.parquet(f"{_snapshots(log_path)}/upto-{snapshot}"))
+    return sums.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in EMISSION_COLS])
 
 
 def _write_changes(log_path: str, snapshot_every: int):
-    def write(changes: DataFrame, batch_id: int) -> None:
-        (changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+    def write(rows: DataFrame, batch_id: int) -> None:
+        (E.pixel_year_flag(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log_path))
         if (batch_id + 1) % snapshot_every == 0:
-            write_snapshot(changes.sparkSession, log_path, batch_id)
+            write_snapshot(rows.sparkSession, log_path, batch_id)
     return write
 
 
@@ -87,8 +86,9 @@ def start_pixel_rollup(spark: SparkSession, ais_dir: str, dark_dir: str, checkpo
            .parquet(ais_dir))
     dark = (spark.readStream.schema(DARK_EMISSIONS).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(dark_dir))
-    rollup = E.pixel_year_flag(E.union_emissions(ais, dark))
-    w = (rollup.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    # Columns that the rollup doesn't need are dropped here, as a batch reaches its writer with all columns of the stream.
+    rows = E.union_emissions(ais, dark).select("lon_bin", "lat_bin", "year_month", "flag", *EMISSION_COLS)
+    w = (rows.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(_write_changes(log_path, snapshot_every)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
@@ -96,5 +96,4 @@ def start_pixel_rollup(spark: SparkSession, ais_dir: str, dark_dir: str, checkpo
 
 def current_rollup(spark: SparkSession, log_path: str) -> DataFrame:
     """The current pixel-year-flag table: the last snapshot with the changes after it."""
-    latest = _versions(spark, log_path, _last_snapshot(spark, log_path))
-    return latest.withColumn("year", F.col("year").cast("int")).drop("batch_id")
+    return _totals(spark, log_path, _last_snapshot(spark, log_path))
