@@ -31,21 +31,25 @@ from marinecarbon.schema import MIN_YEAR_EXCLUSIVE, NO_CATCH_SPECIES_ID
 STATE = "year int, fingerprint string, rows bigint"
 
 
-def year_fingerprints(sources: Sequence[tuple[DataFrame, Column]]) -> DataFrame:
-    """(year, fingerprint) over the rows of all ``sources``, each given with its year. Row order doesn't matter.
+def year_fingerprints(sources: Sequence[tuple[DataFrame, str, Column]]) -> DataFrame:
+    """(year, fingerprint) over the rows of all ``sources``, each given with the column that dates its rows and the year
+    that such a date falls in (NULL if it is no date). Row order doesn't matter.
 
-    One aggregate per source, combined before its shuffle; only sums of hashes travel.
+    Rows are summed up by date first, combined before the shuffle, so that a date is parsed once and not for every row;
+    only sums of hashes travel. A filter by year on the result would be applied to, and so parse, every row again.
     """
-    def one(number: int, df: DataFrame, year: Column) -> DataFrame:
+    def one(number: int, df: DataFrame, date: str, year: Column) -> DataFrame:
         # Hashing skips NULLs, so where they stand is hashed as well.
         content = [F.lit(number), *map(F.col, df.columns), *[F.col(c).isNull() for c in df.columns]]
-        h = df.select(year.alias("year"), F.xxhash64(*content).alias("h")).groupBy("year")
-        return h.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("h").cast("decimal(20,0)")).alias("s"), F.bit_xor("h").alias("x"))
+        h = df.select(date, F.xxhash64(*content).alias("h")).groupBy(date)
+        return h.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("h").cast("decimal(20,0)")).alias("s"), F.bit_xor("h").alias("x")
+                     ).select(F.lit(number).alias("source"), year.alias("year"), "n", "s", "x")
 
-    parts = reduce(DataFrame.unionByName, [one(i, df, year) for i, (df, year) in enumerate(sources)])
-    each = F.concat_ws(":", F.col("n").cast("string"), F.col("s").cast("string"), F.col("x").cast("string"))
-    return parts.filter(F.col("year") > MIN_YEAR_EXCLUSIVE).groupBy("year").agg(
-        F.concat_ws(" ", F.array_sort(F.collect_list(each))).alias("fingerprint"))
+    parts = reduce(DataFrame.unionByName, [one(i, *source) for i, source in enumerate(sources)])
+    # Dealt out by year, the few rows left are in place for both sums below.
+    years = parts.repartition("year").groupBy("year", "source").agg(
+        F.concat_ws(":", *[total.cast("string") for total in (F.sum("n"), F.sum("s"), F.bit_xor("x"))]).alias("each"))
+    return years.groupBy("year").agg(F.concat_ws(" ", F.array_sort(F.collect_list("each"))).alias("fingerprint"))
 
 
 def _in_years(column: str, years: Sequence[int], text: bool) -> Column:
@@ -101,8 +105,10 @@ class PublishedAttribution:
         """
         ais, dark, catch = (sources[n] for n in ("ais_emissions", "dark_emissions", "capture_quantity"))
         month = F.year(E.month_date())
-        now = {r.year: r.fingerprint for r in year_fingerprints(
-            [(ais, month), (dark, month), (catch, F.col("period"))]).collect()}  # one row per calendar year
+        attributed = [(E.attributed_months(ais), "month", month), (E.attributed_months(dark), "month", month),
+                      (catch.filter(F.col("period") > MIN_YEAR_EXCLUSIVE), "period", F.col("period"))]
+        # One row per calendar year, and one without a year for rows that have no date.
+        now = {r.year: r.fingerprint for r in year_fingerprints(attributed).collect() if r.year is not None}
         # A state cut off while it was written is no state: every year is then redone.
         known = {r.year: (r.fingerprint, r.rows) for r in self.state().collect()}
         changed = sorted(y for y in {*now, *known} if y not in known or known[y][0] != now.get(y, ""))

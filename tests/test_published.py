@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marinecarbon.operators import allocate, audit
 from marinecarbon.plans import jobs
-from marinecarbon.plans.published import PublishedAttribution
+from marinecarbon.plans.published import PublishedAttribution, year_fingerprints
 
 NAMES = ("ais_emissions", "dark_emissions", "capture_quantity", "country_groups", "species_groups", "species_key")
 
@@ -78,3 +78,39 @@ def test_lost_emissions_stop_a_refresh(spark, sf0001, sources, tmp_path, monkeyp
     with pytest.raises(audit.ConservationError):
         PublishedAttribution(spark, str(tmp_path)).refresh(sources, jobs.coverage(spark, sf0001))
     assert os.listdir(tmp_path) == []
+
+
+def test_fingerprints_parse_each_date_once(spark, sources):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def year(month):
+        parsed.add(1)
+        return int(month[:4])
+    dark = sources["dark_emissions"]
+    prints = year_fingerprints([(dark, "month", F.udf(year, "int")("month"))]).collect()
+    months = {r.month for r in dark.select("month").distinct().collect()}
+    assert parsed.value == len(months) < dark.count()
+    assert {r.year for r in prints} == {int(m[:4]) for m in months}
+
+
+def test_fingerprints_tell_rows_apart_but_not_their_order(spark):
+    def prints(*rows):
+        df = spark.createDataFrame(rows, "month string, a int, b int").repartition(3)
+        found = year_fingerprints([(df, "month", F.year(F.try_to_date("month", "yyyy-MM-dd")))])
+        return {r.year: r.fingerprint for r in found.collect()}
+    one, two, next_year, odd = ("2020-01-01", 1, None), ("2020-02-01", 2, 2), ("2021-01-01", 1, None), ("2020-13-01", 1, 1)
+    whole = prints(one, two, next_year, odd)
+    assert set(whole) == {2020, 2021, None} and whole[2020].startswith("2:")
+    assert whole == prints(odd, next_year, two, one)
+    for other in (("2020-01-01", None, 1), ("2020-03-01", 1, None)):  # a value in another column or month
+        changed = prints(other, two, next_year, odd)
+        assert changed[2020] != whole[2020] and changed[2021] == whole[2021]
+    assert prints(one, one, two)[2020] != whole[2020]
+
+
+def test_rows_without_a_valid_month_change_no_year(spark, sf0001, sources, tmp_path):
+    store, shares = PublishedAttribution(spark, str(tmp_path)), jobs.coverage(spark, sf0001)
+    store.refresh(sources, shares)
+    ais = sources["ais_emissions"]
+    odd = ais.limit(2).withColumn("month", F.lit("2020-13-01")).unionByName(ais.limit(2).withColumn("month", F.lit("2015-12-01")))
+    assert store.refresh({**sources, "ais_emissions": ais.unionByName(odd)}, shares).count() == 0
